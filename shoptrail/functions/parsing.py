@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from shoptrail.domain import FLAGS, ID_COLUMNS
 
+# Flags are read as variants, so that one of the wrong type is merely false and spoils no other field.
+RECORD_SCHEMA = ", ".join([f"{name} string" for name in ID_COLUMNS] + [f"{flag} variant" for flag in FLAGS.values()])
+
+_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 _WHOLE_FIELDS = rf'(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+'
 _LINE_CUT_INSIDE_QUOTES = rf"\A({_WHOLE_FIELDS}){_QUOTED_TEXT}\z"
 
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PLAIN_IDS = [rf'"{name}":"[^"\\\x00-\x1f]*+"' for name in ID_COLUMNS]
+_PLAIN_FLAGS = [f'"{flag}":(?:true|false)' for flag in FLAGS.values()]
+_AS_PUBLISHED = r"\A\{" + ",".join(_PLAIN_IDS + _PLAIN_FLAGS) + r"\}\z"
+
 
 def evaluated_once(column: Column) -> Column:
     """A generator that yields the value itself, for use in ``select``.
@@ -22,32 +32,43 @@ def evaluated_once(column: Column) -> Column:
     return F.explode(F.array(column))
 
 
-def csv_fields(line: str, schema: str) -> Column:
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often the body mentions it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def csv_fields(line: Column, schema: str) -> Column:
     """One CSV line as a struct. Missing and empty fields are null, and extra fields are ignored.
 
     Spark accepts a last field whose quote never closes. Such a line was cut off and the value may be
     incomplete, so that field is removed first and reads as missing.
     """
-    text = F.col(line)
-    whole = F.when(text.contains('"'), F.regexp_replace(text, _LINE_CUT_INSIDE_QUOTES, "$1")).otherwise(text)
+    whole = F.when(line.contains('"'), F.regexp_replace(line, _LINE_CUT_INSIDE_QUOTES, "$1")).otherwise(line)
     return F.from_csv(whole, schema, _CSV_OPTIONS)
 
 
-def json_object(text: str, fields: str) -> Column:
-    """The declared fields of a JSON object, or null unless the text is exactly one complete object.
+def _record_from_json(elements: Column) -> Column:
+    fields = F.get(elements, 0)
+    ids = [fields[name].alias(name) for name in ID_COLUMNS]
+    flags = [F.to_json(fields[flag]).eqNullSafe("true").alias(flag) for flag in FLAGS.values()]
+    return F.when(fields.isNotNull() & (F.size(elements) == 2) & F.get(elements, 1).isNull(), F.struct(*ids, *flags))
 
-    ``from_json`` stops after the first value and overlooks whatever follows it. Parsing the text as the
-    first element of ``[text, null]`` makes it read to the end.
-    """
-    wrapped = F.concat(F.lit("["), F.col(text), F.lit(",null]"))
-    elements = F.from_json(wrapped, f"array<struct<{fields}>>", _JSON_OPTIONS)
 
-    def sole_object(found: Column) -> Column:
-        return F.when((F.size(found) == 2) & F.get(found, 1).isNull(), F.get(found, 0))
+def _record_from_pieces(pieces: Column) -> Column:
+    """Split at its quotes, a published message has four pieces per id and then two per flag."""
+    ids = [pieces[4 * n + 3].alias(name) for n, name in enumerate(ID_COLUMNS)]
+    flags = [pieces[4 * len(ids) + 2 * n + 2].startswith(":true").alias(flag) for n, flag in enumerate(FLAGS.values())]
+    return F.struct(*ids, *flags)
 
-    return F.transform(F.array(elements), sole_object)[0]
 
+def behavior_record(text: Column) -> Column:
+    """A message as a struct of text ids and boolean flags, or null unless it is one complete JSON object.
 
-def is_json_true(variant: Column) -> Column:
-    """True only for the JSON literal ``true``; false for the text ``"true"``, a number or no value."""
-    return F.to_json(variant).eqNullSafe("true")
+    Only the JSON literal ``true`` sets a flag. Nearly all messages are laid out exactly as they were
+    published, without escapes, and splitting those takes a third of the time of parsing them. Any other
+    text is parsed as the first element of ``[text, null]``, because ``from_json`` would otherwise stop
+    after the first value and overlook what follows it.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    parsed = _using(F.from_json(wrapped, f"array<struct<{RECORD_SCHEMA}>>", _JSON_OPTIONS), _record_from_json)
+    return F.when(text.rlike(_AS_PUBLISHED), _using(F.split(text, '"'), _record_from_pieces)).otherwise(parsed)

@@ -2,8 +2,8 @@
 
 Items stand on *shelves*, most popular first: one shelf per category, and one for the whole shop that
 fills up short lists. An item's score on a shelf is the user's interest in the shelf times the item's
-appeal there. A user who has met m items of a shelf must find its best n unmet ones among the first m + n,
-so the top list is exact although users are never scored against the whole catalog.
+appeal there. A user who has met m items of a shelf finds its best n unmet ones among the first m + n.
+The top list is therefore exact, although no user is scored against the whole catalog.
 """
 
 from __future__ import annotations
@@ -22,29 +22,35 @@ _POSITIONS_PER_ROW = 1_000
 
 def _shelves(met: DataFrame) -> DataFrame:
     """Each item's ``position`` and ``appeal`` on its shelves, and the ``length`` of the shelf."""
-    items = met.groupBy("shelf", "item_id").agg(F.count("*").alias("users"))
+    items = materialize(met.groupBy("shelf", "item_id").agg(F.count("*").alias("users")))
     sizes = items.groupBy("shelf").agg(F.sum("users").alias("shelf_users"), F.count("*").alias("length"))
-    placed = with_position(items, ["shelf"], -F.col("users"), "item_id")
+    placed = join_lookup(with_position(items, ["shelf"], -F.col("users"), "item_id"), sizes, ["shelf"])
     # Halfway between an item's share of its shelf and its plain popularity.
     appeal = F.col("users") / F.sqrt("shelf_users")
-    return join_lookup(placed, sizes, ["shelf"]).select("shelf", "position", "item_id", appeal.alias("appeal"), "length")
+    return materialize(placed.select("shelf", "position", "item_id", appeal.alias("appeal"), "length"))
 
 
-def _positions_to_try(met: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
-    """The leading positions of each user's shelves. A long run of them is cut up before it is expanded."""
-    lengths = shelves.where(F.col("position") == 1).select("shelf", "length")
-    interest = F.when(F.col("shelf") == _WHOLE_SHOP, 1).otherwise(F.col("count"))
-    depth, start = F.least(F.col("count") + count, "length"), F.col("start")
+def _promising_shelves(met: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """Each user's shelves that can reach the top list, with the ``depth`` to which they have to be searched.
+
+    A shelf that is long enough holds ``count`` unmet items that score at least what its item at that depth
+    does. The best such score is the user's ``bar``, and nothing below it can be recommended.
+    """
+    heads = shelves.where(F.col("position") == 1).select("shelf", "length", F.col("appeal").alias("best_appeal"))
+    at_depth = shelves.select("shelf", F.col("position").alias("depth"), "appeal")
+    frequented = materialize(
+        met.groupBy("user_id", "shelf")
+        .count()
+        .withColumn("interest", F.when(F.col("shelf") == _WHOLE_SHOP, 1).otherwise(F.col("count")))
+        .withColumn("depth", F.col("count") + count)
+        .transform(join_lookup, heads, ["shelf"])
+        .transform(join_lookup, at_depth, ["shelf", "depth"], "left")
+    )
+    bar = F.coalesce(F.max(F.col("interest") * F.col("appeal")), F.lit(0.0))
     return (
-        join_lookup(met.groupBy("user_id", "shelf").count(), lengths, ["shelf"])
-        .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_POSITIONS_PER_ROW))))
-        .repartition("user_id", "start")
-        .select(
-            "user_id",
-            "shelf",
-            interest.alias("interest"),
-            F.explode(F.sequence(start, F.least(start + _POSITIONS_PER_ROW - 1, depth))).alias("position"),
-        )
+        join_lookup(frequented, frequented.groupBy("user_id").agg(bar.alias("bar")), ["user_id"])
+        .where(F.col("interest") * F.col("best_appeal") >= F.col("bar"))
+        .select("user_id", "shelf", "interest", "bar", F.least("depth", "length").alias("depth"))
     )
 
 
@@ -52,11 +58,19 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     """For every user, the ``count`` best items that the user has not met, by ``place``. Ignores repeats."""
     shelf = F.explode(F.array("category_id", F.lit(_WHOLE_SHOP)))
     met = materialize(history.select("user_id", "item_id", shelf.alias("shelf")).distinct())
-    shelves = materialize(_shelves(met))
-    scored = (
-        join_lookup(_positions_to_try(met, shelves, count), shelves, ["shelf", "position"])
+    shelves = _shelves(met)
+
+    # A deep search is cut into pieces and spread over the tasks before it is expanded.
+    start, score = F.col("start"), F.col("interest") * F.col("appeal")
+    candidates = (
+        _promising_shelves(met, shelves, count)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_POSITIONS_PER_ROW))))
+        .repartition("user_id", "start")
+        .withColumn("position", F.explode(F.sequence(start, F.least(start + _POSITIONS_PER_ROW - 1, "depth"))))
+        .transform(join_lookup, shelves, ["shelf", "position"])
+        .where(score >= F.col("bar"))
         .groupBy("user_id", "item_id")
-        .agg(F.max(F.col("interest") * F.col("appeal")).alias("score"))
+        .agg(F.max(score).alias("score"))
         .join(met.where(F.col("shelf") == _WHOLE_SHOP), ["user_id", "item_id"], "left_anti")
     )
-    return top(scored, [F.desc("score"), "item_id"], count, ["user_id"]).drop("score")
+    return top(candidates, [F.desc("score"), "item_id"], count, ["user_id"]).drop("score")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.domain import BEHAVIORS
+from shoptrail.session import run_together
 from shoptrail.sources.scratch import materialize
 
 
@@ -26,7 +29,11 @@ def segment_users(counts: DataFrame, segments: int = 5, attempts: int = 3) -> Da
     points = materialize(counts.groupBy(*BEHAVIORS).count().sortWithinPartitions(*BEHAVIORS))
     if points.isEmpty():
         return counts.withColumn("segment", F.lit(0))
-    kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", initSteps=4, maxIter=100, tol=0.005)
-    models = [kmeans.setSeed(seed).fit(_with_point(points)) for seed in range(attempts)]
-    best = min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))
+
+    def attempt(seed: int) -> tuple[int, float, int, KMeansModel]:
+        kmeans = KMeans(k=segments, seed=seed, weightCol="count", initSteps=4, maxIter=100, tol=0.005)
+        model = kmeans.setPredictionCol("segment").fit(_with_point(points))
+        return -sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost, seed, model
+
+    *_, best = min(run_together(counts.sparkSession, *(partial(attempt, seed) for seed in range(attempts))))
     return best.transform(_with_point(counts)).drop("features")

@@ -9,31 +9,32 @@ from shoptrail.operators.joins import join_lookup
 from shoptrail.sources.scratch import materialize
 
 
+def _choose_merges(links: DataFrame, seed: int) -> DataFrame:
+    """For each node, the node with the smallest hash among those at most two links away."""
+    steps = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbor"))
+    lots = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("id")) for end in steps.columns]
+    nearest = steps.groupBy("neighbor").agg(F.min(F.least(*lots)).alias("choice"))
+    return join_lookup(steps, nearest, ["neighbor"]).groupBy("node").agg(F.min("choice")["id"].alias("component"))
+
+
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the nodes in a column by the node that each was merged into, if any."""
-    lookup = merges.toDF(column, "_into")
-    moved = join_lookup(rows, lookup, [column], "left")
+    moved = join_lookup(rows, merges.toDF(column, "_into"), [column], "left")
     return moved.withColumn(column, F.coalesce("_into", column)).drop("_into")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of undirected links ``a, b``: rows ``node, component``, equal where a path exists.
 
-    In each pass every node merges into the member of its neighborhood with the smallest hash, and the
-    links are redrawn between the merged nodes. The hash changes from pass to pass, so the graph shrinks
-    by a constant share each time, long chains included (randomized contraction; Bögeholz, Brand and
-    Todor, 2020). The label is an arbitrary member of the component.
+    In each pass nodes merge around those with small hashes, and the links are redrawn between the merged
+    nodes. The hash changes from pass to pass, so the graph shrinks by a constant share each time, long
+    chains included (randomized contraction; Bögeholz, Brand and Todor, 2020). The label is an arbitrary
+    member of the component.
     """
     passes: list[DataFrame] = []
     links = materialize(links.select("a", "b"))
     while not links.isEmpty():
-        ends = F.array("a", "b")
-        lots = [F.struct(F.xxhash64(F.lit(len(passes)), end).alias("lot"), F.col(end).alias("id")) for end in "ab"]
-        merges = materialize(
-            links.select(F.explode(ends).alias("node"), F.least(*lots).alias("choice"))
-            .groupBy("node")
-            .agg(F.min("choice")["id"].alias("component"))
-        )
+        merges = materialize(_choose_merges(links, seed=len(passes)))
         passes.append(merges)
         redrawn = _follow(_follow(links, "a", merges), "b", merges).where(F.col("a") != F.col("b"))
         links = materialize(redrawn.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())

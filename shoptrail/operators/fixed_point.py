@@ -3,12 +3,16 @@
 Graph and vector stay distributed: one step of the iteration is a join and a grouped sum. The plain
 iteration needs about eighty steps on browsing data. After every few steps the iterates are therefore
 blended with the weights that best cancel their remaining error (reduced rank extrapolation; Sidi, 2017),
-which brings that to about sixteen. Only the few dozen sums behind those weights leave the cluster.
+which brings that to about sixteen. Only the few dozen sums behind those weights leave the executors.
+
+Inside this module a system is a frame of *terms* over numbered nodes: a row ``source, target, weight``
+for each link, and for each node a row from itself to itself that holds its ``constant``.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import pairwise
 from operator import add
 
 import numpy as np
@@ -22,71 +26,99 @@ _STEPS = 8
 _ITERATES = [f"x{step}" for step in range(_STEPS + 1)]
 # A blend is used only if it leaves at most this share of the last step's squared change.
 _WORTH_BLENDING = 0.05
+# Steps are doubled only if that yields at most this many times the terms, or at most this few in all.
+_ALLOWED_GROWTH = 4
+_ALWAYS_AFFORDABLE = 1_000_000
+
 
+def _terms(links: DataFrame, constants: DataFrame) -> DataFrame:
+    own_rows = constants.toDF("source", "constant").withColumn("target", F.col("source"))
+    return materialize(links.select("source", "target", "weight").unionByName(own_rows, allowMissingColumns=True))
 
-def _iterate(terms: DataFrame, start: DataFrame) -> DataFrame:
-    """Take ``_STEPS`` steps from ``node, value``, keeping every iterate as a column.
 
-    A node's own row in ``terms`` holds its constant and carries its earlier iterates along, so each step
-    reads the one before only once.
+def _iterate(terms: DataFrame, values: DataFrame) -> DataFrame:
+    """Take ``_STEPS`` steps in one query, which shuffles the terms once, and keep every iterate as a column.
+
+    A node's own row carries its earlier iterates along, so each step reads the one before only once.
     """
     own_row = F.col("constant").isNotNull()
-    state = start.toDF("source", "x0")
+    state = values.toDF("source", _ITERATES[0])
     for step in range(_STEPS):
         carried = [F.max(F.when(own_row, F.col(name))).alias(name) for name in _ITERATES[: step + 1]]
         stepped = F.sum(F.coalesce("constant", F.col("weight") * F.col(_ITERATES[step])))
         state = (
-            join_lookup(terms, state, ["source"], "left")
+            join_lookup(terms, state.hint("shuffle_hash"), ["source"], "left")
             .groupBy(F.col("target").alias("source"))
             .agg(*carried, stepped.alias(_ITERATES[step + 1]))
         )
-    return materialize(state.withColumnRenamed("source", "node"))
+    return materialize(state)
 
 
 def _relative_changes(iterates: DataFrame) -> DataFrame:
     """Each step's change as a share of the node's value, so that small values weigh as much as large ones."""
     size = F.greatest(*_ITERATES)
-    steps = zip(_ITERATES, _ITERATES[1:])
-    return iterates.where(size > 0).select(*(((F.col(new) - F.col(old)) / size).alias(new) for old, new in steps))
+    changes = [((F.col(new) - F.col(old)) / size).alias(new) for old, new in pairwise(_ITERATES)]
+    return iterates.where(size > 0).select(*changes)
 
 
-def _blend_weights(changes: DataFrame) -> np.ndarray:
-    """Weights that sum to 1 and minimize the blended change, or all weight on the last iterate."""
-    names = changes.columns
-    upper = np.triu_indices(_STEPS)
+def _best_blend(changes: DataFrame) -> Column | None:
+    """The weighted mean of the iterates whose own change is smallest, or None if it gains too little."""
+    names, upper = changes.columns, np.triu_indices(_STEPS)
     sums = changes.selectExpr(*(f"coalesce(sum({names[i]} * {names[j]}), 0)" for i, j in zip(*upper))).first()
     products = np.zeros((_STEPS, _STEPS))
     products[upper] = products.T[upper] = list(sums)
 
-    last_only = np.eye(_STEPS)[-1]
     lengths = np.sqrt(products.diagonal())
     if not lengths.all():
-        return last_only
+        return None
     cosines = products / np.outer(lengths, lengths) + 1e-13 * np.eye(_STEPS)
     weights = np.linalg.solve(cosines, 1 / lengths) / lengths
     weights /= weights.sum()
-    return weights if weights @ products @ weights <= _WORTH_BLENDING * products[-1, -1] else last_only
+    if weights @ products @ weights > _WORTH_BLENDING * products[-1, -1]:
+        return None
+    return reduce(add, (F.col(name) * float(weight) for name, weight in zip(names, weights)))
 
 
-def _blend(weights: np.ndarray) -> Column:
-    return reduce(add, (F.col(name) * float(weight) for name, weight in zip(_ITERATES[1:], weights)))
+def _with_doubled_steps(terms: DataFrame) -> DataFrame:
+    """The system ``x = (c + A c) + A A x``, which has the same solution, if the graph is sparse enough.
 
+    Long chains and loops, such as a crawler leaves, defeat blending but shrink by half each time.
+    """
+    second_hops = terms.where(F.col("constant").isNull()).select("source", "target", "weight").toDF("via", "to", "share")
+    fan_outs = second_hops.groupBy("via").count()
+    first_hops = terms.withColumnRenamed("target", "via")
+    size, path_count = join_lookup(first_hops, fan_outs, ["via"], "left").agg(F.count("*"), F.sum("count")).first()
+    if (path_count or 0) > max(_ALLOWED_GROWTH * size, _ALWAYS_AFFORDABLE):
+        return terms
 
-def solve_fixed_point(links: DataFrame, constants: DataFrame, tolerance: float, max_steps: int = 10_000) -> DataFrame:
+    paths = join_lookup(first_hops, second_hops, ["via"])
+    links = paths.groupBy("source", F.col("to").alias("target")).agg(F.expr("sum(weight * share) AS weight")).dropna()
+    constants = terms.select("target", "constant").union(paths.selectExpr("to", "constant * share")).dropna()
+    return _terms(links, constants.groupBy("target").agg(F.sum("constant")))
+
+
+def solve_fixed_point(links: DataFrame, constants: DataFrame, tolerance: float, max_steps: int = 4_000) -> DataFrame:
     """Rows ``node, value`` where a node's value is its constant plus the weighted values linking to it.
 
     ``links`` has ``source, target, weight`` and ``constants`` has ``node, constant`` for every node; all
     numbers are at least 0. The iteration ends when a step would change no value by more than
     ``tolerance`` times itself. A node that no positive constant reaches gets exactly 0.
     """
-    own_rows = constants.select(F.col("node").alias("source"), F.col("node").alias("target"), "constant")
-    terms = materialize(links.select("source", "target", "weight").unionByName(own_rows, allowMissingColumns=True))
-    values = terms.where(F.col("constant").isNotNull()).select("source", "constant")
+    nodes = materialize(constants.select("node", F.monotonically_increasing_id().alias("number"), "constant"))
+    for end in ("source", "target"):
+        numbered = join_lookup(links, nodes.select(F.col("node").alias(end), "number"), [end])
+        links = numbered.drop(end).withColumnRenamed("number", end)
+    values = nodes.select("number", "constant")
+    terms = _terms(links, values)
+
     for _ in range(0, max_steps, _STEPS):
         iterates = _iterate(terms, values)
         changes = _relative_changes(iterates)
-        blended = _blend(_blend_weights(changes))
-        values = iterates.select("node", F.greatest(blended, F.lit(0.0)).alias("value"))
-        if changes.where(F.abs(blended) > tolerance).isEmpty():
-            return values
+        blend = _best_blend(changes)
+        best = F.col(_ITERATES[-1]) if blend is None else blend
+        values = iterates.select(F.col("source").alias("number"), F.greatest(best, F.lit(0.0)).alias("value"))
+        if changes.where(F.abs(best) > tolerance).isEmpty():
+            return nodes.join(values, "number").select("node", "value")
+        if blend is None:
+            terms = _with_doubled_steps(terms)
     raise RuntimeError(f"the values did not settle within {max_steps} steps")

@@ -21,7 +21,7 @@ _WHOLE_NUMBER = r"\A-?[0-9]+\z"
 
 
 def _with_fields(lines: DataFrame, schema: str) -> DataFrame:
-    parsed = lines.select("*", evaluated_once(csv_fields("line_text", schema)).alias("fields"))
+    parsed = lines.select("*", evaluated_once(csv_fields(F.col("line_text"), schema)).alias("fields"))
     return parsed.select(*lines.columns, "fields.*")
 
 

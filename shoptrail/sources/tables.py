@@ -16,7 +16,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shoptrail.sources.folders import entry_names, path_exists
+
 _FOLDER = re.compile(r"write=(\d+)-(\d+)-(\d+)-([\w.-]*)", re.ASCII)
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    # Ids are too varied for ORC's dictionaries, which double the time of a write and save no space.
+    "orc.dictionary.key.threshold": "0",
+}
 
 
 class _Write(NamedTuple):
@@ -112,8 +119,7 @@ class Table:
         rows = rows.to(StructType.fromDDL(self.schema))
         if self.key:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.key)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(list(self.partition_by)).orc(f"{self.path}/{write.folder}")
+        rows.write.options(**_WRITE_OPTIONS).partitionBy(list(self.partition_by)).orc(f"{self.path}/{write.folder}")
         return self._scan([write])
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
@@ -134,16 +140,9 @@ class Table:
         return max((write.number for write in self._listing()), default=0) + 1
 
     def _listing(self) -> list[_Write]:
-        filesystem, path = self._locate(self.path)
-        entries = filesystem.listStatus(path) if filesystem.exists(path) else []
-        names = filter(None, (_FOLDER.fullmatch(entry.getPath().getName()) for entry in entries))
+        """Every write that was ever begun, newest first."""
+        names = filter(None, map(_FOLDER.fullmatch, entry_names(self.spark, self.path)))
         return sorted((_Write(*map(int, name.groups()[:3]), name[4]) for name in names), reverse=True)
 
     def _finished(self, write: _Write) -> bool:
-        filesystem, marker = self._locate(f"{self.path}/{write.folder}/_SUCCESS")
-        return filesystem.exists(marker)
-
-    def _locate(self, location: str):
-        """PySpark cannot list folders, so this goes through Hadoop's client, which knows every scheme."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return path_exists(self.spark, f"{self.path}/{write.folder}/_SUCCESS")

@@ -130,12 +130,6 @@ class Warehouse:
             f"request_id bigint, route string, searched string, found boolean, {_COUNTERS}, score int",
             key=["request_id"],
         )
-        self.served_positions = table(
-            "served_positions",
-            "msg_partition int, served_offset bigint, served_messages bigint",
-            key=["msg_partition"],
-            merge={"served_offset": F.max, "served_messages": F.sum},
-        )
         self.freshness = table(
             "freshness",
             "batch_no bigint, msg_partition int, batch_messages bigint, served_messages bigint, "

@@ -2,45 +2,54 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.domain import MICROS
+from shoptrail.functions.counters import total
 from shoptrail.operators.joins import join_lookup
 from shoptrail.sources.topics import Topic
 from shoptrail.streaming.runner import MicroBatch, Step
 
 
+def _served_positions(batch: MicroBatch) -> DataFrame:
+    """How far each partition has been served: the last measurement, advanced by this batch."""
+    before = batch.warehouse.freshness.read().where(F.col("batch_no") == batch.number - 1)
+    return (
+        batch.rows.select("msg_partition", "msg_offset")
+        .unionByName(before, allowMissingColumns=True)
+        .groupBy("msg_partition")
+        .agg(
+            F.count("msg_offset").alias("batch_messages"),
+            (F.count("msg_offset") + total("served_messages")).alias("served_messages"),
+            F.max(F.coalesce("msg_offset", "served_offset")).alias("served_offset"),
+        )
+    )
+
+
 def freshness_monitor(topic: Topic) -> Step:
     """A step, to run after the counters, that adds a row per batch and partition to the ``freshness`` table.
 
     ``messages_behind`` counts the messages beyond the highest served offset. ``seconds_behind`` is how
-    long the oldest of them was sent before the partition's newest, and 0 when none is waiting. Each
-    measurement scans the offsets and times of the retained topic, so give the job a generous interval.
+    long before the partition's newest message the oldest of them was sent, and 0 when none is waiting.
+    Each measurement scans the offsets and times of the retained topic, so give the job a long interval.
     """
 
     def measure(batch: MicroBatch) -> None:
-        warehouse = batch.warehouse
-        consumed = batch.rows.select(
-            "msg_partition",
-            F.col("msg_offset").alias("served_offset"),
-            F.lit(1).alias("served_messages"),
-        )
-        in_batch = warehouse.served_positions.append(consumed, batch.label)
-
+        positions = _served_positions(batch)
         sent = F.unix_micros("msg_time")
         waiting = F.coalesce(F.col("msg_offset") > F.col("served_offset"), F.lit(True))
         lag = (
-            join_lookup(topic.read(warehouse.spark), warehouse.served_positions.read(), ["msg_partition"], "left")
-            .groupBy("msg_partition", "served_offset", "served_messages")
+            join_lookup(topic.read(batch.warehouse.spark), positions, ["msg_partition"], "left")
+            .groupBy(*positions.columns)
             .agg(
                 F.max("msg_offset").alias("head_offset"),
                 F.count_if(waiting).alias("messages_behind"),
                 ((F.max(sent) - F.min(F.when(waiting, sent))) / MICROS).alias("seconds_behind"),
             )
-            .join(in_batch.select("msg_partition", F.col("served_messages").alias("batch_messages")), "msg_partition", "left")
             .fillna(0, ["batch_messages", "served_messages", "seconds_behind"])
             .withColumns({"batch_no": F.lit(batch.number), "measured_at": F.current_timestamp()})
         )
-        warehouse.freshness.append(lag, batch.label)
+        batch.warehouse.freshness.append(lag, batch.label)
 
     return measure

@@ -10,6 +10,7 @@ from shoptrail.analytics.messages import decode
 from shoptrail.analytics.searches import on_route, routed, totals_when_asked
 from shoptrail.domain import BEHAVIORS
 from shoptrail.jobs.serving import category_view, user_view
+from shoptrail.operators.joins import join_lookup
 from shoptrail.sources.topics import Topic
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming.counters import batch_increments, count_categories, count_users
@@ -18,23 +19,23 @@ from shoptrail.streaming.runner import DEFAULT_INTERVAL, MicroBatch, start_strea
 _JOB = "searches"
 
 
-def _both_routes(categories: DataFrame, users: DataFrame, *columns: str) -> DataFrame:
-    stacked = on_route(categories, "category").unionByName(on_route(users, "user"), allowMissingColumns=True)
-    return stacked.select("route", "searched", *BEHAVIORS, *columns)
-
-
 def answer_searches(batch: MicroBatch) -> None:
     """Answer the batch's searches from the served totals plus the batch's messages sent before each search.
 
     It runs before the counters take the batch in, so a replay never sees a message on both sides.
     """
-    warehouse, increments = batch.warehouse, batch_increments(batch)
+    warehouse = batch.warehouse
     searches = batch.rows.where(F.col("searched").isNotNull()).select("request_id", "requested_at", "route", "searched")
     asked_users = searches.where(F.col("route") == "user").select(F.col("searched").alias("user_id")).distinct()
-    users = user_view(warehouse).join(asked_users, "user_id", "left_semi")
-    answers = totals_when_asked(
-        searches, _both_routes(category_view(warehouse), users, "score"), _both_routes(increments, increments, "sent_micros")
-    )
+
+    def both_routes(categories: DataFrame, users: DataFrame, extra: str) -> DataFrame:
+        users = on_route(join_lookup(users, asked_users, ["user_id"], "left_semi"), "user")
+        stacked = on_route(categories, "category").unionByName(users, allowMissingColumns=True)
+        return stacked.select("route", "searched", *BEHAVIORS, extra)
+
+    increments = batch_increments(batch)
+    served = both_routes(category_view(warehouse), user_view(warehouse), "score")
+    answers = totals_when_asked(searches, served, both_routes(increments, increments, "sent_micros"))
     warehouse.search_answers.append(answers.withColumn("found", F.col("pv").isNotNull()), batch.label)
 
 
