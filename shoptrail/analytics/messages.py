@@ -13,11 +13,14 @@ from shoptrail.analytics.categories import with_name
 from shoptrail.analytics.cleaning import with_dates
 from shoptrail.domain import FLAGS, HOUR, ID_COLUMNS, MESSAGE_KEY, MICROS
 from shoptrail.functions.counters import any_flag, flag_increments
-from shoptrail.functions.parsing import behavior_record, evaluated_once
+from shoptrail.functions.parsing import with_json_object
 from shoptrail.functions.text import filled
 from shoptrail.functions.times import round_down
 from shoptrail.operators.ordered import running
 
+# Flags are read as variants, so that one of the wrong type is merely false and spoils no other field.
+RECORD_SCHEMA = ", ".join([f"{name} string" for name in ID_COLUMNS] + [f"{flag} variant" for flag in FLAGS.values()])
+
 _MESSAGE_COLUMNS = (*MESSAGE_KEY, "msg_time", "msg_value")
 _OFFSETS_PER_SLICE = 1 << 16
 
@@ -31,17 +34,17 @@ def encode_forms(forms: DataFrame) -> DataFrame:
 def decode(messages: DataFrame) -> DataFrame:
     """Every message with its ids, flags, ``well_formed``, and its time as ``sent_micros`` and ``sent_second``.
 
-    A value that is not one complete JSON object has null ids and false flags.
+    Only the JSON literal ``true`` sets a flag. A value that is not one complete JSON object has null ids
+    and false flags.
     """
     record = F.col("record")
-    parsed = messages.select(*_MESSAGE_COLUMNS, evaluated_once(behavior_record(F.col("msg_value"))).alias("record"))
-    return parsed.select(
+    return with_json_object(messages, "msg_value", RECORD_SCHEMA, "record").select(
         *_MESSAGE_COLUMNS,
         F.unix_micros("msg_time").alias("sent_micros"),
         F.unix_seconds("msg_time").alias("sent_second"),
         record.isNotNull().alias("well_formed"),
         *(record[name].alias(name) for name in ID_COLUMNS),
-        *(record[flag].eqNullSafe(True).alias(flag) for flag in FLAGS.values()),
+        *(F.to_json(record[flag]).eqNullSafe("true").alias(flag) for flag in FLAGS.values()),
     )
 
 

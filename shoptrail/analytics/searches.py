@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.domain import BEHAVIORS, MICROS, MINUTE, SCORE_COLUMNS
@@ -14,7 +12,10 @@ from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.ordered import as_of
 
 _TARGET = ["route", "searched"]
-_KEY_OF_ROUTE = {"category": "category_desc", "user": "user_id"}
+# For each route, the field that is typed in, the key it is matched with, and the figures shown.
+_REQUEST_FIELD = {"category": "category", "user": "user_id"}
+_VIEW_KEY = {"category": "category_desc", "user": "user_id"}
+_SHOWN = {"category": BEHAVIORS, "user": (*BEHAVIORS, *SCORE_COLUMNS)}
 
 
 def routed(requests: DataFrame) -> DataFrame:
@@ -26,28 +27,26 @@ def routed(requests: DataFrame) -> DataFrame:
 
 def on_route(rows: DataFrame, route: str) -> DataFrame:
     """Rows about categories or users, keyed the way ``routed`` keys a request."""
-    return rows.withColumn("route", F.lit(route)).withColumnRenamed(_KEY_OF_ROUTE[route], "searched")
+    return rows.withColumn("route", F.lit(route)).withColumnRenamed(_VIEW_KEY[route], "searched")
+
+
+def _display(route: str) -> list[Column]:
+    return [F.col("pv").isNotNull().alias("found"), *(display_number(name).alias(name) for name in _SHOWN[route])]
 
 
-def _displayed(requests: DataFrame, route: str, view: DataFrame, shown: Sequence[str]) -> DataFrame:
+def answers(requests: DataFrame, route: str, view: DataFrame) -> DataFrame:
+    """Each request on a route with the figures of its key in the route's view, as display text."""
     asked = routed(requests).where(F.col("route") == route)
     return join_lookup(asked, on_route(view, route).drop("route"), ["searched"], "left").select(
-        "request_id",
-        "searched",
-        F.col("pv").isNotNull().alias("found"),
-        *(display_number(name).alias(name) for name in shown),
+        "request_id", F.col("searched").alias(_REQUEST_FIELD[route]), *_display(route)
     )
 
 
-def category_answers(requests: DataFrame, category_view: DataFrame) -> DataFrame:
-    """Each category search with the category's counters as display text."""
-    return _displayed(requests, "category", category_view, BEHAVIORS).withColumnRenamed("searched", "category")
-
-
-def user_answers(requests: DataFrame, user_view: DataFrame) -> DataFrame:
-    """Each user search with the user's counters and scores as display text."""
-    answers = _displayed(requests, "user", user_view, [*BEHAVIORS, *SCORE_COLUMNS])
-    return answers.withColumnRenamed("searched", "user_id")
+def single_answer(searched: str, route: str, view: DataFrame) -> DataFrame:
+    """Like ``answers`` for one key, which becomes a filter on the view. An empty key gets no answer."""
+    match = view.where(F.col(_VIEW_KEY[route]) == searched).agg(*(F.max(name).alias(name) for name in _SHOWN[route]))
+    field = _REQUEST_FIELD[route]
+    return match.select(F.lit(searched).alias(field), *_display(route)).where(filled(field))
 
 
 def totals_when_asked(searches: DataFrame, opening: DataFrame, increments: DataFrame) -> DataFrame:

@@ -2,73 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.domain import FLAGS, ID_COLUMNS
-
-# Flags are read as variants, so that one of the wrong type is merely false and spoils no other field.
-RECORD_SCHEMA = ", ".join([f"{name} string" for name in ID_COLUMNS] + [f"{flag} variant" for flag in FLAGS.values()])
-
-_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-_QUOTED_TEXT = r'"(?:[^"]++|"")*+'
-_WHOLE_FIELDS = rf'(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+'
-_LINE_CUT_INSIDE_QUOTES = rf"\A({_WHOLE_FIELDS}){_QUOTED_TEXT}\z"
+_WHOLE_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+# Spark's CSV parser fails on a line with more fields than this.
+_MOST_CSV_FIELDS = 20_480
+# ``from_csv`` ends a record at this character and garbles the next line. No line holds a line feed, so
+# one stands in for it during parsing.
+_CSV_RECORD_END, _STAND_IN = "\uffff", "\n"
+# Left at its default, the last option would swallow NUL characters inside quotes.
+_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": _CSV_RECORD_END}
 
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_PLAIN_IDS = [rf'"{name}":"[^"\\\x00-\x1f]*+"' for name in ID_COLUMNS]
-_PLAIN_FLAGS = [f'"{flag}":(?:true|false)' for flag in FLAGS.values()]
-_AS_PUBLISHED = r"\A\{" + ",".join(_PLAIN_IDS + _PLAIN_FLAGS) + r"\}\z"
 
 
-def evaluated_once(column: Column) -> Column:
-    """A generator that yields the value itself, for use in ``select``.
+def _with_parsed(rows: DataFrame, parsed: Column) -> DataFrame:
+    """Add the column ``parsed``, computed once per row.
 
     The optimizer copies a plain expression into every filter that mentions it, which would parse a line
     once per tested field. It does not push filters through a generator.
     """
-    return F.explode(F.array(column))
-
-
-def _using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, however often the body mentions it."""
-    return F.transform(F.array(value), body)[0]
+    return rows.select("*", F.explode(F.array(parsed)).alias("parsed"))
 
 
-def csv_fields(line: Column, schema: str) -> Column:
-    """One CSV line as a struct. Missing and empty fields are null, and extra fields are ignored.
+def with_csv_fields(rows: DataFrame, column: str, fields: Sequence[str]) -> DataFrame:
+    """Add the leading fields of a CSV line as text columns. A missing or empty field is null.
 
     Spark accepts a last field whose quote never closes. Such a line was cut off and the value may be
-    incomplete, so that field is removed first and reads as missing.
+    incomplete, so a line with quotes is first reduced to its whole fields, and that one reads as missing.
     """
-    whole = F.when(line.contains('"'), F.regexp_replace(line, _LINE_CUT_INSIDE_QUOTES, "$1")).otherwise(line)
-    return F.from_csv(whole, schema, _CSV_OPTIONS)
-
-
-def _record_from_json(elements: Column) -> Column:
-    fields = F.get(elements, 0)
-    ids = [fields[name].alias(name) for name in ID_COLUMNS]
-    flags = [F.to_json(fields[flag]).eqNullSafe("true").alias(flag) for flag in FLAGS.values()]
-    return F.when(fields.isNotNull() & (F.size(elements) == 2) & F.get(elements, 1).isNull(), F.struct(*ids, *flags))
-
-
-def _record_from_pieces(pieces: Column) -> Column:
-    """Split at its quotes, a published message has four pieces per id and then two per flag."""
-    ids = [pieces[4 * n + 3].alias(name) for n, name in enumerate(ID_COLUMNS)]
-    flags = [pieces[4 * len(ids) + 2 * n + 2].startswith(":true").alias(flag) for n, flag in enumerate(FLAGS.values())]
-    return F.struct(*ids, *flags)
+    line = F.col(column)
+    whole_fields = F.regexp_extract(line, rf"\A(?:{_WHOLE_CSV_FIELD}(?:,|\z)){{0,{len(fields)}}}", 0)
+    safe_line = F.when(line.contains('"') | (F.octet_length(line) >= _MOST_CSV_FIELDS), whole_fields).otherwise(line)
+    safe_line = F.replace(safe_line, F.lit(_CSV_RECORD_END), F.lit(_STAND_IN))
+    schema = ", ".join(f"{name} string" for name in fields)
+    values = [F.replace(f"parsed.{name}", F.lit(_STAND_IN), F.lit(_CSV_RECORD_END)).alias(name) for name in fields]
+    return _with_parsed(rows, F.from_csv(safe_line, schema, _CSV_OPTIONS)).select(*rows.columns, *values)
 
 
-def behavior_record(text: Column) -> Column:
-    """A message as a struct of text ids and boolean flags, or null unless it is one complete JSON object.
+def with_json_object(rows: DataFrame, column: str, schema: str, name: str) -> DataFrame:
+    """Add JSON text as a struct under ``name``, which is null unless the text is one complete object.
 
-    Only the JSON literal ``true`` sets a flag. Nearly all messages are laid out exactly as they were
-    published, without escapes, and splitting those takes a third of the time of parsing them. Any other
-    text is parsed as the first element of ``[text, null]``, because ``from_json`` would otherwise stop
-    after the first value and overlook what follows it.
+    ``from_json`` stops after the first value and overlooks what follows it, so the text is parsed as the
+    first element of ``[text, null]``, where anything left over shows.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = _using(F.from_json(wrapped, f"array<struct<{RECORD_SCHEMA}>>", _JSON_OPTIONS), _record_from_json)
-    return F.when(text.rlike(_AS_PUBLISHED), _using(F.split(text, '"'), _record_from_pieces)).otherwise(parsed)
+    wrapped = F.concat(F.lit("["), column, F.lit(",null]"))
+    elements = F.col("parsed")
+    nothing_left_over = (F.size(elements) == 2) & F.get(elements, 1).isNull()
+    parsed = _with_parsed(rows, F.from_json(wrapped, f"array<struct<{schema}>>", _JSON_OPTIONS))
+    return parsed.select(*rows.columns, F.when(nothing_left_over, F.get(elements, 0)).alias(name))

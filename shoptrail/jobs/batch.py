@@ -14,6 +14,7 @@ from shoptrail.analytics.categories import category_names, join_listings
 from shoptrail.analytics.cleaning import clean_behaviors
 from shoptrail.domain import EXPORT_DAYS, DayRange
 from shoptrail.functions.counters import is_type, total
+from shoptrail.functions.times import within
 from shoptrail.session import run_together
 from shoptrail.sources.csv_files import read_behavior_csv, read_category_csv
 from shoptrail.sources.warehouse import Warehouse
@@ -44,6 +45,12 @@ def store_user_counts(warehouse: Warehouse, behaviors: DataFrame) -> DataFrame:
     return stored
 
 
+def _store_days_found(warehouse: Warehouse, raw: DataFrame, behaviors: DataFrame, days: DayRange) -> None:
+    """The valid days are counted in the stored table, so only the few stray rows are deduplicated again."""
+    valid_days = behaviors.groupBy("day").agg(F.count("*").alias("row_count")).withColumn("in_range", F.lit(True))
+    warehouse.days_found.replace(quality.days_found(raw.where(~within(days)), days).unionByName(valid_days))
+
+
 def refresh(
     warehouse: Warehouse, behavior_csv: str, category_csv: str, days: DayRange = EXPORT_DAYS, anchor: date | None = None
 ) -> DataFrame:
@@ -52,11 +59,10 @@ def refresh(
     Recency is measured to ``anchor``, by default the day after the range. Each table is replaced in one
     step from the stored tables before it, so a stopped refresh is simply run again.
     """
-    behaviors, categories, _ = run_together(
+    behaviors, categories = run_together(
         warehouse.spark,
         lambda: load_behaviors(warehouse, behavior_csv, days),
         lambda: load_categories(warehouse, category_csv),
-        lambda: warehouse.days_found.replace(quality.days_found(read_behavior_csv(warehouse.spark, behavior_csv), days)),
     )
     user_counts, scores, *_ = run_together(
         warehouse.spark,
@@ -66,6 +72,7 @@ def refresh(
         lambda: warehouse.category_behavior_sum.replace(counts.category_counts(behaviors, categories)),
         lambda: warehouse.category_id_desc.replace(category_names(categories)),
         lambda: warehouse.types_found.replace(quality.types_found(behaviors)),
+        lambda: _store_days_found(warehouse, read_behavior_csv(warehouse.spark, behavior_csv), behaviors, days),
     )
     warehouse.user_behavior_count_score.replace(rfm.counts_with_scores(user_counts, scores))
     return control_totals(warehouse)
@@ -85,7 +92,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         "user_behavior_count_score": (total("buy"), total("score")),
     }
     lines = (
-        warehouse.tables[name]
+        warehouse.table(name)
         .read()
         .agg(
             F.lit(name).alias("table_name"),
@@ -95,4 +102,4 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         )
         for name, (buys, score) in measures.items()
     )
-    return reduce(lambda above, line: above.union(line), lines)
+    return reduce(DataFrame.union, lines)

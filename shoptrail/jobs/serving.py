@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.analytics import messages
+from shoptrail.analytics import messages, searches
 from shoptrail.analytics.cleaning import drop_repeats
 from shoptrail.analytics.counts import category_counts
 from shoptrail.domain import BEHAVIOR_COLUMNS, BEHAVIORS, HOUR, MESSAGE_KEY, SCORE_COLUMNS
@@ -48,6 +48,16 @@ def user_view(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def search(warehouse: Warehouse, category: str = "", user_id: str = "") -> DataFrame:
+    """Answer one search as display text. A category goes before a user id, and neither gives no row.
+
+    The key is pushed down to the sorted files of the view, so little of them is read.
+    """
+    if category:
+        return searches.single_answer(category, "category", category_view(warehouse))
+    return searches.single_answer(user_id, "user", user_view(warehouse))
+
+
 def with_archived(behaviors: DataFrame, archived: DataFrame) -> DataFrame:
     """Clean rows from batch behaviors and archived live ones. A row that is in both counts once."""
     return drop_repeats(behaviors.select(*BEHAVIOR_COLUMNS).union(archived.select(*BEHAVIOR_COLUMNS)))

@@ -1,9 +1,9 @@
 """Item recommendations from the categories a user frequents and what is popular in them.
 
-Items stand on *shelves*, most popular first: one shelf per category, and one for the whole shop that
-fills up short lists. An item's score on a shelf is the user's interest in the shelf times the item's
-appeal there. A user who has met m items of a shelf finds its best n unmet ones among the first m + n.
-The top list is therefore exact, although no user is scored against the whole catalog.
+Items stand on *shelves*, most popular first: each in the category it is mostly seen under, and on a shelf
+for the whole shop that fills up short lists. An item's score on a shelf is the user's interest in the
+shelf times the item's appeal there. A user who has met m items of a shelf finds its best n unmet ones
+among the first m + n. The top list is therefore exact, although no user is scored against the catalog.
 """
 
 from __future__ import annotations
@@ -20,6 +20,19 @@ _WHOLE_SHOP = ""
 _POSITIONS_PER_ROW = 1_000
 
 
+def _items_met(history: DataFrame) -> DataFrame:
+    """Who has met which item, once for each of the item's two shelves."""
+    homes = (
+        history.groupBy("item_id", "category_id")
+        .count()
+        .groupBy("item_id")
+        .agg(F.max(F.struct("count", "category_id"))["category_id"].alias("home"))
+    )
+    shelf = F.explode(F.array("home", F.lit(_WHOLE_SHOP))).alias("shelf")
+    met = history.select("user_id", "item_id").distinct()
+    return materialize(join_lookup(met, homes, ["item_id"]).select("user_id", "item_id", shelf))
+
+
 def _shelves(met: DataFrame) -> DataFrame:
     """Each item's ``position`` and ``appeal`` on its shelves, and the ``length`` of the shelf."""
     items = materialize(met.groupBy("shelf", "item_id").agg(F.count("*").alias("users")))
@@ -55,9 +68,8 @@ def _promising_shelves(met: DataFrame, shelves: DataFrame, count: int) -> DataFr
 
 
 def recommend(history: DataFrame, count: int = 10) -> DataFrame:
-    """For every user, the ``count`` best items that the user has not met, by ``place``. Ignores repeats."""
-    shelf = F.explode(F.array("category_id", F.lit(_WHOLE_SHOP)))
-    met = materialize(history.select("user_id", "item_id", shelf.alias("shelf")).distinct())
+    """For every user, the ``count`` best items that the user has not met, by ``place``."""
+    met = _items_met(history)
     shelves = _shelves(met)
 
     # A deep search is cut into pieces and spread over the tasks before it is expanded.

@@ -6,10 +6,11 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.domain import BEHAVIORS
+from shoptrail.operators.joins import join_lookup
 from shoptrail.session import run_together
 from shoptrail.sources.scratch import materialize
 
@@ -27,11 +28,12 @@ def segment_users(counts: DataFrame, segments: int = 5, attempts: int = 3) -> Da
     """
     counts = materialize(counts)
     points = materialize(counts.groupBy(*BEHAVIORS).count().sortWithinPartitions(*BEHAVIORS))
-    if points.isEmpty():
-        return counts.withColumn("segment", F.lit(0))
+    if points.count() <= segments:
+        own_segments = points.select(*BEHAVIORS, (F.row_number().over(Window.orderBy(*BEHAVIORS)) - 1).alias("segment"))
+        return join_lookup(counts, own_segments, BEHAVIORS)
 
     def attempt(seed: int) -> tuple[int, float, int, KMeansModel]:
-        kmeans = KMeans(k=segments, seed=seed, weightCol="count", initSteps=4, maxIter=100, tol=0.005)
+        kmeans = KMeans(k=segments, seed=seed, weightCol="count", initSteps=4, maxIter=100, tol=0.005, solver="row")
         model = kmeans.setPredictionCol("segment").fit(_with_point(points))
         return -sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost, seed, model
 

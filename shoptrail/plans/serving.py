@@ -71,7 +71,7 @@ def lookup_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category search, answered from the served totals as display text."""
     data = Dataset(spark, data_dir)
     view = serving.category_view(_served(data, [_load_categories], [count_categories]))
-    return searches.category_answers(data.table("lookup_requests"), view)
+    return searches.answers(data.table("lookup_requests"), "category", view)
 
 
 _SHOWN = "CASE WHEN {0} = 0 THEN ' - ' ELSE coalesce({0}::VARCHAR, '') END AS {0}"
@@ -85,7 +85,7 @@ def lookup_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user search, answered from the served totals and scores as display text."""
     data = Dataset(spark, data_dir)
     view = serving.user_view(_served(data, [_load_users], [count_users]))
-    return searches.user_answers(data.table("lookup_requests"), view)
+    return searches.answers(data.table("lookup_requests"), "user", view)
 
 
 LOOKUP_USER_SQL = f"""WITH {sql.VIEWS}

@@ -1,6 +1,6 @@
 """Headerless behavior and category CSV files.
 
-Files are scanned line by line and each line is parsed against the declared schema. One parser thus
+Files are scanned line by line and each line is parsed against the declared fields. One parser thus
 serves folders, streams of files and tables of numbered lines, and a broken line never affects the next.
 """
 
@@ -9,22 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.domain import BEHAVIOR_COLUMNS
-from shoptrail.functions.parsing import csv_fields, evaluated_once
+from shoptrail.domain import BEHAVIOR_COLUMNS, ID_COLUMNS
+from shoptrail.functions.parsing import with_csv_fields
 from shoptrail.functions.text import filled
 
-BEHAVIOR_CSV_SCHEMA = ", ".join(f"{name} string" for name in BEHAVIOR_COLUMNS)
-CATEGORY_CSV_SCHEMA = "code string, name string"
+BEHAVIOR_FIELDS = (*ID_COLUMNS, "behavior_type", "timestamp_text")
+CATEGORY_FIELDS = ("code", "name")
 
 _LINE_SCHEMA = "line_text string"
 _WHOLE_NUMBER = r"\A-?[0-9]+\z"
 
 
-def _with_fields(lines: DataFrame, schema: str) -> DataFrame:
-    parsed = lines.select("*", evaluated_once(csv_fields(F.col("line_text"), schema)).alias("fields"))
-    return parsed.select(*lines.columns, "fields.*")
-
-
 def parse_behavior_lines(lines: DataFrame) -> DataFrame:
     """Add the five behavior columns to rows that have a ``line_text``.
 
@@ -32,16 +27,13 @@ def parse_behavior_lines(lines: DataFrame) -> DataFrame:
     the field as it was written.
     """
     text = F.col("timestamp_text")
-    return (
-        _with_fields(lines, BEHAVIOR_CSV_SCHEMA)
-        .withColumnRenamed("behavior_timestamp", "timestamp_text")
-        .withColumn("behavior_timestamp", F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("int")))
-    )
+    fields = with_csv_fields(lines, "line_text", BEHAVIOR_FIELDS)
+    return fields.withColumn("behavior_timestamp", F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("int")))
 
 
 def parse_category_lines(lines: DataFrame) -> DataFrame:
     """Add ``code`` and ``name`` to rows that have a ``line_text``. Blank lines are skipped."""
-    return _with_fields(lines.where(filled("line_text")), CATEGORY_CSV_SCHEMA)
+    return with_csv_fields(lines.where(filled("line_text")), "line_text", CATEGORY_FIELDS)
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -54,8 +46,13 @@ def read_behavior_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_category_csv(spark: SparkSession, path: str) -> DataFrame:
-    """One ``code, name`` row per non-blank line of the files under a path."""
-    return parse_category_lines(_read_lines(spark, path)).select("code", "name")
+    """One ``code, name`` row per non-blank line of the files under a path.
+
+    ``line_no`` sorts the rows as they stand in the files, and the files by name.
+    """
+    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = _read_lines(spark, path).select("line_text", position.alias("line_no"))
+    return parse_category_lines(lines).select(*CATEGORY_FIELDS, "line_no")
 
 
 def stream_behavior_csv(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:

@@ -114,6 +114,16 @@ class FolderTopic:
         messages.write.mode("append").parquet(self.path)
 
 
+def open_topic(location: str) -> Topic:
+    """The topic at ``kafka://host:port,host:port/name``, or else the folder topic at a path."""
+    if not location.startswith("kafka://"):
+        return FolderTopic(location)
+    brokers, _, name = location.removeprefix("kafka://").partition("/")
+    if not brokers or not name:
+        raise ValueError(f"expected kafka://brokers/topic, not {location}")
+    return KafkaTopic(brokers, name)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, bytes_per_batch: int = 16 << 30
 ) -> DataFrame:

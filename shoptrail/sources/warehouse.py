@@ -147,6 +147,17 @@ class Warehouse:
         """Where a stream keeps its read position. It belongs with the tables: keep or drop them together."""
         return f"{self.root}/checkpoints/{job}"
 
+    def table(self, name: str) -> Table:
+        """A table by its name."""
+        if name not in self.tables:
+            raise ValueError(f"no table is called {name!r}; there are: {', '.join(self.tables)}")
+        return self.tables[name]
+
+    def create_views(self) -> None:
+        """Make each table available to ``spark.sql`` under its name, as it stands now."""
+        for name, table in self.tables.items():
+            table.read().createOrReplaceTempView(name)
+
     def _declare(self, name: str, schema: str, **layout) -> Table:
         self.tables[name] = Table(self.spark, f"{self.root}/{name}", schema, **layout)
         return self.tables[name]

@@ -35,3 +35,8 @@ def set_aside_rejects(batch: MicroBatch) -> None:
 def archive_behaviors(batch: MicroBatch) -> None:
     """Keep the messages as behavior rows, for later batch runs to include."""
     batch.warehouse.archive.append(messages.as_behaviors(batch.rows), batch.label)
+
+
+def print_sample(batch: MicroBatch) -> None:
+    """Print ten of the batch's records, to watch a job at work."""
+    batch.rows.drop("msg_value").show(10, truncate=False)
