@@ -121,7 +121,10 @@ def frequent_category_sets(
     A basket holds distinct descriptions, so the category list bounds its size for any user.
     """
     baskets = materialize(
-        with_name(behaviors.where(is_type("buy")), names).groupBy("user_id").agg(F.collect_set("category_desc").alias("items")).select("items")
+        with_name(behaviors.where(is_type("buy")), names)
+        .groupBy("user_id")
+        .agg(F.collect_set("category_desc").alias("items"))
+        .select("items")
     )
     basket_count = baskets.count()
     needed = max(min_buyers, math.ceil(min_share * basket_count))

@@ -1,8 +1,8 @@
-"""Browsing as a random walk: where it flows among items, and how likely it is to end in a purchase."""
+"""Browsing step by step: what follows what, where it flows, and how likely it is to end in a purchase."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.domain import BEHAVIORS, MINUTE, VISIT_GAP
@@ -23,6 +23,43 @@ def _with_next_in_visit(rows: DataFrame, *tie_breaks: str) -> DataFrame:
     return steps.withColumn("next", F.when(pause <= VISIT_GAP, F.col("next")))
 
 
+def next_behaviors(behaviors: DataFrame) -> DataFrame:
+    """How often each behavior is followed by each other one in the same visit, or by the visit's ``exit``.
+
+    Behaviors of one second are taken in the order view, favorite, cart, buy.
+    """
+    kinds = F.lit(list(BEHAVIORS))
+    staged = behaviors.withColumn("stage", F.array_position(kinds, F.col("behavior_type")).cast("int") - 1)
+    pause = F.col("next.behavior_timestamp") - F.col("behavior_timestamp")
+    # At most five rows per behavior enter this window.
+    share = F.col("moves") / F.sum("moves").over(Window.partitionBy("behavior_type"))
+    return (
+        _with_next_in_visit(staged.where(is_type(*BEHAVIORS)), "stage")
+        .groupBy(
+            F.get(kinds, "stage").alias("behavior_type"),
+            F.coalesce(F.get(kinds, "next.stage"), F.lit("exit")).alias("next_type"),
+        )
+        .agg(F.count("*").alias("moves"), F.avg(pause).alias("mean_seconds"))
+        .withColumn("share", share)
+    )
+
+
+def bought_instead(behaviors: DataFrame) -> DataFrame:
+    """How often a user views one item and, with no other view in between, buys another. Ignores repeats.
+
+    Only neighbors in a visit are paired, so there are never more pairs than purchases.
+    """
+    events = behaviors.where(is_type("pv", "buy")).select(
+        "user_id", "behavior_timestamp", is_type("buy").alias("is_buy"), "item_id"
+    )
+    return (
+        _with_next_in_visit(events.distinct(), "is_buy", "item_id")
+        .where(~F.col("is_buy") & F.col("next.is_buy") & (F.col("next.item_id") != F.col("item_id")))
+        .groupBy(F.col("item_id").alias("viewed_item"), F.col("next.item_id").alias("bought_item"))
+        .agg(F.count("*").alias("switches"), F.count_distinct("user_id").alias("user_count"))
+    )
+
+
 def item_transitions(behaviors: DataFrame) -> DataFrame:
     """How often a view of ``item_id`` is followed by one of ``next_item``; null ends a visit. Ignores repeats."""
     views = behaviors.where(is_type("pv")).select("user_id", "behavior_timestamp", "item_id").distinct()
@@ -39,7 +76,8 @@ def browse_rank(behaviors: DataFrame, damping: float = 0.85) -> DataFrame:
     transitions = materialize(item_transitions(behaviors))
     moves = transitions.where(F.col("next_item") != F.col("item_id")).toDF("source", "target", "moves")
     departures = moves.groupBy("source").agg(F.sum("moves").alias("departures"))
-    links = join_lookup(moves, departures, ["source"]).withColumn("weight", damping * F.col("moves") / F.col("departures"))
+    weight = damping * F.col("moves") / F.col("departures")
+    links = join_lookup(moves, departures, ["source"]).withColumn("weight", weight)
     items = transitions.select(F.col("item_id").alias("node")).distinct().withColumn("constant", F.lit(1.0))
 
     visits = solve_fixed_point(links, items, tolerance=1e-5)
@@ -79,7 +117,8 @@ def conversion_chance(behaviors: DataFrame) -> DataFrame:
         total(F.when(F.col("purchase"), F.col("moves"))).alias("purchases"),
     )
     # A chance flows backwards, from the category that is reached to the one that is left.
-    links = join_lookup(moves.where(F.col("next_category") != F.col("category_id")), categories, ["category_id"]).select(
+    changes = moves.where(F.col("next_category") != F.col("category_id"))
+    links = join_lookup(changes, categories, ["category_id"]).select(
         F.col("next_category").alias("source"),
         F.col("category_id").alias("target"),
         (F.col("moves") / F.col("departures")).alias("weight"),

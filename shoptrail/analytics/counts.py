@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics.categories import join_listings, with_name
 from shoptrail.domain import BEHAVIORS
-from shoptrail.functions.counters import is_type, total, totals, type_counts
+from shoptrail.functions.counters import counter_total, is_type, total, totals, type_counts
 from shoptrail.functions.text import filled
+from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.ranking import top
 
 
@@ -26,6 +27,28 @@ def category_counts(behaviors: DataFrame, categories: DataFrame) -> DataFrame:
     return join_listings(per_code, categories.where(filled("name"))).groupBy("category_desc").agg(*totals(*BEHAVIORS))
 
 
+def counts_without(behaviors: DataFrame, categories: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``category_counts`` without some accounts, with what they had added to the four counters together.
+
+    ``accounts`` has one row per ``user_id``.
+    """
+    kept, excluded = F.col("left_out").isNull(), F.col("excluded")
+    per_code = (
+        join_lookup(behaviors, accounts.select("user_id", F.lit(True).alias("left_out")), ["user_id"], "left")
+        .groupBy("category_id")
+        .agg(
+            *(F.count_if(kept & is_type(behavior)).alias(behavior) for behavior in BEHAVIORS),
+            F.count_if(~kept & is_type(*BEHAVIORS)).alias("excluded"),
+        )
+    )
+    return (
+        join_listings(per_code, categories.where(filled("name")))
+        .groupBy("category_desc")
+        .agg(*totals(*BEHAVIORS, "excluded"))
+        .withColumn("excluded_share", F.try_divide(excluded, excluded + counter_total()))
+    )
+
+
 def restated_counts(behaviors: DataFrame, revision: DataFrame) -> DataFrame:
     """Category counters under revised names, with the rows that each description gains and loses.
 

@@ -14,6 +14,7 @@ from shoptrail.domain import HOUR
 from shoptrail.functions.counters import is_type
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.ordered import as_of
+from shoptrail.sources.scratch import materialize
 
 _PAIR = ["user_id", "item_id"]
 _JOURNEY = [*_PAIR, "category_desc"]
@@ -52,7 +53,8 @@ def funnel(behaviors: DataFrame, names: DataFrame) -> DataFrame:
         stages.where(F.col("viewed") > 0)
         .join(saved_first, "category_desc", "left")
         .fillna({"bought": 0})
-        .select("category_desc", "viewed", "saved", "bought", (F.col("sold") - F.col("bought")).alias("bought_directly"))
+        .withColumn("bought_directly", F.col("sold") - F.col("bought"))
+        .drop("sold")
     )
 
 
@@ -82,7 +84,7 @@ def abandoned_carts(behaviors: DataFrame) -> DataFrame:
 def last_touches(behaviors: DataFrame) -> DataFrame:
     """Each purchase with the user's latest view, favorite or cart of the item; the strongest wins a tie."""
     second = F.col("behavior_timestamp").cast("long")
-    buys = behaviors.where(is_type("buy")).select(*_PAIR, "category_id", second.alias("second")).distinct()
+    buys = materialize(behaviors.where(is_type("buy")).select(*_PAIR, "category_id", second.alias("second")).distinct())
 
     # Time and strength are packed into one number, so that the latest, strongest touch is a plain maximum.
     kinds = F.array(*map(F.lit, _TOUCHES))

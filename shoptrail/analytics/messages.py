@@ -13,7 +13,7 @@ from shoptrail.analytics.categories import with_name
 from shoptrail.analytics.cleaning import with_dates
 from shoptrail.domain import FLAGS, HOUR, ID_COLUMNS, MESSAGE_KEY, MICROS
 from shoptrail.functions.counters import any_flag, flag_increments
-from shoptrail.functions.parsing import with_json_object
+from shoptrail.functions.parsing import with_computed_once, with_json_object
 from shoptrail.functions.text import filled
 from shoptrail.functions.times import round_down
 from shoptrail.operators.ordered import running
@@ -21,6 +21,19 @@ from shoptrail.operators.ordered import running
 # Flags are read as variants, so that one of the wrong type is merely false and spoils no other field.
 RECORD_SCHEMA = ", ".join([f"{name} string" for name in ID_COLUMNS] + [f"{flag} variant" for flag in FLAGS.values()])
 
+# A message as ``encode_forms`` writes it when no id needs escaping.
+_PLAIN_FIELDS = [
+    *(rf'"{name}":"[\w-]*+"' for name in ID_COLUMNS),
+    *(f'"{flag}":(?:true|false)' for flag in FLAGS.values()),
+]
+_PLAIN_MESSAGE = r"\A\{" + ",".join(_PLAIN_FIELDS) + r"\}\z"
+# Where each field's value stands when such a message is split at its quotes.
+_PLACES = {"user_id": 3, "item_id": 7, "category_id": 11, "pv_val": 14, "fav_val": 16, "cart_val": 18, "buy_val": 20}
+
+# The notes on a message with an unknown category and on a counted one. The ids follow without a space.
+_UNKNOWN_NOTE = "No category for id"
+_COUNTED_NOTE = "finished increment for"
+
 _MESSAGE_COLUMNS = (*MESSAGE_KEY, "msg_time", "msg_value")
 _OFFSETS_PER_SLICE = 1 << 16
 
@@ -31,20 +44,38 @@ def encode_forms(forms: DataFrame) -> DataFrame:
     return forms.where(filled(*ID_COLUMNS)).select("request_id", "requested_at", F.to_json(record).alias("msg_value"))
 
 
+def refused_forms(forms: DataFrame) -> DataFrame:
+    """The forms that ``encode_forms`` leaves out, each with the names of the ids it is ``missing``."""
+    missing = F.concat_ws(",", *(F.when(~filled(name), name) for name in ID_COLUMNS))
+    return forms.where(~filled(*ID_COLUMNS)).select("request_id", *ID_COLUMNS, missing.alias("missing"))
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Every message with its ids, flags, ``well_formed``, and its time as ``sent_micros`` and ``sent_second``.
 
     Only the JSON literal ``true`` sets a flag. A value that is not one complete JSON object has null ids
     and false flags.
+
+    Nearly all messages have exactly the layout that the shop publishes. They are split at their quotes,
+    and only the others pay for the JSON parser.
     """
-    record = F.col("record")
-    return with_json_object(messages, "msg_value", RECORD_SCHEMA, "record").select(
+    value, plain, record, pieces = map(F.col, ("msg_value", "plain", "record", "pieces"))
+    parsed = (
+        messages.transform(with_computed_once, "plain", value.rlike(_PLAIN_MESSAGE).eqNullSafe(True))
+        .transform(with_json_object, F.when(~plain, value), RECORD_SCHEMA, "record")
+        .transform(with_computed_once, "pieces", F.when(plain, F.split(value, '"')))
+    )
+
+    def is_set(flag: str) -> Column:
+        return F.coalesce(pieces[_PLACES[flag]].startswith(":true"), F.to_json(record[flag]).eqNullSafe("true"))
+
+    return parsed.select(
         *_MESSAGE_COLUMNS,
         F.unix_micros("msg_time").alias("sent_micros"),
         F.unix_seconds("msg_time").alias("sent_second"),
-        record.isNotNull().alias("well_formed"),
-        *(record[name].alias(name) for name in ID_COLUMNS),
-        *(F.to_json(record[flag]).eqNullSafe("true").alias(flag) for flag in FLAGS.values()),
+        (plain | record.isNotNull()).alias("well_formed"),
+        *(F.coalesce(pieces[_PLACES[name]], record[name]).alias(name) for name in ID_COLUMNS),
+        *(is_set(flag).alias(flag) for flag in FLAGS.values()),
     )
 
 
@@ -58,35 +89,53 @@ def is_item_record() -> Column:
     return filled(*ID_COLUMNS)
 
 
-def increments(records: DataFrame, names: DataFrame) -> DataFrame:
-    """The decoded messages that move counters, with their description, hour and what they add."""
-    return with_name(records.where(is_record() & any_flag()), names).select(
-        *MESSAGE_KEY,
-        "sent_micros",
-        round_down("sent_second", HOUR).alias("hour_second"),
-        "category_desc",
-        "user_id",
-        *flag_increments(),
-    )
-
+def resolve(records: DataFrame, names: DataFrame) -> DataFrame:
+    """Add each decoded message's ``category_desc`` and, if it moves no counter, the first ``reason`` why.
 
-def rejects(records: DataFrame, names: DataFrame) -> DataFrame:
-    """The decoded messages that ``increments`` leaves out, each with the first ``reason`` that applies."""
+    Only those rejects keep their ``msg_value``, which is most of a message's size.
+    """
     reason = (
         F.when(~F.col("well_formed"), "malformed")
         .when(~is_record(), "missing_id")
         .when(F.col("category_desc").isNull(), "unknown_category")
         .when(~any_flag(), "no_flags")
     )
-    note = F.when(F.col("reason") == "unknown_category", F.concat(F.lit("No category for id"), "category_id"))
+    resolved = with_name(records, names, "left").withColumn("reason", reason)
+    return resolved.withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value")))
+
+
+def _note() -> Column:
+    reason = F.col("reason")
     return (
-        with_name(records, names, "left")
-        .withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select(*_MESSAGE_COLUMNS, "reason", note.alias("note"))
+        F.when(reason.isNull(), F.concat(F.lit(_COUNTED_NOTE), "category_id", F.lit(" "), "user_id"))
+        .when(reason == "unknown_category", F.concat(F.lit(_UNKNOWN_NOTE), "category_id"))
+        .alias("note")
+    )
+
+
+def increments(resolved: DataFrame) -> DataFrame:
+    """The resolved messages that move counters, with their hour and what they add."""
+    return resolved.where(F.col("reason").isNull()).select(
+        *MESSAGE_KEY,
+        "sent_micros",
+        round_down("sent_second", HOUR).alias("hour_second"),
+        "category_desc",
+        "user_id",
+        *flag_increments(),
     )
 
 
+def rejects(resolved: DataFrame) -> DataFrame:
+    """The resolved messages that ``increments`` leaves out, as they were sent and with the reason."""
+    return resolved.where(F.col("reason").isNotNull()).select(*_MESSAGE_COLUMNS, "reason", _note())
+
+
+def receipts(resolved: DataFrame) -> DataFrame:
+    """What became of each resolved message: its ``outcome`` is ``counted`` or the reason for rejecting it."""
+    outcome = F.coalesce("reason", F.lit("counted")).alias("outcome")
+    return resolved.select(*MESSAGE_KEY, outcome, "category_desc", _note())
+
+
 def as_behaviors(records: DataFrame) -> DataFrame:
     """One behavior row per set flag of each decoded message that has all three ids, timed as it was sent."""
     reported = F.array(*(F.when(F.col(flag), behavior) for behavior, flag in FLAGS.items()))

@@ -86,6 +86,26 @@ def unlisted_ids(behaviors: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def split_items(behaviors: DataFrame) -> DataFrame:
+    """Items seen under several category ids, with the id of most of their rows and the ``stray_rows`` elsewhere.
+
+    Of ids with equally many rows the smallest is the main one.
+    """
+    main = F.min(F.struct(-F.col("count"), "category_id"))["category_id"]
+    return (
+        behaviors.groupBy("item_id", "category_id")
+        .count()
+        .groupBy("item_id")
+        .agg(
+            F.count("*").alias("category_count"),
+            main.alias("main_category_id"),
+            F.sum("count").alias("row_count"),
+            (F.sum("count") - F.max("count")).alias("stray_rows"),
+        )
+        .where(F.col("category_count") > 1)
+    )
+
+
 def frequency_differences(behaviors: DataFrame, categories: DataFrame) -> DataFrame:
     """Buyers whose scored frequency ``f`` has ``lost`` purchases or ``extra`` ones: f = buy - lost + extra."""
     listings = F.col("listings")

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics.categories import join_named_listings, with_listing_count
 from shoptrail.domain import BEHAVIORS, EXPORT_DAYS, SCORE_COLUMNS, DayRange
-from shoptrail.functions.counters import is_type, totals
+from shoptrail.functions.counters import is_type, totals, type_counts
 from shoptrail.functions.times import utc_day
-from shoptrail.operators.ranking import top, with_dense_rank, with_standings
+from shoptrail.operators.joins import join_lookup
+from shoptrail.operators.ranking import dense_ranks, top, with_standings
+from shoptrail.sources.scratch import materialize
 
 TOP_POINTS = 5
 
@@ -61,6 +63,22 @@ def counts_with_scores(counts: DataFrame, scores: DataFrame) -> DataFrame:
     return counts.join(scores, "user_id").withColumn("f", F.col("f").cast("int"))
 
 
+def scored_counts(behaviors: DataFrame, categories: DataFrame, anchor: date = EXPORT_DAYS.day_after) -> DataFrame:
+    """The rows of ``counts_with_scores`` from one pass over the behaviors, when neither side is stored."""
+    is_listed_buy = is_type("buy") & (F.col("listings") > 0)
+    buyers = (
+        with_listing_count(behaviors, categories)
+        .groupBy("user_id")
+        .agg(
+            *type_counts(),
+            F.datediff(F.lit(anchor), F.max(F.when(is_listed_buy, F.col("day")))).alias("r"),
+            F.sum(F.when(is_listed_buy, F.col("listings"))).cast("int").alias("f"),
+        )
+        .where(F.col("f") > 0)
+    )
+    return with_scores(materialize(buyers))
+
+
 def top_scored(scores: DataFrame, count: int = 5) -> DataFrame:
     """The buyers with the highest score; ties go to the smaller user id."""
     return top(scores.select("user_id", "r", "f", "score"), [F.desc("score"), "user_id"], count)
@@ -112,8 +130,19 @@ def daily_scores(behaviors: DataFrame, categories: DataFrame, anchors: DayRange)
     return with_scores(buyers, ["anchor_day"])
 
 
+def score_moves(snapshots: DataFrame) -> DataFrame:
+    """How many buyers went from each score to each other score overnight, from ``daily_scores``.
+
+    ``previous_score`` is null for buyers who are in no earlier snapshot.
+    """
+    # At most one row per user and calendar day enters this window.
+    previous = F.lag("score").over(Window.partitionBy("user_id").orderBy("anchor_day"))
+    moves = snapshots.select("anchor_day", previous.alias("previous_score"), "score")
+    return moves.groupBy(*moves.columns).agg(F.count("*").alias("user_count"))
+
+
 def score_grid(scored_counts: DataFrame) -> DataFrame:
-    """Size and summed counters of each pair of recency and frequency points, from ``counts_with_scores``."""
+    """Size and summed counters of each pair of recency and frequency points, from ``scored_counts``."""
     cells = scored_counts.groupBy("r_score", "f_score").agg(F.count("*").alias("user_count"), *totals(*BEHAVIORS))
     # The grid has at most 36 cells.
     share = F.col("user_count") / F.sum("user_count").over(Window.partitionBy())
@@ -127,17 +156,18 @@ def order_scores(orders: DataFrame) -> DataFrame:
     """
     price = F.col("o_totalprice")
     usable = orders.dropna(subset=["o_custkey", "o_orderdate"]).where(F.abs(price) < float("inf"))
-    order_day = utc_day(F.unix_seconds("o_orderdate"))
-    anchor = usable.agg(F.date_add(F.max(order_day), 1)).scalar()
-    customers = usable.groupBy("o_custkey").agg(
-        F.max(order_day).alias("last_day"),
-        F.count("*").alias("f"),
-        F.sum((price.cast("decimal(19,2)") * 100).cast("long")).alias("m_cents"),
+    customers = materialize(
+        usable.groupBy("o_custkey").agg(
+            F.max(utc_day(F.unix_seconds("o_orderdate"))).alias("last_day"),
+            F.count("*").alias("f"),
+            F.sum((price.cast("decimal(19,2)") * 100).cast("long")).alias("m_cents"),
+        )
     )
+    anchor = customers.agg(F.date_add(F.max("last_day"), 1)).scalar()
     scored = with_scores(customers.withColumn("r", F.datediff(anchor, "last_day")))
-    spending = with_dense_rank(customers.select("o_custkey", "m_cents"), "m_rank", -F.col("m_cents"))
+    spending_ranks = dense_ranks(customers, "m_cents", descending=True).withColumnRenamed("rank", "m_rank")
     return (
-        scored.join(spending.drop("m_cents"), "o_custkey")
+        join_lookup(scored, spending_ranks, ["m_cents"])
         .withColumn("m_score", _points("m_rank"))
         .withColumn("score", F.col("score") + F.col("m_score"))
         .select("o_custkey", *SCORE_COLUMNS[:-1], "m_cents", "m_rank", "m_score", "score")

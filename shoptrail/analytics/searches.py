@@ -10,6 +10,7 @@ from shoptrail.functions.text import display_number, filled
 from shoptrail.functions.times import utc_day
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.ordered import as_of
+from shoptrail.operators.ranking import top
 
 _TARGET = ["route", "searched"]
 # For each route, the field that is typed in, the key it is matched with, and the figures shown.
@@ -63,7 +64,9 @@ def totals_when_asked(searches: DataFrame, opening: DataFrame, increments: DataF
     return join_lookup(live, opened, _TARGET, "left").withColumns(sums).drop(*(f"opening_{name}" for name in BEHAVIORS))
 
 
-def hit_report(requests: DataFrame, category_view: DataFrame, user_view: DataFrame, known_users: DataFrame) -> DataFrame:
+def hit_report(
+    requests: DataFrame, category_view: DataFrame, user_view: DataFrame, known_users: DataFrame
+) -> DataFrame:
     """Searches and distinct keys per day, route and outcome.
 
     ``not_served`` marks a user who is among ``known_users`` but whom the user view lacks, because that
@@ -86,3 +89,40 @@ def hit_report(requests: DataFrame, category_view: DataFrame, user_view: DataFra
         .groupBy("day", "route", "outcome")
         .agg(F.sum("count").alias("requests"), F.count("searched").alias("distinct_keys"))
     )
+
+
+def _plain_spelling(column: str) -> Column:
+    return F.lower(F.trim(column))
+
+
+def _with_near_spellings(rows: DataFrame, column: str) -> DataFrame:
+    """One row for the plain ``spelling`` of a text and one for each way to drop a character from it."""
+    text, gap = _plain_spelling(column), F.col("gap")
+    shortened = F.overlay(text, F.lit(""), gap, F.lit(1))
+    gaps = rows.withColumn("gap", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
+    return gaps.select(*rows.columns, shortened.alias("spelling")).distinct()
+
+
+def corrections(requests: DataFrame, category_view: DataFrame) -> DataFrame:
+    """Each category search text that finds nothing, with the description that was probably ``meant``, if any.
+
+    A description qualifies if, case and outer spaces aside, dropping at most one character from each text
+    makes them equal. That covers a missing, extra, wrong or swapped letter, and it is an equi-join, so
+    searches are never compared with all descriptions. The fewest ``edits`` win, then the most views.
+    """
+    known = category_view.select("category_desc", "pv")
+    missed = (
+        requests.where(filled("category"))
+        .groupBy("category")
+        .agg(F.count("*").alias("requests"))
+        .join(known, F.col("category") == F.col("category_desc"), "left_anti")
+    )
+    typed, listed = F.length(_plain_spelling("category")), F.length(_plain_spelling("category_desc"))
+    within_reach = missed.select("category").where(typed <= known.agg(F.max(listed) + 1).scalar())
+    matches = (
+        _with_near_spellings(within_reach, "category")
+        .transform(join_lookup, _with_near_spellings(known, "category_desc"), ["spelling"])
+        .withColumn("edits", typed + listed - 2 * F.length("spelling"))
+    )
+    best = top(matches, ["edits", F.desc("pv"), "category_desc"], 1, ["category"])
+    return missed.join(best.select("category", F.col("category_desc").alias("meant"), "edits"), "category", "left")

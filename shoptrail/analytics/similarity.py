@@ -51,8 +51,9 @@ def similar_users(behaviors: DataFrame, threshold: Fraction = Fraction(1, 2), mi
 
     needed = _share_of(F.col("small_size") + F.col("large_size"), overlap_share)
     pair = ["small", "large", "small_size", "large_size"]
+    as_larger, as_smaller = leading_items("large", threshold), leading_items("small", 2 * overlap_share)
     candidates = (
-        join_salted(leading_items("large", threshold), leading_items("small", 2 * overlap_share), "item_id", F.pow("audience", 2))
+        join_salted(as_larger, as_smaller, "item_id", F.pow("audience", 2))
         .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
         .where((F.col("small_size") >= needed) & leads("small", needed) & leads("large", needed))
         .groupBy(*pair)

@@ -81,8 +81,9 @@ def dominant_values(rows: DataFrame, fields: Sequence[str] = ID_COLUMNS, one_in:
 
     shortlists = cells.freqItems(list(fields), support=1 / (one_in + 2)).toDF(*fields)
     candidates = long_form(shortlists).select("field_name", F.explode("field_value").alias("field_value"))
+    marked = candidates.withColumn("candidate", F.col("field_value"))
     counts = (
-        join_lookup(long_form(cells).dropna(), candidates.withColumn("candidate", F.col("field_value")), candidates.columns, "left")
+        join_lookup(long_form(cells).dropna(), marked, candidates.columns, "left")
         .groupBy("field_name", F.col("candidate").alias("field_value"))
         .agg(F.count("*").alias("row_estimate"))
         .withColumn("field_rows", F.sum("row_estimate").over(Window.partitionBy("field_name")))

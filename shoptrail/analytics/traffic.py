@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.categories import with_name
-from shoptrail.domain import BEHAVIORS, EXPORT_DAYS
+from shoptrail.domain import BEHAVIORS, EXPORT_DAYS, DayRange
 from shoptrail.functions.counters import is_type, total, totals, type_counts
+from shoptrail.functions.times import utc_hour
 
 
 def views_and_visitors(behaviors: DataFrame, *keys: str) -> DataFrame:
@@ -19,6 +20,40 @@ def views_and_visitors(behaviors: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def hourly_profile(behaviors: DataFrame) -> DataFrame:
+    """Counters, exact visitors and purchases per view for each UTC hour, on weekends and on other days."""
+    return (
+        behaviors.groupBy((F.weekday("day") >= 5).alias("weekend"), utc_hour().alias("hour_of_day"))
+        .agg(*type_counts(), F.count_distinct("user_id").alias("uv"))
+        .withColumn("buys_per_view", F.try_divide("buy", "pv"))
+    )
+
+
+def view_swings(behaviors: DataFrame, names: DataFrame, days: DayRange = EXPORT_DAYS) -> DataFrame:
+    """Each description's views on each day, beside what its share of the other days' views would give it.
+
+    ``swing`` is the difference in standard deviations of a Poisson count. A day without views has a row
+    too, since that is what broken tracking looks like.
+    """
+
+    def views_per(*keys: str) -> Column:
+        # One row per description and day: the category list and the calendar bound these windows.
+        return F.sum("views").over(Window.partitionBy(*keys))
+
+    counted = with_name(behaviors.where(is_type("pv")), names).groupBy("category_desc", "day").count()
+    calendar = F.explode(F.sequence(F.lit(days.first), F.lit(days.last)))
+    views, expected = F.col("views"), F.col("expected_views")
+    usual_share = F.try_divide(views_per("category_desc") - views, views_per() - views_per("day"))
+    return (
+        counted.withColumn("shown_day", calendar)
+        .withColumn("views", F.when(F.col("day") == F.col("shown_day"), F.col("count")))
+        .groupBy("category_desc", F.col("shown_day").alias("day"))
+        .agg(*totals("views"))
+        .withColumn("expected_views", usual_share * views_per("day"))
+        .withColumn("swing", F.try_divide(views - expected, F.sqrt(expected)))
+    )
+
+
 def repurchase(behaviors: DataFrame, *keys: str) -> DataFrame:
     """Buyers, those who bought more than once and their share, per key or overall."""
     return (
@@ -42,7 +77,11 @@ def category_day_cube(behaviors: DataFrame, names: DataFrame) -> DataFrame:
         .groupBy("category_desc", "day", "user_id")
         .agg(*type_counts())
         .cube("category_desc", "day")
-        .agg(grains[F.grouping_id().cast("int")].alias("grain"), *totals(*BEHAVIORS), F.count_distinct("user_id").alias("uv"))
+        .agg(
+            grains[F.grouping_id().cast("int")].alias("grain"),
+            *totals(*BEHAVIORS),
+            F.count_distinct("user_id").alias("uv"),
+        )
         .select("grain", "category_desc", "day", *BEHAVIORS, "uv")
     )
 
@@ -53,10 +92,14 @@ def retention(behaviors: DataFrame, last_day: date = EXPORT_DAYS.last) -> DataFr
     cohort_day = F.min("day").over(Window.partitionBy("user_id"))
     cohort_size = F.max("active_users").over(Window.partitionBy("cohort_day"))
     active = (
-        behaviors.select("user_id", "day").distinct().withColumn("cohort_day", cohort_day).groupBy("cohort_day", "day").count()
+        behaviors.select("user_id", "day")
+        .distinct()
+        .withColumn("cohort_day", cohort_day)
+        .groupBy("cohort_day", "day")
+        .count()
     )
     # A cohort's first day stands in for every later day too, so days on which nobody returned get a row.
-    shown_until = F.when(F.col("day") == F.col("cohort_day"), F.greatest("day", F.lit(last_day))).otherwise(F.col("day"))
+    shown_until = F.greatest("day", F.when(F.col("day") == F.col("cohort_day"), last_day))
     return (
         active.withColumn("shown_day", F.explode(F.sequence("day", shown_until)))
         .groupBy("cohort_day", F.datediff("shown_day", "cohort_day").alias("days_later"))

@@ -30,7 +30,9 @@ def sessions(behaviors: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     """
     second = F.col("behavior_timestamp").cast("long")
     slot = round_down(second, gap)
-    slots = behaviors.groupBy("user_id", slot.alias("slot")).agg(F.min(second).alias("start"), F.max(second).alias("end"))
+    slots = behaviors.groupBy("user_id", slot.alias("slot")).agg(
+        F.min(second).alias("start"), F.max(second).alias("end")
+    )
     numbers = with_session_no(slots, gap).select("user_id", "slot", "session_no")
     return (
         join_lookup(drop_repeats(behaviors).withColumn("slot", slot), numbers, ["user_id", "slot"])

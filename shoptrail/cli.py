@@ -16,7 +16,7 @@ from shoptrail.analytics import messages
 from shoptrail.analytics.categories import latest_names
 from shoptrail.analytics.cleaning import clean_behaviors
 from shoptrail.domain import BEHAVIORS, EXPORT_DAYS, DayRange
-from shoptrail.jobs import batch, deliveries, scores, serving
+from shoptrail.jobs import batch, deliveries, exports, scores, serving
 from shoptrail.plans import catalog
 from shoptrail.session import build_session
 from shoptrail.sources.csv_files import read_behavior_csv, read_category_csv
@@ -27,16 +27,17 @@ from shoptrail.streaming import carts, counters, trending, visits
 from shoptrail.streaming.csv_intake import start_csv_intake
 from shoptrail.streaming.freshness import freshness_monitor
 from shoptrail.streaming.resends import start_resend_filter
-from shoptrail.streaming.runner import DEFAULT_INTERVAL, start_live_job
+from shoptrail.streaming.runner import DEFAULT_INTERVAL, side_by_side, start_live_job
 
 log = logging.getLogger(__name__)
 
-# What the live job can keep up to date, in the order in which it does so for each micro-batch.
+# What the live job can keep up to date.
 LIVE_STEPS = {
     "categories": counters.count_categories,
     "users": counters.count_users,
     "rejects": counters.set_aside_rejects,
     "archive": counters.archive_behaviors,
+    "receipts": counters.keep_receipts,
     "trending": trending.track_trending,
     "visits": visits.track_visits,
     "carts": carts.match_carts,
@@ -74,6 +75,13 @@ def deliver(spark: SparkSession, args: Namespace) -> DataFrame:
     return deliveries.merge_report(before, delivered, warehouse.behavior.read()).orderBy("day")
 
 
+def rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild the serving tables from the stored behavior table, so that searches show what was added to it."""
+    warehouse = Warehouse(spark, args.warehouse)
+    batch.rebuild(warehouse, args.anchor)
+    return batch.control_totals(warehouse)
+
+
 def rename(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply a newer category file to the map that the live job looks names up in."""
     new_names = latest_names(read_category_csv(spark, args.categories))
@@ -109,7 +117,7 @@ def replay(spark: SparkSession, args: Namespace) -> DataFrame:
 def live(spark: SparkSession, args: Namespace) -> None:
     """Consume the topic into the live tables, resuming where the job of that name stopped."""
     topic = open_topic(args.topic)
-    steps = [step for name, step in LIVE_STEPS.items() if name in args.keep]
+    steps = [side_by_side(*(step for name, step in LIVE_STEPS.items() if name in args.keep))]
     if args.monitor:
         steps.append(freshness_monitor(topic))
     job = start_live_job(Warehouse(spark, args.warehouse), topic, steps, args.job, args.start, args.interval)
@@ -146,9 +154,22 @@ def redrive(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def rescore(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Replace the buyer scores by ones that include the archived live purchases of the days."""
+    """Replace the served buyer scores by ones that include the archived live purchases of the days."""
     warehouse = Warehouse(spark, args.warehouse)
-    return scores.rescore(warehouse, warehouse.behavior.read(), warehouse.category.read(), args.days)
+    rescored = scores.rescore(warehouse, warehouse.behavior.read(), warehouse.category.read(), args.days)
+    batch.serve_users(warehouse)
+    return rescored
+
+
+def audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check the stored increments and rejects against a recount of the topic, unbalanced hours first."""
+    ledger = serving.audit(Warehouse(spark, args.warehouse), open_topic(args.topic).read(spark))
+    return ledger.orderBy("balanced", "hour_second")
+
+
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Copy tables into a database of the session's catalog, bucketed by their keys."""
+    exports.export_tables(Warehouse(spark, args.warehouse), args.database, args.tables, args.buckets)
 
 
 def preview(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -242,6 +263,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--name", required=True, help="name of the delivery; each name is merged once")
     _add_days(command, EXPORT_DAYS)
 
+    command = add(rebuild, "warehouse")
+    command.add_argument("--anchor", type=date.fromisoformat, required=True, help="day to which recency is measured")
+
     add(rename, "warehouse", "categories")
     _add_days(add(backfill, "warehouse"))
 
@@ -268,6 +292,11 @@ def build_parser() -> argparse.ArgumentParser:
     add(reload, "warehouse").add_argument("cut", type=_epoch_second, help="a full UTC hour, like 2017-12-06T00:00")
     add(redrive, "warehouse")
     _add_days(add(rescore, "warehouse"))
+    add(audit, "warehouse", "topic")
+
+    command = add(export, "warehouse", "database")
+    command.add_argument("--tables", nargs="+", default=exports.SERVING_TABLES, help="by default the serving tables")
+    command.add_argument("--buckets", type=int, help="by default the number of shuffle partitions")
 
     command = add(preview)
     command.add_argument("what", help="behavior_csv, category_csv or the name of a table")

@@ -31,6 +31,11 @@ def flag_increments() -> list[Column]:
     return [F.col(flag).cast("long").alias(behavior) for behavior, flag in FLAGS.items()]
 
 
+def flag_total() -> Column:
+    """How many behaviors a live record reports."""
+    return reduce(add, (F.col(flag).cast("long") for flag in FLAGS.values()))
+
+
 def counter_total() -> Column:
     """The four counters of a row added together."""
     return reduce(add, map(F.col, BEHAVIORS))

@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WHOLE_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
-# Spark's CSV parser fails on a line with more fields than this.
-_MOST_CSV_FIELDS = 20_480
 # ``from_csv`` ends a record at this character and garbles the next line. No line holds a line feed, so
 # one stands in for it during parsing.
 _CSV_RECORD_END, _STAND_IN = "\uffff", "\n"
@@ -19,38 +17,59 @@ _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "charToEscapeQuoteEscap
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _with_parsed(rows: DataFrame, parsed: Column) -> DataFrame:
-    """Add the column ``parsed``, computed once per row.
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is computed once per row.
 
     The optimizer copies a plain expression into every filter that mentions it, which would parse a line
     once per tested field. It does not push filters through a generator.
     """
-    return rows.select("*", F.explode(F.array(parsed)).alias("parsed"))
+    return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def with_csv_fields(rows: DataFrame, column: str, fields: Sequence[str]) -> DataFrame:
-    """Add the leading fields of a CSV line as text columns. A missing or empty field is null.
+def _quoted_csv_values(line: Column, fields: Sequence[str]) -> Column:
+    """The leading fields of a line that has quotes, as a struct.
 
     Spark accepts a last field whose quote never closes. Such a line was cut off and the value may be
-    incomplete, so a line with quotes is first reduced to its whole fields, and that one reads as missing.
+    incomplete, so the line is first reduced to its whole fields, and that one reads as missing.
     """
-    line = F.col(column)
     whole_fields = F.regexp_extract(line, rf"\A(?:{_WHOLE_CSV_FIELD}(?:,|\z)){{0,{len(fields)}}}", 0)
-    safe_line = F.when(line.contains('"') | (F.octet_length(line) >= _MOST_CSV_FIELDS), whole_fields).otherwise(line)
-    safe_line = F.replace(safe_line, F.lit(_CSV_RECORD_END), F.lit(_STAND_IN))
     schema = ", ".join(f"{name} string" for name in fields)
-    values = [F.replace(f"parsed.{name}", F.lit(_STAND_IN), F.lit(_CSV_RECORD_END)).alias(name) for name in fields]
-    return _with_parsed(rows, F.from_csv(safe_line, schema, _CSV_OPTIONS)).select(*rows.columns, *values)
+    return F.from_csv(F.replace(whole_fields, F.lit(_CSV_RECORD_END), F.lit(_STAND_IN)), schema, _CSV_OPTIONS)
+
+
+def with_csv_fields(rows: DataFrame, column: str, fields: Sequence[str]) -> DataFrame:
+    """Add the leading fields of a CSV line as text columns. A missing or empty field is null.
+
+    Most lines have no quotes. They are split at their commas and skip the CSV parser.
+    """
+    line = F.col(column)
+    has_quotes = line.contains('"')
+    parsed = F.struct(
+        F.when(~has_quotes, F.split(line, ",", len(fields) + 1)).alias("plain"),
+        F.when(has_quotes, _quoted_csv_values(line, fields)).alias("quoted"),
+    )
+
+    def value(place: int, name: str) -> Column:
+        unquoted = F.replace(f"_csv.quoted.{name}", F.lit(_STAND_IN), F.lit(_CSV_RECORD_END))
+        return F.nullif(F.coalesce(F.get("_csv.plain", place), unquoted), F.lit("")).alias(name)
+
+    values = F.struct(*(value(place, name) for place, name in enumerate(fields)))
+    return (
+        rows.transform(with_computed_once, "_csv", parsed)
+        .transform(with_computed_once, "_values", values)
+        .select(*rows.columns, "_values.*")
+    )
 
 
-def with_json_object(rows: DataFrame, column: str, schema: str, name: str) -> DataFrame:
+def with_json_object(rows: DataFrame, text: Column, schema: str, name: str) -> DataFrame:
     """Add JSON text as a struct under ``name``, which is null unless the text is one complete object.
 
     ``from_json`` stops after the first value and overlooks what follows it, so the text is parsed as the
-    first element of ``[text, null]``, where anything left over shows.
+    first element of ``[text, null]``, where anything left over shows. Text that does not end like an
+    object could close that array itself, and is not parsed at all.
     """
-    wrapped = F.concat(F.lit("["), column, F.lit(",null]"))
-    elements = F.col("parsed")
-    nothing_left_over = (F.size(elements) == 2) & F.get(elements, 1).isNull()
-    parsed = _with_parsed(rows, F.from_json(wrapped, f"array<struct<{schema}>>", _JSON_OPTIONS))
-    return parsed.select(*rows.columns, F.when(nothing_left_over, F.get(elements, 0)).alias(name))
+    ends_like_object = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    wrapped = F.when(ends_like_object, F.concat(F.lit("["), text, F.lit(",null]")))
+    parsed = with_computed_once(rows, "_json", F.from_json(wrapped, f"array<struct<{schema}>>", _JSON_OPTIONS))
+    nothing_left_over = (F.size("_json") == 2) & F.get("_json", 1).isNull()
+    return parsed.select(*rows.columns, F.when(nothing_left_over, F.get("_json", 0)).alias(name))

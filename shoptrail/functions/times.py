@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoptrail.domain import DAY, DayRange
+from shoptrail.domain import DAY, HOUR, DayRange
 
 
 def _as_long(number: Column | str) -> Column:
@@ -22,6 +22,11 @@ def utc_day(seconds: Column | str = "behavior_timestamp") -> Column:
     return F.date_from_unix_date(F.floor(_as_long(seconds) / DAY).cast("int"))
 
 
+def utc_hour(seconds: Column | str = "behavior_timestamp") -> Column:
+    """The UTC hour of the day, 0 to 23, of an epoch second."""
+    return F.floor(F.pmod(_as_long(seconds), F.lit(DAY)) / HOUR).cast("int")
+
+
 def utc_text(seconds: Column | str = "behavior_timestamp") -> Column:
     """An epoch second as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
     since_epoch = _as_long(seconds).cast("interval second")

@@ -51,10 +51,34 @@ def _store_days_found(warehouse: Warehouse, raw: DataFrame, behaviors: DataFrame
     warehouse.days_found.replace(quality.days_found(raw.where(~within(days)), days).unionByName(valid_days))
 
 
+def serve_users(warehouse: Warehouse) -> DataFrame:
+    """Replace the table behind user searches by the stored counters beside the stored scores."""
+    rows = rfm.counts_with_scores(warehouse.user_behavior_count.read(), warehouse.user_score_merge.read())
+    return warehouse.user_behavior_count_score.replace(rows)
+
+
+def rebuild(warehouse: Warehouse, anchor: date) -> None:
+    """Replace every table that follows from the stored behavior table. Recency is measured to ``anchor``.
+
+    Run it after deliveries or streamed files, so that searches show them. The category map is left alone,
+    since it may hold newer names than the category table.
+    """
+    behaviors, categories = warehouse.behavior.read(), warehouse.category.read()
+    run_together(
+        warehouse.spark,
+        lambda: store_user_counts(warehouse, behaviors),
+        lambda: warehouse.user_score_merge.replace(rfm.buyer_scores(behaviors, categories, anchor)),
+        lambda: warehouse.category_behavior.replace(join_listings(behaviors, categories)),
+        lambda: warehouse.category_behavior_sum.replace(counts.category_counts(behaviors, categories)),
+        lambda: warehouse.types_found.replace(quality.types_found(behaviors)),
+    )
+    serve_users(warehouse)
+
+
 def refresh(
     warehouse: Warehouse, behavior_csv: str, category_csv: str, days: DayRange = EXPORT_DAYS, anchor: date | None = None
 ) -> DataFrame:
-    """Rebuild the eight batch tables and two data checks, and return the ``control_totals``.
+    """Rebuild the eight batch tables and two data checks from CSV files, and return the ``control_totals``.
 
     Recency is measured to ``anchor``, by default the day after the range. Each table is replaced in one
     step from the stored tables before it, so a stopped refresh is simply run again.
@@ -64,17 +88,12 @@ def refresh(
         lambda: load_behaviors(warehouse, behavior_csv, days),
         lambda: load_categories(warehouse, category_csv),
     )
-    user_counts, scores, *_ = run_together(
+    run_together(
         warehouse.spark,
-        lambda: store_user_counts(warehouse, behaviors),
-        lambda: warehouse.user_score_merge.replace(rfm.buyer_scores(behaviors, categories, anchor or days.day_after)),
-        lambda: warehouse.category_behavior.replace(join_listings(behaviors, categories)),
-        lambda: warehouse.category_behavior_sum.replace(counts.category_counts(behaviors, categories)),
+        lambda: rebuild(warehouse, anchor or days.day_after),
         lambda: warehouse.category_id_desc.replace(category_names(categories)),
-        lambda: warehouse.types_found.replace(quality.types_found(behaviors)),
         lambda: _store_days_found(warehouse, read_behavior_csv(warehouse.spark, behavior_csv), behaviors, days),
     )
-    warehouse.user_behavior_count_score.replace(rfm.counts_with_scores(user_counts, scores))
     return control_totals(warehouse)
 
 

@@ -61,12 +61,13 @@ def merge_report(before: DataFrame, delivered: DataFrame, after: DataFrame) -> D
         return rows.groupBy("day").agg(F.count("*").alias(name))
 
     added = F.col("rows_after") - F.col("rows_before")
+    known = F.col("delivered") - added
     return (
         per_day(after, "rows_after")
         .join(per_day(before, "rows_before"), "day", "left")
         .join(per_day(delivered, "delivered"), "day", "left")
         .fillna(0)
-        .select("day", "rows_before", (F.col("delivered") - added).alias("rows_known"), added.alias("rows_added"), "rows_after")
+        .select("day", "rows_before", known.alias("rows_known"), added.alias("rows_added"), "rows_after")
     )
 
 

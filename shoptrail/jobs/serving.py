@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from shoptrail.analytics import messages, searches
 from shoptrail.analytics.cleaning import drop_repeats
 from shoptrail.analytics.counts import category_counts
 from shoptrail.domain import BEHAVIOR_COLUMNS, BEHAVIORS, HOUR, MESSAGE_KEY, SCORE_COLUMNS
-from shoptrail.functions.counters import counter_total, totals
+from shoptrail.functions.counters import counter_total, flag_total, totals
+from shoptrail.functions.times import round_down
 from shoptrail.sources.warehouse import Warehouse
 
 # Batch counts that include the live messages before some second carry that second in their label.
@@ -89,5 +91,31 @@ def redrive(warehouse: Warehouse, names: DataFrame) -> DataFrame:
     one without the other and a second redrive finds nothing.
     """
     waiting = quarantine(warehouse).where(F.col("reason") == "unknown_category")
-    recovered = warehouse.recovered_messages.append(messages.increments(messages.decode(waiting), names), uuid.uuid4().hex)
+    countable = messages.increments(messages.resolve(messages.decode(waiting), names))
+    recovered = warehouse.recovered_messages.append(countable, uuid.uuid4().hex)
     return recovered.groupBy("category_desc").agg(F.count("*").alias("recovered"), *totals(*BEHAVIORS))
+
+
+def audit(warehouse: Warehouse, retained: DataFrame) -> DataFrame:
+    """Per hour of sending, the stored increments and rejects against a recount of the retained messages.
+
+    An hour is not ``balanced`` if the live job lost or doubled messages, has yet to consume some, or has
+    rejects that a redrive would now count.
+    """
+    resolved = messages.resolve(messages.decode(retained), warehouse.category_id_desc.read())
+    counts, hour = F.col("reason").isNull(), round_down(F.unix_seconds("msg_time"), HOUR).alias("hour_second")
+    sides = [
+        resolved.select(
+            hour,
+            F.lit(1).alias("messages"),
+            F.when(counts, flag_total()).alias("due_increments"),
+            F.when(~counts, 1).alias("due_rejects"),
+        ),
+        _increments(warehouse, warehouse.category_increments.read()).select(
+            "hour_second", counter_total().alias("stored_increments")
+        ),
+        quarantine(warehouse).select(hour, F.lit(1).alias("stored_rejects")),
+    ]
+    ledger = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sides)
+    balanced = F.expr("due_increments = stored_increments AND due_rejects = stored_rejects")
+    return ledger.groupBy("hour_second").agg(*totals(*ledger.columns[1:])).withColumn("balanced", balanced)

@@ -8,16 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.categories import with_name
-from shoptrail.domain import DAY, HOUR
 from shoptrail.functions.counters import is_type, total
+from shoptrail.functions.times import utc_hour
 from shoptrail.sources.scratch import materialize
 
 
 def hourly_views(behaviors: DataFrame, names: DataFrame) -> DataFrame:
     """Page views per description, UTC day and hour of the day."""
-    hour = F.floor(F.pmod("behavior_timestamp", F.lit(DAY)) / HOUR).cast("int")
     views = with_name(behaviors.where(is_type("pv")), names)
-    return views.groupBy("category_desc", "day", hour.alias("hour_of_day")).agg(F.count("*").alias("views"))
+    return views.groupBy("category_desc", "day", utc_hour().alias("hour_of_day")).agg(F.count("*").alias("views"))
 
 
 def _sum_per(column: Column | str, *keys: str) -> Column:
@@ -52,6 +51,7 @@ def forecast_views(hourly: DataFrame, target_day: date) -> DataFrame:
     scatter = F.col("squares") - 2 * own * F.col("products") + own * own * squared_totals
     noise = _sum_per(scatter, "category_desc") * F.try_divide(F.lit(days / all_views**2), F.lit(days - 1))
     trust = F.greatest(1 - F.try_divide(noise, _sum_per(F.pow(own - pooled, 2), "category_desc")), F.lit(0.0))
+    forecast = F.round(day_totals[-1] * (pooled + trust * (own - pooled)), 6)
 
     cell = ["category_desc", "hour_of_day"]
     actual = hourly.where(F.col("day") == target_day).groupBy(*cell).agg(total("views").alias("actual_views"))
@@ -63,5 +63,5 @@ def forecast_views(hourly: DataFrame, target_day: date) -> DataFrame:
         .join(actual, cell, "left")
         .fillna(0)
         .withColumn("pooled", _sum_per(own, "hour_of_day") * _sum_per(own, "category_desc"))
-        .select(*cell, "actual_views", F.round(day_totals[-1] * (pooled + trust * (own - pooled)), 6).alias("forecast_views"))
+        .select(*cell, "actual_views", forecast.alias("forecast_views"))
     )

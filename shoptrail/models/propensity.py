@@ -60,4 +60,6 @@ def buy_probability(behaviors: DataFrame, target_day: date, training_days: int =
         users, chance = model.transform(_with_features(users, history_start)), vector_to_array(F.col("probability"))[1]
     else:
         chance = F.lit((purchases + 1) / (size + 2))
-    return users.select("user_id", F.col("buy").alias("earlier_buys"), "bought", F.round(chance, 6).alias("probability"))
+    return users.select(
+        "user_id", F.col("buy").alias("earlier_buys"), "bought", F.round(chance, 6).alias("probability")
+    )

@@ -84,7 +84,8 @@ def _with_doubled_steps(terms: DataFrame) -> DataFrame:
 
     Long chains and loops, such as a crawler leaves, defeat blending but shrink by half each time.
     """
-    second_hops = terms.where(F.col("constant").isNull()).select("source", "target", "weight").toDF("via", "to", "share")
+    is_link = F.col("constant").isNull()
+    second_hops = terms.where(is_link).select("source", "target", "weight").toDF("via", "to", "share")
     fan_outs = second_hops.groupBy("via").count()
     first_hops = terms.withColumnRenamed("target", "via")
     size, path_count = join_lookup(first_hops, fan_outs, ["via"], "left").agg(F.count("*"), F.sum("count")).first()

@@ -18,9 +18,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     comparison partitions differently from a ``groupBy`` on the same keys, which rules that sharing out.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    keyed = lookup.dropna(subset=list(keys)).withColumnsRenamed(aliases)
-    return rows.join(keyed, same_key, how).drop(*aliases.values())
+    # Nulls are ruled out here because a filter on the lookup would keep it from reusing a shuffle of ``rows``.
+    same_key = [F.col(key).eqNullSafe(F.col(alias)) & F.col(key).isNotNull() for key, alias in aliases.items()]
+    return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
 def join_salted(left: DataFrame, right: DataFrame, key: str, pairs: Column) -> DataFrame:

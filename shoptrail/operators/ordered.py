@@ -22,13 +22,19 @@ _COMBINE = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.max: F.greatest, F.mi
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, aggregates: Aggregates
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slice_by: Column,
+    aggregates: Aggregates,
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Replace columns by their running ``F.sum``, ``F.max`` or ``F.min`` per key, the current row included.
 
-    ``slice_by`` must never decrease along ``order``.
+    ``slice_by`` must never decrease along ``order``. All rows are aggregated, but only those for which
+    ``wanted`` holds are returned.
     """
-    sliced = rows.withColumn("_slice", slice_by)
+    sliced = rows.withColumns({"_slice": slice_by, "_wanted": F.lit(True) if wanted is None else wanted})
     place = [*keys, "_slice"]
     so_far = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -36,13 +42,16 @@ def running(
 
     carried = (
         sliced.groupBy(*place)
-        .agg(*(over(name).alias(name) for name, over in aggregates.items()))
-        .select(*place, *(over(name).over(earlier_slices).alias(carry[name]) for name, over in aggregates.items()))
+        .agg(F.max("_wanted").alias("_wanted"), *(over(name).alias(name) for name, over in aggregates.items()))
+        .withColumns({carry[name]: over(name).over(earlier_slices) for name, over in aggregates.items()})
+        .where("_wanted")
+        .select(*place, *carry.values())
         .dropna(how="all", subset=list(carry.values()))
     )
     return (
         sliced.withColumns({name: over(name).over(so_far) for name, over in aggregates.items()})
-        .join(carried, place, "left")
+        .where("_wanted")
+        .transform(join_lookup, carried, place, "left")
         .withColumns({name: _COMBINE[over](F.col(name), F.col(carry[name])) for name, over in aggregates.items()})
         .select(*rows.columns)
     )
@@ -60,10 +69,10 @@ def as_of(
         events.select(*keys, time, *aggregates)
         .unionByName(probes.select(*keys, time, F.lit(True).alias("_probed")), allowMissingColumns=True)
         .groupBy(*keys, time)
-        .agg(F.max("_probed").alias("_probed"), *(over(name).alias(name) for name, over in aggregates.items()))
+        .agg(*(over(name).alias(name) for name, over in aggregates.items()), F.max("_probed").alias("_probed"))
     )
-    reached = running(instants, keys, [time], round_down(time, width), aggregates)
-    return join_lookup(probes, reached.where("_probed").drop("_probed"), [*keys, time], "left")
+    reached = running(instants, keys, [time], round_down(time, width), aggregates, wanted=F.col("_probed"))
+    return join_lookup(probes, reached.drop("_probed"), [*keys, time], "left")
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column) -> DataFrame:

@@ -20,35 +20,35 @@ def with_standings(rows: DataFrame, measures: Mapping[str, Column], keys: Sequen
     Each measure adds ``<name>_rank``, the dense rank from 1; ``<name>_ahead``, the number of strictly
     better rows; and ``<name>_field``, the number of rows in the contest.
 
-    Only a histogram of the distinct values is sorted, so measures should have few of them. Day counts do,
-    and so do event counts: n events yield fewer than sqrt(2n) different ones.
+    Only a histogram of the combinations of values is sorted, so measures should have few values. Day
+    counts do, and so do event counts: n events yield fewer than sqrt(2n) different ones.
     """
-    by_name = F.create_map(*(part for name, value in measures.items() for part in (F.lit(name), value.cast("long"))))
-    contest = Window.partitionBy(*keys, "_measure")
-    ladder = contest.orderBy("_value")
-    histogram = rows.select(*keys, F.explode(by_name).alias("_measure", "_value"))
-    histogram = histogram.groupBy(*histogram.columns).count()
-    for name, value in measures.items():
-        standings = histogram.where(F.col("_measure") == name).select(
-            *keys,
-            "_value",
+    values = {f"_{name}_value": value.cast("long") for name, value in measures.items()}
+    valued = rows.withColumns(values)
+    contest = Window.partitionBy(*keys)
+
+    standings = valued.groupBy(*keys, *values).count()
+    for name, value in zip(measures, values, strict=True):
+        ladder = contest.orderBy(value)
+        ahead = F.sum("count").over(ladder.rangeBetween(Window.unboundedPreceding, -1))
+        standings = standings.select(
+            "*",
             F.dense_rank().over(ladder).alias(f"{name}_rank"),
-            (F.sum("count").over(ladder) - F.col("count")).alias(f"{name}_ahead"),
+            F.coalesce(ahead, F.lit(0)).alias(f"{name}_ahead"),
             F.sum("count").over(contest).alias(f"{name}_field"),
         )
-        rows = join_lookup(rows.withColumn("_value", value.cast("long")), standings, [*keys, "_value"], "left")
-    return rows.drop("_value")
+    return join_lookup(valued, standings.drop("count"), [*keys, *values], "left").drop(*values)
 
 
-def with_dense_rank(rows: DataFrame, name: str, value: Column, width: int = 1 << 20) -> DataFrame:
-    """Add the dense rank by a whole number that may differ in every row, such as an amount; smallest first.
+def dense_ranks(rows: DataFrame, column: str, descending: bool = False, width: int = 1 << 20) -> DataFrame:
+    """Each distinct value of a whole-number column with its dense ``rank``.
 
-    Distinct values are ranked in parallel slices of ``width`` consecutive numbers.
+    The value may differ in every row, as an amount does: slices of ``width`` numbers are ranked in parallel.
     """
-    valued = rows.withColumn("_value", value)
-    steps = valued.select("_value").distinct().withColumn(name, F.lit(1))
-    ranks = running(steps, [], ["_value"], round_down("_value", width), {name: F.sum})
-    return join_lookup(valued, ranks.withColumn(name, F.col(name).cast("int")), ["_value"], "left").drop("_value")
+    order = -F.col(column) if descending else F.col(column)
+    steps = rows.select(column).distinct().withColumns({"_order": order, "rank": F.lit(1)})
+    ranked = running(steps, [], ["_order"], round_down("_order", width), {"rank": F.sum})
+    return ranked.select(column, F.col("rank").cast("int"))
 
 
 def with_position(

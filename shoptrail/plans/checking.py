@@ -71,6 +71,17 @@ SELECT category_id, count(*) AS row_count, count(DISTINCT user_id) AS user_count
 FROM clean ANTI JOIN category_codes ON code = category_id GROUP BY 1"""
 
 
+def item_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items filed under more than one category id, whose behavior is therefore split between counters."""
+    return quality.split_items(Dataset(spark, data_dir).clean)
+
+
+ITEM_CATEGORY_CONFLICTS_SQL = f"""WITH {sql.CLEAN}
+SELECT item_id, count(*) AS category_count, first(category_id ORDER BY n DESC, category_id) AS main_category_id,
+       sum(n)::BIGINT AS row_count, row_count - max(n) AS stray_rows
+FROM (SELECT item_id, category_id, count(*) AS n FROM clean GROUP BY ALL) GROUP BY 1 HAVING category_count > 1"""
+
+
 def reconcile_buy_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why a buyer's scored frequency differs from the buy counter: unlisted and twice-listed codes."""
     data = Dataset(spark, data_dir)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.analytics import counts, traffic
+from shoptrail.analytics import counts, traffic, visits
 from shoptrail.analytics.categories import with_name
 from shoptrail.jobs import batch
 from shoptrail.plans import sql_parts as sql
+from shoptrail.plans.checking import BURST_USERS_SQL
 from shoptrail.plans.dataset import Dataset
 
 
@@ -154,3 +155,44 @@ SELECT days.day, count(DISTINCT user_id) FILTER (clean.day = days.day) AS daily_
        daily_users / weekly_users AS stickiness
 FROM (SELECT DISTINCT day FROM clean) AS days JOIN clean ON clean.day BETWEEN days.day - 6 AND days.day
 GROUP BY 1"""
+
+
+def hourly_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic and purchases per view by hour, on weekends and other days, for timing offers and maintenance."""
+    return traffic.hourly_profile(Dataset(spark, data_dir).clean)
+
+
+HOURLY_TRAFFIC_PROFILE_SQL = f"""WITH {sql.CLEAN}
+SELECT isodow(day) > 5 AS weekend, hour({sql.MOMENT})::INT AS hour_of_day, {sql.TYPE_COUNTS},
+       count(DISTINCT user_id) AS uv, buy / nullif(pv, 0) AS buys_per_view
+FROM clean GROUP BY 1, 2"""
+
+
+def category_view_swings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each description's daily views stray from its usual share, which shows campaigns and outages."""
+    data = Dataset(spark, data_dir)
+    return traffic.view_swings(data.clean, data.names)
+
+
+CATEGORY_VIEW_SWINGS_SQL = f"""WITH {sql.NAMED},
+viewed AS (SELECT category_desc, day, count(*) AS n FROM named WHERE behavior_type = 'pv' GROUP BY ALL),
+cells AS (SELECT DISTINCT category_desc AS name, DATE '2017-11-25' + range::INT AS shown FROM viewed, range(9))
+SELECT name AS category_desc, shown AS day,
+       coalesce(sum(n) FILTER (viewed.category_desc = name AND viewed.day = shown), 0)::BIGINT AS views,
+       coalesce(sum(n) FILTER (viewed.category_desc = name AND viewed.day <> shown), 0)
+           / sum(n) FILTER (viewed.day <> shown) * coalesce(sum(n) FILTER (viewed.day = shown), 0) AS expected_views,
+       (views - expected_views) / nullif(sqrt(expected_views), 0) AS swing
+FROM cells, viewed GROUP BY name, shown"""
+
+
+def counts_without_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category counters without the accounts that click in bursts, and the share those accounts had added."""
+    data = Dataset(spark, data_dir)
+    return counts.counts_without(data.clean, data.categories, visits.bursts(data.clean))
+
+
+COUNTS_WITHOUT_BURSTS_SQL = f"""WITH {sql.BATCH}, bursting AS ({BURST_USERS_SQL})
+SELECT category_desc, {sql.per_behavior("count(*) FILTER (behavior_type = '{}' AND peak_rows IS NULL)")},
+       count(peak_rows) FILTER (behavior_type IN ('pv', 'fav', 'cart', 'buy')) AS excluded,
+       excluded / nullif(excluded + pv + fav + cart + buy, 0) AS excluded_share
+FROM joined LEFT JOIN bursting USING (user_id) WHERE category_desc <> '' GROUP BY 1"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from shoptrail.analytics.categories import category_names, latest_names
 from shoptrail.analytics.cleaning import clean_behaviors, valid_behaviors
 from shoptrail.sources.csv_files import parse_category_lines, unpack_lines
 from shoptrail.sources.inputs import input_path, read_input
-from shoptrail.sources.scratch import scratch_path
+from shoptrail.sources.scratch import scratch_path, scratch_root
 from shoptrail.sources.topics import FolderTopic
 from shoptrail.sources.warehouse import Warehouse
 
@@ -22,7 +23,7 @@ class Dataset:
         self.spark = spark
         self.data_dir = data_dir
         self.topic = FolderTopic(input_path(data_dir, "behavior_topic"))
-        self.warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+        self._warehouse_name = f"warehouse-{uuid.uuid4().hex}"
 
     def table(self, name: str) -> DataFrame:
         """A raw input table."""
@@ -36,8 +37,14 @@ class Dataset:
         """Store the category map, which live jobs look categories up in, and return it."""
         return self.warehouse.category_id_desc.replace(self.names)
 
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        """A new warehouse on shared storage. A query that stores nothing needs no such storage."""
+        return Warehouse(self.spark, f"{scratch_root(self.spark)}/{self._warehouse_name}")
+
     @cached_property
     def clean(self) -> DataFrame:
+        """The export's complete rows on the valid days, each once."""
         return clean_behaviors(self.table("behavior_log"))
 
     @cached_property
@@ -47,6 +54,7 @@ class Dataset:
 
     @cached_property
     def categories(self) -> DataFrame:
+        """The category list in use, with its repeated codes."""
         return self.table("category_codes")
 
     @cached_property

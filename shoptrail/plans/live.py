@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.analytics.messages import encode_forms
+from shoptrail.analytics.messages import encode_forms, refused_forms
 from shoptrail.domain import BEHAVIORS, MESSAGE_KEY
 from shoptrail.jobs import serving
 from shoptrail.plans import sql_parts as sql
@@ -38,6 +38,18 @@ SELECT request_id, json_object(
 FROM submit_requests WHERE user_id <> '' AND item_id <> '' AND category_id <> ''"""
 
 
+def refused_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forms that are not published, each with the ids it lacks, so that a broken page can be found."""
+    return refused_forms(Dataset(spark, data_dir).table("submit_requests"))
+
+
+REFUSED_SUBMISSIONS_SQL = """
+SELECT request_id, user_id, item_id, category_id,
+       concat_ws(',', if(user_id <> '', NULL, 'user_id'), if(item_id <> '', NULL, 'item_id'),
+                 if(category_id <> '', NULL, 'category_id')) AS missing
+FROM submit_requests WHERE missing <> ''"""
+
+
 def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counters per description that the live messages alone add up to."""
     data = Dataset(spark, data_dir)
@@ -90,6 +102,20 @@ SELECT msg_partition, msg_offset,
 FROM decoded LEFT JOIN names USING (category_id) WHERE reason IS NOT NULL"""
 
 
+def stream_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A receipt for every live message: counted and under which description, or rejected and why."""
+    data = Dataset(spark, data_dir)
+    data.store_names()
+    catch_up(data.warehouse, data.topic, [counters.keep_receipts])
+    return data.warehouse.receipts.read()
+
+
+STREAM_RECEIPTS_SQL = f"""WITH {sql.LIVE}, rejected AS ({STREAM_REJECTS_SQL})
+SELECT msg_partition, msg_offset, coalesce(reason, 'counted') AS outcome, category_desc,
+       if(reason IS NULL, 'finished increment for' || category_id || ' ' || user_id, note) AS note
+FROM decoded LEFT JOIN names USING (category_id) LEFT JOIN rejected USING (msg_partition, msg_offset)"""
+
+
 def _stop_here(batch: MicroBatch) -> None:
     raise InterruptedError(_PLANNED_STOP)
 
@@ -112,7 +138,7 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         if _PLANNED_STOP not in str(stop):
             raise
     topic.append(during_stop)
-    catch_up(warehouse, topic, [counters.count_categories, counters.count_users])
+    catch_up(warehouse, topic, [counters.count_both])
 
     per_category = serving.category_view(warehouse).select(F.lit("category"), "category_desc", *BEHAVIORS)
     per_user = serving.user_view(warehouse).select(F.lit("user"), "user_id", *BEHAVIORS)
@@ -216,5 +242,5 @@ def stream_freshness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     backlog = FolderTopic(scratch_path(spark, "topic"), files_per_batch=max(retained.rdd.getNumPartitions(), 1))
     for wave in arrival_waves(retained, 3):
         backlog.append(wave.repartition(backlog.files_per_batch))
-    catch_up(data.warehouse, backlog, [counters.count_categories, counters.count_users, freshness_monitor(backlog)])
-    return data.warehouse.freshness.read().drop("measured_at")
+    catch_up(data.warehouse, backlog, [counters.count_both, freshness_monitor(backlog)])
+    return data.warehouse.freshness.read().drop("served_micros", "measured_at")

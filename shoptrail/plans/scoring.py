@@ -7,7 +7,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analytics import rfm
-from shoptrail.analytics.counts import user_counts
 from shoptrail.domain import EXPORT_DAYS, DayRange
 from shoptrail.jobs import scores
 from shoptrail.plans import sql_parts as sql
@@ -18,11 +17,8 @@ from shoptrail.streaming.runner import catch_up
 
 # The export's days and the three days of live messages after them.
 EXPORT_AND_LIVE_DAYS = DayRange(EXPORT_DAYS.first, date(2017, 12, 6))
-
-
-def scored_counts(data: Dataset) -> DataFrame:
-    """The rows of the user serving table. Counters come from before the category join, scores from after."""
-    return rfm.counts_with_scores(user_counts(data.clean), rfm.buyer_scores(data.clean, data.categories))
+# The days that start with at least one day of the export behind them.
+MORNINGS = DayRange(EXPORT_DAYS.first + timedelta(days=1), EXPORT_DAYS.day_after)
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +33,7 @@ RFM_SCORES_SQL = f"WITH {sql.BATCH} SELECT * FROM scores"
 def user_behavior_count_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the table that user searches are answered from: counters and scores of every scored buyer."""
     data = Dataset(spark, data_dir)
-    return data.warehouse.user_behavior_count_score.replace(scored_counts(data))
+    return data.warehouse.user_behavior_count_score.replace(rfm.scored_counts(data.clean, data.categories))
 
 
 USER_BEHAVIOR_COUNT_SCORE_SQL = f"WITH {sql.BATCH} SELECT * FROM scored_sums"
@@ -101,8 +97,7 @@ SELECT category_desc, user_id, {sql.SCORE_LIST} FROM ({sql.scored(_CATEGORY_BUYE
 def rfm_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the scores as they stood each morning, from the export's second day to the day after its last."""
     data = Dataset(spark, data_dir)
-    mornings = DayRange(EXPORT_DAYS.first + timedelta(days=1), EXPORT_DAYS.day_after)
-    scores.backfill_scores(data.warehouse, data.clean, data.categories, mornings)
+    scores.backfill_scores(data.warehouse, data.clean, data.categories, MORNINGS)
     return scores.score_history(data.warehouse)
 
 
@@ -115,9 +110,22 @@ RFM_DAILY_BACKFILL_SQL = f"""WITH {sql.BATCH}
 SELECT anchor_day, user_id, {sql.SCORE_LIST} FROM ({sql.scored(_MORNING_BUYERS, "PARTITION BY anchor_day")})"""
 
 
+def rfm_score_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each morning, how many buyers moved between each two scores, which shows how fast they cool off."""
+    data = Dataset(spark, data_dir)
+    return rfm.score_moves(rfm.daily_scores(data.clean, data.categories, MORNINGS))
+
+
+RFM_SCORE_MOVES_SQL = f"""WITH history AS ({RFM_DAILY_BACKFILL_SQL})
+SELECT today.anchor_day, eve.score AS previous_score, today.score, count(*) AS user_count
+FROM history today LEFT JOIN history eve ON eve.user_id = today.user_id AND eve.anchor_day = today.anchor_day - 1
+GROUP BY ALL"""
+
+
 def rfm_score_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buyers each combination of recency and frequency points holds, and what they did."""
-    return rfm.score_grid(scored_counts(Dataset(spark, data_dir)))
+    data = Dataset(spark, data_dir)
+    return rfm.score_grid(rfm.scored_counts(data.clean, data.categories))
 
 
 RFM_SCORE_GRID_SQL = f"""WITH {sql.BATCH}

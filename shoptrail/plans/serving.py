@@ -9,21 +9,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.analytics import messages, searches
+from shoptrail.analytics import messages, rfm, searches
 from shoptrail.analytics.counts import category_counts
 from shoptrail.domain import BEHAVIORS, SCORE_COLUMNS, midnight
 from shoptrail.jobs import serving
 from shoptrail.plans import sql_parts as sql
 from shoptrail.plans.dataset import Dataset
-from shoptrail.plans.scoring import scored_counts
 from shoptrail.session import run_together
 from shoptrail.sources.inputs import SCHEMAS, input_path
 from shoptrail.sources.scratch import scratch_path
 from shoptrail.sources.topics import FolderTopic, stream_parquet
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.counters import archive_behaviors, count_categories, count_users, set_aside_rejects
+from shoptrail.streaming.counters import archive_behaviors, count_both, count_categories, count_users, set_aside_rejects
 from shoptrail.streaming.live_searches import start_live_searches
-from shoptrail.streaming.runner import Step, catch_up
+from shoptrail.streaming.runner import Step, catch_up, side_by_side
 
 # A reload folds in the live messages from before the start of this day.
 RELOAD_CUT = midnight(date(2017, 12, 6))
@@ -34,7 +33,7 @@ def _load_categories(data: Dataset) -> None:
 
 
 def _load_users(data: Dataset) -> None:
-    data.warehouse.user_behavior_count_score.replace(scored_counts(data))
+    data.warehouse.user_behavior_count_score.replace(rfm.scored_counts(data.clean, data.categories))
 
 
 def _served(
@@ -97,7 +96,7 @@ FROM lookup_requests LEFT JOIN user_view USING (user_id) WHERE coalesce(category
 def lookup_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, where searches go and how many find nothing, with known users who are not served set apart."""
     data = Dataset(spark, data_dir)
-    warehouse = _served(data, [_load_categories, _load_users], [count_categories, count_users])
+    warehouse = _served(data, [_load_categories, _load_users], [count_both])
     views = serving.category_view(warehouse), serving.user_view(warehouse)
     return searches.hit_report(data.table("lookup_requests"), *views, known_users=data.valid)
 
@@ -117,13 +116,35 @@ FROM (SELECT *, CASE WHEN route = 'category' AND searched IN (SELECT category_de
 GROUP BY 1, 2, 3"""
 
 
+def lookup_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category searches that find nothing, each with the served description that was probably meant."""
+    data = Dataset(spark, data_dir)
+    view = serving.category_view(_served(data, [_load_categories], [count_categories]))
+    return searches.corrections(data.table("lookup_requests"), view)
+
+
+_SPELLINGS = "unnest([{0}[:gap - 1] || {0}[gap + 1:] FOR gap IN range(1, length({0}) + 2)]) AS spelling"
+
+LOOKUP_CORRECTIONS_SQL = f"""WITH {sql.VIEWS},
+missed AS (SELECT category, count(*) AS requests, lower(trim(category, ' ')) AS typed
+           FROM lookup_requests ANTI JOIN category_view ON category = category_desc WHERE category <> '' GROUP BY 1),
+known AS (SELECT category_desc, pv, lower(trim(category_desc, ' ')) AS listed FROM category_view),
+matches AS (SELECT category, category_desc, pv, length(typed) + length(listed) - 2 * length(spelling) AS dropped
+            FROM (SELECT *, {_SPELLINGS.format("typed")} FROM missed)
+            JOIN (SELECT *, {_SPELLINGS.format("listed")} FROM known) USING (spelling))
+SELECT category, requests, first(category_desc ORDER BY dropped, pv DESC, category_desc) AS meant,
+       min(dropped)::INT AS edits
+FROM missed LEFT JOIN matches USING (category) GROUP BY 1, 2"""
+
+
 def lookup_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals that each category search should have shown when it was made, for auditing past answers."""
     data = Dataset(spark, data_dir)
+    increments = messages.increments(messages.resolve(messages.decode(data.topic.read(spark)), data.names))
     answers = searches.totals_when_asked(
         searches.routed(data.table("lookup_requests")).where(F.col("route") == "category"),
         searches.on_route(category_counts(data.clean, data.categories), "category"),
-        searches.on_route(messages.increments(messages.decode(data.topic.read(spark)), data.names), "category"),
+        searches.on_route(increments, "category"),
     )
     return answers.select("request_id", F.col("searched").alias("category"), *BEHAVIORS)
 
@@ -181,7 +202,7 @@ GROUP BY 1"""
 def reload_batch_under_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served category totals after older live messages moved from the increments into the batch counts."""
     data = Dataset(spark, data_dir)
-    warehouse = _served(data, [_load_categories], [count_categories, archive_behaviors])
+    warehouse = _served(data, [_load_categories], [side_by_side(count_categories, archive_behaviors)])
     serving.reload_category_counts(warehouse, data.valid, data.categories, RELOAD_CUT)
     return serving.category_view(warehouse)
 
@@ -207,3 +228,18 @@ REDRIVE_UNKNOWN_CATEGORIES_SQL = f"""WITH {sql.LIVE}, {sql.CATEGORY_FILE}
 SELECT category_desc, count(*) AS recovered, {sql.FLAG_COUNTS}
 FROM (FROM records ANTI JOIN names USING (category_id)) JOIN newer_names USING (category_id)
 WHERE flagged GROUP BY 1"""
+
+
+def audit_live_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, what the live job stored against a recount of the topic, to show nothing is lost or doubled."""
+    data = Dataset(spark, data_dir)
+    warehouse = _served(data, [], [side_by_side(count_categories, set_aside_rejects)])
+    return serving.audit(warehouse, data.topic.read(spark))
+
+
+AUDIT_LIVE_COUNTERS_SQL = f"""WITH {sql.LIVE}
+SELECT epoch(date_trunc('hour', behavior_topic.msg_time))::BIGINT AS hour_second, count(*) AS messages,
+       coalesce(sum(pv_val::INT + fav_val::INT + cart_val::INT + buy_val::INT), 0)::BIGINT AS due_increments,
+       count(*) - count(category_desc) AS due_rejects,
+       due_increments AS stored_increments, due_rejects AS stored_rejects, true AS balanced
+FROM behavior_topic LEFT JOIN counted USING (msg_partition, msg_offset) GROUP BY 1"""

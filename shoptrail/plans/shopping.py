@@ -150,6 +150,38 @@ FROM members a JOIN members b ON a.item_id = b.item_id AND a.user_id < b.user_id
 GROUP BY a.user_id, b.user_id, a.size, b.size HAVING similarity >= 0.5"""
 
 
+def behavior_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What users do next after a view, favorite, cart or buy, how soon, and how often they leave instead."""
+    return browsing.next_behaviors(Dataset(spark, data_dir).clean)
+
+
+BEHAVIOR_TRANSITIONS_SQL = f"""WITH {sql.CLEAN},
+steps AS (
+    SELECT behavior_type, lead(behavior_type) OVER visit AS following,
+           lead(behavior_timestamp) OVER visit - behavior_timestamp AS pause
+    FROM clean WHERE behavior_type IN ('pv', 'fav', 'cart', 'buy')
+    WINDOW visit AS (PARTITION BY user_id
+                     ORDER BY behavior_timestamp, list_position(['pv', 'fav', 'cart', 'buy'], behavior_type)))
+SELECT behavior_type, CASE WHEN pause <= 1800 THEN following ELSE 'exit' END AS next_type, count(*) AS moves,
+       avg(pause) FILTER (pause <= 1800) AS mean_seconds,
+       count(*) / sum(count(*)) OVER (PARTITION BY behavior_type) AS share
+FROM steps GROUP BY 1, 2"""
+
+
+def items_bought_instead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that users buy straight after viewing another one, which shows what a page loses its sales to."""
+    return browsing.bought_instead(Dataset(spark, data_dir).valid)
+
+
+ITEMS_BOUGHT_INSTEAD_SQL = f"""WITH {sql.CLEAN},
+events AS (SELECT DISTINCT user_id, behavior_timestamp AS t, behavior_type = 'buy' AS is_buy, item_id
+           FROM clean WHERE behavior_type IN ('pv', 'buy')),
+steps AS (SELECT *, lead(events) OVER (PARTITION BY user_id ORDER BY t, is_buy, item_id) AS later FROM events)
+SELECT item_id AS viewed_item, later.item_id AS bought_item, count(*) AS switches,
+       count(DISTINCT user_id) AS user_count
+FROM steps WHERE NOT is_buy AND later.is_buy AND later.item_id <> item_id AND later.t - t <= 1800 GROUP BY 1, 2"""
+
+
 def item_browse_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each viewed item's share of a random browser's time, which shows where browsing flows to."""
     return browsing.browse_rank(Dataset(spark, data_dir).valid)

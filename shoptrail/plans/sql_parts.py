@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shoptrail.domain import BEHAVIORS
+from shoptrail.domain import BEHAVIORS, FLAGS
 
 
 def per_behavior(template: str) -> str:
@@ -76,7 +76,7 @@ newer_names AS (
     SELECT code AS category_id, arg_max(name, line_no) AS category_desc
     FROM category_file WHERE code <> '' AND name <> '' GROUP BY code)"""
 
-_FLAG_COLUMNS = ", ".join(f"coalesce((body -> '{name}_val')::VARCHAR = 'true', false) AS {name}_val" for name in BEHAVIORS)
+_FLAG_COLUMNS = ", ".join(f"coalesce((body -> '{flag}')::VARCHAR = 'true', false) AS {flag}" for flag in FLAGS.values())
 
 RECORDS = f"""decoded AS (
     SELECT msg_partition, msg_offset, msg_time, msg_value, epoch_us(msg_time) AS sent_micros,

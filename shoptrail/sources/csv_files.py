@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.domain import BEHAVIOR_COLUMNS, ID_COLUMNS
-from shoptrail.functions.parsing import with_csv_fields
+from shoptrail.functions.parsing import with_computed_once, with_csv_fields
 from shoptrail.functions.text import filled
 
 BEHAVIOR_FIELDS = (*ID_COLUMNS, "behavior_type", "timestamp_text")
@@ -28,7 +28,7 @@ def parse_behavior_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.col("timestamp_text")
     fields = with_csv_fields(lines, "line_text", BEHAVIOR_FIELDS)
-    return fields.withColumn("behavior_timestamp", F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("int")))
+    return with_computed_once(fields, "behavior_timestamp", F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("int")))
 
 
 def parse_category_lines(lines: DataFrame) -> DataFrame:

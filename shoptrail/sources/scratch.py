@@ -4,23 +4,33 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_choosing_folder = threading.Lock()
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing has used yet, inside the folder named by ``spark.checkpoint.dir``.
+
+def scratch_root(spark: SparkSession) -> str:
+    """This application's own folder inside the one named by ``spark.checkpoint.dir``.
 
     Only a single-machine session may fall back on a temporary folder when the setting is absent.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoptrail-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/shoptrail-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    context = spark.sparkContext
+    with _choosing_folder:
+        shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not shared:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="shoptrail-"))
+            shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/shoptrail-{context.applicationId}"
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path on shared storage that nothing has used yet."""
+    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -5,13 +5,16 @@ Both kinds yield rows of ``MESSAGE_SCHEMA``, so every job runs on either.
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.sources.folders import path_exists
 from shoptrail.sources.tables import Table
 
 MESSAGE_SCHEMA = "msg_partition int, msg_offset bigint, msg_time timestamp, msg_value string"
@@ -25,6 +28,9 @@ class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """Every retained message, from the beginning."""
 
+    def read_after(self, spark: SparkSession, offsets: Mapping[int, int]) -> DataFrame:
+        """The messages beyond the given offset of each partition, without scanning the topic's history."""
+
     def stream(self, spark: SparkSession, start: Start, checkpoint: str) -> DataFrame:
         """The messages as a stream. ``start`` applies only the first time a checkpoint is used."""
 
@@ -50,6 +56,15 @@ class KafkaTopic:
             "maxRecordsPerPartition": str(self.messages_per_task),
         }
 
+    def backlog_options(self, offsets: Mapping[int, int]) -> dict[str, str]:
+        """Options that read the given partitions, and no others, from just after the given offsets."""
+        options = self.source_options("earliest")
+        if offsets:
+            del options["subscribe"]
+            options["assign"] = json.dumps({self.name: sorted(offsets)})
+            options["startingOffsets"] = json.dumps({self.name: {key: last + 1 for key, last in offsets.items()}})
+        return options
+
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
         """Kafka records under the message schema."""
@@ -63,6 +78,9 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return self.as_messages(spark.read.format("kafka").options(**self.source_options("earliest")).load())
 
+    def read_after(self, spark: SparkSession, offsets: Mapping[int, int]) -> DataFrame:
+        return self.as_messages(spark.read.format("kafka").options(**self.backlog_options(offsets)).load())
+
     def stream(self, spark: SparkSession, start: Start, checkpoint: str) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self.source_options(start))
         return self.as_messages(reader.option("maxOffsetsPerTrigger", self.messages_per_batch).load())
@@ -73,6 +91,21 @@ class KafkaTopic:
         writer.option("topic", self.name).save()
 
 
+def last_offsets(messages: DataFrame) -> dict[int, int]:
+    """The highest ``msg_offset`` of each partition. The topic's partition count bounds its size."""
+    return dict(messages.groupBy("msg_partition").agg(F.max("msg_offset")).collect())
+
+
+def _is_beyond(offsets: Mapping[int, int]) -> Column:
+    """Whether a message comes after its partition's offset. All of a partition without one do."""
+    if not offsets:
+        return F.lit(True)
+    partition, offset = F.col("msg_partition"), F.col("msg_offset")
+    limit = F.map_from_arrays(F.lit(list(offsets)), F.lit(list(offsets.values())))[partition]
+    # The comparison with the lowest offset is redundant, but lets the scan skip old files.
+    return ~partition.isin(list(offsets)) | ((offset > min(offsets.values())) & (offset > limit))
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet files. A micro-batch takes ``files_per_batch`` files if set, else goes by size."""
@@ -85,18 +118,18 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
+    def read_after(self, spark: SparkSession, offsets: Mapping[int, int]) -> DataFrame:
+        return self.read(spark).where(_is_beyond(offsets))
+
     def stream(self, spark: SparkSession, start: Start, checkpoint: str) -> DataFrame:
         messages = stream_parquet(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch, self.bytes_per_batch)
         if start == "earliest":
             return messages
-        skipped = Table(spark, f"{checkpoint}/skipped", "msg_partition int, last_skipped bigint")
+        skipped = Table(spark, f"{checkpoint}/skipped", "msg_partition int, msg_offset bigint")
         if not skipped.exists():
-            skipped.replace(self.read(spark).groupBy("msg_partition").agg(F.max("msg_offset").alias("last_skipped")))
-        return (
-            messages.join(skipped.read(), "msg_partition", "left")
-            .where(F.col("last_skipped").isNull() | (F.col("msg_offset") > F.col("last_skipped")))
-            .drop("last_skipped")
-        )
+            backlog = self.read(spark) if path_exists(spark, self.path) else skipped.read()
+            skipped.replace(backlog.groupBy("msg_partition").agg(F.max("msg_offset").alias("msg_offset")))
+        return messages.where(_is_beyond(last_offsets(skipped.read())))
 
     def publish(self, messages: DataFrame) -> None:
         """The request id is the offset: it is unique, and no task has to number a whole partition."""

@@ -77,6 +77,9 @@ class Warehouse:
             "user_increments", f"user_id string, {_COUNTERS}", key=["user_id"], merge=_ADD_UP
         )
         self.rejected_messages = table("rejected_messages", f"{MESSAGE_SCHEMA}, reason string, note string")
+        self.receipts = table(
+            "receipts", f"{_MESSAGE_KEY}, outcome string, category_desc string, note string", key=MESSAGE_KEY
+        )
         self.archive = table(
             "archive",
             f"{_MESSAGE_KEY}, {_IDS}, behavior_type string, behavior_timestamp bigint, "
@@ -134,7 +137,7 @@ class Warehouse:
             "freshness",
             "batch_no bigint, msg_partition int, batch_messages bigint, served_messages bigint, "
             "served_offset bigint, head_offset bigint, messages_behind bigint, seconds_behind double, "
-            "measured_at timestamp",
+            "served_micros bigint, measured_at timestamp",
         )
 
         # Written by the redrive of rejected messages.

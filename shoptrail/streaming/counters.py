@@ -1,35 +1,27 @@
-"""The core steps of the live job. Each takes a micro-batch of decoded messages.
-
-The category map is read anew for every batch, so a changed map needs no restart.
-"""
+"""The core steps of the live job. Each takes a micro-batch of resolved messages."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
 from shoptrail.analytics import messages
-from shoptrail.streaming.runner import MicroBatch
-
-
-def batch_increments(batch: MicroBatch) -> DataFrame:
-    """What each message of the batch adds to the counters."""
-    return messages.increments(batch.rows, batch.warehouse.category_id_desc.read())
+from shoptrail.streaming.runner import MicroBatch, side_by_side
 
 
 def count_categories(batch: MicroBatch) -> None:
     """Raise the counters of each description, per hour of sending. A late message corrects its own hour."""
-    batch.warehouse.category_increments.append(batch_increments(batch), batch.label)
+    batch.warehouse.category_increments.append(messages.increments(batch.rows), batch.label)
 
 
 def count_users(batch: MicroBatch) -> None:
     """Raise the counters of each user. Like the category counters, they skip unknown categories."""
-    batch.warehouse.user_increments.append(batch_increments(batch), batch.label)
+    batch.warehouse.user_increments.append(messages.increments(batch.rows), batch.label)
+
+
+count_both = side_by_side(count_categories, count_users)
 
 
 def set_aside_rejects(batch: MicroBatch) -> None:
     """Put every message that moves no counter into quarantine, with the reason."""
-    rejects = messages.rejects(batch.rows, batch.warehouse.category_id_desc.read())
-    batch.warehouse.rejected_messages.append(rejects, batch.label)
+    batch.warehouse.rejected_messages.append(messages.rejects(batch.rows), batch.label)
 
 
 def archive_behaviors(batch: MicroBatch) -> None:
@@ -37,6 +29,11 @@ def archive_behaviors(batch: MicroBatch) -> None:
     batch.warehouse.archive.append(messages.as_behaviors(batch.rows), batch.label)
 
 
+def keep_receipts(batch: MicroBatch) -> None:
+    """Record what became of every message, so that a sender can ask about any offset."""
+    batch.warehouse.receipts.append(messages.receipts(batch.rows), batch.label)
+
+
 def print_sample(batch: MicroBatch) -> None:
-    """Print ten of the batch's records, to watch a job at work."""
-    batch.rows.drop("msg_value").show(10, truncate=False)
+    """Print what became of ten of the batch's messages, to watch a job at work."""
+    messages.receipts(batch.rows).show(10, truncate=False)

@@ -44,4 +44,4 @@ def start_csv_intake(
 ) -> StreamingQuery:
     """Watch a folder and load each file once, also across restarts."""
     rows = valid_behaviors(stream_behavior_csv(warehouse.spark, folder, files_per_batch), days)
-    return start_stream(rows, warehouse, "csv", [load_rows], interval)
+    return start_stream(rows, warehouse, "csv", load_rows, interval)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.domain import MICROS
+from shoptrail.domain import MESSAGE_KEY, MICROS
 from shoptrail.functions.counters import total
-from shoptrail.operators.joins import join_lookup
+from shoptrail.session import cached
 from shoptrail.sources.topics import Topic
 from shoptrail.streaming.runner import MicroBatch, Step
 
@@ -16,13 +16,30 @@ def _served_positions(batch: MicroBatch) -> DataFrame:
     """How far each partition has been served: the last measurement, advanced by this batch."""
     before = batch.warehouse.freshness.read().where(F.col("batch_no") == batch.number - 1)
     return (
-        batch.rows.select("msg_partition", "msg_offset")
+        batch.rows.select(*MESSAGE_KEY, "sent_micros")
         .unionByName(before, allowMissingColumns=True)
         .groupBy("msg_partition")
         .agg(
             F.count("msg_offset").alias("batch_messages"),
             (F.count("msg_offset") + total("served_messages")).alias("served_messages"),
             F.max(F.coalesce("msg_offset", "served_offset")).alias("served_offset"),
+            F.max(F.coalesce("sent_micros", "served_micros")).alias("served_micros"),
+        )
+    )
+
+
+def _backlog(topic: Topic, positions: DataFrame) -> DataFrame:
+    """Per partition, the number, last offset and time span of the messages that are not served yet."""
+    # One row per partition of the topic.
+    offsets = dict(positions.select("msg_partition", "served_offset").dropna().collect())
+    return (
+        topic.read_after(positions.sparkSession, offsets)
+        .groupBy("msg_partition")
+        .agg(
+            F.count("*").alias("messages_behind"),
+            F.max("msg_offset").alias("head_offset"),
+            F.unix_micros(F.min("msg_time")).alias("oldest"),
+            F.unix_micros(F.max("msg_time")).alias("newest"),
         )
     )
 
@@ -32,24 +49,22 @@ def freshness_monitor(topic: Topic) -> Step:
 
     ``messages_behind`` counts the messages beyond the highest served offset. ``seconds_behind`` is how
     long before the partition's newest message the oldest of them was sent, and 0 when none is waiting.
-    Each measurement scans the offsets and times of the retained topic, so give the job a long interval.
+    A measurement reads only the offsets and times of the waiting messages.
     """
 
     def measure(batch: MicroBatch) -> None:
-        positions = _served_positions(batch)
-        sent = F.unix_micros("msg_time")
-        waiting = F.coalesce(F.col("msg_offset") > F.col("served_offset"), F.lit(True))
-        lag = (
-            join_lookup(topic.read(batch.warehouse.spark), positions, ["msg_partition"], "left")
-            .groupBy(*positions.columns)
-            .agg(
-                F.max("msg_offset").alias("head_offset"),
-                F.count_if(waiting).alias("messages_behind"),
-                ((F.max(sent) - F.min(F.when(waiting, sent))) / MICROS).alias("seconds_behind"),
+        figures = {
+            "batch_no": F.lit(batch.number),
+            "head_offset": F.coalesce("head_offset", "served_offset"),
+            "seconds_behind": (F.greatest("newest", "served_micros") - F.col("oldest")) / MICROS,
+            "measured_at": F.current_timestamp(),
+        }
+        with cached(_served_positions(batch)) as positions:
+            lag = (
+                positions.join(_backlog(topic, positions), "msg_partition", "full")
+                .withColumns(figures)
+                .fillna(0, ["batch_messages", "served_messages", "messages_behind", "seconds_behind"])
             )
-            .fillna(0, ["batch_messages", "served_messages", "seconds_behind"])
-            .withColumns({"batch_no": F.lit(batch.number), "measured_at": F.current_timestamp()})
-        )
-        batch.warehouse.freshness.append(lag, batch.label)
+            batch.warehouse.freshness.append(lag, batch.label)
 
     return measure

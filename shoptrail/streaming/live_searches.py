@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.analytics.messages import decode
+from shoptrail.analytics import messages
 from shoptrail.analytics.searches import on_route, routed, totals_when_asked
 from shoptrail.domain import BEHAVIORS
 from shoptrail.jobs.serving import category_view, user_view
 from shoptrail.operators.joins import join_lookup
 from shoptrail.sources.topics import Topic
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.counters import batch_increments, count_categories, count_users
-from shoptrail.streaming.runner import DEFAULT_INTERVAL, MicroBatch, start_stream
+from shoptrail.streaming.counters import count_both
+from shoptrail.streaming.runner import DEFAULT_INTERVAL, MicroBatch, on_resolved_messages, start_stream
 
 _JOB = "searches"
 
@@ -33,7 +33,7 @@ def answer_searches(batch: MicroBatch) -> None:
         stacked = on_route(categories, "category").unionByName(users, allowMissingColumns=True)
         return stacked.select("route", "searched", *BEHAVIORS, extra)
 
-    increments = batch_increments(batch)
+    increments = messages.increments(batch.rows)
     served = both_routes(category_view(warehouse), user_view(warehouse), "score")
     answers = totals_when_asked(searches, served, both_routes(increments, increments, "sent_micros"))
     warehouse.search_answers.append(answers.withColumn("found", F.col("pv").isNotNull()), batch.label)
@@ -46,6 +46,6 @@ def start_live_searches(
 
     It takes the place of a live job with the two counting steps. Requests that ask for nothing get no answer.
     """
-    records = decode(topic.stream(warehouse.spark, "earliest", warehouse.checkpoint(_JOB)))
-    events = records.drop("msg_value").unionByName(routed(requests), allowMissingColumns=True)
-    return start_stream(events, warehouse, _JOB, [answer_searches, count_categories, count_users], interval)
+    records = messages.decode(topic.stream(warehouse.spark, "earliest", warehouse.checkpoint(_JOB)))
+    events = records.unionByName(routed(requests), allowMissingColumns=True)
+    return start_stream(events, warehouse, _JOB, on_resolved_messages([answer_searches, count_both]), interval)

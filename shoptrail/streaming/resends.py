@@ -33,7 +33,9 @@ def pass_first_copies(batch: MicroBatch) -> None:
     insert_missing(batch.warehouse.first_copies, submissions, submissions.columns, "hour_second", batch.label)
 
 
-def start_resend_filter(warehouse: Warehouse, topic: Topic, interval: float | None = DEFAULT_INTERVAL) -> StreamingQuery:
+def start_resend_filter(
+    warehouse: Warehouse, topic: Topic, interval: float | None = DEFAULT_INTERVAL
+) -> StreamingQuery:
     """Run ``pass_first_copies`` as a job of its own, which does not parse the messages."""
     messages = topic.stream(warehouse.spark, "earliest", warehouse.checkpoint(_JOB))
-    return start_stream(messages, warehouse, _JOB, [pass_first_copies], interval)
+    return start_stream(messages, warehouse, _JOB, pass_first_copies, interval)

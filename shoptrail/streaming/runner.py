@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.analytics.messages import decode
-from shoptrail.session import cached
+from shoptrail.analytics.messages import decode, resolve
+from shoptrail.session import cached, run_together
 from shoptrail.sources.topics import Start, Topic
 from shoptrail.sources.warehouse import Warehouse
 
@@ -35,23 +36,47 @@ class MicroBatch:
 Step = Callable[[MicroBatch], None]
 
 
+def side_by_side(*steps: Step) -> Step:
+    """One step that runs several at the same time. No two of them may write the same table."""
+
+    def run(batch: MicroBatch) -> None:
+        with cached(batch.rows):
+            run_together(batch.warehouse.spark, *(partial(step, batch) for step in steps))
+
+    return run if len(steps) > 1 else steps[0]
+
+
+def on_resolved_messages(steps: Sequence[Step]) -> Step:
+    """One step that looks up the categories of decoded messages and hands the result to the steps in order.
+
+    The category map is read once per batch: a changed map needs no restart, and all steps see the same one.
+    """
+
+    def run(batch: MicroBatch) -> None:
+        resolved = replace(batch, rows=resolve(batch.rows, batch.warehouse.category_id_desc.read()))
+        with cached(resolved.rows) if len(steps) > 1 else nullcontext():
+            for step in steps:
+                step(resolved)
+
+    return run
+
+
 def start_stream(
-    stream: DataFrame, warehouse: Warehouse, job: str, steps: Sequence[Step], interval: float | None = DEFAULT_INTERVAL
+    stream: DataFrame, warehouse: Warehouse, job: str, step: Step, interval: float | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Run the steps, in order, on a micro-batch every ``interval`` seconds.
+    """Run a step on a micro-batch every ``interval`` seconds.
 
     With ``interval=None`` the stream works off what has arrived and ends. A job resumes where the last
     one of its name stopped.
     """
 
     def handle(rows: DataFrame, number: int) -> None:
-        with cached(rows) if len(steps) > 1 else nullcontext():
-            for step in steps:
-                step(MicroBatch(warehouse, job, number, rows))
+        step(MicroBatch(warehouse, job, number, rows))
 
-    trigger = {"availableNow": True} if interval is None else {"processingTime": f"{round(interval * 1000)} milliseconds"}
-    writer = stream.writeStream.option("checkpointLocation", warehouse.checkpoint(job))
-    return writer.foreachBatch(handle).trigger(**trigger).start()
+    writer = stream.writeStream.option("checkpointLocation", warehouse.checkpoint(job)).foreachBatch(handle)
+    if interval is None:
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=f"{round(interval * 1000)} milliseconds").start()
 
 
 def start_live_job(
@@ -64,7 +89,7 @@ def start_live_job(
 ) -> StreamingQuery:
     """Consume a topic, decoding each message once for all steps. ``start`` matters only on the first run."""
     messages = topic.stream(warehouse.spark, start, warehouse.checkpoint(job))
-    return start_stream(decode(messages), warehouse, job, steps, interval)
+    return start_stream(decode(messages), warehouse, job, on_resolved_messages(steps), interval)
 
 
 def catch_up(warehouse: Warehouse, topic: Topic, steps: Sequence[Step], job: str = "live") -> None:

@@ -37,6 +37,8 @@ def live_sessions(warehouse: Warehouse) -> DataFrame:
     return (
         with_session_no(warehouse.visit_slots.read(), _GAP)
         .groupBy("user_id", "session_no")
-        .agg(F.min("start").alias("start_micros"), F.max("end").alias("end_micros"), *totals("record_count", *BEHAVIORS))
+        .agg(
+            F.min("start").alias("start_micros"), F.max("end").alias("end_micros"), *totals("record_count", *BEHAVIORS)
+        )
         .drop("session_no")
     )

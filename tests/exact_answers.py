@@ -174,7 +174,8 @@ def forecast_hourly_views(result: list[tuple], data_dir: str) -> None:
 
 def stream_freshness_monitor(result: list[tuple], data_dir: str) -> None:
     sent = defaultdict(dict)
-    for partition, offset, time in rows(duck(data_dir, "SELECT msg_partition, msg_offset, msg_time FROM behavior_topic")):
+    topic = duck(data_dir, "SELECT msg_partition, msg_offset, msg_time FROM behavior_topic")
+    for partition, offset, time in rows(topic):
         sent[partition][offset] = time
     served_so_far = Counter()
     for _, partition, in_batch, served, served_offset, head, behind, seconds_behind in sorted(result):

@@ -40,12 +40,20 @@ def test_from_files_over_live_messages_to_searches(run, tmp_path):
     assert run("search", warehouse) == []
 
     assert ("inserted", 1) in run("rename", warehouse, write_lines(tmp_path / "newer" / "a.csv", ["2,Toys"]))
+    assert not all(balanced for *_, balanced in run("audit", warehouse, topic))
     assert run("redrive", warehouse) == [("Toys", 1, 0, 0, 0, 1)]
+    assert all(balanced for *_, balanced in run("audit", warehouse, topic))
 
     late = write_lines(tmp_path / "late" / "a.csv", [f"ann,i,1,buy,{END}", f"ann,j,1,buy,{END}"])
     assert run("deliver", warehouse, late, "--name", "late")[-1][1:] == (1, 1, 1, 2)
     assert ("Books", 2, 0, 1, 2, 2) in run("reload", warehouse, "2017-12-04T00:00")
     assert run("rescore", warehouse, "--days", "2017-11-25..2017-12-03") == [("ann", 1, 1, 5, 2, 1, 5, 10, 10)]
+    assert run("search", warehouse, "--user", "ann") == [("ann", True, "2", " - ", "1", "2", *"115215", "10")]
+
+    assert ("category_behavior_sum", 1, 2, None) in run("rebuild", warehouse, "--anchor", "2017-12-06")
+    assert run("search", warehouse, "--user", "ann") == [("ann", True, "2", " - ", "1", "2", *"315215", "10")]
+    run("export", warehouse, "day_in_the_shop", "--tables", "behavior")
+    assert run("sql", warehouse, "SELECT count(*) FROM day_in_the_shop.behavior") == [(3,)]
 
     run("backfill", warehouse, "--days", "2017-12-04")
     question = "SELECT buy, f FROM user_behavior_count JOIN score_history USING (user_id)"

@@ -13,6 +13,7 @@ from shoptrail.domain import DAY, DayRange
 from shoptrail.jobs import batch, deliveries, scores, serving
 from shoptrail.plans import checking, loading
 from shoptrail.plans import serving as served
+from shoptrail.plans import sql_parts as sql
 from shoptrail.plans.dataset import Dataset
 from shoptrail.sources.csv_files import read_behavior_csv
 from shoptrail.sources.tables import Table
@@ -56,7 +57,7 @@ def test_a_stopped_refresh_finishes_when_run_again(data, delivery, tmp_path, mon
     assert_same(totals, duck(data.data_dir, loading.BATCH_REFRESH_FROM_FILES_SQL))
     assert Path(delivery, "part.csv").read_bytes() == source
 
-    parsed_as_log = f"WITH {loading.sql.DELIVERED}, behavior_log AS (SELECT {loading.sql.FIVE_FIELDS} FROM parsed_lines)"
+    parsed_as_log = f"WITH {sql.DELIVERED}, behavior_log AS (SELECT {sql.FIVE_FIELDS} FROM parsed_lines)"
     assert_same(data.warehouse.days_found.read(), duck(data.data_dir, parsed_as_log + checking.CHECK_BEHAVIOR_DAYS_SQL))
 
 
@@ -115,8 +116,10 @@ def test_a_redrive_moves_messages_from_quarantine_into_both_views_once(data):
 def test_a_backfill_replaces_only_the_days_it_covers(spark, warehouse):
     listed = frame(spark, "code string, name string", [("1", "Books")])
     first, second, third = (date(2017, 11, day) for day in (26, 27, 28))
-    early, late = (behaviors(spark, [(user, "i", "1", "buy", START + days * DAY)]) for user, days in (("a", 0), ("b", 5)))
+    early = behaviors(spark, [("a", "i", "1", "buy", START)])
+    late = behaviors(spark, [("b", "i", "1", "buy", START + 5 * DAY)])
 
     scores.backfill_scores(warehouse, early, listed, DayRange(first, third))
     scores.backfill_scores(warehouse, late, listed, DayRange(second, second))
-    assert_same(scores.score_history(warehouse).select("anchor_day", "user_id", "r"), [(first, "a", 1), (third, "a", 3)])
+    history = scores.score_history(warehouse)
+    assert_same(history.select("anchor_day", "user_id", "r"), [(first, "a", 1), (third, "a", 3)])

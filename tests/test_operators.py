@@ -36,9 +36,8 @@ def test_running_totals_continue_across_slices(spark):
 def test_as_of_sees_events_up_to_and_including_the_probe(spark):
     events = skewed_rows(2) * 2
     probes = [row[:2] for row in skewed_rows(3, 200) + events[:50]] + [("unknown", 0)]
-    found = ordered.as_of(
-        frame(spark, "key string, time bigint", probes), frame(spark, SCHEMA, events), ["key"], "time", 50, {"value": F.sum}
-    )
+    asked = frame(spark, "key string, time bigint", probes)
+    found = ordered.as_of(asked, frame(spark, SCHEMA, events), ["key"], "time", 50, {"value": F.sum})
     earlier = [[v for k, t, v in events if k == key and t <= time] for key, time in probes]
     assert_same(found, [(*probe, sum(seen) if seen else None) for probe, seen in zip(probes, earlier, strict=True)])
 
@@ -63,8 +62,9 @@ def test_standings_match_dense_ranks_within_each_key(spark):
 def test_dense_ranks_of_many_values_need_no_global_sort(spark):
     data = skewed_rows(6) + skewed_rows(7)
     rank = {time: place for place, time in enumerate(sorted({row[1] for row in data}), 1)}
-    found = ranking.with_dense_rank(frame(spark, SCHEMA, data), "rank", F.col("time"), width=64)
-    assert_same(found, [(*row, rank[row[1]]) for row in data])
+    assert_same(ranking.dense_ranks(frame(spark, SCHEMA, data), "time", width=64), rank.items())
+    largest_first = ranking.dense_ranks(frame(spark, SCHEMA, data), "time", descending=True, width=64)
+    assert_same(largest_first, [(time, len(rank) + 1 - place) for time, place in rank.items()])
 
 
 def test_positions_number_each_key_without_gaps_in_order_of_value(spark):
@@ -85,7 +85,8 @@ def test_top_lists_per_key_and_overall(spark):
 
 
 def test_a_lookup_never_matches_null_keys(spark):
-    left, right = frame(spark, "key string", [("a",), (None,)]), frame(spark, "key string, n int", [("a", 1), (None, 2)])
+    left = frame(spark, "key string", [("a",), (None,)])
+    right = frame(spark, "key string, n int", [("a", 1), (None, 2)])
     assert_same(join_lookup(left, right, ["key"], "left"), [("a", 1), (None, None)])
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 from datetime import datetime
+from itertools import product
 from random import Random
 
 from shoptrail.analytics import messages
@@ -77,6 +79,7 @@ def test_only_one_complete_object_is_a_record_and_only_true_is_a_flag(spark):
         '{"user_id":"7","pv_val":true': broken,
         '{"user_id":"7","pv_val":true} x': broken,
         '{"user_id":"7"},{"user_id":"8"}': broken,
+        '{"user_id":"7"},null]': broken,
         '[{"user_id":"7"}]': broken,
         "{'user_id':'7'}": broken,
         "null": broken,
@@ -88,6 +91,16 @@ def test_only_one_complete_object_is_a_record_and_only_true_is_a_flag(spark):
     assert {value: tuple(fields) for value, *fields in found} == cases
 
 
+def test_the_published_layout_decodes_like_any_other_spelling(spark):
+    ids = [("7", "a-b_c", ""), ("pv_val", "true", "false")]
+    records = [(*three, *flags) for three in ids for flags in product([True, False], repeat=4)]
+    fields = [*ID_COLUMNS, *FLAGS.values()]
+    for separators in ((",", ":"), (", ", ": ")):
+        values = [json.dumps(dict(zip(fields, record, strict=True)), separators=separators) for record in records]
+        decoded = messages.decode(frame(spark, MESSAGE_SCHEMA, [(0, 0, NOON, value) for value in values]))
+        assert_same(decoded.select(*fields), records)
+
+
 def test_a_form_becomes_a_compact_message(spark):
     forms = [(1, NOON, "111", "5", "42", "1", "", None, "0"), (2, NOON, "111", "", "42", "1", None, None, None)]
     published = messages.encode_forms(frame(spark, SCHEMAS["submit_requests"], forms))

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 
 from shoptrail.analytics import counts, rfm
 from shoptrail.analytics.categories import join_listings
+from shoptrail.analytics.cleaning import valid_behaviors
 from shoptrail.jobs import serving
+from shoptrail.jobs.exports import export_tables
 from shoptrail.plans import catalog
 from shoptrail.plans.dataset import Dataset
-from tests.support import END, START
+from shoptrail.sources.csv_files import parse_behavior_lines
+from tests.support import END, START, assert_same
 
 LAZY_QUERIES = [
     "abandoned_carts",
@@ -78,3 +81,29 @@ def test_top_lists_are_cut_before_the_shuffle(data, plan):
 def test_a_search_key_reaches_the_stored_files(data, plan):
     data.warehouse.category_behavior_sum.replace(counts.category_counts(data.clean, data.categories))
     assert "EqualTo(category_desc,Books)" in plan(serving.search(data.warehouse, category="Books"))
+
+
+def test_exported_tables_are_searched_in_one_bucket_and_joined_without_a_shuffle(spark, data, plan):
+    warehouse, names = data.warehouse, ["user_behavior_count", "user_score_merge"]
+    export_tables(warehouse, "shop", names, buckets=4)
+    warehouse.user_behavior_count.replace(counts.user_counts(data.clean))
+    warehouse.user_score_merge.replace(rfm.buyer_scores(data.clean, data.categories))
+    export_tables(warehouse, "shop", names, buckets=4)
+
+    counters, scores = (spark.table(f"shop.{name}") for name in names)
+    joined = rfm.counts_with_scores(counters, scores.hint("merge"))
+    assert "Exchange" not in plan(joined)
+    assert "SelectedBucketsCount: 1 out of 4" in plan(joined.where("user_id = '7'"))
+    assert_same(joined, rfm.scored_counts(data.clean, data.categories))
+
+
+@pytest.mark.parametrize("name", ["lookup_as_of_request", "purchase_funnel", "purchase_last_touch", "rfm_quintiles"])
+def test_an_aggregate_that_is_used_twice_is_shuffled_once(spark, sample_dir, plan, name):
+    result = catalog.QUERIES[name](spark, sample_dir)
+    result.collect()
+    assert "ReusedExchange" in plan(result)
+
+
+def test_the_code_that_parses_and_filters_lines_is_small_enough_for_the_jvm_to_compile(data, plan):
+    described = plan(valid_behaviors(parse_behavior_lines(data.table("behavior_lines"))), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", described))) < 8_000

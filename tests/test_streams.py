@@ -130,7 +130,8 @@ def test_a_running_job_skips_the_backlog_if_asked_and_counts_a_large_batch_whole
     try:
         topic.append(views(1, 10_000))
         job.processAllAvailable()
-        assert rows(serving.search(named_warehouse, category="Books")) == [("Books", True, "10000", " - ", " - ", " - ")]
+        answer = serving.search(named_warehouse, category="Books")
+        assert rows(answer) == [("Books", True, "10000", " - ", " - ", " - ")]
     finally:
         job.stop()
 
@@ -159,3 +160,22 @@ def test_a_kafka_address_and_its_records_map_to_messages(spark):
     assert rows(topic.as_messages(records).drop("msg_time")) == [(3, 9, "é")]
     with pytest.raises(ValueError, match="kafka://brokers/topic"):
         open_topic("kafka://one:9092")
+
+
+def test_only_the_backlog_of_a_topic_is_read(spark, topic):
+    sent = [(partition, offset, awkward_shop.LIVE_START, VIEW) for partition in range(3) for offset in (5, 2**33)]
+    topic.append(frame(spark, MESSAGE_SCHEMA, sent))
+    backlog = topic.read_after(spark, {0: 5, 1: 2**33}).select("msg_partition", "msg_offset")
+    assert_same(backlog, [(0, 2**33), (2, 5), (2, 2**33)])
+
+    options = KafkaTopic("one:9092", "behaviors").backlog_options({0: 5})
+    assert "subscribe" not in options
+    assert (options["assign"], options["startingOffsets"]) == ('{"behaviors": [0]}', '{"behaviors": {"0": 6}}')
+
+
+def test_a_job_can_start_before_anything_was_published(spark, named_warehouse, topic):
+    for _ in range(2):
+        job = start_live_job(named_warehouse, topic, [counters.count_both], start="latest", interval=None)
+        job.awaitTermination()
+        topic.append(frame(spark, MESSAGE_SCHEMA, [(0, 0, awkward_shop.LIVE_START, VIEW)]))
+    assert rows(named_warehouse.user_increments.read()) == [("u", 1, 0, 0, 0)]
