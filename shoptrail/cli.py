@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analytics import messages
 from shoptrail.analytics.categories import latest_names
-from shoptrail.analytics.cleaning import clean_behaviors
 from shoptrail.domain import BEHAVIORS, EXPORT_DAYS, DayRange
 from shoptrail.jobs import batch, deliveries, exports, scores, serving
 from shoptrail.plans import catalog
@@ -70,7 +69,7 @@ def deliver(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a late CSV delivery into the behavior table and the user counters."""
     warehouse = Warehouse(spark, args.warehouse)
     before = warehouse.behavior.read()
-    delivered = clean_behaviors(read_behavior_csv(spark, args.behaviors), args.days)
+    delivered = deliveries.stage_delivery(spark, args.behaviors, args.days)
     deliveries.apply_delivery(warehouse, delivered, args.name)
     return deliveries.merge_report(before, delivered, warehouse.behavior.read()).orderBy("day")
 

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.categories import revised_names
+from shoptrail.analytics.cleaning import clean_behaviors
 from shoptrail.analytics.counts import user_counts
-from shoptrail.domain import BEHAVIOR_COLUMNS
+from shoptrail.domain import BEHAVIOR_COLUMNS, EXPORT_DAYS, DayRange
 from shoptrail.functions.counters import counter_total
 from shoptrail.operators.joins import absent_from
 from shoptrail.session import cached
+from shoptrail.sources.csv_files import read_behavior_csv
+from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import Table
 from shoptrail.sources.warehouse import Warehouse
 
@@ -35,6 +38,11 @@ def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str], period: s
         return table.append(absent_from(rows, stored, keys), label)
 
 
+def stage_delivery(spark: SparkSession, csv_path: str, days: DayRange = EXPORT_DAYS) -> DataFrame:
+    """The clean rows of a delivery's CSV files, parsed once however often the merge and its report read them."""
+    return materialize(clean_behaviors(read_behavior_csv(spark, csv_path), days))
+
+
 def merge_delivery(warehouse: Warehouse, delivered: DataFrame, name: str) -> DataFrame:
     """Add the clean rows that the behavior table does not hold yet, and return them.
 

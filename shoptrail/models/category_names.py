@@ -23,7 +23,7 @@ def suggest_names(behaviors: DataFrame, names: DataFrame) -> DataFrame:
     description that most codes have.
     """
     # Every window below sees at most one row per description, a number that the category list bounds.
-    unnamed = with_name(behaviors, names, "left_anti")
+    unnamed = drop_repeats(with_name(behaviors, names, "left_anti"))
     ballots = materialize(
         with_name(behaviors, names)
         .groupBy(*_OUTING, "category_desc")
@@ -44,8 +44,7 @@ def suggest_names(behaviors: DataFrame, names: DataFrame) -> DataFrame:
     winners = top(tallies, [F.desc("surprise"), "category_desc"], 1, ["category_id"])
     commonest = names.agg(F.mode("category_desc", deterministic=True)).scalar()
     return (
-        drop_repeats(unnamed)
-        .groupBy("category_id")
+        unnamed.groupBy("category_id")
         .agg(F.count("*").alias("row_count"))
         .join(winners, "category_id", "left")
         .select("category_id", "row_count", F.coalesce("category_desc", commonest).alias("suggested_name"))

@@ -1,12 +1,13 @@
 """Solves ``x = constant + A x`` over a sparse graph, the equation behind random-walk scores.
 
-Graph and vector stay distributed: one step of the iteration is a join and a grouped sum. The plain
-iteration needs about eighty steps on browsing data. After every few steps the iterates are therefore
-blended with the weights that best cancel their remaining error (reduced rank extrapolation; Sidi, 2017),
-which brings that to about sixteen. Only the few dozen sums behind those weights leave the executors.
+Graph and vector stay distributed: one step of the iteration is a join and a grouped sum, written to shared
+storage. The plain iteration needs about eighty steps on browsing data. After every few steps the iterates
+are therefore blended with the weights that best cancel their remaining error (reduced rank extrapolation;
+Sidi, 2017), which brings that to about twenty. Only the few dozen sums behind those weights are collected.
 
 Inside this module a system is a frame of *terms* over numbered nodes: a row ``source, target, weight``
-for each link, and for each node a row from itself to itself that holds its ``constant``.
+for each link, and for each node a row from itself to itself that holds its ``constant``. A vector is a
+frame ``source, value``.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from shoptrail.sources.scratch import materialize
 
 _STEPS = 8
 _ITERATES = [f"x{step}" for step in range(_STEPS + 1)]
+# A vector of up to this many nodes, at two numbers each, is broadcast. A longer one is joined by a shuffle.
+MOST_BROADCAST_NODES = 5_000_000
 # A blend is used only if it leaves at most this share of the last step's squared change.
 _WORTH_BLENDING = 0.05
 # Steps are doubled only if that yields at most this many times the terms, or at most this few in all.
@@ -32,26 +35,29 @@ _ALWAYS_AFFORDABLE = 1_000_000
 
 
 def _terms(links: DataFrame, constants: DataFrame) -> DataFrame:
+    """Store the terms with each target's close together, so that a step sums them before its shuffle.
+
+    They are cut into ranges of equal size, which splits a target that very many nodes link to.
+    """
     own_rows = constants.toDF("source", "constant").withColumn("target", F.col("source"))
-    return materialize(links.select("source", "target", "weight").unionByName(own_rows, allowMissingColumns=True))
+    terms = links.select("source", "target", "weight").unionByName(own_rows, allowMissingColumns=True)
+    return materialize(terms.repartitionByRange("target", "source"))
 
 
-def _iterate(terms: DataFrame, values: DataFrame) -> DataFrame:
-    """Take ``_STEPS`` steps in one query, which shuffles the terms once, and keep every iterate as a column.
+def _step(terms: DataFrame, vector: DataFrame) -> DataFrame:
+    inflow = F.coalesce("constant", F.col("weight") * F.col("value"))
+    stepped = terms.join(vector, "source").groupBy("target").agg(F.sum(inflow))
+    return materialize(stepped.toDF("source", "value"))
 
-    A node's own row carries its earlier iterates along, so each step reads the one before only once.
-    """
-    own_row = F.col("constant").isNotNull()
-    state = values.toDF("source", _ITERATES[0])
-    for step in range(_STEPS):
-        carried = [F.max(F.when(own_row, F.col(name))).alias(name) for name in _ITERATES[: step + 1]]
-        stepped = F.sum(F.coalesce("constant", F.col("weight") * F.col(_ITERATES[step])))
-        state = (
-            join_lookup(terms, state.hint("shuffle_hash"), ["source"], "left")
-            .groupBy(F.col("target").alias("source"))
-            .agg(*carried, stepped.alias(_ITERATES[step + 1]))
-        )
-    return materialize(state)
+
+def _iterate(terms: DataFrame, start: DataFrame, node_count: int) -> DataFrame:
+    """Take ``_STEPS`` steps, and return each ``source`` with all its iterates as columns."""
+    vectors = [start]
+    for _ in range(_STEPS):
+        vectors.append(_step(terms, F.broadcast(vectors[-1]) if node_count <= MOST_BROADCAST_NODES else vectors[-1]))
+    named = (vector.withColumn("name", F.lit(name)) for name, vector in zip(_ITERATES, vectors, strict=True))
+    columns = (F.max(F.when(F.col("name") == name, F.col("value"))).alias(name) for name in _ITERATES)
+    return materialize(reduce(DataFrame.union, named).groupBy("source").agg(*columns))
 
 
 def _relative_changes(iterates: DataFrame) -> DataFrame:
@@ -61,13 +67,18 @@ def _relative_changes(iterates: DataFrame) -> DataFrame:
     return iterates.where(size > 0).select(*changes)
 
 
+def _inner_products(changes: DataFrame) -> np.ndarray:
+    """The sum over all nodes of each column times each other column."""
+    names, upper = changes.columns, np.triu_indices(len(changes.columns))
+    sums = [f"coalesce(sum({names[row]} * {names[column]}), 0)" for row, column in zip(*upper, strict=True)]
+    products = np.zeros((len(names), len(names)))
+    products[upper] = products.T[upper] = list(changes.selectExpr(*sums).first())
+    return products
+
+
 def _best_blend(changes: DataFrame) -> Column | None:
     """The weighted mean of the iterates whose own change is smallest, or None if it gains too little."""
-    names, upper = changes.columns, np.triu_indices(_STEPS)
-    sums = changes.selectExpr(*(f"coalesce(sum({names[i]} * {names[j]}), 0)" for i, j in zip(*upper))).first()
-    products = np.zeros((_STEPS, _STEPS))
-    products[upper] = products.T[upper] = list(sums)
-
+    products = _inner_products(changes)
     lengths = np.sqrt(products.diagonal())
     if not lengths.all():
         return None
@@ -76,7 +87,7 @@ def _best_blend(changes: DataFrame) -> Column | None:
     weights /= weights.sum()
     if weights @ products @ weights > _WORTH_BLENDING * products[-1, -1]:
         return None
-    return reduce(add, (F.col(name) * float(weight) for name, weight in zip(names, weights)))
+    return reduce(add, (F.col(name) * float(weight) for name, weight in zip(changes.columns, weights, strict=True)))
 
 
 def _with_doubled_steps(terms: DataFrame) -> DataFrame:
@@ -106,20 +117,21 @@ def solve_fixed_point(links: DataFrame, constants: DataFrame, tolerance: float,
     ``tolerance`` times itself. A node that no positive constant reaches gets exactly 0.
     """
     nodes = materialize(constants.select("node", F.monotonically_increasing_id().alias("number"), "constant"))
+    node_count = nodes.count()
     for end in ("source", "target"):
         numbered = join_lookup(links, nodes.select(F.col("node").alias(end), "number"), [end])
         links = numbered.drop(end).withColumnRenamed("number", end)
-    values = nodes.select("number", "constant")
-    terms = _terms(links, values)
+    vector = nodes.select("number", "constant").toDF("source", "value")
+    terms = _terms(links, vector)
 
     for _ in range(0, max_steps, _STEPS):
-        iterates = _iterate(terms, values)
+        iterates = _iterate(terms, vector, node_count)
         changes = _relative_changes(iterates)
         blend = _best_blend(changes)
         best = F.col(_ITERATES[-1]) if blend is None else blend
-        values = iterates.select(F.col("source").alias("number"), F.greatest(best, F.lit(0.0)).alias("value"))
+        vector = iterates.select("source", F.greatest(best, F.lit(0.0)).alias("value"))
         if changes.where(F.abs(best) > tolerance).isEmpty():
-            return nodes.join(values, "number").select("node", "value")
+            return nodes.join(vector.withColumnRenamed("source", "number"), "number").select("node", "value")
         if blend is None:
             terms = _with_doubled_steps(terms)
     raise RuntimeError(f"the values did not settle within {max_steps} steps")

@@ -34,7 +34,9 @@ def running(
     ``slice_by`` must never decrease along ``order``. All rows are aggregated, but only those for which
     ``wanted`` holds are returned.
     """
-    sliced = rows.withColumns({"_slice": slice_by, "_wanted": F.lit(True) if wanted is None else wanted})
+    wanted = F.lit(True) if wanted is None else wanted
+    # With the columns in this order both uses of ``sliced`` plan alike, and share the shuffle behind ``rows``.
+    sliced = rows.select(slice_by.alias("_slice"), wanted.alias("_wanted"), "*")
     place = [*keys, "_slice"]
     so_far = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

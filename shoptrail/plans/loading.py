@@ -9,7 +9,7 @@ from shoptrail.jobs import batch, deliveries
 from shoptrail.plans import sql_parts as sql
 from shoptrail.plans.dataset import Dataset
 from shoptrail.session import run_together
-from shoptrail.sources.csv_files import parse_behavior_lines, read_behavior_csv
+from shoptrail.sources.csv_files import parse_behavior_lines
 
 
 def ingest_behavior_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +89,13 @@ SELECT table_name, row_count, buy_total::BIGINT AS buy_total, score_total::BIGIN
 ) AS totals(table_name, row_count, buy_total, score_total)"""
 
 
-def _stored_and_delivered(data: Dataset) -> tuple[DataFrame, DataFrame]:
+def _stored_and_delivered(data: Dataset) -> list[DataFrame]:
     """Store the clean export as the behavior table, and read the later delivery from its CSV files."""
-    stored, folder = run_together(
-        data.spark, lambda: data.warehouse.behavior.replace(data.clean), lambda: data.csv_folder("behavior_lines")
+    return run_together(
+        data.spark,
+        lambda: data.warehouse.behavior.replace(data.clean),
+        lambda: deliveries.stage_delivery(data.spark, data.csv_folder("behavior_lines")),
     )
-    return stored, cleaning.clean_behaviors(read_behavior_csv(data.spark, folder))
 
 
 def merge_behavior_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

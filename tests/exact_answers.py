@@ -53,21 +53,18 @@ def category_audience_overlap(result: list[tuple], data_dir: str) -> None:
 def item_browse_rank(result: list[tuple], data_dir: str) -> None:
     steps = rows(duck(data_dir, shopping.VIEW_STEPS_SQL))
     number = {item: place for place, item in enumerate(sorted({item for item, _ in steps}))}
-    moves = np.zeros((len(number), len(number)))
-    for item, following in steps:
-        if following not in (None, item):
-            moves[number[item], number[following]] += 1
-    departures = moves.sum(axis=1, keepdims=True)
-    follow = 0.85 * moves / np.maximum(departures, 1)
-    walk = follow + (1 - follow.sum(axis=1, keepdims=True)) / max(len(number), 1)
+    moves = [(number[item], number[following]) for item, following in steps if following not in (None, item)]
+    sources, targets = np.array(moves, int).reshape(-1, 2).T
     ranks = np.ones(len(number)) / max(len(number), 1)
     for _ in range(200):
-        ranks = ranks @ walk
+        followed = np.bincount(targets, 0.85 * ranks[sources] / np.bincount(sources)[sources], len(number))
+        ranks = followed + (1 - followed.sum()) / max(len(number), 1)
+    linking = Counter(target for _, target in set(moves))
 
     assert sorted(row[0] for row in result) == list(number)
     for item, rank, in_links in result:
         assert rank == pytest.approx(ranks[number[item]], rel=5e-4)
-        assert in_links == np.count_nonzero(moves[:, number[item]])
+        assert in_links == linking[number[item]]
 
 
 def category_conversion_chance(result: list[tuple], data_dir: str) -> None:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import round_down
-from shoptrail.operators import ordered, ranking
+from shoptrail.operators import fixed_point, ordered, ranking
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.fixed_point import solve_fixed_point
 from shoptrail.operators.joins import PAIRS_PER_TASK, absent_from, join_lookup, join_salted
@@ -122,3 +122,13 @@ def test_a_fixed_point_is_reached_on_a_slowly_leaking_ring(spark):
     )
     exact = 0.995 ** np.arange(size) / (1 - 0.995**size)
     assert [value for _, value in sorted(rows(found))] == [*(pytest.approx(x, rel=1e-4) for x in exact), 0, 0]
+
+
+def test_a_vector_too_long_to_broadcast_gives_the_same_fixed_point(spark, without_broadcasts, monkeypatch):
+    monkeypatch.setattr(fixed_point, "MOST_BROADCAST_NODES", 1)
+    found = solve_fixed_point(
+        frame(spark, "source string, target string, weight double", [("a", "b", 0.5), ("b", "a", 0.5)]),
+        frame(spark, "node string, constant double", [("a", 3.0), ("b", 0.0)]),
+        tolerance=1e-7,
+    )
+    assert dict(rows(found)) == pytest.approx({"a": 4, "b": 2})

@@ -97,11 +97,15 @@ def test_exported_tables_are_searched_in_one_bucket_and_joined_without_a_shuffle
     assert_same(joined, rfm.scored_counts(data.clean, data.categories))
 
 
-@pytest.mark.parametrize("name", ["lookup_as_of_request", "purchase_funnel", "purchase_last_touch", "rfm_quintiles"])
-def test_an_aggregate_that_is_used_twice_is_shuffled_once(spark, sample_dir, plan, name):
+@pytest.mark.parametrize(
+    ("name", "large_scans"),
+    [("lookup_as_of_request", 2), ("purchase_funnel", 2), ("purchase_last_touch", 1), ("rfm_quintiles", 1)],
+)
+def test_an_aggregate_that_is_used_twice_is_computed_once(spark, sample_dir, plan, name, large_scans):
     result = catalog.QUERIES[name](spark, sample_dir)
     result.collect()
-    assert "ReusedExchange" in plan(result)
+    as_run = plan(result, "simple").partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[\S*(?:behavior_type|msg_value)", as_run)) == large_scans
 
 
 def test_the_code_that_parses_and_filters_lines_is_small_enough_for_the_jvm_to_compile(data, plan):
