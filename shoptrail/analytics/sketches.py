@@ -60,7 +60,11 @@ def audience_overlap(behaviors: DataFrame, names: DataFrame) -> DataFrame:
     )
     first = audiences.toDF("category_a", "sketch_a", "users_a", "number")
     second = audiences.toDF("category_b", "sketch_b", "users_b", "own_number").where(F.col("own_number") > 1)
-    pairs = second.withColumn("number", F.explode(F.sequence(F.lit(1), F.col("own_number") - 1))).join(first, "number")
+    pairs = (
+        second.repartition(behaviors.sparkSession.sparkContext.defaultParallelism, "own_number")
+        .withColumn("number", F.explode(F.sequence(F.lit(1), F.col("own_number") - 1)))
+        .join(first, "number")
+    )
 
     overlap = F.col("users_a") + F.col("users_b") - F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b"))
     shared = F.greatest(F.lit(0), F.least(overlap, "users_a", "users_b"))

@@ -12,7 +12,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.analytics import messages
+from shoptrail.analytics import messages, searches
 from shoptrail.analytics.categories import latest_names
 from shoptrail.domain import BEHAVIORS, EXPORT_DAYS, DayRange
 from shoptrail.jobs import batch, deliveries, exports, scores, serving
@@ -20,11 +20,12 @@ from shoptrail.plans import catalog
 from shoptrail.session import build_session
 from shoptrail.sources.csv_files import read_behavior_csv, read_category_csv
 from shoptrail.sources.inputs import SCHEMAS
-from shoptrail.sources.topics import open_topic
+from shoptrail.sources.topics import open_topic, stream_parquet
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming import carts, counters, trending, visits
 from shoptrail.streaming.csv_intake import start_csv_intake
 from shoptrail.streaming.freshness import freshness_monitor
+from shoptrail.streaming.live_searches import start_live_searches
 from shoptrail.streaming.resends import start_resend_filter
 from shoptrail.streaming.runner import DEFAULT_INTERVAL, side_by_side, start_live_job
 
@@ -139,6 +140,22 @@ def search(spark: SparkSession, args: Namespace) -> DataFrame:
     return serving.search(Warehouse(spark, args.warehouse), args.category, args.user)
 
 
+def answer(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer the category searches or the user searches in a Parquet table of requests."""
+    requests = spark.read.schema(SCHEMAS["lookup_requests"]).parquet(args.requests)
+    return searches.answers(requests, args.route, VIEWS[f"{args.route}_view"](Warehouse(spark, args.warehouse)))
+
+
+def live_answers(spark: SparkSession, args: Namespace) -> None:
+    """Keep the live counters and answer the requests that land in a Parquet folder into search_answers.
+
+    It counts the topic from its beginning, so it takes the place of a live job that keeps the counters.
+    """
+    requests = stream_parquet(spark, args.requests, SCHEMAS["lookup_requests"])
+    job = start_live_searches(Warehouse(spark, args.warehouse), open_topic(args.topic), requests, args.interval)
+    job.awaitTermination()
+
+
 def reload(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fold the live messages from before a full hour into the batch category counts."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -221,6 +238,9 @@ _PLACES = {
     "warehouse": "root folder of the stored tables",
     "behaviors": "behavior CSV file or folder",
     "categories": "category CSV file or folder",
+    "forms": "Parquet table of submitted forms",
+    "requests": "Parquet table of searches",
+    "query": "a Spark SQL query",
     "topic": "kafka://brokers/name, or a folder that stands in for a topic",
 }
 
@@ -247,8 +267,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(run: Callable[[SparkSession, Namespace], DataFrame | None], *places: str) -> argparse.ArgumentParser:
-        purpose = inspect.getdoc(run)
-        command = commands.add_parser(run.__name__.replace("_", "-"), help=purpose, description=purpose)
+        name, purpose = run.__name__.replace("_", "-"), inspect.getdoc(run)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(run=run)
         for place in places:
             command.add_argument(place, help=_PLACES.get(place))
@@ -287,6 +307,8 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(search, "warehouse")
     command.add_argument("--category", default="", help="a description, exactly as listed")
     command.add_argument("--user", default="", help="a user id")
+    add(answer, "warehouse", "requests").add_argument("route", choices=["category", "user"])
+    _add_trigger(add(live_answers, "warehouse", "topic", "requests"))
 
     add(reload, "warehouse").add_argument("cut", type=_epoch_second, help="a full UTC hour, like 2017-12-06T00:00")
     add(redrive, "warehouse")

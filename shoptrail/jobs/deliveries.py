@@ -12,7 +12,7 @@ from shoptrail.analytics.cleaning import clean_behaviors
 from shoptrail.analytics.counts import user_counts
 from shoptrail.domain import BEHAVIOR_COLUMNS, EXPORT_DAYS, DayRange
 from shoptrail.functions.counters import counter_total
-from shoptrail.operators.joins import absent_from
+from shoptrail.operators.incremental import absent_from, in_periods_of
 from shoptrail.session import cached
 from shoptrail.sources.csv_files import read_behavior_csv
 from shoptrail.sources.scratch import materialize
@@ -20,11 +20,6 @@ from shoptrail.sources.tables import Table
 from shoptrail.sources.warehouse import Warehouse
 
 
-def periods_of(rows: DataFrame, period: str) -> list:
-    """The distinct values of a day or hour column. The calendar bounds their number, not the rows."""
-    return [value for (value,) in rows.select(period).distinct().collect()]
-
-
 def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str], period: str, label: str) -> DataFrame:
     """Append those of some distinct rows that a table lacks, and return what is stored under the label.
 
@@ -34,7 +29,7 @@ def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str], period: s
     if not table.exists():
         return table.append(rows, label)
     with cached(rows):
-        stored = table.read().where(F.col(period).isin(periods_of(rows, period)))
+        stored = table.read().where(in_periods_of(rows, period))
         return table.append(absent_from(rows, stored, keys), label)
 
 

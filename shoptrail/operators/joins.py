@@ -38,13 +38,3 @@ def join_salted(left: DataFrame, right: DataFrame, key: str, pairs: Column) -> D
     copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     on = [key, "_salt", *(name for name in shared if name != key)]
     return dealt.repartition(tasks, *on).join(copied, on).drop("_salt")
-
-
-def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys a much larger table lacks. Keys are unique on both sides.
-
-    An anti join can only broadcast its right side, so it would shuffle the large table. Reducing that
-    table to the matches first lets a small set of rows travel to it instead.
-    """
-    known = stored.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
-    return rows.join(known, list(keys), "left_anti")

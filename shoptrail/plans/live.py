@@ -234,13 +234,12 @@ WHERE cart.cart_val AND cart.item_id <> '' GROUP BY 1, 2, 3, 4"""
 def stream_freshness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch and partition, how far the counters trail the topic while they work off a backlog.
 
-    The retained messages are the backlog. They are consumed in their order of arrival, a third per batch.
+    The retained messages are the backlog. They are consumed in their order of arrival, a third at a time.
     """
     data = Dataset(spark, data_dir)
     data.store_names()
-    retained = data.topic.read(spark)
-    backlog = FolderTopic(scratch_path(spark, "topic"), files_per_batch=max(retained.rdd.getNumPartitions(), 1))
-    for wave in arrival_waves(retained, 3):
-        backlog.append(wave.repartition(backlog.files_per_batch))
-    catch_up(data.warehouse, backlog, [counters.count_both, freshness_monitor(backlog)])
+    fetched = FolderTopic(scratch_path(spark, "topic"))
+    for wave in arrival_waves(data.topic.read(spark), 3):
+        fetched.append(wave)
+        catch_up(data.warehouse, fetched, [counters.count_both, freshness_monitor(data.topic)])
     return data.warehouse.freshness.read().drop("served_micros", "measured_at")

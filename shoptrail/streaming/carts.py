@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.analytics.messages import is_item_record
 from shoptrail.domain import HOUR, MESSAGE_KEY, MICROS, MINUTE
 from shoptrail.functions.times import round_down
-from shoptrail.jobs.deliveries import periods_of
+from shoptrail.operators.incremental import near_periods_of
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.ordered import as_of
 from shoptrail.sources.warehouse import Warehouse
@@ -38,8 +38,7 @@ def match_carts(batch: MicroBatch) -> None:
     events = batch.rows.where(is_item_record() & (F.col("cart_val") | F.col("buy_val")))
     fresh = warehouse.cart_events.append(events.withColumn("hour_second", round_down("sent_second", HOUR)), batch.label)
 
-    hours = {hour + shift for hour in periods_of(fresh, "hour_second") for shift in (-HOUR, 0, HOUR)}
-    nearby = warehouse.cart_events.read().where(F.col("hour_second").isin(sorted(hours)))
+    nearby = warehouse.cart_events.read().where(near_periods_of(fresh, "hour_second", HOUR, reach=HOUR))
     affected = join_lookup(nearby, fresh.select(*_PAIR).distinct(), _PAIR, "left_semi")
     warehouse.cart_waits.append(_waits(affected), batch.label)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.analytics.messages import is_item_record
 from shoptrail.domain import HOUR, MINUTE
 from shoptrail.functions.times import round_down
-from shoptrail.jobs.deliveries import periods_of
+from shoptrail.operators.incremental import near_periods_of
 from shoptrail.operators.ranking import top
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming.runner import MicroBatch
@@ -35,11 +35,9 @@ def track_trending(batch: MicroBatch) -> None:
     )
     fresh = warehouse.item_views.append(views, batch.label)
 
-    shifts = range(-_REACH, _REACH + 1, _QUARTER)
-    nearby = {start + shift for start in periods_of(fresh, "quarter_second") for shift in shifts}
     window_counts = (
         warehouse.item_views.read()
-        .where(quarter.isin(sorted(nearby)))
+        .where(near_periods_of(fresh, "quarter_second", _QUARTER, _REACH))
         .join(fresh.select("item_id").distinct(), "item_id", "left_semi")
         .withColumn("window_second", F.explode(F.sequence(quarter - _REACH, quarter, F.lit(_QUARTER))))
         .groupBy("window_second", "item_id")

@@ -60,6 +60,18 @@ def test_from_files_over_live_messages_to_searches(run, tmp_path):
     assert run("sql", warehouse, question) == [(2, 2)]
 
 
+def test_tables_of_forms_and_searches_are_handled_in_bulk(run, awkward_dir, tmp_path):
+    warehouse, topic = str(tmp_path / "warehouse"), str(tmp_path / "topic")
+    requests = f"{awkward_dir}/lookup_requests.parquet"
+    run("rename", warehouse, write_lines(tmp_path / "listed" / "a.csv", ["1,Books"]))
+    run("publish", topic, f"{awkward_dir}/submit_requests.parquet")
+    run("live-answers", warehouse, topic, requests, "--once")
+
+    answers = run("answer", warehouse, requests, "category")
+    assert {category for _, category, found, *_ in answers if found} == {"Books"}
+    assert run("sql", warehouse, "SELECT count(*) FROM search_answers WHERE route = 'category'") == [(len(answers),)]
+
+
 def test_a_named_query_is_written_to_a_folder(spark, awkward_dir, tmp_path):
     zone = spark.conf.get("spark.sql.session.timeZone")
     output = str(tmp_path / "result")

@@ -14,7 +14,8 @@ from shoptrail.functions.times import round_down
 from shoptrail.operators import fixed_point, ordered, ranking
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.fixed_point import solve_fixed_point
-from shoptrail.operators.joins import PAIRS_PER_TASK, absent_from, join_lookup, join_salted
+from shoptrail.operators.incremental import MOST_PERIODS, absent_from, in_periods_of, near_periods_of
+from shoptrail.operators.joins import PAIRS_PER_TASK, join_lookup, join_salted
 from tests.support import assert_same, frame, rows
 
 SCHEMA = "key string, time bigint, value bigint"
@@ -90,6 +91,21 @@ def test_a_lookup_never_matches_null_keys(spark):
     assert_same(join_lookup(left, right, ["key"], "left"), [("a", 1), (None, None)])
 
 
+def test_a_lookup_between_two_aggregates_still_splits_a_hot_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+
+    events = session.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
+    joined = join_lookup(events, events.groupBy("key").count(), ["key"]).withColumn("task", F.spark_partition_id())
+    spread = joined.groupBy("key").agg(F.size(F.collect_set("task")), F.max("value"), F.max("count"))
+    assert next(tasks for key, tasks, *_ in rows(spread) if key == 0) >= 4
+
+
 def test_a_salted_join_spreads_a_hot_key_and_yields_every_pair_once(spark):
     left = spark.range(200).select(F.lit("hot").alias("key"), F.col("id").alias("a"))
     right = spark.range(3).select(F.lit("hot").alias("key"), F.col("id").alias("b"))
@@ -102,6 +118,12 @@ def test_absent_rows_are_those_the_table_lacks(spark):
     assert_same(absent_from(spark.range(95, 103), spark.range(100), ["id"]), [(100,), (101,), (102,)])
 
 
+def test_untouched_periods_are_skipped_unless_too_many_are_touched(spark):
+    stored = spark.range(2 * MOST_PERIODS)
+    assert_same(stored.where(near_periods_of(spark.range(20, 21), "id", 10, reach=10)), [(10,), (20,), (30,)])
+    assert stored.where(in_periods_of(spark.range(MOST_PERIODS + 1), "id")).count() == 2 * MOST_PERIODS
+
+
 def test_components_join_a_long_chain_and_a_star_but_not_each_other(spark):
     chain, star = [f"c{number:03d}" for number in range(300)], [f"s{number}" for number in range(100)]
     links = [*pairwise(chain), *((star[0], leaf) for leaf in star[1:]), ("x", "y"), ("y", "x")]
