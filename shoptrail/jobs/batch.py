@@ -21,6 +21,9 @@ from shoptrail.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Rebuilt user counters carry in their label the version of the behavior table that they were counted from.
+_COUNTED_LABEL = "through_"
+
 
 def clean_stored_behaviors(warehouse: Warehouse, days: DayRange = EXPORT_DAYS) -> DataFrame:
     """Replace the behavior table by its own clean rows, and return them."""
@@ -39,12 +42,19 @@ def load_categories(warehouse: Warehouse, csv_path: str) -> DataFrame:
 
 def store_user_counts(warehouse: Warehouse, behaviors: DataFrame) -> DataFrame:
     """Replace the user counters, log how many users there are, and return the stored rows."""
-    stored = warehouse.user_behavior_count.replace(counts.user_counts(behaviors))
+    label = f"{_COUNTED_LABEL}{warehouse.behavior.version()}"
+    stored = warehouse.user_behavior_count.replace(counts.user_counts(behaviors), label)
     if log.isEnabledFor(logging.INFO):
         log.info("stored the counters of %d users", stored.count())
     return stored
 
 
+def counted_version(warehouse: Warehouse) -> int:
+    """The version of the behavior table from which the user counters were last rebuilt, 0 if from none."""
+    labels = [label for label, _ in warehouse.user_behavior_count.writes()[-1:] if label.startswith(_COUNTED_LABEL)]
+    return int(labels[0].removeprefix(_COUNTED_LABEL)) if labels else 0
+
+
 def _store_days_found(warehouse: Warehouse, raw: DataFrame, behaviors: DataFrame, days: DayRange) -> None:
     """The valid days are counted in the stored table, so only the few stray rows are deduplicated again."""
     valid_days = behaviors.groupBy("day").agg(F.count("*").alias("row_count")).withColumn("in_range", F.lit(True))

@@ -12,6 +12,7 @@ from shoptrail.analytics.cleaning import clean_behaviors
 from shoptrail.analytics.counts import user_counts
 from shoptrail.domain import BEHAVIOR_COLUMNS, EXPORT_DAYS, DayRange
 from shoptrail.functions.counters import counter_total
+from shoptrail.jobs.batch import counted_version
 from shoptrail.operators.incremental import absent_from, in_periods_of
 from shoptrail.session import cached
 from shoptrail.sources.csv_files import read_behavior_csv
@@ -50,10 +51,12 @@ def merge_delivery(warehouse: Warehouse, delivered: DataFrame, name: str) -> Dat
 def apply_delivery(warehouse: Warehouse, delivered: DataFrame, name: str) -> DataFrame:
     """Merge a delivery and raise the counters of the users it touches. Returns the added rows.
 
-    After a stop between the two tables, run it again under the same name.
+    After a stop between the two tables, run it again under the same name. If the counters have been
+    rebuilt since the merge, they hold the delivery already and are left alone.
     """
     added = merge_delivery(warehouse, delivered, name)
-    warehouse.user_behavior_count.append(user_counts(added), name)
+    if warehouse.behavior.version(name) > counted_version(warehouse):
+        warehouse.user_behavior_count.append(user_counts(added), name)
     return added
 
 

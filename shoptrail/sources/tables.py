@@ -38,6 +38,9 @@ class _Write(NamedTuple):
     def folder(self) -> str:
         return f"write={self.number:09d}-{self.reaches}-{self.level}-{self.label}"
 
+    def supersedes(self, earlier: _Write) -> bool:
+        return self.reaches < self.number and self.reaches <= earlier.number
+
 
 @dataclass(frozen=True)
 class Table:
@@ -67,6 +70,11 @@ class Table:
         current = self._current()
         return self._merged(self._scan(current)) if len(current) > 1 else self._scan(current)
 
+    def version(self, label: str | None = None) -> int:
+        """A number that grows with each write: the present one, or that of the append under a label, else 0."""
+        write = self._appended(label) if label else next(iter(self._current()), None)
+        return write.number if write else 0
+
     def preview(self, rows: int = 5) -> DataFrame:
         """A few rows to look at."""
         return self.read().limit(rows)
@@ -84,11 +92,10 @@ class Table:
 
         A label that has been appended since the table was last replaced is not written again.
         """
-        for write in self._listing():
-            if (write.label == label or not write.reaches) and self._finished(write):
-                if write.reaches:
-                    return self._scan([write])
-                break
+        if not label:
+            raise ValueError("an append needs a label")
+        if done := self._appended(label):
+            return self._scan([done])
         # Compacting first keeps the newest append, the one a restarted stream repeats, in its own folder.
         self._compact()
         number = self._next_number()
@@ -100,6 +107,12 @@ class Table:
         older = [write for write in self._listing() if current and write.number < current[0].number]
         return [f"{self.path}/{write.folder}" for write in older if write not in current]
 
+    def _appended(self, label: str) -> _Write | None:
+        for write in self._listing():
+            if (write.label == label or not write.reaches) and self._finished(write):
+                return write if write.reaches else None
+        return None
+
     def _compact(self) -> None:
         while self.compact_after:
             newest = [write for write in self._current()[: self.compact_after] if write.reaches]
@@ -120,6 +133,8 @@ class Table:
         if self.key:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.key)
         rows.write.options(**_WRITE_OPTIONS).partitionBy(list(self.partition_by)).orc(f"{self.path}/{write.folder}")
+        if any(other != write and other.number >= write.number for other in self._listing()):
+            raise RuntimeError(f"another job wrote to {self.path} at the same time, but a table takes one writer")
         return self._scan([write])
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
@@ -132,7 +147,7 @@ class Table:
     def _current(self) -> list[_Write]:
         current: list[_Write] = []
         for write in self._listing():
-            if (not current or write.number < current[-1].reaches) and self._finished(write):
+            if not (current and current[-1].supersedes(write)) and self._finished(write):
                 current.append(write)
         return current
 

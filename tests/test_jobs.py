@@ -75,6 +75,15 @@ def test_a_delivery_counts_once_after_a_stop_and_under_another_name(spark, data,
     assert_same(user_counts(warehouse.behavior.read()), expected)
 
 
+def test_a_delivery_repeated_after_a_rebuild_counts_once(spark, warehouse):
+    late, later = (behaviors(spark, [("u", item, "1", "buy", START)]) for item in ("i", "j"))
+    deliveries.apply_delivery(warehouse, late, "late")
+    batch.rebuild(warehouse, date(2017, 12, 4))
+    deliveries.apply_delivery(warehouse, late, "late")
+    deliveries.apply_delivery(warehouse, later, "later")
+    assert rows(warehouse.user_behavior_count.read()) == [("u", 0, 0, 0, 2)]
+
+
 def test_a_category_file_changes_no_name_the_second_time(data):
     data.store_names()
     deliveries.upsert_names(data.warehouse, data.newer_names)

@@ -70,6 +70,15 @@ def test_many_appends_are_compacted_and_still_count_once(spark, counters):
     assert not any(Path(folder).name in in_use for folder in obsolete)
 
 
+def test_a_second_writer_is_reported_and_hides_no_append(spark, counters, monkeypatch):
+    # Both writers looked at the table before either had begun to write.
+    monkeypatch.setattr(Table, "_next_number", lambda table: 1)
+    counters.append(frame(spark, SCHEMA, [("a", 1)]), "first")
+    with pytest.raises(RuntimeError, match="one writer"):
+        counters.append(frame(spark, SCHEMA, [("a", 2)]), "second")
+    assert rows(counters.read()) == [("a", 3)]
+
+
 def test_a_label_cannot_leave_the_table_folder(spark, counters):
     with pytest.raises(ValueError, match="label"):
         counters.append(frame(spark, SCHEMA, []), "../elsewhere")
