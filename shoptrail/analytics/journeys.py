@@ -108,10 +108,12 @@ def time_to_buy(behaviors: DataFrame, names: DataFrame, accuracy: int = 10_000)
     """
     named = with_name(behaviors, names)
     first_views = named.where(is_type("pv")).groupBy(*_JOURNEY).agg(F.min(_second_of("pv")).alias("first_view"))
+    # One row per second bounds the busiest journey, so the join can keep the partitions of ``first_views``.
+    buy_seconds = named.where(is_type("buy")).select(*_JOURNEY, "behavior_timestamp").distinct()
     wait = F.col("behavior_timestamp") - F.col("first_view")
     quantiles = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
     return (
-        join_lookup(named.where(is_type("buy")), first_views, _JOURNEY)
+        buy_seconds.join(first_views, _JOURNEY)
         .where(wait >= 0)
         .groupBy(*_JOURNEY)
         .agg(F.min(wait).alias("wait"))

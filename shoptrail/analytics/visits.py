@@ -10,6 +10,7 @@ from shoptrail.domain import MINUTE, VISIT_GAP
 from shoptrail.functions.counters import type_counts
 from shoptrail.functions.times import round_down
 from shoptrail.operators.joins import join_lookup
+from shoptrail.sources.scratch import materialize
 
 
 def with_session_no(slots: DataFrame, gap: int) -> DataFrame:
@@ -47,17 +48,26 @@ def sessions(behaviors: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     )
 
 
+def _burst_suspects(behaviors: DataFrame, span: int, min_rows: int) -> DataFrame:
+    """Users who might burst. Any span lies within two aligned ones, so one of those holds half its rows."""
+    aligned = behaviors.groupBy("user_id", round_down("behavior_timestamp", span)).count()
+    return materialize(aligned.where(2 * F.col("count") >= min_rows).select("user_id").distinct())
+
+
 def bursts(behaviors: DataFrame, span: int = MINUTE, min_rows: int = 30) -> DataFrame:
     """Users with at least ``min_rows`` rows in some ``span`` seconds, with their earliest busiest span.
 
-    Rows are counted per second and the sliding sum runs on stretches of sixty spans, each with a copy of
-    the seconds just before it. A task thus sorts at most 61 spans' worth of seconds per user and stretch.
+    Ignores repeats. A coarse count first clears nearly all users. The others' rows are counted per second
+    and the sliding sum runs on stretches of sixty spans, each with a copy of the seconds just before it. A
+    task thus sorts at most 61 spans' worth of seconds per user and stretch.
     """
+    suspect_rows = join_lookup(behaviors, _burst_suspects(behaviors, span, min_rows), ["user_id"], "left_semi")
     second, stretch = F.col("second"), 60 * span
     home, reached = round_down(second, stretch), round_down(second + span - 1, stretch)
     recent = Window.partitionBy("user_id", "stretch").orderBy(second).rangeBetween(1 - span, 0)
     return (
-        behaviors.groupBy("user_id", F.col("behavior_timestamp").cast("long").alias("second"))
+        drop_repeats(suspect_rows)
+        .groupBy("user_id", F.col("behavior_timestamp").cast("long").alias("second"))
         .count()
         .withColumn("stretch", F.explode(F.sequence(home, reached, F.lit(stretch))))
         .withColumn("recent_rows", F.sum("count").over(recent))

@@ -109,7 +109,7 @@ WHERE field_value <> '' GROUP BY 1, 2 QUALIFY 200 * count(*) >= sum(count(*)) OV
 
 def burst_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts with thirty or more behaviors within one minute, which are unlikely to be people."""
-    return visits.bursts(Dataset(spark, data_dir).clean)
+    return visits.bursts(Dataset(spark, data_dir).valid)
 
 
 BURST_USERS_SQL = f"""WITH {sql.CLEAN}

@@ -188,7 +188,7 @@ FROM cells, viewed GROUP BY name, shown"""
 def counts_without_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category counters without the accounts that click in bursts, and the share those accounts had added."""
     data = Dataset(spark, data_dir)
-    return counts.counts_without(data.clean, data.categories, visits.bursts(data.clean))
+    return counts.counts_without(data.clean, data.categories, visits.bursts(data.valid))
 
 
 COUNTS_WITHOUT_BURSTS_SQL = f"""WITH {sql.BATCH}, bursting AS ({BURST_USERS_SQL})

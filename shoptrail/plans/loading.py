@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analytics import categories, cleaning, counts
+from shoptrail.domain import EXPORT_DAYS
 from shoptrail.jobs import batch, deliveries
 from shoptrail.plans import sql_parts as sql
 from shoptrail.plans.dataset import Dataset
@@ -74,11 +75,10 @@ def batch_refresh_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.refresh(data.warehouse, *folders)
 
 
-BATCH_REFRESH_FROM_FILES_SQL = f"""WITH {sql.DELIVERED}, {sql.CATEGORY_FILE},
-clean AS (FROM delivered), category_codes AS (FROM category_file), {sql.NAMES}, {sql.BATCH_TABLES}
+_CONTROL_TOTALS = """
 SELECT table_name, row_count, buy_total::BIGINT AS buy_total, score_total::BIGINT AS score_total FROM (
     SELECT 'behavior', count(*), count(*) FILTER (behavior_type = 'buy'), NULL FROM clean
-    UNION ALL SELECT 'category', count(*), NULL, NULL FROM category_file
+    UNION ALL SELECT 'category', count(*), NULL, NULL FROM category_codes
     UNION ALL SELECT 'category_behavior', count(*), count(*) FILTER (behavior_type = 'buy'), NULL FROM joined
     UNION ALL SELECT 'category_behavior_sum', count(*), coalesce(sum(buy), 0), NULL FROM category_sums
     UNION ALL SELECT 'category_id_desc', count(*), NULL, NULL FROM names
@@ -88,6 +88,10 @@ SELECT table_name, row_count, buy_total::BIGINT AS buy_total, score_total::BIGIN
               FROM scored_sums
 ) AS totals(table_name, row_count, buy_total, score_total)"""
 
+BATCH_REFRESH_FROM_FILES_SQL = f"""WITH {sql.DELIVERED}, {sql.CATEGORY_FILE},
+clean AS (FROM delivered), category_codes AS (FROM category_file), {sql.NAMES}, {sql.BATCH_TABLES}
+{_CONTROL_TOTALS}"""
+
 
 def _stored_and_delivered(data: Dataset) -> list[DataFrame]:
     """Store the clean export as the behavior table, and read the later delivery from its CSV files."""
@@ -129,6 +133,25 @@ SELECT rebuilt.*, CASE WHEN user_sums.pv IS NULL THEN 'inserted'
 FROM rebuilt LEFT JOIN user_sums ON rebuilt.user_id = user_sums.user_id"""
 
 
+def rebuild_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge a late delivery, rebuild the tables that searches are served from, and return the control totals."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse
+    run_together(
+        spark,
+        lambda: deliveries.merge_delivery(warehouse, _stored_and_delivered(data)[1], "late"),
+        lambda: warehouse.category.replace(data.categories),
+        data.store_names,
+    )
+    batch.rebuild(warehouse, EXPORT_DAYS.day_after)
+    return batch.control_totals(warehouse)
+
+
+REBUILD_AFTER_DELIVERY_SQL = f"""WITH {sql.DELIVERED}, exported AS (WITH {sql.CLEAN} FROM clean),
+clean AS (FROM exported UNION FROM delivered), {sql.NAMES}, {sql.BATCH_TABLES}
+{_CONTROL_TOTALS}"""
+
+
 def upsert_category_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored category map after a newer category file; codes that the file lacks keep their names."""
     data = Dataset(spark, data_dir)
