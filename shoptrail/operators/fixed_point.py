@@ -52,9 +52,10 @@ def _step(terms: DataFrame, vector: DataFrame) -> DataFrame:
 
 def _iterate(terms: DataFrame, start: DataFrame, node_count: int) -> DataFrame:
     """Take ``_STEPS`` steps, and return each ``source`` with all its iterates as columns."""
+    strategy = "broadcast" if node_count <= MOST_BROADCAST_NODES else "shuffle_hash"
     vectors = [start]
     for _ in range(_STEPS):
-        vectors.append(_step(terms, F.broadcast(vectors[-1]) if node_count <= MOST_BROADCAST_NODES else vectors[-1]))
+        vectors.append(_step(terms, vectors[-1].hint(strategy)))
     named = (vector.withColumn("name", F.lit(name)) for name, vector in zip(_ITERATES, vectors, strict=True))
     columns = (F.max(F.when(F.col("name") == name, F.col("value"))).alias(name) for name in _ITERATES)
     return materialize(reduce(DataFrame.union, named).groupBy("source").agg(*columns))

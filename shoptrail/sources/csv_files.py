@@ -17,6 +17,7 @@ BEHAVIOR_FIELDS = (*ID_COLUMNS, "behavior_type", "timestamp_text")
 CATEGORY_FIELDS = ("code", "name")
 
 _LINE_SCHEMA = "line_text string"
+_LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _WHOLE_NUMBER = r"\A-?[0-9]+\z"
 
 
@@ -36,8 +37,14 @@ def parse_category_lines(lines: DataFrame) -> DataFrame:
     return with_csv_fields(lines.where(filled("line_text")), "line_text", CATEGORY_FIELDS)
 
 
+def _without_line_ends(lines: DataFrame) -> DataFrame:
+    """A carriage return before the line feed is part of the line end. Anywhere else it is data."""
+    line = F.col("line_text")
+    return lines.withColumn("line_text", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
+
+
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_LINE_SCHEMA).text(path, recursiveFileLookup=True)
+    return _without_line_ends(spark.read.schema(_LINE_SCHEMA).text(path, **_LINE_OPTIONS))
 
 
 def read_behavior_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -59,15 +66,18 @@ def stream_behavior_csv(spark: SparkSession, path: str, files_per_batch: int) ->
     """Raw behavior rows of the files that land under a path, as a stream."""
     reader = spark.readStream.schema(_LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     # By default a file stamped a week before the newest one would be passed over without notice.
-    lines = reader.option("maxFileAge", "36500d").text(path, recursiveFileLookup=True)
-    return parse_behavior_lines(lines).select(*BEHAVIOR_COLUMNS)
+    lines = reader.option("maxFileAge", "36500d").text(path, **_LINE_OPTIONS)
+    return parse_behavior_lines(_without_line_ends(lines)).select(*BEHAVIOR_COLUMNS)
 
 
 def unpack_lines(lines: DataFrame, path: str) -> str:
     """Write a table of raw lines, unchanged, as text files in a new folder, and return the folder.
 
     Each ``file_name`` becomes a subfolder that many tasks fill, because one file can be most of a delivery.
+    The subfolder is named by a hash, since the file system may not accept the sender's name for it.
     """
-    folders = [name for name in lines.columns if name == "file_name"]
-    lines.select("line_text", *folders).write.partitionBy(folders).text(path)
+    if "file_name" in lines.columns:
+        lines.select("line_text", F.xxhash64("file_name").alias("file")).write.partitionBy("file").text(path)
+    else:
+        lines.select("line_text").write.text(path)
     return path

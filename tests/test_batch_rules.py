@@ -6,8 +6,8 @@ from datetime import date
 
 import pytest
 
-from shoptrail.analytics import counts, rfm, traffic, visits
-from shoptrail.analytics.cleaning import clean_behaviors
+from shoptrail.analytics import counts, rfm, searches, traffic, visits
+from shoptrail.analytics.cleaning import clean_behaviors, valid_behaviors
 from shoptrail.domain import DAY, DayRange
 from shoptrail.sources.inputs import SCHEMAS
 from tests.support import END, START, assert_same, behaviors, frame, rows
@@ -80,3 +80,24 @@ def test_a_visit_survives_a_pause_of_exactly_half_an_hour(spark):
     seconds = [START + offset for offset in (0, 1800, 3600, 5401)]
     found = visits.sessions(behaviors(spark, [("u", "i", "c", "pv", second) for second in seconds]))
     assert_same(found.select("session_no", "start_second", "row_count"), [(1, START, 3), (2, START + 5401, 1)])
+
+
+def test_a_burst_is_found_across_the_turn_of_an_hour_and_repeats_make_none(spark):
+    log = [("bot", "i", "c", "pv", START + 3600 + offset) for offset in range(-15, 15)]
+    log += [("person", "i", "c", "pv", START + offset) for offset in range(29)] * 2
+    raw = frame(spark, SCHEMAS["behavior_log"], log)
+    assert rows(visits.bursts(valid_behaviors(raw))) == [("bot", 30, START + 3614, 30)]
+
+
+def test_a_failed_search_is_corrected_only_to_a_near_spelling(spark):
+    expected = {
+        " BOOKS": ("Books", 0),
+        "Boks": ("Books", 1),
+        "oBoks": ("Books", 2),
+        "Booxs": ("Boots", 2),
+        "Bks": (None, None),
+        "Books" * 500: (None, None),
+    }
+    requests = frame(spark, "category string", [(text,) for text in [*expected, "Books", "", None]])
+    view = frame(spark, "category_desc string, pv bigint", [("Books", 1), ("Boots", 9)])
+    assert_same(searches.corrections(requests, view), [(text, 1, *meant) for text, meant in expected.items()])

@@ -12,7 +12,13 @@ from random import Random
 from shoptrail.analytics import messages
 from shoptrail.analytics.categories import latest_names
 from shoptrail.domain import FLAGS, ID_COLUMNS
-from shoptrail.sources.csv_files import BEHAVIOR_FIELDS, parse_behavior_lines, read_behavior_csv, read_category_csv
+from shoptrail.sources.csv_files import (
+    BEHAVIOR_FIELDS,
+    parse_behavior_lines,
+    read_behavior_csv,
+    read_category_csv,
+    unpack_lines,
+)
 from shoptrail.sources.inputs import SCHEMAS
 from shoptrail.sources.topics import MESSAGE_SCHEMA
 from tests.support import assert_same, frame, rows, write_lines
@@ -61,6 +67,12 @@ def test_a_line_cut_inside_quotes_does_not_swallow_the_next(spark, tmp_path):
     assert_same(read_behavior_csv(spark, folder), [("u", None, None, None, None), ("v", "i", "c", "pv", 1)])
 
 
+def test_files_of_any_name_unpack_and_only_a_final_carriage_return_ends_a_line(spark, tmp_path):
+    delivered = [("día/" * 100, 'u,"i\rj",c,pv,1'), ("", "v,i,c,pv,2\r")]
+    folder = unpack_lines(frame(spark, "file_name string, line_text string", delivered), str(tmp_path / "in"))
+    assert_same(read_behavior_csv(spark, folder), [("u", "i\rj", "c", "pv", 1), ("v", "i", "c", "pv", 2)])
+
+
 def test_the_last_line_of_the_last_category_file_wins(spark, tmp_path):
     write_lines(tmp_path / "in" / "a.csv", ["1,Old", "2,First", *["3,Filler"] * 1_000, "2,Second", "2,"])
     folder = write_lines(tmp_path / "in" / "b.csv", ["1,New"])
