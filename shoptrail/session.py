@@ -1,7 +1,8 @@
-"""The Spark session, and two helpers for running work on it."""
+"""The Spark session, and helpers for running work on it."""
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -25,6 +26,15 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A micro-batch then uploads only its own changes to the checkpoint.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_changing_settings = threading.Lock()
+
 
 def build_session(app_name: str = "shoptrail", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session or join the running one. Master and resources come from the launcher."""
@@ -52,3 +62,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their keyed state in RocksDB, so it may outgrow the executors' memory.
+
+    A stream copies the session's settings when it starts, so the session gets its own back afterwards.
+    """
+    with _changing_settings:
+        before = {name: spark.conf.get(name, None) for name in _STATE_ON_DISK}
+        for name, value in _STATE_ON_DISK.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
