@@ -6,9 +6,12 @@ bounded sample and hashes it, NumPy fits the model, and Spark applies it to ever
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
+from random import Random
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -57,14 +60,14 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 class LanguageModel:
     """``logits`` holds each bucket's embedding times the softmax weights, which averaging commutes with.
 
-    ``sharpness`` is the calibrated inverse temperature at each of ``_LENGTHS``. A prediction whose probability is
-    below ``threshold`` is rejected.
+    At each of ``_LENGTHS``, ``sharpness`` is the calibrated inverse temperature, and ``thresholds`` has the
+    probability below which a prediction is rejected.
     """
 
     languages: tuple[str, ...]
     logits: np.ndarray
     sharpness: np.ndarray
-    threshold: float
+    thresholds: np.ndarray
 
     def predict(self, text: str) -> tuple[str, float, bool]:
         """The likeliest language, its probability, and whether it is accepted."""
@@ -74,15 +77,22 @@ class LanguageModel:
             count += len(buckets)
         if not count or not self.languages:
             return UNDETERMINED, 0.0, False
-        chances = _softmax(total / count * np.interp(np.log(count), np.log(_LENGTHS), self.sharpness))
+        sharpness, threshold = (np.interp(np.log(count), np.log(_LENGTHS), at) for at in (self.sharpness, self.thresholds))
+        chances = _softmax(total / count * sharpness)
         best = chances.argmax()
-        return self.languages[best], float(chances[best]), bool(chances[best] >= self.threshold)
+        return self.languages[best], float(chances[best]), bool(chances[best] >= threshold)
 
 
 def _draw_subwords(text: str) -> np.ndarray:
-    """A training example of fixed size, drawn from the whole text; empty if it has no letter."""
-    buckets = np.concatenate([np.zeros(0, np.uint32), *subwords(text)]).astype(np.int32)
-    return np.random.default_rng(zlib.crc32(text.encode())).choice(buckets, _LENGTHS[-1] if len(buckets) else 0)
+    """A training example of fixed size: the subwords of words drawn from the whole text; empty if it has no letter.
+
+    A word's subwords stay together, so that the start of an example is as telling as a short text, and no more.
+    """
+    words = re.findall(r"[^\W\d_]{1,32}", text) or [" "]
+    # Even a word of one letter has three subwords.
+    drawn = Random(zlib.crc32(text.encode())).choices(words, k=_LENGTHS[-1] // 3 + 1)
+    buckets = np.fromiter(islice(chain.from_iterable(next(subwords(word)) for word in drawn), _LENGTHS[-1]), np.int32)
+    return np.resize(buckets, _LENGTHS[-1] if len(buckets) else 0)
 
 
 def _sample(docs: DataFrame, label: str, max_examples: int, seed: int) -> DataFrame:
@@ -120,24 +130,16 @@ def _descend(examples: np.ndarray, labels: np.ndarray, classes: int, steps: int,
     return embeddings @ weights
 
 
-def _calibrate(
-    logits: np.ndarray, examples: np.ndarray, labels: np.ndarray, precision: float
-) -> tuple[np.ndarray, float]:
-    """The likeliest sharpness per length, and the lowest threshold whose accepted predictions are precise enough."""
+def _calibrate(averages: np.ndarray, labels: np.ndarray, precision: float) -> tuple[float, float]:
+    """The likeliest sharpness for average logits, and the lowest threshold that accepts precisely enough."""
     if not len(labels):
-        return np.ones(len(_LENGTHS)), precision
-    rows, scales = np.arange(len(labels)), np.geomspace(0.05, 4, 40)
-    sharpness, chances = [], []
-    for length in _LENGTHS:
-        averages = logits[examples[:, :length]].mean(1, dtype=np.float64)
-        likelihoods = [np.log(_softmax(averages * scale)[rows, labels] + 1e-12).sum() for scale in scales]
-        sharpness.append(scales[np.argmax(likelihoods)])
-        chances.append(_softmax(averages * sharpness[-1]))
-    chances = np.concatenate(chances)
+        return 1.0, precision
+    rows, scales = np.arange(len(labels)), np.geomspace(0.02, 4, 50)
+    sharpness = max(scales, key=lambda scale: np.log(_softmax(averages * scale)[rows, labels] + 1e-12).sum())
+    chances = _softmax(averages * sharpness)
     surest_first = np.argsort(-chances.max(1), kind="stable")
-    right = (chances.argmax(1) == np.tile(labels, len(_LENGTHS)))[surest_first]
-    precise = surest_first[np.cumsum(right) >= precision * np.arange(1, len(right) + 1)]
-    return np.array(sharpness), float(chances[precise[-1]].max()) if len(precise) else 1.0
+    precise = surest_first[np.cumsum((chances.argmax(1) == labels)[surest_first]) >= precision * (rows + 1)]
+    return sharpness, min([precision, *chances[precise].max(1)])
 
 
 def train_language_model(
@@ -151,18 +153,20 @@ def train_language_model(
     """Learn the languages in column ``label`` from at most ``max_examples`` documents, of 1 kB each once hashed.
 
     Rows without a label or a letter teach nothing. Every fifth example of a language is set aside, to calibrate
-    the probabilities and to place the threshold so that accepted predictions reach ``precision``.
+    the probabilities and to place the thresholds so that accepted predictions reach ``precision`` at any length.
     """
     sample = _sample(docs, label, max_examples, seed).where(F.size("buckets") > 0).toArrow()
     sample = sample.sort_by([("label", "ascending"), ("place", "ascending")])
     languages, labels = np.unique(np.array(sample["label"].to_pylist(), object), return_inverse=True)
     if not len(languages):
-        return LanguageModel((), np.zeros((1 << _BUCKET_BITS, 0), np.float32), np.ones(len(_LENGTHS)), 1.0)
+        return LanguageModel((), np.zeros((1 << _BUCKET_BITS, 0), np.float32), *np.ones((2, len(_LENGTHS))))
     examples = sample["buckets"].combine_chunks().flatten().to_numpy().reshape(len(labels), -1)
     aside = sample["place"].to_numpy() % 5 == 0
     aside &= not aside.all()
     logits = _descend(examples[~aside], labels[~aside], len(languages), steps, seed)
-    return LanguageModel(tuple(languages), logits, *_calibrate(logits, examples[aside], labels[aside], precision))
+    averages = (sum(logits[column] for column in examples[aside].T[:length]) / np.float64(length) for length in _LENGTHS)
+    calibration = np.array([_calibrate(average, labels[aside], precision) for average in averages])
+    return LanguageModel(tuple(languages), logits, *calibration.T)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
