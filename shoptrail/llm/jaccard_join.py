@@ -74,6 +74,9 @@ class _RegionJoin:
     def _load(self) -> Column:
         return F.least(1 + F.col("size") / _SHINGLES_PER_UNIT, F.lit(self.capacity / 4))
 
+    def _with_shingles(self, members: DataFrame) -> DataFrame:
+        return attach_measured(self.sets, members, {"node": F.col("node")})
+
     def _pivots(self, members: DataFrame) -> DataFrame:
         """Per region up to ``PIVOTS`` central sets, the most central first, none in the window of an earlier one."""
 
@@ -84,7 +87,7 @@ class _RegionJoin:
 
         lane = F.pmod(F.xxhash64("region", "node"), F.lit(PIVOTS))
         chosen = members.groupBy("region", lane).agg(F.min(F.struct("gap", "node")).alias("best"))
-        listed = join_lookup(chosen.select("region", "best.*"), self.sets, ["node"]).groupBy("region")
+        listed = self._with_shingles(chosen.select("region", "best.*")).groupBy("region")
         pivots = listed.agg(F.array_sort(F.collect_list(F.struct("gap", "node", "shingles"))).alias("pivots"))
         return pivots.select("region", F.filter("pivots", apart).alias("pivots"))
 
@@ -92,7 +95,7 @@ class _RegionJoin:
         """Add the Voronoi ``cells`` a member lies in or is copied to, and whether it is ``core``: linked to the centre."""
         own, pivots, distances = F.col("shingles"), F.col("pivots.shingles"), F.col("distances")
         measured = (
-            join_lookup(join_lookup(members, self.sets, ["node"]), self._pivots(members), ["region"])
+            join_lookup(self._with_shingles(members), self._pivots(members), ["region"])
             .withColumn("shared", F.transform(pivots, lambda pivot: _shared(own, pivot)))
             .withColumn("distances", F.zip_with("shared", pivots, lambda shared, pivot: _distance(shared, own, pivot)))
         )
@@ -145,7 +148,7 @@ class _RegionJoin:
             links = join_region(shingles, region["size"].to_numpy(), classes, similarity, spanning)
             return pa.Table.from_pylist([{"a": nodes[a], "b": nodes[b], "similarity": s} for a, b, s in links], _LINK)
 
-        regions = join_lookup(members, self.sets, ["node"]).groupBy("region")
+        regions = self._with_shingles(members).groupBy("region")
         return regions.applyInArrow(join, "a bigint, b bigint, similarity double")
 
 
