@@ -1,4 +1,4 @@
-"""Looking at folders on any file system that Spark can read.
+"""Listing and making folders on any file system that Spark can read.
 
 PySpark has no call for this, so it goes through the Hadoop client that Spark itself uses.
 """
@@ -21,6 +21,12 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    filesystem, path = _locate(spark, location)
+    filesystem.mkdirs(path)
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, none if it does not exist. A name is cut at a comma."""
     filesystem, path = _locate(spark, folder)

@@ -4,20 +4,28 @@ Spark's own overwrite first deletes the old files, and its append repeats rows w
 Here each write is a plain Spark write into a new, numbered subfolder, which counts only once Spark has
 put its ``_SUCCESS`` marker there. A job that dies leaves the table as it was, a table can be rebuilt from
 itself, and nothing is renamed or deleted. A table takes one writer at a time.
+
+The subfolders are nested, ``_SHELF`` to a shelf and as many shelves to a rack, and are listed from the newest
+only as far as needed. An append therefore costs the same however many came before it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+import sys
+import zlib
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import groupby, islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shoptrail.sources.folders import entry_names, path_exists
+from shoptrail.sources.folders import entry_names, make_folder, path_exists
 
+_SHELF = 128
+_NOW = sys.maxsize
 _FOLDER = re.compile(r"write=(\d+)-(\d+)-(\d+)-([\w.-]*)", re.ASCII)
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -35,11 +43,18 @@ class _Write(NamedTuple):
     label: str
 
     @property
-    def folder(self) -> str:
+    def name(self) -> str:
         return f"write={self.number:09d}-{self.reaches}-{self.level}-{self.label}"
 
-    def supersedes(self, earlier: _Write) -> bool:
-        return self.reaches < self.number and self.reaches <= earlier.number
+    @property
+    def folder(self) -> str:
+        return f"rack={self.number // _SHELF**2}/shelf={self.number // _SHELF}/{self.name}"
+
+
+def _checked(label: str) -> str:
+    if not re.fullmatch(r"[\w.-]*", label, re.ASCII):
+        raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
+    return label
 
 
 @dataclass(frozen=True)
@@ -49,6 +64,7 @@ class Table:
     ``key``: files are sorted by these columns, so a search by key skips most of each file.
     ``merge``: an aggregate for each other column. It combines rows of equal key, which turns an append
     into an upsert that costs only as much as the rows it adds.
+    ``searched``: files also hold separate ranges of the key, so a search by key skips all but one.
     ``partition_by``: columns that become folders.
     ``compact_after``: this many appends are rewritten as one, so a long stream leaves few files to read.
     """
@@ -58,23 +74,39 @@ class Table:
     schema: str
     key: Sequence[str] = ()
     merge: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
+    searched: bool = False
     partition_by: Sequence[str] = ()
     compact_after: int = 16
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._current())
+        return self.version() > 0
+
+    def read(self, version: int = _NOW, merged: bool = True) -> DataFrame:
+        """The rows as they are now, or as they were at a version. Later writes do not change the returned frame.
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not change the returned frame."""
-        current = self._current()
-        return self._merged(self._scan(current)) if len(current) > 1 else self._scan(current)
+        A caller that sums the rows up anyway saves a shuffle by leaving them not ``merged``.
+        """
+        current = list(self._current(version))
+        if version not in (_NOW, current[0].number if current else 0):
+            raise FileNotFoundError(f"{self.path} has no version {version}")
+        return self._merged(self._scan(current)) if merged and len(current) > 1 else self._scan(current)
+
+    def stream(self, version: int) -> DataFrame:
+        """The files of a version as a stream with a single micro-batch. Rows are not merged and lack ``partition_by``."""
+        stored = [column for column in StructType.fromDDL(self.schema) if column.name not in self.partition_by]
+        folders = ",".join(write.folder for write in self._current(version)) or "unwritten"
+        return self.spark.readStream.schema(StructType(stored)).orc(f"{self.path}/{{{folders}}}", recursiveFileLookup=True)
 
     def version(self, label: str | None = None) -> int:
         """A number that grows with each write: the present one, or that of the append under a label, else 0."""
-        write = self._appended(label) if label else next(iter(self._current()), None)
+        write = self._appended(label) if label else next(self._current(), None)
         return write.number if write else 0
 
+    def label(self) -> str:
+        """The label of the newest write, empty if there is none."""
+        return next((write.label for write in self._current()), "")
+
     def preview(self, rows: int = 5) -> DataFrame:
         """A few rows to look at."""
         return self.read().limit(rows)
@@ -85,7 +117,7 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
-        return self._write(rows, _Write(self._next_number(), 0, 0, label))
+        return self._write(rows, _Write(self._next_number(), 0, 0, _checked(label)))
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add rows once per label, and return what is stored under the label.
@@ -99,41 +131,49 @@ class Table:
         # Compacting first keeps the newest append, the one a restarted stream repeats, in its own folder.
         self._compact()
         number = self._next_number()
-        return self._write(self._merged(rows), _Write(number, number, 0, label))
+        write = _Write(number, number, 0, label)
+        make_folder(self.spark, f"{self._attempts(label)}/{write.name}")
+        return self._write(self._merged(rows), write)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that no new reader will open, for a retention job to remove once old readers are done."""
-        current = self._current()
-        older = [write for write in self._listing() if current and write.number < current[0].number]
+        current = list(self._current())
+        older = self._listing(current[0].number) if current else []
         return [f"{self.path}/{write.folder}" for write in older if write not in current]
 
+    def _attempts(self, label: str) -> str:
+        """The folder that names every append begun under a label."""
+        return f"{self.path}/_labels/{zlib.crc32(label.encode()) % _SHELF}/label={_checked(label)}"
+
     def _appended(self, label: str) -> _Write | None:
-        for write in self._listing():
-            if (write.label == label or not write.reaches) and self._finished(write):
-                return write if write.reaches else None
-        return None
+        done = next(filter(self._finished, self._writes_in(self._attempts(label))), None)
+        replaced = done and any(write.number > done.number and not write.reaches for write in self._current())
+        return None if replaced else done
 
     def _compact(self) -> None:
         while self.compact_after:
-            newest = [write for write in self._current()[: self.compact_after] if write.reaches]
-            if len(newest) < self.compact_after or newest[0].level != newest[-1].level:
+            runs = groupby((write for write in self._current() if write.reaches), lambda write: write.level)
+            newest = next((list(run) for _, run in runs), [])
+            if len(newest) < self.compact_after:
                 return
-            combined = _Write(self._next_number(), newest[-1].reaches, newest[0].level + 1, "")
+            combined = _Write(self._next_number(), newest[-1].reaches, newest[0].level + 1, newest[0].label)
             self._write(self._merged(self._scan(newest)), combined)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         if not self.merge:
             return rows
-        return rows.groupBy(*self.key).agg(*(combine(name).alias(name) for name, combine in self.merge.items()))
+        merged = rows.groupBy(*self.key).agg(*(combine(name).alias(name) for name, combine in self.merge.items()))
+        return merged.select(StructType.fromDDL(self.schema).names)
 
     def _write(self, rows: DataFrame, write: _Write) -> DataFrame:
-        if not _FOLDER.fullmatch(write.folder):
-            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {write.label!r}")
         rows = rows.to(StructType.fromDDL(self.schema))
+        # An append is small and soon compacted, so it is spared the shuffle.
+        if self.searched and write.reaches < write.number:
+            rows = rows.repartitionByRange(*self.key)
         if self.key:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.key)
         rows.write.options(**_WRITE_OPTIONS).partitionBy(list(self.partition_by)).orc(f"{self.path}/{write.folder}")
-        if any(other != write and other.number >= write.number for other in self._listing()):
+        if any(other != write and other.number >= write.number for other in islice(self._listing(), 2)):
             raise RuntimeError(f"another job wrote to {self.path} at the same time, but a table takes one writer")
         return self._scan([write])
 
@@ -144,19 +184,29 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.orc([f"{self.path}/{write.folder}" for write in writes]).to(schema)
 
-    def _current(self) -> list[_Write]:
-        current: list[_Write] = []
-        for write in self._listing():
-            if not (current and current[-1].supersedes(write)) and self._finished(write):
-                current.append(write)
-        return current
+    def _current(self, version: int = _NOW) -> Iterator[_Write]:
+        """The writes that make up a version, newest first. What they supersede is jumped over unlisted."""
+        for write in filter(self._finished, self._listing(version)):
+            yield write
+            if write.reaches < write.number:
+                yield from self._current(write.reaches - 1) if write.reaches else ()
+                return
 
     def _next_number(self) -> int:
-        return max((write.number for write in self._listing()), default=0) + 1
+        return next((write.number for write in self._listing()), 0) + 1
+
+    def _listing(self, last: int = _NOW) -> Iterator[_Write]:
+        """The writes that were begun, from a number downwards."""
+        for rack in self._numbered_in(self.path, "rack=", last // _SHELF**2):
+            for shelf in self._numbered_in(rack, "shelf=", last // _SHELF):
+                yield from (write for write in self._writes_in(shelf) if write.number <= last)
+
+    def _numbered_in(self, folder: str, prefix: str, last: int) -> list[str]:
+        numbers = [int(name.removeprefix(prefix)) for name in entry_names(self.spark, folder) if name.startswith(prefix)]
+        return [f"{folder}/{prefix}{number}" for number in sorted(numbers, reverse=True) if number <= last]
 
-    def _listing(self) -> list[_Write]:
-        """Every write that was ever begun, newest first."""
-        names = filter(None, map(_FOLDER.fullmatch, entry_names(self.spark, self.path)))
+    def _writes_in(self, folder: str) -> list[_Write]:
+        names = filter(None, map(_FOLDER.fullmatch, entry_names(self.spark, folder)))
         return sorted((_Write(*map(int, name.groups()[:3]), name[4]) for name in names), reverse=True)
 
     def _finished(self, write: _Write) -> bool:

@@ -8,6 +8,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from shoptrail.sources import tables
+from shoptrail.sources.folders import entry_names
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import Table
 from tests.support import assert_same, frame, rows
@@ -53,7 +55,7 @@ def test_a_write_that_dies_leaves_the_table_as_it_was_and_can_be_repeated(spark,
 
 def test_files_without_the_success_marker_do_not_count(spark, counters):
     counters.append(frame(spark, SCHEMA, [("a", 1)]), "batch_0")
-    (marker,) = Path(counters.path).glob("*/_SUCCESS")
+    (marker,) = Path(counters.path).rglob("_SUCCESS")
     marker.unlink()
     assert not counters.exists()
 
@@ -70,6 +72,39 @@ def test_many_appends_are_compacted_and_still_count_once(spark, counters):
     assert not any(Path(folder).name in in_use for folder in obsolete)
 
 
+def test_an_append_lists_no_more_folders_after_a_long_history(spark, tmp_path, monkeypatch):
+    def entries_listed(history: int) -> int:
+        table = Table(spark, str(tmp_path / str(history)), SCHEMA)
+        for number in range(1, history):
+            Path(table.path, tables._Write(number, number, 0, f"old_{number}").folder).mkdir(parents=True)
+        table.replace(frame(spark, SCHEMA, [("a", 1)]))
+        listed = []
+        monkeypatch.setattr(tables, "entry_names", lambda *place: listed.extend(names := entry_names(*place)) or names)
+        table.append(frame(spark, SCHEMA, [("b", 2)]), "new")
+        return len(listed)
+
+    assert entries_listed(2 * 128**2 + 300) <= entries_listed(300) + 10
+
+
+def test_earlier_versions_stay_readable_across_shelves_and_compactions(spark, counters, monkeypatch):
+    monkeypatch.setattr(tables, "_SHELF", 2)
+    for number in range(6):
+        counters.append(frame(spark, SCHEMA, [("a", 1)]), f"batch_{number}")
+    assert [counters.read(counters.version(f"batch_{n}")).first().total for n in range(6)] == [1, 2, 3, 4, 5, 6]
+    with pytest.raises(FileNotFoundError):
+        counters.read(counters.version() + 1)
+
+
+def test_the_files_of_a_searched_table_hold_separate_ranges_of_keys(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = Table(session, str(tmp_path / "searched"), SCHEMA, key=["name"], searched=True)
+    stored = table.replace(session.range(5_000).selectExpr("string(xxhash64(id)) AS name", "id AS total"))
+    spans = sorted(span[1:] for span in rows(stored.groupBy(F.input_file_name()).agg(F.min("name"), F.max("name"))))
+    assert len(spans) == 8
+    assert all(earlier[1] < later[0] for earlier, later in zip(spans, spans[1:]))
+
+
 def test_a_second_writer_is_reported_and_hides_no_append(spark, counters, monkeypatch):
     # Both writers looked at the table before either had begun to write.
     monkeypatch.setattr(Table, "_next_number", lambda table: 1)
