@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.domain import BEHAVIORS, MINUTE, VISIT_GAP
+from shoptrail.domain import BEHAVIORS, VISIT_GAP
 from shoptrail.functions.counters import is_type, total
-from shoptrail.functions.times import round_down
 from shoptrail.operators.fixed_point import solve_fixed_point
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.ordered import with_next
 from shoptrail.sources.scratch import materialize
 
-_SLICE = 5 * MINUTE
-
 
 def _with_next_in_visit(rows: DataFrame, *tie_breaks: str) -> DataFrame:
-    """Each row with the user's ``next`` one in time, which is null where the visit ends."""
-    steps = with_next(rows, ["user_id"], ["behavior_timestamp", *tie_breaks], round_down("behavior_timestamp", _SLICE))
+    """Each row with the user's ``next`` one in time, which is null where the visit ends.
+
+    Each second of a user is sorted on its own, and at most two rows per second meet in one task.
+    """
+    steps = with_next(rows, ["user_id"], ["behavior_timestamp", *tie_breaks], F.col("behavior_timestamp"))
     pause = F.col("next.behavior_timestamp") - F.col("behavior_timestamp")
     return steps.withColumn("next", F.when(pause <= VISIT_GAP, F.col("next")))
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.cleaning import drop_repeats
-from shoptrail.domain import MINUTE, VISIT_GAP
-from shoptrail.functions.counters import type_counts
+from shoptrail.domain import BEHAVIORS, MINUTE, VISIT_GAP
+from shoptrail.functions.counters import totals, type_counts
 from shoptrail.functions.times import round_down
 from shoptrail.operators.joins import join_lookup
 from shoptrail.sources.scratch import materialize
@@ -30,20 +30,22 @@ def sessions(behaviors: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     A visit ends at a pause of more than ``gap`` seconds and has no maximum length.
     """
     second = F.col("behavior_timestamp").cast("long")
-    slot = round_down(second, gap)
-    slots = behaviors.groupBy("user_id", slot.alias("slot")).agg(
-        F.min(second).alias("start"), F.max(second).alias("end")
+    touches = materialize(
+        drop_repeats(behaviors)
+        .groupBy("user_id", round_down(second, gap).alias("slot"), "item_id")
+        .agg(F.min(second).alias("start"), F.max(second).alias("end"), F.count("*").alias("row_count"), *type_counts())
     )
+    slots = touches.groupBy("user_id", "slot").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     numbers = with_session_no(slots, gap).select("user_id", "slot", "session_no")
     return (
-        join_lookup(drop_repeats(behaviors).withColumn("slot", slot), numbers, ["user_id", "slot"])
+        join_lookup(touches, numbers, ["user_id", "slot"])
         .groupBy("user_id", "session_no")
         .agg(
-            F.min(second).alias("start_second"),
-            F.max(second).alias("end_second"),
-            F.count("*").alias("row_count"),
+            F.min("start").alias("start_second"),
+            F.max("end").alias("end_second"),
+            *totals("row_count"),
             F.count_distinct("item_id").alias("item_count"),
-            *type_counts(),
+            *totals(*BEHAVIORS),
         )
     )
 

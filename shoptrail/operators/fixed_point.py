@@ -1,9 +1,9 @@
 """Solves ``x = constant + A x`` over a sparse graph, the equation behind random-walk scores.
 
-Graph and vector stay distributed: one step of the iteration is a join and a grouped sum, written to shared
-storage. The plain iteration needs about eighty steps on browsing data. After every few steps the iterates
-are therefore blended with the weights that best cancel their remaining error (reduced rank extrapolation;
-Sidi, 2017), which brings that to about twenty. Only the few dozen sums behind those weights are collected.
+Graph and vector stay distributed: one step of the iteration is a join and a grouped sum. The plain iteration needs
+about eighty steps on browsing data. After every few steps the iterates are therefore stored and blended with the
+weights that best cancel their remaining error (reduced rank extrapolation; Sidi, 2017), which brings that to about
+twenty. Only the few dozen sums behind those weights are collected. No choice depends on the size of the graph.
 
 Inside this module a system is a frame of *terms* over numbered nodes: a row ``source, target, weight``
 for each link, and for each node a row from itself to itself that holds its ``constant``. A vector is a
@@ -12,6 +12,8 @@ frame ``source, value``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from itertools import pairwise
 from operator import add
@@ -21,44 +23,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import join_lookup
+from shoptrail.session import cached
 from shoptrail.sources.scratch import materialize
 
 _STEPS = 8
 _ITERATES = [f"x{step}" for step in range(_STEPS + 1)]
-# A vector of up to this many nodes, at two numbers each, is broadcast. A longer one is joined by a shuffle.
-MOST_BROADCAST_NODES = 5_000_000
-# A blend is used only if it leaves at most this share of the last step's squared change.
-_WORTH_BLENDING = 0.05
-# Steps are doubled only if that yields at most this many times the terms, or at most this few in all.
-_ALLOWED_GROWTH = 4
-_ALWAYS_AFFORDABLE = 1_000_000
+# Blending has stalled if it leaves more than this share of the first step's squared change.
+_STALLED = 0.01
+# A node's equation takes in those of its sources if that gives it at most this many terms.
+_SHORTCUT_TERMS = 64
+_TERMS_PER_LANE = 100_000
 
 
 def _terms(links: DataFrame, constants: DataFrame) -> DataFrame:
-    """Store the terms with each target's close together, so that a step sums them before its shuffle.
-
-    They are cut into ranges of equal size, which splits a target that very many nodes link to.
-    """
     own_rows = constants.toDF("source", "constant").withColumn("target", F.col("source"))
-    terms = links.select("source", "target", "weight").unionByName(own_rows, allowMissingColumns=True)
-    return materialize(terms.repartitionByRange("target", "source"))
+    return materialize(links.select("source", "target", "weight").unionByName(own_rows, allowMissingColumns=True))
 
 
-def _step(terms: DataFrame, vector: DataFrame) -> DataFrame:
-    inflow = F.coalesce("constant", F.col("weight") * F.col("value"))
-    stepped = terms.join(vector, "source").groupBy("target").agg(F.sum(inflow))
-    return materialize(stepped.toDF("source", "value"))
+@contextmanager
+def _laid_out(terms: DataFrame) -> Iterator[DataFrame]:
+    """The terms, partitioned and sorted by source once, so that a step shuffles only the vector to them.
 
-
-def _iterate(terms: DataFrame, start: DataFrame, node_count: int) -> DataFrame:
-    """Take ``_STEPS`` steps, and return each ``source`` with all its iterates as columns."""
-    strategy = "broadcast" if node_count <= MOST_BROADCAST_NODES else "shuffle_hash"
-    vectors = [start]
-    for _ in range(_STEPS):
-        vectors.append(_step(terms, vectors[-1].hint(strategy)))
-    named = (vector.withColumn("name", F.lit(name)) for name, vector in zip(_ITERATES, vectors, strict=True))
-    columns = (F.max(F.when(F.col("name") == name, F.col("value"))).alias(name) for name in _ITERATES)
-    return materialize(reduce(DataFrame.union, named).groupBy("source").agg(*columns))
+    A source with very many terms has them dealt over several ``lanes``.
+    """
+    tasks = int(terms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = terms.groupBy("source").agg(F.ceil(F.count("*") / _TERMS_PER_LANE).alias("lanes"))
+    dealt = join_lookup(terms, lanes, ["source"]).withColumn("lane", F.pmod(F.xxhash64("target"), F.col("lanes")))
+    with cached(dealt.repartition(tasks, "source", "lane").sortWithinPartitions("source", "lane")) as laid_out:
+        laid_out.count()
+        yield laid_out
+
+
+def _iterate(laid_out: DataFrame, start: DataFrame) -> DataFrame:
+    """Take ``_STEPS`` steps, and return each ``source`` with all its iterates. They travel along its own row."""
+    is_own = F.col("constant").isNotNull()
+    vector = laid_out.where(is_own).select("source", "lanes").join(start.toDF("source", _ITERATES[0]), "source")
+    for old, new in pairwise(_ITERATES):
+        carried = (F.max(F.when(is_own, F.col(name))).alias(name) for name in vector.columns[1:])
+        inflow = F.sum(F.coalesce("constant", F.col("weight") * F.col(old))).alias(new)
+        copies = vector.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        joined = laid_out.drop("lanes").join(copies, ["source", "lane"])
+        vector = joined.groupBy(F.col("target").alias("source")).agg(*carried, inflow)
+    return vector
 
 
 def _relative_changes(iterates: DataFrame) -> DataFrame:
@@ -77,37 +83,38 @@ def _inner_products(changes: DataFrame) -> np.ndarray:
     return products
 
 
-def _best_blend(changes: DataFrame) -> Column | None:
-    """The weighted mean of the iterates whose own change is smallest, or None if it gains too little."""
+def _best_blend(changes: DataFrame) -> tuple[Column, bool]:
+    """The weighted mean of the iterates whose own change is smallest, and whether that gains too little."""
     products = _inner_products(changes)
     lengths = np.sqrt(products.diagonal())
     if not lengths.all():
-        return None
+        return F.col(_ITERATES[-1]), False
     cosines = products / np.outer(lengths, lengths) + 1e-13 * np.eye(_STEPS)
     weights = np.linalg.solve(cosines, 1 / lengths) / lengths
     weights /= weights.sum()
-    if weights @ products @ weights > _WORTH_BLENDING * products[-1, -1]:
-        return None
-    return reduce(add, (F.col(name) * float(weight) for name, weight in zip(changes.columns, weights, strict=True)))
+    blend = reduce(add, (F.col(name) * float(weight) for name, weight in zip(changes.columns, weights, strict=True)))
+    return blend, weights @ products @ weights > _STALLED * products[0, 0]
 
 
-def _with_doubled_steps(terms: DataFrame) -> DataFrame:
-    """The system ``x = (c + A c) + A A x``, which has the same solution, if the graph is sparse enough.
+def _with_shortcuts(terms: DataFrame) -> DataFrame:
+    """A system with the same solution, in which the nodes in thin parts of the graph take two steps at once.
 
-    Long chains and loops, such as a crawler leaves, defeat blending but shrink by half each time.
+    Long chains and loops, such as a crawler leaves, defeat blending but shrink by half each time. Each node decides
+    by its own neighbourhood, so the system never gains more than ``_SHORTCUT_TERMS`` terms per node.
     """
     is_link = F.col("constant").isNull()
-    second_hops = terms.where(is_link).select("source", "target", "weight").toDF("via", "to", "share")
-    fan_outs = second_hops.groupBy("via").count()
-    first_hops = terms.withColumnRenamed("target", "via")
-    size, path_count = join_lookup(first_hops, fan_outs, ["via"], "left").agg(F.count("*"), F.sum("count")).first()
-    if (path_count or 0) > max(_ALLOWED_GROWTH * size, _ALWAYS_AFFORDABLE):
-        return terms
+    links, sizes = terms.where(is_link), terms.groupBy(F.col("target").alias("source")).count()
+    paths_to = join_lookup(links, sizes, ["source"]).groupBy("target").agg(F.sum("count").alias("paths"))
+    thin = materialize(paths_to.where(F.col("paths") <= _SHORTCUT_TERMS).select("target"))
 
-    paths = join_lookup(first_hops, second_hops, ["via"])
-    links = paths.groupBy("source", F.col("to").alias("target")).agg(F.expr("sum(weight * share) AS weight")).dropna()
-    constants = terms.select("target", "constant").union(paths.selectExpr("to", "constant * share")).dropna()
-    return _terms(links, constants.groupBy("target").agg(F.sum("constant")))
+    last_hops = join_lookup(links, thin, ["target"], "left_semi").select("source", "target", "weight")
+    paths = join_lookup(last_hops.toDF("via", "to", "share"), terms.withColumnRenamed("target", "via"), ["via"])
+    expanded = paths.selectExpr("source", "to AS target", "weight * share AS weight", "constant * share AS constant")
+    system = expanded.unionByName(join_lookup(links, thin, ["target"], "left_anti")).unionByName(terms.where(~is_link))
+    return _terms(
+        system.where(is_link).groupBy("source", "target").agg(F.sum("weight").alias("weight")),
+        system.where(~is_link).groupBy("target").agg(F.sum("constant")),
+    )
 
 
 def solve_fixed_point(links: DataFrame, constants: DataFrame, tolerance: float, max_steps: int = 4_000) -> DataFrame:
@@ -118,21 +125,21 @@ def solve_fixed_point(links: DataFrame, constants: DataFrame, tolerance: float,
     ``tolerance`` times itself. A node that no positive constant reaches gets exactly 0.
     """
     nodes = materialize(constants.select("node", F.monotonically_increasing_id().alias("number"), "constant"))
-    node_count = nodes.count()
     for end in ("source", "target"):
         numbered = join_lookup(links, nodes.select(F.col("node").alias(end), "number"), [end])
         links = numbered.drop(end).withColumnRenamed("number", end)
     vector = nodes.select("number", "constant").toDF("source", "value")
-    terms = _terms(links, vector)
-
-    for _ in range(0, max_steps, _STEPS):
-        iterates = _iterate(terms, vector, node_count)
-        changes = _relative_changes(iterates)
-        blend = _best_blend(changes)
-        best = F.col(_ITERATES[-1]) if blend is None else blend
-        vector = iterates.select("source", F.greatest(best, F.lit(0.0)).alias("value"))
-        if changes.where(F.abs(best) > tolerance).isEmpty():
-            return nodes.join(vector.withColumnRenamed("source", "number"), "number").select("node", "value")
-        if blend is None:
-            terms = _with_doubled_steps(terms)
+    terms, steps = _terms(links, vector), 0
+
+    while steps < max_steps:
+        with _laid_out(terms) as laid_out:
+            stalled = False
+            while not stalled and steps < max_steps:
+                iterates, steps = materialize(_iterate(laid_out, vector)), steps + _STEPS
+                changes = _relative_changes(iterates)
+                blend, stalled = _best_blend(changes)
+                vector = iterates.select("source", F.greatest(blend, F.lit(0.0)).alias("value"))
+                if changes.where(F.abs(blend) > tolerance).isEmpty():
+                    return nodes.join(vector.withColumnRenamed("source", "number"), "number").select("node", "value")
+        terms = _with_shortcuts(terms)
     raise RuntimeError(f"the values did not settle within {max_steps} steps")
