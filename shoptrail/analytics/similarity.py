@@ -11,8 +11,14 @@ from shoptrail.operators.joins import join_lookup, join_salted
 from shoptrail.operators.ranking import with_position
 from shoptrail.sources.scratch import materialize
 
-# How many rare items two users must share before their whole item sets are compared.
-_WITNESSES = 3
+# Before their whole sets are compared, two users must share one rare item, and one more per this many items.
+_ITEMS_PER_WITNESS = 24
+# The 64-bit words of the bitmap into which each user's items are hashed.
+_BITMAP_WORDS = 2
+
+
+def _witnesses(size: Column) -> Column:
+    return 1 + F.floor(size / _ITEMS_PER_WITNESS)
 
 
 def _share_of(number: Column, share: Fraction) -> Column:
@@ -21,44 +27,60 @@ def _share_of(number: Column, share: Fraction) -> Column:
 
 
 def _ordered_item_sets(behaviors: DataFrame, min_items: int) -> DataFrame:
-    """Each user's distinct items with the set's ``size`` and the item's ``position``, rarest first."""
+    """Each user's distinct items with the set's ``size`` and ``bitmap`` and the item's ``position``, rarest first."""
     members = behaviors.select("user_id", "item_id").distinct()
-    sizes = members.groupBy("user_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_items)
+    spot = F.pmod(F.hash("item_id"), F.lit(64 * _BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), spot % 64)
+    words = (F.bit_or(F.when(F.floor(spot / 64) == word, bit).otherwise(0)) for word in range(_BITMAP_WORDS))
+    summaries = members.groupBy("user_id").agg(F.count("*").alias("size"), F.array(*words).alias("bitmap"))
+    sizes = summaries.where(F.col("size") >= min_items)
     audiences = members.groupBy("item_id").agg(F.count("*").alias("audience"))
     sized = materialize(join_lookup(join_lookup(members, sizes, ["user_id"]), audiences, ["item_id"]))
     rarity_band = F.floor(F.log2("audience") * 8)
     return materialize(with_position(sized, ["user_id"], rarity_band, "item_id", large=F.col("size") > 10_000))
 
 
-def similar_users(behaviors: DataFrame, threshold: Fraction = Fraction(1, 2), min_items: int = 10) -> DataFrame:
-    """All pairs of users whose item sets have a Jaccard similarity of at least ``threshold``. Ignores repeats.
+def _needed_overlap(threshold: Fraction) -> Column:
+    return _share_of(F.col("small_size") + F.col("large_size"), threshold / (1 + threshold))
 
-    Two sets that overlap that much already meet among their rarest items: with items sorted by rarity,
-    their first few shared ones lie within a leading part of each set whose length the two sizes fix
-    (prefix filtering with longer prefixes; Wang, Li and Feng, 2012). Only these leading parts are joined,
-    which keeps best sellers out of the join, and only users who meet there several times are compared in
-    full. No qualifying pair is lost.
-    """
-    sets = _ordered_item_sets(behaviors, min_items)
-    overlap_share = threshold / (1 + threshold)
 
-    def leads(side: str, overlap: Column) -> Column:
-        return F.col(f"{side}_position") <= F.col(f"{side}_size") - overlap + _WITNESSES
+def _meetings(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row for each item that is among the rarest of both a ``small`` and a ``large`` set.
+
+    Of the smaller set hardly more than the part that may be missing from the larger takes part: a third, at a
+    threshold of one half. So best sellers meet only if they make up nearly all the overlap that a pair needs.
+    """
 
     def leading_items(side: str, least_share: Fraction) -> DataFrame:
-        named = sets.withColumnsRenamed({"user_id": side, "size": f"{side}_size", "position": f"{side}_position"})
-        return named.where(leads(side, _share_of(F.col(f"{side}_size"), least_share)))
+        size = F.col("size")
+        leading = sets.where(F.col("position") <= size - _share_of(size, least_share) + _witnesses(size))
+        own = {name: f"{side}_{name}" for name in ("size", "position", "bitmap")}
+        return leading.withColumnsRenamed({"user_id": side, **own})
 
-    needed = _share_of(F.col("small_size") + F.col("large_size"), overlap_share)
+    as_larger, as_smaller = leading_items("large", threshold), leading_items("small", 2 * threshold / (1 + threshold))
+    return join_salted(as_larger, as_smaller, "item_id", F.pow("audience", 2))
+
+
+def similar_users(behaviors: DataFrame, threshold: Fraction = Fraction(1, 2), min_items: int = 10) -> DataFrame:
+    """All pairs of users whose item sets have a Jaccard similarity of at least ``threshold``. Ignores repeats.
+
+    Two sets that overlap that much already meet among their rarest items: with items sorted by rarity, their first
+    few shared ones lie within a leading part of each set whose length the two sizes fix (prefix filtering; Wang, Li
+    and Feng, 2012). Only these parts are joined. Large sets must meet there several times. Small ones are sifted by
+    their bitmaps, in which each differing bit proves a differing item. No qualifying pair is lost.
+    """
+    sets, needed = _ordered_item_sets(behaviors, min_items), _needed_overlap(threshold)
+    small, large = F.col("small_size"), F.col("large_size")
+    flipped = (F.col("small_bitmap")[word].bitwiseXOR(F.col("large_bitmap")[word]) for word in range(_BITMAP_WORDS))
     pair = ["small", "large", "small_size", "large_size"]
-    as_larger, as_smaller = leading_items("large", threshold), leading_items("small", 2 * overlap_share)
     candidates = (
-        join_salted(as_larger, as_smaller, "item_id", F.pow("audience", 2))
-        .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
-        .where((F.col("small_size") >= needed) & leads("small", needed) & leads("large", needed))
+        _meetings(sets, threshold)
+        .where((F.struct(small, "small") < F.struct(large, "large")) & (small >= needed))
+        .where(F.least(small - F.col("small_position"), large - F.col("large_position")) >= needed - _witnesses(small))
+        .where(sum(map(F.bit_count, flipped)) <= small + large - 2 * needed)
         .groupBy(*pair)
         .count()
-        .where(F.col("count") >= F.least(F.lit(_WITNESSES), needed))
+        .where(F.col("count") >= F.least(_witnesses(small), needed))
         .select(*pair)
     )
 
