@@ -75,9 +75,15 @@ def unpack_lines(lines: DataFrame, path: str) -> str:
 
     Each ``file_name`` becomes a subfolder that many tasks fill, because one file can be most of a delivery.
     The subfolder is named by a hash, since the file system may not accept the sender's name for it.
+
+    Reading the files gives every line back exactly. A line that ends in a carriage return is ended with a second
+    one, and a line that starts with a byte order mark follows a blank line, so that it never opens a file.
     """
+    line = F.col("line_text")
+    lead, tail = F.when(line.startswith("\ufeff"), "\n"), F.when(line.endswith("\r"), "\r")
+    protected = F.concat_ws("", lead, line, tail)
     if "file_name" in lines.columns:
-        lines.select("line_text", F.xxhash64("file_name").alias("file")).write.partitionBy("file").text(path)
+        lines.select(protected, F.xxhash64("file_name").alias("file")).write.partitionBy("file").text(path)
     else:
-        lines.select("line_text").write.text(path)
+        lines.select(protected).write.text(path)
     return path

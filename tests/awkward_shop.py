@@ -29,6 +29,7 @@ CATEGORY_CODES = [
     ("5", "Café"),
     ("6", "Cafe\u0301"),
     ("17", 'Pots, "Pans"'),
+    ("oven", "Öfen"),
     ("twice", "Tools"),
     ("twice", "Tools"),
     ("split", "😀"),
@@ -55,6 +56,8 @@ CATEGORY_LINES = [
     "twice,Tools",
     "twice,Tools",
     '3,"cut off',
+    "4,Carriage return\r",
+    "\ufeff5,Byte order mark",
 ]
 
 BROKEN_LINES = [
@@ -71,6 +74,8 @@ BROKEN_LINES = [
     f"u1,i1,1,pv,+{START}",
     f"u1,i1,1,pv,{START}.0",
     "u1,i1,1,pv,2017-11-25",
+    f"u2,carriage return,1,pv,{START}\r",
+    f"\ufeffu1,i1,1,pv,{START}",
 ]
 
 ODD_VALUES = [
@@ -159,7 +164,7 @@ def submit_requests() -> list[tuple]:
 
 def lookup_requests() -> list[tuple]:
     random = Random(5)
-    names = [name for _, name in CATEGORY_CODES] + [" ", "BOOKS", "Boks", "Toosl", " tools"] + [None, ""] * 8
+    names = [name for _, name in CATEGORY_CODES] + [" ", "BOOKS", "Boks", "Toosl", " tools", "O\u0308fen"] + [None, ""] * 8
     users = [*USERS, "guest", "guest", "stranger", "only shares", "only unlisted", "", None]
     return [(number, _live_time(random), random.choice(names), random.choice(users)) for number in range(400)]
 

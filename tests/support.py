@@ -46,10 +46,10 @@ def write_inputs(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
-def write_lines(path: Path, lines: Iterable[str]) -> str:
+def write_lines(path: Path, lines: Iterable[str], end: str = "\r\n") -> str:
     """Write a text file, and return the folder that holds it."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    path.write_bytes("".join(line + end for line in lines).encode())
     return str(path.parent)
 
 

@@ -11,6 +11,7 @@ from random import Random
 
 from shoptrail.analytics import messages
 from shoptrail.analytics.categories import latest_names
+from shoptrail.analytics.cleaning import clean_behaviors, rejected_lines
 from shoptrail.domain import FLAGS, ID_COLUMNS
 from shoptrail.sources.csv_files import (
     BEHAVIOR_FIELDS,
@@ -21,7 +22,7 @@ from shoptrail.sources.csv_files import (
 )
 from shoptrail.sources.inputs import SCHEMAS
 from shoptrail.sources.topics import MESSAGE_SCHEMA
-from tests.support import assert_same, frame, rows, write_lines
+from tests.support import START, assert_same, frame, rows, write_lines
 
 NOON = datetime(2017, 12, 4, 12)
 TRICKY_CHARACTERS = ['"', ",", " ", "\\", "#", "'", "\t", "\x00", "\uffff", "é", "😀", "a", "0"]
@@ -67,10 +68,19 @@ def test_a_line_cut_inside_quotes_does_not_swallow_the_next(spark, tmp_path):
     assert_same(read_behavior_csv(spark, folder), [("u", None, None, None, None), ("v", "i", "c", "pv", 1)])
 
 
-def test_files_of_any_name_unpack_and_only_a_final_carriage_return_ends_a_line(spark, tmp_path):
-    delivered = [("día/" * 100, 'u,"i\rj",c,pv,1'), ("", "v,i,c,pv,2\r")]
-    folder = unpack_lines(frame(spark, "file_name string, line_text string", delivered), str(tmp_path / "in"))
-    assert_same(read_behavior_csv(spark, folder), [("u", "i\rj", "c", "pv", 1), ("v", "i", "c", "pv", 2)])
+def test_only_a_final_carriage_return_ends_a_line_and_only_a_file_starts_with_a_mark(spark, tmp_path):
+    folder = write_lines(tmp_path / "in" / "a.csv", ['\ufeffu,"i\rj",c,pv,1', "\ufeffv,i,c,pv,2\r"], end="\n")
+    assert_same(read_behavior_csv(spark, folder), [("u", "i\rj", "c", "pv", 1), ("\ufeffv", "i", "c", "pv", 2)])
+
+
+def test_unpacked_lines_read_back_exactly_so_each_is_either_loaded_or_rejected(spark, tmp_path):
+    line = f"u,i,c,pv,{START}"
+    delivered = [("día/" * 100, line), ("", f"v{line}\r"), ("marked", f"\ufeff{line}"), ("", line), ("", "")]
+    lines = frame(spark, SCHEMAS["behavior_lines"], [(number, *row) for number, row in enumerate(delivered)])
+    from_files = read_behavior_csv(spark, unpack_lines(lines, str(tmp_path / "in")))
+    assert_same(clean_behaviors(from_files).select("user_id"), [("u",), ("\ufeffu",)])
+    rejected = rejected_lines(parse_behavior_lines(lines)).select("line_id", "reason")
+    assert_same(rejected, [(1, "bad_timestamp"), (3, "duplicate"), (4, "incomplete")])
 
 
 def test_the_last_line_of_the_last_category_file_wins(spark, tmp_path):
