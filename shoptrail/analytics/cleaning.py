@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.domain import BEHAVIOR_COLUMNS, EXPORT_DAYS, ID_COLUMNS, DayRange
+from shoptrail.domain import BEHAVIOR_COLUMNS, DAY, EXPORT_DAYS, ID_COLUMNS, DayRange
 from shoptrail.functions.text import filled
 from shoptrail.functions.times import utc_day, utc_text, within
 
@@ -25,6 +27,20 @@ def drop_repeats(rows: DataFrame) -> DataFrame:
     return with_dates(rows.select(*BEHAVIOR_COLUMNS).distinct())
 
 
+def drop_repeats_by_day(rows: DataFrame, days: DayRange = EXPORT_DAYS) -> DataFrame:
+    """``drop_repeats`` for rows that are to be stored by day. Each task gets one day, and so writes one file.
+
+    Every day has its own run of partitions, over which its rows are hashed. The day range is known, so unlike a
+    range shuffle this needs no sampling pass over the input. Rows of other days share the same partitions.
+    """
+    day_count = len(list(days))
+    lanes = math.ceil(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / day_count)
+    day_no = F.pmod(F.floor(F.col("behavior_timestamp") / DAY), F.lit(day_count))
+    task = (day_no * lanes + F.pmod(F.hash(*BEHAVIOR_COLUMNS), F.lit(lanes))).cast("int").alias("task")
+    dealt = rows.select(*BEHAVIOR_COLUMNS, task).repartitionById(day_count * lanes, "task")
+    return with_dates(dealt.distinct().drop("task"))
+
+
 def valid_behaviors(raw: DataFrame, days: DayRange = EXPORT_DAYS) -> DataFrame:
     """The complete rows on the given days, dated, with repeats still in them."""
     return with_dates(raw.select(*BEHAVIOR_COLUMNS).where(is_complete() & within(days)))

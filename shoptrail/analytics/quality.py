@@ -14,14 +14,15 @@ from shoptrail.functions.times import within
 from shoptrail.operators.joins import join_lookup
 
 
+def rows_per_day(behaviors: DataFrame, days: DayRange) -> DataFrame:
+    """Dated rows counted per UTC day, and whether the day is ``in_range``."""
+    counted = behaviors.groupBy("day").agg(F.count("*").alias("row_count"))
+    return counted.withColumn("in_range", F.col("day").between(days.first, days.last))
+
+
 def days_found(raw: DataFrame, days: DayRange = EXPORT_DAYS) -> DataFrame:
     """Distinct complete rows per UTC day before any day range applies. Stray days reveal wrong clocks."""
-    return (
-        drop_repeats(raw.where(is_complete()))
-        .groupBy("day")
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("in_range", F.col("day").between(days.first, days.last))
-    )
+    return rows_per_day(drop_repeats(raw.where(is_complete())), days)
 
 
 def types_found(behaviors: DataFrame) -> DataFrame:

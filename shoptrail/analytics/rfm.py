@@ -58,6 +58,11 @@ def buyer_scores(behaviors: DataFrame, categories: DataFrame, anchor: date = EXP
     return with_scores(recency_frequency(listed_buys(behaviors, categories), anchor))
 
 
+def joined_buyer_scores(joined: DataFrame, anchor: date = EXPORT_DAYS.day_after) -> DataFrame:
+    """``buyer_scores`` from behaviors that already have a row per listing of their category."""
+    return with_scores(recency_frequency(joined.where(is_type("buy")).withColumn("listings", F.lit(1)), anchor))
+
+
 def counts_with_scores(counts: DataFrame, scores: DataFrame) -> DataFrame:
     """The user serving rows: counters beside scores. Users without a score are left out."""
     return counts.join(scores, "user_id").withColumn("f", F.col("f").cast("int"))

@@ -35,6 +35,11 @@ def _display(route: str) -> list[Column]:
     return [F.col("pv").isNotNull().alias("found"), *(display_number(name).alias(name) for name in _SHOWN[route])]
 
 
+def asked_keys(requests: DataFrame, route: str) -> DataFrame:
+    """The distinct keys that ``routed`` requests ask for on a route, named as in the route's view."""
+    return requests.where(F.col("route") == route).select(F.col("searched").alias(_VIEW_KEY[route])).distinct()
+
+
 def answers(requests: DataFrame, route: str, view: DataFrame) -> DataFrame:
     """Each request on a route with the figures of its key in the route's view, as display text."""
     asked = routed(requests).where(F.col("route") == route)
@@ -108,7 +113,8 @@ def corrections(requests: DataFrame, category_view: DataFrame) -> DataFrame:
 
     A description qualifies if, case and outer spaces aside, dropping at most one character from each text
     makes them equal. That covers a missing, extra, wrong or swapped letter, and it is an equi-join, so
-    searches are never compared with all descriptions. The fewest ``edits`` win, then the most views.
+    searches are never compared with all descriptions. So does one that differs only in Unicode form, with no
+    edits. The fewest ``edits`` win, then the most views.
     """
     known = category_view.select("category_desc", "pv")
     missed = (
@@ -124,5 +130,8 @@ def corrections(requests: DataFrame, category_view: DataFrame) -> DataFrame:
         .transform(join_lookup, _with_near_spellings(known, "category_desc"), ["spelling"])
         .withColumn("edits", typed + listed - 2 * F.length("spelling"))
     )
+    same_letters = [F.collate(_plain_spelling(name), "UNICODE") for name in ("category", "category_desc")]
+    other_forms = missed.join(known, same_letters[0] == same_letters[1]).withColumn("edits", F.lit(0))
+    matches = matches.unionByName(other_forms, allowMissingColumns=True)
     best = top(matches, ["edits", F.desc("pv"), "category_desc"], 1, ["category"])
     return missed.join(best.select("category", F.col("category_desc").alias("meant"), "edits"), "category", "left")

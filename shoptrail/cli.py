@@ -12,10 +12,11 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.analytics import messages, searches
+from shoptrail.analytics import messages
 from shoptrail.analytics.categories import latest_names
 from shoptrail.domain import BEHAVIORS, EXPORT_DAYS, DayRange
-from shoptrail.jobs import batch, deliveries, exports, scores, serving
+from shoptrail.jobs import batch, deliveries, exports, scores, serving, star
+from shoptrail.jobs.whole_shop import run_shop
 from shoptrail.plans import catalog
 from shoptrail.session import build_session
 from shoptrail.sources.csv_files import read_behavior_csv, read_category_csv
@@ -38,9 +39,7 @@ LIVE_STEPS = {
     "rejects": counters.set_aside_rejects,
     "archive": counters.archive_behaviors,
     "receipts": counters.keep_receipts,
-    "trending": trending.track_trending,
     "visits": visits.track_visits,
-    "carts": carts.match_carts,
     "sample": counters.print_sample,
 }
 DEFAULT_LIVE_STEPS = ["categories", "users", "rejects", "archive"]
@@ -63,9 +62,18 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     totals = batch.refresh(warehouse, args.behaviors, args.categories, args.days, args.anchor)
     warehouse.days_found.read().orderBy("day").show(args.rows)
     warehouse.types_found.read().orderBy("behavior_type").show(args.rows)
+    print(f"users: {batch.user_total(warehouse)}")
     return totals
 
 
+def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Refresh from the CSV files, publish and count the forms, and answer the requests. Safe to repeat."""
+    forms = spark.read.schema(SCHEMAS["submit_requests"]).parquet(args.forms)
+    requests = spark.read.schema(SCHEMAS["lookup_requests"]).parquet(args.requests)
+    warehouse, topic = Warehouse(spark, args.warehouse), open_topic(args.topic)
+    return run_shop(warehouse, args.behaviors, args.categories, topic, forms, requests, args.days)
+
+
 def deliver(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a late CSV delivery into the behavior table and the user counters."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -129,6 +137,17 @@ def drop_resends(spark: SparkSession, args: Namespace) -> None:
     start_resend_filter(Warehouse(spark, args.warehouse), open_topic(args.topic), args.interval).awaitTermination()
 
 
+def track_trending(spark: SparkSession, args: Namespace) -> None:
+    """Keep the most viewed items of every hour, for the view trending_items."""
+    trending.start_trending(Warehouse(spark, args.warehouse), open_topic(args.topic), args.interval).awaitTermination()
+
+
+def track_carts(spark: SparkSession, args: Namespace) -> None:
+    """Match live carts with the purchases that follow them, for the view cart_outcomes."""
+    job = carts.start_cart_matching(Warehouse(spark, args.warehouse), open_topic(args.topic), args.interval)
+    job.awaitTermination()
+
+
 def intake(spark: SparkSession, args: Namespace) -> None:
     """Load behavior CSV files as they land in a folder, and keep the daily traffic figures current."""
     job = start_csv_intake(Warehouse(spark, args.warehouse), args.behaviors, args.days, interval=args.interval)
@@ -143,23 +162,21 @@ def search(spark: SparkSession, args: Namespace) -> DataFrame:
 def answer(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer the category searches or the user searches in a Parquet table of requests."""
     requests = spark.read.schema(SCHEMAS["lookup_requests"]).parquet(args.requests)
-    return searches.answers(requests, args.route, VIEWS[f"{args.route}_view"](Warehouse(spark, args.warehouse)))
+    return serving.answer(Warehouse(spark, args.warehouse), requests, args.route)
 
 
 def live_answers(spark: SparkSession, args: Namespace) -> None:
-    """Keep the live counters and answer the requests that land in a Parquet folder into search_answers.
-
-    It counts the topic from its beginning, so it takes the place of a live job that keeps the counters.
-    """
+    """Answer the requests that land in a Parquet folder into search_answers, each as of its own time."""
     requests = stream_parquet(spark, args.requests, SCHEMAS["lookup_requests"])
     job = start_live_searches(Warehouse(spark, args.warehouse), open_topic(args.topic), requests, args.interval)
     job.awaitTermination()
 
 
 def reload(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Fold the live messages from before a full hour into the batch category counts."""
+    """Fold the live messages from before a full hour into the batch counters and scores."""
     warehouse = Warehouse(spark, args.warehouse)
-    serving.reload_category_counts(warehouse, warehouse.behavior.read(), warehouse.category.read(), args.cut)
+    for job in (batch.reload_categories, batch.reload_users):
+        job(warehouse, warehouse.behavior.read(), warehouse.category.read(), args.cut)
     return serving.category_view(warehouse)
 
 
@@ -188,6 +205,14 @@ def export(spark: SparkSession, args: Namespace) -> None:
     exports.export_tables(Warehouse(spark, args.warehouse), args.database, args.tables, args.buckets)
 
 
+def load_facts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add the stored and the archived behaviors to the fact table and its dimensions."""
+    warehouse = Warehouse(spark, args.warehouse)
+    behaviors = warehouse.behavior.read().unionByName(warehouse.archive.read(), allowMissingColumns=True)
+    star.load_facts(warehouse, behaviors, warehouse.category_id_desc.read(), args.load)
+    return star.members(warehouse).groupBy("dimension", "first_load").count()
+
+
 def preview(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show five rows of a CSV input as it is parsed, or of a stored table."""
     if args.what == "behavior_csv":
@@ -278,8 +303,10 @@ def build_parser() -> argparse.ArgumentParser:
     _add_days(command, EXPORT_DAYS)
     command.add_argument("--anchor", type=date.fromisoformat, help="day to which recency is measured")
 
+    _add_days(add(run_all, "warehouse", "behaviors", "categories", "topic", "forms", "requests"), EXPORT_DAYS)
+
     command = add(deliver, "warehouse", "behaviors")
-    command.add_argument("--name", required=True, help="name of the delivery; each name is merged once")
+    command.add_argument("--name", required=True, help="name of the delivery, to give again after a stop")
     _add_days(command, EXPORT_DAYS)
 
     command = add(rebuild, "warehouse")
@@ -299,7 +326,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--start", choices=["earliest", "latest"], default="latest", help="where a new job begins")
     _add_trigger(command)
 
-    _add_trigger(add(drop_resends, "warehouse", "topic"))
+    for job in (drop_resends, track_trending, track_carts):
+        _add_trigger(add(job, "warehouse", "topic"))
     command = add(intake, "warehouse", "behaviors")
     _add_days(command, EXPORT_DAYS)
     _add_trigger(command)
@@ -319,6 +347,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--tables", nargs="+", default=exports.SERVING_TABLES, help="by default the serving tables")
     command.add_argument("--buckets", type=int, help="by default the number of shuffle partitions")
 
+    add(load_facts, "warehouse").add_argument("load", type=int, help="number with which new members are marked")
+
     command = add(preview)
     command.add_argument("what", help="behavior_csv, category_csv or the name of a table")
     command.add_argument("path", help="the CSV input, or the warehouse that holds the table")

@@ -1,9 +1,10 @@
-"""The batch refresh: from the two CSV inputs to the stored tables and the serving tables."""
+"""The batch tables: refreshed from the two CSV inputs, rebuilt from stored rows, or reloaded with live ones."""
 
 from __future__ import annotations
 
 import logging
-from datetime import date
+import re
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,28 +12,34 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics import counts, quality, rfm
 from shoptrail.analytics.categories import category_names, join_listings
-from shoptrail.analytics.cleaning import clean_behaviors
-from shoptrail.domain import EXPORT_DAYS, DayRange
+from shoptrail.analytics.cleaning import drop_repeats_by_day, is_complete, valid_behaviors
+from shoptrail.domain import DAY, EXPORT_DAYS, DayRange
 from shoptrail.functions.counters import is_type, total
 from shoptrail.functions.times import within
-from shoptrail.session import run_together
+from shoptrail.jobs.archive import Fold, fold_archive, fold_in, with_archived
+from shoptrail.session import cached, run_together
 from shoptrail.sources.csv_files import read_behavior_csv, read_category_csv
+from shoptrail.sources.tables import Table
 from shoptrail.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Rebuilt user counters carry in their label the version of the behavior table that they were counted from.
-_COUNTED_LABEL = "through_"
+_EARLIEST_SECOND = -(2**62)
+
+
+def store_behaviors(warehouse: Warehouse, raw: DataFrame, days: DayRange = EXPORT_DAYS) -> DataFrame:
+    """Replace the behavior table by the clean ones of some raw rows, and return them."""
+    return warehouse.behavior.replace(drop_repeats_by_day(valid_behaviors(raw, days), days))
 
 
 def clean_stored_behaviors(warehouse: Warehouse, days: DayRange = EXPORT_DAYS) -> DataFrame:
     """Replace the behavior table by its own clean rows, and return them."""
-    return warehouse.behavior.replace(clean_behaviors(warehouse.behavior.read(), days))
+    return store_behaviors(warehouse, warehouse.behavior.read(), days)
 
 
 def load_behaviors(warehouse: Warehouse, csv_path: str, days: DayRange = EXPORT_DAYS) -> DataFrame:
     """Replace the behavior table by the clean rows of CSV files, and return them."""
-    return warehouse.behavior.replace(clean_behaviors(read_behavior_csv(warehouse.spark, csv_path), days))
+    return store_behaviors(warehouse, read_behavior_csv(warehouse.spark, csv_path), days)
 
 
 def load_categories(warehouse: Warehouse, csv_path: str) -> DataFrame:
@@ -40,51 +47,120 @@ def load_categories(warehouse: Warehouse, csv_path: str) -> DataFrame:
     return warehouse.category.replace(read_category_csv(warehouse.spark, csv_path))
 
 
-def store_user_counts(warehouse: Warehouse, behaviors: DataFrame) -> DataFrame:
-    """Replace the user counters, log how many users there are, and return the stored rows."""
-    label = f"{_COUNTED_LABEL}{warehouse.behavior.version()}"
+def _built_as(table: Table) -> str:
+    """The label under which a table was last replaced."""
+    return "".join(label for label, _ in table.writes()[-1:])
+
+
+def store_user_counts(warehouse: Warehouse, behaviors: DataFrame, fold: Fold | None = None) -> DataFrame:
+    """Replace the user counters, log the ``user_total``, and return the stored rows.
+
+    Their label names the version of the behavior table that was counted, and any archived rows beside it.
+    """
+    label = f"through_{warehouse.behavior.version()}_{fold.label if fold else ''}"
     stored = warehouse.user_behavior_count.replace(counts.user_counts(behaviors), label)
     if log.isEnabledFor(logging.INFO):
-        log.info("stored the counters of %d users", stored.count())
+        log.info("stored the counters of %d users", user_total(warehouse))
     return stored
 
 
 def counted_version(warehouse: Warehouse) -> int:
     """The version of the behavior table from which the user counters were last rebuilt, 0 if from none."""
-    labels = [label for label, _ in warehouse.user_behavior_count.writes()[-1:] if label.startswith(_COUNTED_LABEL)]
-    return int(labels[0].removeprefix(_COUNTED_LABEL)) if labels else 0
+    counted = re.match(r"through_(\d+)_", _built_as(warehouse.user_behavior_count))
+    return int(counted[1]) if counted else 0
 
 
-def _store_days_found(warehouse: Warehouse, raw: DataFrame, behaviors: DataFrame, days: DayRange) -> None:
-    """The valid days are counted in the stored table, so only the few stray rows are deduplicated again."""
-    valid_days = behaviors.groupBy("day").agg(F.count("*").alias("row_count")).withColumn("in_range", F.lit(True))
-    warehouse.days_found.replace(quality.days_found(raw.where(~within(days)), days).unionByName(valid_days))
+def store_live_scores(
+    warehouse: Warehouse, behaviors: DataFrame, categories: DataFrame, seconds: range, anchor: date = date.min
+) -> DataFrame:
+    """Replace the scores by ones that include the archived purchases of some seconds, and return them.
+
+    Recency is measured to the first midnight at or after their end, or to a later ``anchor``.
+    """
+    archived = warehouse.archive.read().where(F.col("behavior_timestamp").between(seconds.start, seconds.stop - 1))
+    anchor = max(anchor, date(1970, 1, 1) + timedelta(days=(seconds.stop + DAY - 1) // DAY))
+    scores = rfm.buyer_scores(with_archived(behaviors, archived), categories, anchor)
+    return warehouse.user_score_merge.replace(scores, f"live_{seconds.start}_{seconds.stop}")
 
 
 def serve_users(warehouse: Warehouse) -> DataFrame:
     """Replace the table behind user searches by the stored counters beside the stored scores."""
     rows = rfm.counts_with_scores(warehouse.user_behavior_count.read(), warehouse.user_score_merge.read())
-    return warehouse.user_behavior_count_score.replace(rows)
+    return warehouse.user_behavior_count_score.replace(rows, _built_as(warehouse.user_behavior_count))
+
+
+def reload_categories(warehouse: Warehouse, behaviors: DataFrame, categories: DataFrame, cut_second: int) -> None:
+    """Rebuild the category counts with the archive before a full hour, and retire those messages' increments.
+
+    The live job can keep running, and a stopped reload is simply run again.
+    """
+    tables = warehouse.category_increments, warehouse.retired_categories
+    archived, fold = fold_archive(warehouse, *tables, categories, cut_second)
+    reloaded = counts.category_counts(with_archived(behaviors, archived), categories)
+    warehouse.category_behavior_sum.replace(reloaded, fold.label)
+
+
+def _reload_user_counts(warehouse: Warehouse, behaviors: DataFrame, categories: DataFrame, cut_second: int) -> None:
+    archived, fold = fold_archive(warehouse, warehouse.user_increments, warehouse.retired_users, categories, cut_second)
+    store_user_counts(warehouse, with_archived(behaviors, archived), fold)
+
+
+def reload_users(warehouse: Warehouse, behaviors: DataFrame, categories: DataFrame, cut_second: int) -> None:
+    """Like ``reload_categories`` for the user counters and scores. Searches change only with its last write."""
+    run_together(
+        warehouse.spark,
+        lambda: _reload_user_counts(warehouse, behaviors, categories, cut_second),
+        lambda: store_live_scores(warehouse, behaviors, categories, range(_EARLIEST_SECOND, cut_second)),
+    )
+    serve_users(warehouse)
 
 
 def rebuild(warehouse: Warehouse, anchor: date) -> None:
     """Replace every table that follows from the stored behavior table. Recency is measured to ``anchor``.
 
-    Run it after deliveries or streamed files, so that searches show them. The category map is left alone,
-    since it may hold newer names than the category table.
+    Run it after deliveries or streamed files, so that searches show them. A table that a reload or a rescore has
+    given archived rows gets them again. The category map is left alone, since it may hold newer names than the
+    category table.
     """
     behaviors, categories = warehouse.behavior.read(), warehouse.category.read()
+
+    def count_categories() -> None:
+        if fold := fold_in(warehouse.category_behavior_sum.label()):
+            reload_categories(warehouse, behaviors, categories, fold.cut_second)
+        else:
+            warehouse.category_behavior_sum.replace(counts.category_counts(behaviors, categories))
+
+    def count_users() -> None:
+        if fold := fold_in(_built_as(warehouse.user_behavior_count)):
+            _reload_user_counts(warehouse, behaviors, categories, fold.cut_second)
+        else:
+            store_user_counts(warehouse, behaviors)
+
+    def score_buyers() -> None:
+        if live := re.fullmatch(r"live_(-?\d+)_(-?\d+)", warehouse.user_score_merge.label()):
+            store_live_scores(warehouse, behaviors, categories, range(*map(int, live.groups())), anchor)
+        else:
+            warehouse.user_score_merge.replace(rfm.buyer_scores(behaviors, categories, anchor))
+
     run_together(
         warehouse.spark,
-        lambda: store_user_counts(warehouse, behaviors),
-        lambda: warehouse.user_score_merge.replace(rfm.buyer_scores(behaviors, categories, anchor)),
+        count_categories,
+        count_users,
+        score_buyers,
         lambda: warehouse.category_behavior.replace(join_listings(behaviors, categories)),
-        lambda: warehouse.category_behavior_sum.replace(counts.category_counts(behaviors, categories)),
         lambda: warehouse.types_found.replace(quality.types_found(behaviors)),
     )
     serve_users(warehouse)
 
 
+def _load_and_list_days(warehouse: Warehouse, csv_path: str, days: DayRange) -> None:
+    """Store the valid rows and the number of rows on every day, valid or not, from one pass over the files."""
+    complete = read_behavior_csv(warehouse.spark, csv_path).where(is_complete())
+    with cached(drop_repeats_by_day(complete, days)) as distinct:
+        warehouse.behavior.replace(distinct.where(within(days)))
+        warehouse.days_found.replace(quality.rows_per_day(distinct, days))
+
+
 def refresh(
     warehouse: Warehouse, behavior_csv: str, category_csv: str, days: DayRange = EXPORT_DAYS, anchor: date | None = None
 ) -> DataFrame:
@@ -93,20 +169,20 @@ def refresh(
     Recency is measured to ``anchor``, by default the day after the range. Each table is replaced in one
     step from the stored tables before it, so a stopped refresh is simply run again.
     """
-    behaviors, categories = run_together(
-        warehouse.spark,
-        lambda: load_behaviors(warehouse, behavior_csv, days),
-        lambda: load_categories(warehouse, category_csv),
-    )
     run_together(
         warehouse.spark,
-        lambda: rebuild(warehouse, anchor or days.day_after),
-        lambda: warehouse.category_id_desc.replace(category_names(categories)),
-        lambda: _store_days_found(warehouse, read_behavior_csv(warehouse.spark, behavior_csv), behaviors, days),
+        lambda: _load_and_list_days(warehouse, behavior_csv, days),
+        lambda: warehouse.category_id_desc.replace(category_names(load_categories(warehouse, category_csv))),
     )
+    rebuild(warehouse, anchor or days.day_after)
     return control_totals(warehouse)
 
 
+def user_total(warehouse: Warehouse) -> int:
+    """How many users have stored counters, buyers or not."""
+    return warehouse.user_behavior_count.read().count()
+
+
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Rows, purchases and summed scores of each batch table as stored, to check them against each other."""
     nothing = F.lit(None).cast("long")

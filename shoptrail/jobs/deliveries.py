@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.categories import revised_names
-from shoptrail.analytics.cleaning import clean_behaviors
+from shoptrail.analytics.cleaning import drop_repeats_by_day, valid_behaviors
 from shoptrail.analytics.counts import user_counts
 from shoptrail.domain import BEHAVIOR_COLUMNS, EXPORT_DAYS, DayRange
 from shoptrail.functions.counters import counter_total
 from shoptrail.jobs.batch import counted_version
-from shoptrail.operators.incremental import absent_from, in_periods_of
+from shoptrail.operators.incremental import absent_from, on_days_of, present_in
 from shoptrail.session import cached
 from shoptrail.sources.csv_files import read_behavior_csv
 from shoptrail.sources.scratch import materialize
@@ -21,31 +21,34 @@ from shoptrail.sources.tables import Table
 from shoptrail.sources.warehouse import Warehouse
 
 
-def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str], period: str, label: str) -> DataFrame:
-    """Append those of some distinct rows that a table lacks, and return what is stored under the label.
+def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """Append those of some distinct, dated rows that a table lacks, and return what is stored under the label.
 
-    ``period`` is a day or hour column that follows from the keys. Only the periods of the new rows are
-    read from the table, so the cost does not grow with its history.
+    Only the days of the new rows are read from the table.
     """
     if not table.exists():
         return table.append(rows, label)
     with cached(rows):
-        stored = table.read().where(in_periods_of(rows, period))
-        return table.append(absent_from(rows, stored, keys), label)
+        return table.append(absent_from(rows, table.read().where(on_days_of(rows)), keys), label)
 
 
 def stage_delivery(spark: SparkSession, csv_path: str, days: DayRange = EXPORT_DAYS) -> DataFrame:
     """The clean rows of a delivery's CSV files, parsed once however often the merge and its report read them."""
-    return materialize(clean_behaviors(read_behavior_csv(spark, csv_path), days))
+    return materialize(drop_repeats_by_day(valid_behaviors(read_behavior_csv(spark, csv_path), days), days))
+
+
+def _label(delivered: DataFrame, name: str) -> str:
+    """A delivery's name with a fingerprint of its rows, so that other rows under the same name are a new delivery."""
+    size, checksum = delivered.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*BEHAVIOR_COLUMNS)))).first()
+    return f"{name}-{size}-{checksum or 0}"
 
 
 def merge_delivery(warehouse: Warehouse, delivered: DataFrame, name: str) -> DataFrame:
     """Add the clean rows that the behavior table does not hold yet, and return them.
 
-    ``name`` identifies the delivery: a run under a name already merged changes nothing and returns the
-    rows that the first run added.
+    Merging the same rows under the same ``name`` again changes nothing, and returns what the first run added.
     """
-    return insert_missing(warehouse.behavior, delivered, BEHAVIOR_COLUMNS, "day", name)
+    return insert_missing(warehouse.behavior, delivered, BEHAVIOR_COLUMNS, _label(delivered, name))
 
 
 def apply_delivery(warehouse: Warehouse, delivered: DataFrame, name: str) -> DataFrame:
@@ -54,9 +57,10 @@ def apply_delivery(warehouse: Warehouse, delivered: DataFrame, name: str) -> Dat
     After a stop between the two tables, run it again under the same name. If the counters have been
     rebuilt since the merge, they hold the delivery already and are left alone.
     """
-    added = merge_delivery(warehouse, delivered, name)
-    if warehouse.behavior.version(name) > counted_version(warehouse):
-        warehouse.user_behavior_count.append(user_counts(added), name)
+    label = _label(delivered, name)
+    added = insert_missing(warehouse.behavior, delivered, BEHAVIOR_COLUMNS, label)
+    if warehouse.behavior.version(label) > counted_version(warehouse):
+        warehouse.user_behavior_count.append(user_counts(added), label)
     return added
 
 
@@ -66,14 +70,14 @@ def merge_report(before: DataFrame, delivered: DataFrame, after: DataFrame) -> D
     def per_day(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("day").agg(F.count("*").alias(name))
 
+    known = present_in(delivered, before.where(on_days_of(delivered)), BEHAVIOR_COLUMNS)
     added = F.col("rows_after") - F.col("rows_before")
-    known = F.col("delivered") - added
     return (
         per_day(after, "rows_after")
         .join(per_day(before, "rows_before"), "day", "left")
-        .join(per_day(delivered, "delivered"), "day", "left")
+        .join(per_day(known, "rows_known"), "day", "left")
         .fillna(0)
-        .select("day", "rows_before", known.alias("rows_known"), added.alias("rows_added"), "rows_after")
+        .select("day", "rows_before", "rows_known", added.alias("rows_added"), "rows_after")
     )
 
 

@@ -1,10 +1,18 @@
-"""Copies of warehouse tables in the session's catalog, where SQL clients find them by name."""
+"""Tables in the session's catalog, where SQL clients find them by name."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
+
+from shoptrail.analytics import counts, rfm
+from shoptrail.analytics.categories import join_listings
+from shoptrail.analytics.cleaning import drop_repeats_by_day, valid_behaviors
+from shoptrail.domain import EXPORT_DAYS, DayRange
+from shoptrail.session import run_together
 from shoptrail.sources.warehouse import Warehouse
 
 SERVING_TABLES = (
@@ -16,24 +24,57 @@ SERVING_TABLES = (
 )
 
 
+class Database:
+    """A database of the catalog, whose tables are ORC files under ``folder``."""
+
+    def __init__(self, spark: SparkSession, name: str, folder: str, buckets: int | None = None) -> None:
+        self.spark, self.name, self.folder = spark, name, folder
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder", {"name": name, "folder": folder})
+
+    def read(self, table: str) -> DataFrame:
+        """A table by its name."""
+        return self.spark.table(f"{self.name}.{table}")
+
+    def save(self, table: str, rows: DataFrame, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> None:
+        """Save rows in place of any earlier table of that name.
+
+        A table with a key is bucketed by it, by default into as many buckets as a shuffle has partitions. A
+        search by key then opens one file, and two tables with the same key join without a shuffle. Every
+        save goes to a new folder, so queries that still read an earlier one are not disturbed.
+        """
+        writer = rows.write
+        if key:
+            writer = rows.repartition(self.buckets, *key).write.bucketBy(self.buckets, list(key)).sortBy(list(key))
+        folder = f"{self.folder}/{table}/{uuid.uuid4().hex}"
+        writer.saveAsTable(f"{self.name}.{table}", "orc", "overwrite", list(partition_by), path=folder)
+
+
 def export_tables(
     warehouse: Warehouse, database: str, names: Iterable[str] = SERVING_TABLES, buckets: int | None = None
 ) -> None:
-    """Save tables as ORC under ``database.name``, in place of any earlier catalog table of that name.
-
-    A table with a key is bucketed by it, by default into as many buckets as a shuffle has partitions. A
-    search by key then opens one file, and two tables with the same key join without a shuffle. Every
-    export goes to a new folder, so queries that still read an earlier one are not disturbed.
-    """
-    spark = warehouse.spark
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    """Copy warehouse tables into a database of the catalog."""
+    target = Database(warehouse.spark, database, f"{warehouse.root}/exports", buckets)
     for name in names:
         table = warehouse.table(name)
-        if table.key:
-            key = list(table.key)
-            writer = table.read().repartition(buckets, *key).write.bucketBy(buckets, key).sortBy(key)
-        else:
-            writer = table.read().write
-        folder = f"{warehouse.root}/exports/{name}/{uuid.uuid4().hex}"
-        writer.saveAsTable(f"{database}.{name}", "orc", "overwrite", list(table.partition_by), path=folder)
+        target.save(name, table.read(), table.key, table.partition_by)
+
+
+def score_in_catalog(
+    database: Database, raw: DataFrame, categories: DataFrame, days: DayRange = EXPORT_DAYS, anchor: date | None = None
+) -> None:
+    """Build the five tables from raw behaviors to scored users, each from the ones before it as read by name.
+
+    Recency is measured to ``anchor``, by default the day after the range.
+    """
+    read, save, by_user = database.read, database.save, ["user_id"]
+
+    def score_buyers() -> None:
+        save("category_behavior", join_listings(read("behavior"), categories), partition_by=["day"])
+        save("user_score_merge", rfm.joined_buyer_scores(read("category_behavior"), anchor or days.day_after), by_user)
+
+    save("behavior", drop_repeats_by_day(valid_behaviors(raw, days), days), partition_by=["day"])
+    user_counts = counts.user_counts(read("behavior"))
+    run_together(database.spark, score_buyers, lambda: save("user_behavior_count", user_counts, by_user))
+    served = rfm.counts_with_scores(read("user_behavior_count"), read("user_score_merge"))
+    save("user_behavior_count_score", served, by_user)

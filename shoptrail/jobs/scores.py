@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics import rfm
 from shoptrail.domain import DayRange
-from shoptrail.functions.times import within
-from shoptrail.jobs.serving import with_archived
+from shoptrail.jobs.batch import store_live_scores
 from shoptrail.sources.warehouse import Warehouse
 
 
@@ -20,8 +19,7 @@ def rescore(warehouse: Warehouse, behaviors: DataFrame, categories: DataFrame, d
     Recency is measured to the day after. The result shows each buyer's ``previous_score`` as well.
     """
     previous = warehouse.user_score_merge.read().select("user_id", F.col("score").alias("previous_score"))
-    combined = with_archived(behaviors, warehouse.archive.read().where(within(days)))
-    refreshed = warehouse.user_score_merge.replace(rfm.buyer_scores(combined, categories, days.day_after))
+    refreshed = store_live_scores(warehouse, behaviors, categories, range(days.first_second, days.last_second + 1))
     return refreshed.join(previous, "user_id", "left")
 
 

@@ -5,51 +5,89 @@ from __future__ import annotations
 import uuid
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analytics import messages, searches
-from shoptrail.analytics.cleaning import drop_repeats
-from shoptrail.analytics.counts import category_counts
-from shoptrail.domain import BEHAVIOR_COLUMNS, BEHAVIORS, HOUR, MESSAGE_KEY, SCORE_COLUMNS
-from shoptrail.functions.counters import counter_total, flag_total, totals
+from shoptrail.domain import BEHAVIORS, HOUR, MESSAGE_KEY, SCORE_COLUMNS
+from shoptrail.functions.counters import counter_total, flag_increments, total, totals
 from shoptrail.functions.times import round_down
+from shoptrail.jobs.archive import fold_in
+from shoptrail.operators.joins import join_lookup
+from shoptrail.sources.tables import Table
 from shoptrail.sources.warehouse import Warehouse
 
-# Batch counts that include the live messages before some second carry that second in their label.
-_CUT_LABEL = "cut_"
+_stacked = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
 
-def _increments(warehouse: Warehouse, streamed: DataFrame) -> DataFrame:
+def _increments(warehouse: Warehouse, table: Table) -> DataFrame:
+    streamed = table.read(merged=False)
     return streamed.unionByName(warehouse.recovered_messages.read().select(*streamed.columns))
 
 
-def category_view(warehouse: Warehouse) -> DataFrame:
+def _parts(batch: Table, retired: Table, increments: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """The rows behind a view, each with its ``part``: ``batch``, ``live``, or ``retired`` by a reload."""
+    parts = [("live", increments)]
+    for label, rows in batch.writes() or [("", batch.read(0))]:
+        parts.append(("batch", rows))
+        if fold := fold_in(label):
+            parts.append(("retired", retired.read(fold.retired_version)))
+    rows = _stacked(rows.withColumn("part", F.lit(name)) for name, rows in parts)
+    return rows if keys is None else join_lookup(rows, keys, batch.key, "left_semi")
+
+
+def _counters(retires: Column) -> list[Column]:
+    """Aggregates of the parts: the four counters, and ``live_increments``. Retired ones are taken off if ``retires``."""
+
+    def net(value: Column, *parts: str) -> Column:
+        added, retired = (total(F.when(F.col("part").isin(*names), value)) for names in (parts, ["retired"]))
+        return added - F.when(retires, retired).otherwise(0)
+
+    counters = (net(F.col(name), "batch", "live").alias(name) for name in BEHAVIORS)
+    return [*counters, net(counter_total(), "live").alias("live_increments")]
+
+
+def _in_batch() -> Column:
+    return F.bool_or(F.col("part") == "batch")
+
+
+def category_view(warehouse: Warehouse, keys: DataFrame | None = None, live: bool = True) -> DataFrame:
     """Batch plus live counters per description; ``live_increments`` is the live part of all four.
 
-    A filter on ``category_desc`` reaches the files of both sides.
+    If ``keys`` is given, only its descriptions are added up. A filter on ``category_desc`` reaches the files of both
+    sides. Without ``live``, the result is what the live increments would be added to.
     """
-    live = _increments(warehouse, warehouse.category_increments.read()).withColumn("live_increments", counter_total())
-    for label, batch in warehouse.category_behavior_sum.writes():
-        if label.startswith(_CUT_LABEL):
-            live = live.where(F.col("hour_second") >= int(label.removeprefix(_CUT_LABEL)))
-        live = live.unionByName(batch, allowMissingColumns=True)
-    return live.groupBy("category_desc").agg(*totals(*BEHAVIORS, "live_increments"))
+    increments = _increments(warehouse, warehouse.category_increments).where(F.lit(live))
+    return (
+        _parts(warehouse.category_behavior_sum, warehouse.retired_categories, increments, keys)
+        .groupBy("category_desc")
+        .agg(*_counters(retires=F.lit(True)), _in_batch().alias("in_batch"))
+        .where(F.col("in_batch") | (F.col("live_increments") != 0))
+        .drop("in_batch")
+    )
 
 
-def user_view(warehouse: Warehouse) -> DataFrame:
-    """Batch plus live counters per user, with the batch scores.
+def user_view(warehouse: Warehouse, keys: DataFrame | None = None, live: bool = True) -> DataFrame:
+    """Like ``category_view`` per user, with the batch scores.
 
-    The batch side holds scored buyers only. Any other user shows live counts alone and null scores.
+    The batch side holds scored buyers only. Any other user shows live counts alone, of which a reload retires none,
+    and null scores.
     """
+    increments = _increments(warehouse, warehouse.user_increments).where(F.lit(live))
     return (
-        warehouse.user_behavior_count_score.read()
-        .unionByName(_increments(warehouse, warehouse.user_increments.read()), allowMissingColumns=True)
+        _parts(warehouse.user_behavior_count_score, warehouse.retired_users, increments, keys)
         .groupBy("user_id")
-        .agg(*totals(*BEHAVIORS), *(F.max(name).alias(name) for name in SCORE_COLUMNS))
+        .agg(*_counters(retires=_in_batch()), *(F.max(name).alias(name) for name in SCORE_COLUMNS))
+        .select("user_id", *BEHAVIORS, *SCORE_COLUMNS, "live_increments")
     )
 
 
+def answer(warehouse: Warehouse, requests: DataFrame, route: str) -> DataFrame:
+    """Answer the ``category`` or the ``user`` searches among requests. Only the keys asked for are added up."""
+    view = {"category": category_view, "user": user_view}[route]
+    return searches.answers(requests, route, view(warehouse, searches.asked_keys(searches.routed(requests), route)))
+
+
 def search(warehouse: Warehouse, category: str = "", user_id: str = "") -> DataFrame:
     """Answer one search as display text. A category goes before a user id, and neither gives no row.
 
@@ -60,25 +98,6 @@ def search(warehouse: Warehouse, category: str = "", user_id: str = "") -> DataF
     return searches.single_answer(user_id, "user", user_view(warehouse))
 
 
-def with_archived(behaviors: DataFrame, archived: DataFrame) -> DataFrame:
-    """Clean rows from batch behaviors and archived live ones. A row that is in both counts once."""
-    return drop_repeats(behaviors.select(*BEHAVIOR_COLUMNS).union(archived.select(*BEHAVIOR_COLUMNS)))
-
-
-def reload_category_counts(warehouse: Warehouse, behaviors: DataFrame, categories: DataFrame, cut_second: int) -> None:
-    """Rebuild the batch category counts with the archive before a cut, and retire the increments before it.
-
-    The counts and the cut are published by the same write, so a reader sees the old totals or the new
-    ones, and the stream can keep running. A message from before the cut that arrives after the reload is
-    archived and counts from the next reload on.
-    """
-    if cut_second % HOUR:
-        raise ValueError("increments are kept per hour, so the cut must be on the hour")
-    archived = warehouse.archive.read().where(F.col("behavior_timestamp") < cut_second)
-    counts = category_counts(with_archived(behaviors, archived), categories)
-    warehouse.category_behavior_sum.replace(counts, f"{_CUT_LABEL}{cut_second}")
-
-
 def quarantine(warehouse: Warehouse) -> DataFrame:
     """The rejected live messages that no redrive has recovered."""
     return warehouse.rejected_messages.read().join(warehouse.recovered_messages.read(), list(MESSAGE_KEY), "left_anti")
@@ -99,23 +118,33 @@ def redrive(warehouse: Warehouse, names: DataFrame) -> DataFrame:
 def audit(warehouse: Warehouse, retained: DataFrame) -> DataFrame:
     """Per hour of sending, the stored increments and rejects against a recount of the retained messages.
 
-    An hour is not ``balanced`` if the live job lost or doubled messages, has yet to consume some, or has
-    rejects that a redrive would now count.
+    Each counter of each description and of each user is compared. ``wrong_descriptions`` and ``wrong_users`` count
+    those that differ. An hour is not ``balanced`` if the live job lost, doubled or misfiled messages, has yet to
+    consume some, or has rejects that a redrive would now count. The recount goes by the present category map, so
+    the hours before a code was renamed differ too.
     """
     resolved = messages.resolve(messages.decode(retained), warehouse.category_id_desc.read())
-    counts, hour = F.col("reason").isNull(), round_down(F.unix_seconds("msg_time"), HOUR).alias("hour_second")
-    sides = [
-        resolved.select(
-            hour,
-            F.lit(1).alias("messages"),
-            F.when(counts, flag_total()).alias("due_increments"),
-            F.when(~counts, 1).alias("due_rejects"),
-        ),
-        _increments(warehouse, warehouse.category_increments.read()).select(
-            "hour_second", counter_total().alias("stored_increments")
-        ),
-        quarantine(warehouse).select(hour, F.lit(1).alias("stored_rejects")),
-    ]
-    ledger = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sides)
-    balanced = F.expr("due_increments = stored_increments AND due_rejects = stored_rejects")
-    return ledger.groupBy("hour_second").agg(*totals(*ledger.columns[1:])).withColumn("balanced", balanced)
+    hour, book = round_down(F.unix_seconds("msg_time"), HOUR).alias("hour_second"), F.col("book")
+    counted = F.create_map(F.lit("descriptions"), "category_desc", F.lit("users"), "user_id")
+    books = F.when(F.col("reason").isNull(), counted).otherwise(F.create_map(F.lit("rejects"), F.lit("")))
+    due = resolved.select(hour, F.explode(books).alias("book", "key"), *flag_increments(), F.lit(1).alias("sign"))
+    stored = {
+        "descriptions": _increments(warehouse, warehouse.category_increments).withColumnRenamed("category_desc", "key"),
+        "users": _increments(warehouse, warehouse.user_increments).withColumnRenamed("user_id", "key"),
+        "rejects": quarantine(warehouse).select(hour),
+    }
+    entries = _stacked([due, *(rows.withColumns({"book": F.lit(name), "sign": F.lit(-1)}) for name, rows in stored.items())])
+
+    is_due = F.col("sign") == 1
+    figures = {
+        "messages": F.count_if(is_due & (book != "users")),
+        "due_increments": total(F.when(is_due & (book == "descriptions"), counter_total())),
+        "due_rejects": F.count_if(is_due & (book == "rejects")),
+        "stored_increments": total(F.when(~is_due & (book == "descriptions"), counter_total())),
+        "stored_rejects": F.count_if(~is_due & (book == "rejects")),
+    }
+    differs = F.greatest(*(F.abs(total(F.col("sign") * F.col(name))) for name in BEHAVIORS)) > 0
+    figures |= {f"wrong_{name}": ((book == name) & differs).cast("long") for name in ("descriptions", "users")}
+    per_key = entries.groupBy("hour_second", "book", "key").agg(*(value.alias(name) for name, value in figures.items()))
+    balanced = F.expr("wrong_descriptions = 0 AND wrong_users = 0 AND due_rejects = stored_rejects")
+    return per_key.groupBy("hour_second").agg(*totals(*figures)).withColumn("balanced", balanced)

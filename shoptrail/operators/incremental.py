@@ -7,29 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MOST_PERIODS = 2_000
 
+def on_days_of(rows: DataFrame) -> Column:
+    """A filter that lets a scan skip every ``day`` on which none of the rows fall. The calendar bounds its size."""
+    numbers = rows.select(F.unix_date("day")).distinct().dropna().collect()
+    listed = ", ".join(f"date_from_unix_date({number})" for (number,) in numbers)
+    return F.expr(f"day IN ({listed or 'NULL'})")
 
-def in_periods_of(rows: DataFrame, period: str) -> Column:
-    """A filter that lets a scan skip the days, hours or other periods in which none of the rows fall.
 
-    Wrong clocks can scatter rows over any number of periods. Beyond ``MOST_PERIODS`` nothing is skipped.
-    """
-    touched = [value for (value,) in rows.select(period).distinct().take(MOST_PERIODS + 1)]
-    return F.col(period).isin(touched) if len(touched) <= MOST_PERIODS else F.lit(True)
-
-
-def near_periods_of(rows: DataFrame, period: str, length: int, reach: int) -> Column:
-    """Like ``in_periods_of`` for periods of ``length`` seconds, with those up to ``reach`` seconds away too."""
-    around = F.sequence(F.col(period) - reach, F.col(period) + reach, F.lit(length))
-    return in_periods_of(rows.select(F.explode(around).alias(period)), period)
+def present_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys the new rows have too. A small set of new rows travels to the table."""
+    return stored.join(rows.select(*keys), list(keys), "left_semi")
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys the stored table lacks. Keys are unique on both sides.
 
-    An anti join can only broadcast its right side, so it would shuffle the large table. Reducing that
-    table to the matches first lets a small set of rows travel to it instead.
+    An anti join can only broadcast its right side, so it would shuffle the large table. That table is therefore
+    reduced to the matches first.
     """
-    known = stored.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
-    return rows.join(known, list(keys), "left_anti")
+    return rows.join(present_in(rows, stored.select(*keys), keys), list(keys), "left_anti")

@@ -27,7 +27,7 @@ def publish_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each form that has all three ids as a JSON message, and return the topic's content."""
     topic = FolderTopic(scratch_path(spark, "topic"))
     topic.publish(encode_forms(Dataset(spark, data_dir).table("submit_requests")))
-    return topic.read(spark).select(F.col("msg_offset").alias("request_id"), "msg_value")
+    return topic.published(spark)
 
 
 PUBLISH_SUBMISSIONS_SQL = """
@@ -79,7 +79,7 @@ def stream_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     data.store_names()
     catch_up(data.warehouse, data.topic, [counters.count_users])
-    return data.warehouse.user_increments.read()
+    return serving.user_view(data.warehouse).select("user_id", *BEHAVIORS)
 
 
 STREAM_USER_COUNTS_SQL = f"WITH {sql.LIVE} SELECT user_id, {sql.FLAG_COUNTS} FROM counted GROUP BY 1"
@@ -174,7 +174,7 @@ SELECT day, count(*) AS row_count, {sql.TYPE_COUNTS}, count(DISTINCT user_id) AS
 def stream_trending_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most viewed items of each hour-long window, with a window starting every quarter hour."""
     data = Dataset(spark, data_dir)
-    catch_up(data.warehouse, data.topic, [trending.track_trending])
+    trending.start_trending(data.warehouse, data.topic, interval=None).awaitTermination()
     return trending.trending_items(data.warehouse)
 
 
@@ -191,7 +191,7 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live messages without retries, a retry being a message with the time and value of an earlier one."""
     data = Dataset(spark, data_dir)
     start_resend_filter(data.warehouse, data.topic, interval=None).awaitTermination()
-    return data.warehouse.first_copies.read().drop("hour_second")
+    return data.warehouse.first_copies.read()
 
 
 STREAM_DROP_RESENDS_SQL = """
@@ -218,7 +218,7 @@ FROM numbered GROUP BY user_id, visit"""
 def stream_cart_to_buy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live cart event, with whether and how soon the user bought the item within the hour."""
     data = Dataset(spark, data_dir)
-    catch_up(data.warehouse, data.topic, [carts.match_carts])
+    carts.start_cart_matching(data.warehouse, data.topic, interval=None).awaitTermination()
     return carts.cart_outcomes(data.warehouse)
 
 
@@ -232,14 +232,8 @@ WHERE cart.cart_val AND cart.item_id <> '' GROUP BY 1, 2, 3, 4"""
 
 
 def stream_freshness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per micro-batch and partition, how far the counters trail the topic while they work off a backlog.
-
-    The retained messages are the backlog. They are consumed in their order of arrival, a third at a time.
-    """
+    """Per micro-batch and partition, how far the counters trail the topic while the live job consumes it."""
     data = Dataset(spark, data_dir)
     data.store_names()
-    fetched = FolderTopic(scratch_path(spark, "topic"))
-    for wave in arrival_waves(data.topic.read(spark), 3):
-        fetched.append(wave)
-        catch_up(data.warehouse, fetched, [counters.count_both, freshness_monitor(data.topic)])
+    catch_up(data.warehouse, data.topic, [counters.count_both, freshness_monitor(data.topic)])
     return data.warehouse.freshness.read().drop("served_micros", "measured_at")

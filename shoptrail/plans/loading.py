@@ -1,16 +1,19 @@
-"""Loading and cleaning the raw inputs, and applying later deliveries."""
+"""Loading and cleaning the raw inputs, applying later deliveries, and loading tables for BI tools."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.analytics import categories, cleaning, counts
 from shoptrail.domain import EXPORT_DAYS
-from shoptrail.jobs import batch, deliveries
+from shoptrail.jobs import batch, deliveries, star
 from shoptrail.plans import sql_parts as sql
 from shoptrail.plans.dataset import Dataset
 from shoptrail.session import run_together
 from shoptrail.sources.csv_files import parse_behavior_lines
+from shoptrail.streaming.counters import archive_behaviors
+from shoptrail.streaming.runner import catch_up
 
 
 def ingest_behavior_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +47,7 @@ LOAD_CATEGORY_CSV_SQL = f"WITH {sql.CATEGORY_FILE} SELECT code, name FROM catego
 def join_behavior_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean behaviors with their descriptions, one row per listing of the category's code."""
     data = Dataset(spark, data_dir)
-    joined = categories.join_listings(data.clean, data.categories)
+    joined = categories.join_listings(cleaning.drop_repeats_by_day(data.valid), data.categories)
     return data.warehouse.category_behavior.replace(joined).drop("day")
 
 
@@ -97,7 +100,7 @@ def _stored_and_delivered(data: Dataset) -> list[DataFrame]:
     """Store the clean export as the behavior table, and read the later delivery from its CSV files."""
     return run_together(
         data.spark,
-        lambda: data.warehouse.behavior.replace(data.clean),
+        lambda: batch.store_behaviors(data.warehouse, data.table("behavior_log")),
         lambda: deliveries.stage_delivery(data.spark, data.csv_folder("behavior_lines")),
     )
 
@@ -179,3 +182,22 @@ SELECT category_desc, {sql.TYPE_COUNTS}, count(*) FILTER (came) AS moved_in, cou
 FROM (SELECT category_desc, behavior_type, outcome <> 'unchanged' AS came, false AS went FROM renamed
       UNION ALL SELECT previous_desc, NULL, false, true FROM renamed WHERE outcome = 'updated')
 GROUP BY 1"""
+
+
+def export_facts_and_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export and then the live archive as facts, and list every dimension member with its key and facts."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse
+    run_together(
+        spark,
+        lambda: star.load_facts(warehouse, data.valid, data.names, load=1),
+        lambda: catch_up(warehouse, data.topic, [archive_behaviors]),
+    )
+    earlier = star.members(warehouse).select("dimension", "source_id", F.col("member_key").alias("previous_key"))
+    star.load_facts(warehouse, warehouse.archive.read(), data.names, load=2)
+    return (
+        star.members(warehouse)
+        .join(earlier, ["dimension", "source_id"], "left")
+        .join(star.fact_counts(warehouse), ["dimension", "member_key"])
+        .select("dimension", "source_id", "member_key", "previous_key", "first_load", "category_desc", "fact_rows")
+    )

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.analytics import rfm
 from shoptrail.domain import EXPORT_DAYS, DayRange
-from shoptrail.jobs import scores
+from shoptrail.jobs import exports, scores
 from shoptrail.plans import sql_parts as sql
 from shoptrail.plans.dataset import Dataset
 from shoptrail.session import run_together
@@ -39,6 +41,19 @@ def user_behavior_count_score(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_BEHAVIOR_COUNT_SCORE_SQL = f"WITH {sql.BATCH} SELECT * FROM scored_sums"
 
 
+def score_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and score users through five catalog tables, and return the last with the number of all users."""
+    data = Dataset(spark, data_dir)
+    database = exports.Database(spark, f"shop_{uuid.uuid4().hex}", f"{data.warehouse.root}/catalog")
+    exports.score_in_catalog(database, data.table("behavior_log"), data.categories)
+    total_users = database.read("user_behavior_count").agg(F.count("*")).scalar()
+    return database.read("user_behavior_count_score").withColumn("total_users", total_users)
+
+
+SCORE_CATALOG_TABLES_SQL = f"""WITH {sql.BATCH}
+SELECT *, (SELECT count(*) FROM user_sums) AS total_users FROM scored_sums"""
+
+
 def top_scored_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five buyers with the highest score."""
     data = Dataset(spark, data_dir)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from shoptrail.analytics import messages, rfm, searches
 from shoptrail.analytics.counts import category_counts
 from shoptrail.domain import BEHAVIORS, SCORE_COLUMNS, midnight
-from shoptrail.jobs import serving
+from shoptrail.jobs import batch, serving
+from shoptrail.jobs.whole_shop import run_shop
 from shoptrail.plans import sql_parts as sql
 from shoptrail.plans.dataset import Dataset
 from shoptrail.session import run_together
@@ -60,7 +61,7 @@ MERGED_CATEGORY_VIEW_SQL = f"WITH {sql.VIEWS} SELECT * FROM category_view"
 
 def merged_user_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each served user's batch counters plus live increments, with the scores of the last batch run."""
-    return serving.user_view(_served(Dataset(spark, data_dir), [_load_users], [count_users]))
+    return serving.user_view(_served(Dataset(spark, data_dir), [_load_users], [count_users])).drop("live_increments")
 
 
 MERGED_USER_VIEW_SQL = f"WITH {sql.VIEWS} SELECT * FROM user_view"
@@ -69,8 +70,8 @@ MERGED_USER_VIEW_SQL = f"WITH {sql.VIEWS} SELECT * FROM user_view"
 def lookup_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category search, answered from the served totals as display text."""
     data = Dataset(spark, data_dir)
-    view = serving.category_view(_served(data, [_load_categories], [count_categories]))
-    return searches.answers(data.table("lookup_requests"), "category", view)
+    warehouse = _served(data, [_load_categories], [count_categories])
+    return serving.answer(warehouse, data.table("lookup_requests"), "category")
 
 
 _SHOWN = "CASE WHEN {0} = 0 THEN ' - ' ELSE coalesce({0}::VARCHAR, '') END AS {0}"
@@ -83,8 +84,7 @@ FROM lookup_requests LEFT JOIN category_view ON category_desc = category WHERE c
 def lookup_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user search, answered from the served totals and scores as display text."""
     data = Dataset(spark, data_dir)
-    view = serving.user_view(_served(data, [_load_users], [count_users]))
-    return searches.answers(data.table("lookup_requests"), "user", view)
+    return serving.answer(_served(data, [_load_users], [count_users]), data.table("lookup_requests"), "user")
 
 
 LOOKUP_USER_SQL = f"""WITH {sql.VIEWS}
@@ -131,7 +131,9 @@ missed AS (SELECT category, count(*) AS requests, lower(trim(category, ' ')) AS
 known AS (SELECT category_desc, pv, lower(trim(category_desc, ' ')) AS listed FROM category_view),
 matches AS (SELECT category, category_desc, pv, length(typed) + length(listed) - 2 * length(spelling) AS dropped
             FROM (SELECT *, {_SPELLINGS.format("typed")} FROM missed)
-            JOIN (SELECT *, {_SPELLINGS.format("listed")} FROM known) USING (spelling))
+            JOIN (SELECT *, {_SPELLINGS.format("listed")} FROM known) USING (spelling)
+            UNION ALL SELECT category, category_desc, pv, 0
+            FROM missed JOIN known ON nfc_normalize(typed) = nfc_normalize(listed))
 SELECT category, requests, first(category_desc ORDER BY dropped, pv DESC, category_desc) AS meant,
        min(dropped)::INT AS edits
 FROM missed LEFT JOIN matches USING (category) GROUP BY 1, 2"""
@@ -171,7 +173,7 @@ def stream_live_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(spark, data.store_names, partial(_load_categories, data), partial(_load_users, data))
     requests = stream_parquet(spark, input_path(data_dir, "lookup_requests"), SCHEMAS["lookup_requests"])
     start_live_searches(data.warehouse, data.topic, requests, interval=None).awaitTermination()
-    return data.warehouse.search_answers.read()
+    return data.warehouse.search_answers.read().drop("sent_micros")
 
 
 STREAM_LIVE_LOOKUPS_SQL = f"""WITH {_ANSWERS_WHEN_ASKED}
@@ -199,11 +201,37 @@ FROM (SELECT *, 0 AS added FROM category_sums
 GROUP BY 1"""
 
 
+def answer_from_files_and_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole system at once: batch tables from the CSV files, the forms counted live, every search answered."""
+    data = Dataset(spark, data_dir)
+    folders = run_together(spark, lambda: data.csv_folder("behavior_lines"), lambda: data.csv_folder("category_lines"))
+    topic = FolderTopic(scratch_path(spark, "topic"))
+    return run_shop(data.warehouse, *folders, topic, data.table("submit_requests"), data.table("lookup_requests"))
+
+
+ANSWER_FROM_FILES_AND_FORMS_SQL = f"""WITH {sql.DELIVERED}, {sql.CATEGORY_FILE},
+clean AS (FROM delivered), category_codes AS (FROM category_file), {sql.NAMES}, {sql.BATCH_TABLES}, {_SEARCHES},
+ticked AS (
+    SELECT category_desc, user_id, {sql.per_behavior("coalesce(form.{} <> '', false)::INT")}
+    FROM submit_requests form JOIN names USING (category_id)
+    WHERE user_id <> '' AND item_id <> '' AND concat(form.pv, form.fav, form.cart, form.buy) <> ''),
+served AS (
+    SELECT route, searched, {sql.SUMS}
+    FROM (SELECT 'category' AS route, category_desc AS searched, pv, fav, cart, buy FROM category_sums
+          UNION ALL SELECT 'user', user_id, pv, fav, cart, buy FROM scored_sums
+          UNION ALL SELECT unnest(['category', 'user']), unnest([category_desc, user_id]), pv, fav, cart, buy FROM ticked)
+    GROUP BY 1, 2)
+SELECT request_id, route, searched AS row_key, served.pv IS NOT NULL AS found,
+       {", ".join(map(_SHOWN.format, BEHAVIORS + SCORE_COLUMNS))}
+FROM searches LEFT JOIN served USING (route, searched)
+LEFT JOIN (SELECT 'user' AS route, user_id AS searched, * FROM scores) USING (route, searched) WHERE route <> 'none'"""
+
+
 def reload_batch_under_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served category totals after older live messages moved from the increments into the batch counts."""
     data = Dataset(spark, data_dir)
     warehouse = _served(data, [_load_categories], [side_by_side(count_categories, archive_behaviors)])
-    serving.reload_category_counts(warehouse, data.valid, data.categories, RELOAD_CUT)
+    batch.reload_categories(warehouse, data.valid, data.categories, RELOAD_CUT)
     return serving.category_view(warehouse)
 
 
@@ -218,6 +246,31 @@ SELECT category_desc, {sql.SUMS}, sum(live)::BIGINT AS live_increments
 FROM (SELECT *, 0 AS live FROM reloaded UNION ALL SELECT *, pv + fav + cart + buy FROM kept) GROUP BY 1"""
 
 
+def reload_users_under_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served user totals after older live messages moved into the batch counters and scores."""
+    data = Dataset(spark, data_dir)
+    warehouse = _served(data, [_load_users], [side_by_side(count_users, archive_behaviors)])
+    batch.reload_users(warehouse, data.valid, data.categories, RELOAD_CUT)
+    return serving.user_view(warehouse)
+
+
+_RELOADED_BUYERS = """
+    SELECT user_id, (DATE '2017-12-06' - max(day))::INT AS r, count(*)::INT AS f
+    FROM reloaded JOIN category_codes ON code = category_id WHERE behavior_type = 'buy' GROUP BY 1"""
+
+RELOAD_USERS_UNDER_STREAM_SQL = f"""WITH {sql.CLEAN}, {sql.LIVE}, {sql.ARCHIVE},
+reloaded AS (
+    SELECT {sql.FIVE_FIELDS}, day FROM clean UNION SELECT {sql.FIVE_FIELDS}, day FROM archive WHERE day < '2017-12-06'),
+scores AS ({sql.scored(_RELOADED_BUYERS)}),
+base AS (SELECT user_id, {sql.TYPE_COUNTS} FROM reloaded SEMI JOIN scores USING (user_id) GROUP BY 1),
+kept AS (
+    SELECT user_id, {sql.FLAG_COUNTS} FROM counted
+    WHERE msg_time >= '2017-12-06' OR user_id NOT IN (SELECT user_id FROM base) GROUP BY 1)
+SELECT user_id, {sql.SUMS}, {sql.SCORE_LIST}, sum(live)::BIGINT AS live_increments
+FROM (SELECT *, 0 AS live FROM base UNION ALL SELECT *, pv + fav + cart + buy FROM kept)
+LEFT JOIN scores USING (user_id) GROUP BY ALL"""
+
+
 def redrive_unknown_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per description, the quarantined messages that count after all because the newer file names their code."""
     data = Dataset(spark, data_dir)
@@ -233,7 +286,7 @@ WHERE flagged GROUP BY 1"""
 def audit_live_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, what the live job stored against a recount of the topic, to show nothing is lost or doubled."""
     data = Dataset(spark, data_dir)
-    warehouse = _served(data, [], [side_by_side(count_categories, set_aside_rejects)])
+    warehouse = _served(data, [], [side_by_side(count_categories, count_users, set_aside_rejects)])
     return serving.audit(warehouse, data.topic.read(spark))
 
 
@@ -241,5 +294,6 @@ AUDIT_LIVE_COUNTERS_SQL = f"""WITH {sql.LIVE}
 SELECT epoch(date_trunc('hour', behavior_topic.msg_time))::BIGINT AS hour_second, count(*) AS messages,
        coalesce(sum(pv_val::INT + fav_val::INT + cart_val::INT + buy_val::INT), 0)::BIGINT AS due_increments,
        count(*) - count(category_desc) AS due_rejects,
-       due_increments AS stored_increments, due_rejects AS stored_rejects, true AS balanced
+       due_increments AS stored_increments, due_rejects AS stored_rejects,
+       0::BIGINT AS wrong_descriptions, 0::BIGINT AS wrong_users, true AS balanced
 FROM behavior_topic LEFT JOIN counted USING (msg_partition, msg_offset) GROUP BY 1"""

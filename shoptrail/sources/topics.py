@@ -9,12 +9,12 @@ import json
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Literal, Protocol
+from typing import Literal, NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.sources.folders import path_exists
+from shoptrail.sources.folders import make_folder, path_exists
 from shoptrail.sources.tables import Table
 
 MESSAGE_SCHEMA = "msg_partition int, msg_offset bigint, msg_time timestamp, msg_value string"
@@ -22,14 +22,22 @@ MESSAGE_SCHEMA = "msg_partition int, msg_offset bigint, msg_time timestamp, msg_
 Start = Literal["earliest", "latest"]
 
 
+class Position(NamedTuple):
+    """How far a job has read: its checkpoint, its present micro-batch, and the highest offsets it has seen."""
+
+    checkpoint: str
+    batch: int
+    offsets: Mapping[int, int]
+
+
 class Topic(Protocol):
     """What the jobs need from a topic."""
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every retained message, from the beginning."""
 
-    def read_after(self, spark: SparkSession, offsets: Mapping[int, int]) -> DataFrame:
-        """The messages beyond the given offset of each partition, without scanning the topic's history."""
+    def backlog(self, spark: SparkSession, position: Position) -> DataFrame:
+        """The messages of all partitions that a job has yet to read, without scanning the topic's history."""
 
     def stream(self, spark: SparkSession, start: Start, checkpoint: str) -> DataFrame:
         """The messages as a stream. ``start`` applies only the first time a checkpoint is used."""
@@ -37,6 +45,9 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame) -> None:
         """Send rows of ``request_id``, ``requested_at`` and ``msg_value``."""
 
+    def published(self, spark: SparkSession) -> DataFrame:
+        """The ``request_id`` and ``msg_value`` of every retained message that ``publish`` sent."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -56,14 +67,16 @@ class KafkaTopic:
             "maxRecordsPerPartition": str(self.messages_per_task),
         }
 
-    def backlog_options(self, offsets: Mapping[int, int]) -> dict[str, str]:
-        """Options that read the given partitions, and no others, from just after the given offsets."""
-        options = self.source_options("earliest")
-        if offsets:
-            del options["subscribe"]
-            options["assign"] = json.dumps({self.name: sorted(offsets)})
-            options["startingOffsets"] = json.dumps({self.name: {key: last + 1 for key, last in offsets.items()}})
-        return options
+    def backlog_options(self, spark: SparkSession, position: Position) -> dict[str, str]:
+        """Options that read on from where a micro-batch ends.
+
+        The checkpoint records that for every partition, also for those that have not delivered a message yet.
+        """
+        ends = spark.read.text(f"{position.checkpoint}/offsets/{position.batch}").tail(1)[0].value
+        partitions = sorted(map(int, json.loads(ends)[self.name]))
+        options = self.source_options("earliest") | {"assign": json.dumps({self.name: partitions})}
+        del options["subscribe"]
+        return options | {"startingOffsets": ends}
 
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
@@ -78,8 +91,8 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return self.as_messages(spark.read.format("kafka").options(**self.source_options("earliest")).load())
 
-    def read_after(self, spark: SparkSession, offsets: Mapping[int, int]) -> DataFrame:
-        return self.as_messages(spark.read.format("kafka").options(**self.backlog_options(offsets)).load())
+    def backlog(self, spark: SparkSession, position: Position) -> DataFrame:
+        return self.as_messages(spark.read.format("kafka").options(**self.backlog_options(spark, position)).load())
 
     def stream(self, spark: SparkSession, start: Start, checkpoint: str) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self.source_options(start))
@@ -90,10 +103,10 @@ class KafkaTopic:
         writer = records.write.format("kafka").option("kafka.bootstrap.servers", self.brokers)
         writer.option("topic", self.name).save()
 
-
-def last_offsets(messages: DataFrame) -> dict[int, int]:
-    """The highest ``msg_offset`` of each partition. The topic's partition count bounds its size."""
-    return dict(messages.groupBy("msg_partition").agg(F.max("msg_offset")).collect())
+    def published(self, spark: SparkSession) -> DataFrame:
+        records = spark.read.format("kafka").options(**self.source_options("earliest")).load()
+        sent = records.select(F.col("key").cast("string").try_cast("long"), F.col("value").cast("string"))
+        return sent.toDF("request_id", "msg_value").dropna(subset="request_id")
 
 
 def _is_beyond(offsets: Mapping[int, int]) -> Column:
@@ -106,6 +119,17 @@ def _is_beyond(offsets: Mapping[int, int]) -> Column:
     return ~partition.isin(list(offsets)) | ((offset > min(offsets.values())) & (offset > limit))
 
 
+def _skipped_files(spark: SparkSession, checkpoint: str) -> Table:
+    return Table(spark, f"{checkpoint}/skipped", "file_path string")
+
+
+def _without_skipped_files(messages: DataFrame, checkpoint: str) -> DataFrame:
+    skipped = _skipped_files(messages.sparkSession, checkpoint)
+    if not skipped.exists():
+        return messages
+    return messages.select("*", "_metadata.file_path").join(skipped.read(), "file_path", "left_anti").drop("file_path")
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet files. A micro-batch takes ``files_per_batch`` files if set, else goes by size."""
@@ -118,34 +142,44 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
-    def read_after(self, spark: SparkSession, offsets: Mapping[int, int]) -> DataFrame:
-        return self.read(spark).where(_is_beyond(offsets))
+    def backlog(self, spark: SparkSession, position: Position) -> DataFrame:
+        return _without_skipped_files(self.read(spark), position.checkpoint).where(_is_beyond(position.offsets))
 
     def stream(self, spark: SparkSession, start: Start, checkpoint: str) -> DataFrame:
+        """``latest`` passes over the files that are there at the first start, so no later message can be lost."""
+        skipped = _skipped_files(spark, checkpoint)
+        if start == "latest" and not (skipped.exists() or path_exists(spark, f"{checkpoint}/metadata")):
+            skipped.replace(self._scan(spark, MESSAGE_SCHEMA).select("_metadata.file_path").distinct())
         messages = stream_parquet(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch, self.bytes_per_batch)
-        if start == "earliest":
-            return messages
-        skipped = Table(spark, f"{checkpoint}/skipped", "msg_partition int, msg_offset bigint")
-        if not skipped.exists():
-            backlog = self.read(spark) if path_exists(spark, self.path) else skipped.read()
-            skipped.replace(backlog.groupBy("msg_partition").agg(F.max("msg_offset").alias("msg_offset")))
-        return messages.where(_is_beyond(last_offsets(skipped.read())))
+        return _without_skipped_files(messages, checkpoint)
 
     def publish(self, messages: DataFrame) -> None:
-        """The request id is the offset: it is unique, and no task has to number a whole partition."""
+        """Offsets rise from one call to the next. They have gaps, so that no task has to number a whole partition."""
+        spark = messages.sparkSession
+        head = self.read(spark).agg(F.max("msg_offset")).first()[0] if path_exists(spark, self.path) else None
         self.append(
             messages.select(
                 F.pmod(F.hash("request_id"), F.lit(self.partitions)).alias("msg_partition"),
-                F.col("request_id").alias("msg_offset"),
+                (F.monotonically_increasing_id() + (head or 0) + 1).alias("msg_offset"),
                 F.col("requested_at").alias("msg_time"),
                 "msg_value",
+                "request_id",
             )
         )
 
+    def published(self, spark: SparkSession) -> DataFrame:
+        return self._scan(spark, "request_id bigint, msg_value string").dropna(subset="request_id")
+
     def append(self, messages: DataFrame) -> None:
         """Add messages that already have a partition and an offset, such as those of another topic."""
         messages.write.mode("append").parquet(self.path)
 
+    def _scan(self, spark: SparkSession, schema: str) -> DataFrame:
+        """Read the topic, creating it first if nothing was ever published."""
+        if not path_exists(spark, self.path):
+            make_folder(spark, self.path)
+        return spark.read.schema(schema).parquet(self.path)
+
 
 def open_topic(location: str) -> Topic:
     """The topic at ``kafka://host:port,host:port/name``, or else the folder topic at a path."""

@@ -15,6 +15,8 @@ _COUNTERS = "pv bigint, fav bigint, cart bigint, buy bigint"
 _RECENCY = "r int, r_rank int, r_score int"
 _SCORES = f"{_RECENCY}, f bigint, f_rank int, f_score int, score int"
 _MESSAGE_KEY = "msg_partition int, msg_offset bigint"
+_MEMBER = "source_id string, member_key bigint, first_load int"
+_TARGET = "route string, searched string"
 _ADD_UP = dict.fromkeys(BEHAVIORS, F.sum)
 
 
@@ -51,6 +53,7 @@ class Warehouse:
             "user_behavior_count_score",
             f"user_id string, {_COUNTERS}, {_RECENCY}, f int, f_rank int, f_score int, score int",
             key=["user_id"],
+            searched=True,
         )
         self.score_history = table(
             "score_history",
@@ -65,6 +68,22 @@ class Warehouse:
         self.visitor_sketches = table("visitor_sketches", "day date, source string, pv bigint, users binary")
         self.days_found = table("days_found", "day date, row_count bigint, in_range boolean")
         self.types_found = table("types_found", "behavior_type string, row_count bigint, is_known boolean")
+        # The live increments that a reload has folded into the batch counters, summed per key.
+        self.retired_categories = table(
+            "retired_categories", f"category_desc string, {_COUNTERS}", key=["category_desc"]
+        )
+        self.retired_users = table("retired_users", f"user_id string, {_COUNTERS}", key=["user_id"], searched=True)
+
+        # Written by the export for BI tools.
+        self.user_dimension = table("user_dimension", _MEMBER, key=["source_id"])
+        self.item_dimension = table("item_dimension", _MEMBER, key=["source_id"])
+        self.category_dimension = table("category_dimension", f"{_MEMBER}, category_desc string", key=["source_id"])
+        self.behavior_facts = table(
+            "behavior_facts",
+            "user_key bigint, item_key bigint, category_key bigint, "
+            "behavior_type string, behavior_timestamp bigint, day date",
+            partition_by=["day"],
+        )
 
         # Written by the streams.
         self.category_increments = table(
@@ -74,7 +93,11 @@ class Warehouse:
             merge=_ADD_UP,
         )
         self.user_increments = table(
-            "user_increments", f"user_id string, {_COUNTERS}", key=["user_id"], merge=_ADD_UP
+            "user_increments",
+            f"hour_second bigint, user_id string, {_COUNTERS}",
+            key=["user_id", "hour_second"],
+            merge=_ADD_UP,
+            searched=True,
         )
         self.rejected_messages = table("rejected_messages", f"{MESSAGE_SCHEMA}, reason string, note string")
         self.receipts = table(
@@ -86,17 +109,7 @@ class Warehouse:
             "behavior_date string, day date",
             partition_by=["day"],
         )
-        self.first_copies = table(
-            "first_copies",
-            "hour_second bigint, sent_micros bigint, msg_value string",
-            key=["hour_second", "sent_micros"],
-        )
-        self.item_views = table(
-            "item_views",
-            "quarter_second bigint, item_id string, view_count bigint",
-            key=["quarter_second", "item_id"],
-            merge={"view_count": F.sum},
-        )
+        self.first_copies = table("first_copies", "sent_micros bigint, msg_value string", key=["sent_micros"])
         self.trend_leaders = table(
             "trend_leaders",
             "window_second bigint, item_id string, view_count bigint",
@@ -109,35 +122,38 @@ class Warehouse:
             key=["user_id", "slot"],
             merge={"start": F.min, "end": F.max, "record_count": F.sum, **_ADD_UP},
         )
-        self.cart_events = table(
-            "cart_events",
-            f"hour_second bigint, {_MESSAGE_KEY}, user_id string, item_id string, sent_micros bigint, "
-            "cart_val boolean, buy_val boolean",
-            key=["hour_second"],
-        )
         self.cart_waits = table(
             "cart_waits",
             f"{_MESSAGE_KEY}, user_id string, item_id string, wait_micros bigint",
             key=[*MESSAGE_KEY, "user_id", "item_id"],
             merge={"wait_micros": F.min},
         )
-        self.daily_visitors = table("daily_visitors", "day date, user_id string", key=["day", "user_id"])
         self.daily_traffic = table(
             "daily_traffic",
             f"day date, row_count bigint, {_COUNTERS}, uv bigint",
             key=["day"],
             merge={"row_count": F.sum, **_ADD_UP, "uv": F.sum},
         )
+        self.search_increments = table(
+            "search_increments",
+            f"sent_micros bigint, {_TARGET}, {_COUNTERS}",
+            key=["sent_micros", "route", "searched"],
+            merge=_ADD_UP,
+        )
+        self.search_totals = table(
+            "search_totals", f"{_TARGET}, {_COUNTERS}", key=["route", "searched"], merge=_ADD_UP
+        )
         self.search_answers = table(
             "search_answers",
-            f"request_id bigint, route string, searched string, found boolean, {_COUNTERS}, score int",
-            key=["request_id"],
+            f"request_id bigint, {_TARGET}, found boolean, {_COUNTERS}, score int, sent_micros bigint",
+            key=["sent_micros", "request_id", "route", "searched"],
+            merge={"found": F.max, **_ADD_UP, "score": F.max},
         )
         self.freshness = table(
             "freshness",
             "batch_no bigint, msg_partition int, batch_messages bigint, served_messages bigint, "
             "served_offset bigint, head_offset bigint, messages_behind bigint, seconds_behind double, "
-            "served_micros bigint, measured_at timestamp",
+            "seconds_behind_before double, served_micros bigint, measured_at timestamp",
         )
 
         # Written by the redrive of rejected messages.

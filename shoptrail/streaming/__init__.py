@@ -1,7 +1,8 @@
 """Structured Streaming jobs.
 
-Messages can be more than a day late and must still count, so no job has a watermark. Instead of state
-that would grow without end in Spark's state store, each micro-batch is reduced to mergeable rows and
-appended to a warehouse table under its batch number. A replayed batch finds its number there and adds
-nothing, which with Spark's checkpoint makes every message count exactly once.
+Messages can be more than a day late and must still count, so no job has a watermark. Counters need no state: each
+micro-batch is reduced to mergeable rows. Jobs that must remember earlier messages keep keyed state on disk, in
+RocksDB, and touch only the keys of the batch. Either way the result is appended to a warehouse table under the
+batch's number. A replayed batch finds its number there and adds nothing, which with Spark's checkpoint makes every
+message count exactly once.
 """

@@ -4,43 +4,63 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.analytics.messages import is_item_record
+from shoptrail.analytics.messages import decode, is_item_record
 from shoptrail.domain import HOUR, MESSAGE_KEY, MICROS, MINUTE
 from shoptrail.functions.times import round_down
-from shoptrail.operators.incremental import near_periods_of
-from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.ordered import as_of
+from shoptrail.sources.topics import Topic
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.runner import MicroBatch
+from shoptrail.streaming.runner import DEFAULT_INTERVAL, MicroBatch, messages_for, start_stream, updating_state
 
+_JOB = "carts"
 _PAIR = ["user_id", "item_id"]
+_SLOT = 2 * MINUTE
 
 
-def _waits(events: DataFrame) -> DataFrame:
-    """Each cart with the time to the user's next purchase of the item, if that is within the hour.
+def _slots(records: DataFrame) -> DataFrame:
+    """Per user, item and slot: its ``carts``, the times of its ``buys``, and the ``next_buy`` in the hour after it."""
+    events = records.where(is_item_record() & (F.col("cart_val") | F.col("buy_val")))
+    home, sent = round_down("sent_second", _SLOT), F.col("sent_micros")
+    reached = F.sequence(F.when(F.col("buy_val"), home - HOUR).otherwise(home), home, F.lit(_SLOT))
+    at_home = F.col("slot") == home
+    return (
+        events.withColumn("slot", F.explode(reached))
+        .groupBy(*_PAIR, "slot")
+        .agg(
+            F.collect_list(F.when(at_home & F.col("cart_val"), F.struct(*MESSAGE_KEY, sent))).alias("carts"),
+            F.collect_set(F.when(at_home & F.col("buy_val"), sent)).alias("buys"),
+            F.min(F.when(~at_home, sent)).alias("next_buy"),
+        )
+    )
 
-    This is an as-of lookup with time reversed, so carts and purchases are never paired up.
+
+@updating_state
+def _report_waits(batch: MicroBatch) -> None:
+    """Store each cart of the changed slots with the time to the next purchase, if that is within the hour.
+
+    This is an as-of lookup with time reversed, so carts and purchases are never paired up. A further purchase can
+    only shorten a cart's wait, so the table keeps the smallest wait reported.
     """
-    timed = events.withColumn("countdown", -F.col("sent_micros"))
-    buys = timed.where("buy_val").withColumnRenamed("sent_micros", "buy_micros")
-    carts = as_of(timed.where("cart_val"), buys, _PAIR, "countdown", MINUTE * MICROS, {"buy_micros": F.min})
+    slots = batch.rows.where(F.size("carts") > 0)
+    carts = slots.select(*_PAIR, F.inline("carts")).withColumn("countdown", -F.col("sent_micros"))
+    buys = slots.select(*_PAIR, F.explode(F.array_append("buys", F.col("next_buy"))).alias("buy_micros")).dropna()
+    buys = buys.withColumn("countdown", -F.col("buy_micros"))
+    matched = as_of(carts, buys, _PAIR, "countdown", MINUTE * MICROS, {"buy_micros": F.min})
     wait = F.col("buy_micros") - F.col("sent_micros")
-    return carts.withColumn("wait_micros", F.when(wait <= HOUR * MICROS, wait))
+    batch.append(batch.warehouse.cart_waits, matched.withColumn("wait_micros", F.when(wait <= HOUR * MICROS, wait)))
 
 
-def match_carts(batch: MicroBatch) -> None:
-    """Store the batch's carts and purchases, and match them with stored ones from the hours around them.
+def start_cart_matching(
+    warehouse: Warehouse, topic: Topic, interval: float | None = DEFAULT_INTERVAL
+) -> StreamingQuery:
+    """Match carts and purchases, whichever arrives first.
 
-    A further purchase can only shorten a cart's wait, so the table keeps the smallest wait reported.
+    One entry of the stream's state holds what one user did with one item in two minutes. A batch reads only the
+    entries that its own messages touch.
     """
-    warehouse = batch.warehouse
-    events = batch.rows.where(is_item_record() & (F.col("cart_val") | F.col("buy_val")))
-    fresh = warehouse.cart_events.append(events.withColumn("hour_second", round_down("sent_second", HOUR)), batch.label)
-
-    nearby = warehouse.cart_events.read().where(near_periods_of(fresh, "hour_second", HOUR, reach=HOUR))
-    affected = join_lookup(nearby, fresh.select(*_PAIR).distinct(), _PAIR, "left_semi")
-    warehouse.cart_waits.append(_waits(affected), batch.label)
+    return start_stream(_slots(decode(messages_for(warehouse, topic, _JOB))), warehouse, _JOB, _report_waits, interval)
 
 
 def cart_outcomes(warehouse: Warehouse) -> DataFrame:

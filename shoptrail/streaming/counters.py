@@ -8,12 +8,12 @@ from shoptrail.streaming.runner import MicroBatch, side_by_side
 
 def count_categories(batch: MicroBatch) -> None:
     """Raise the counters of each description, per hour of sending. A late message corrects its own hour."""
-    batch.warehouse.category_increments.append(messages.increments(batch.rows), batch.label)
+    batch.append(batch.warehouse.category_increments, messages.increments(batch.rows))
 
 
 def count_users(batch: MicroBatch) -> None:
-    """Raise the counters of each user. Like the category counters, they skip unknown categories."""
-    batch.warehouse.user_increments.append(messages.increments(batch.rows), batch.label)
+    """Raise the counters of each user, per hour of sending. Like the category counters, they skip unknown categories."""
+    batch.append(batch.warehouse.user_increments, messages.increments(batch.rows))
 
 
 count_both = side_by_side(count_categories, count_users)
@@ -21,17 +21,17 @@ count_both = side_by_side(count_categories, count_users)
 
 def set_aside_rejects(batch: MicroBatch) -> None:
     """Put every message that moves no counter into quarantine, with the reason."""
-    batch.warehouse.rejected_messages.append(messages.rejects(batch.rows), batch.label)
+    batch.append(batch.warehouse.rejected_messages, messages.rejects(batch.rows))
 
 
 def archive_behaviors(batch: MicroBatch) -> None:
     """Keep the messages as behavior rows, for later batch runs to include."""
-    batch.warehouse.archive.append(messages.as_behaviors(batch.rows), batch.label)
+    batch.append(batch.warehouse.archive, messages.as_behaviors(batch.rows))
 
 
 def keep_receipts(batch: MicroBatch) -> None:
     """Record what became of every message, so that a sender can ask about any offset."""
-    batch.warehouse.receipts.append(messages.receipts(batch.rows), batch.label)
+    batch.append(batch.warehouse.receipts, messages.receipts(batch.rows))
 
 
 def print_sample(batch: MicroBatch) -> None:

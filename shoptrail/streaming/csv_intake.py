@@ -1,38 +1,64 @@
-"""Continuous loading of behavior CSV files as they land in a folder."""
+"""Continuous loading of behavior CSV files as they land in a folder.
+
+The stream's state knows every row and every day's visitors, so a batch reads nothing of the behavior table. That
+holds while no other job writes the table. Once one has, the next start begins a new run, whose first batch fills a
+new state from the table and the folder and counts the daily figures afresh.
+"""
 
 from __future__ import annotations
 
+import re
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.analytics.cleaning import drop_repeats, valid_behaviors
-from shoptrail.domain import EXPORT_DAYS, DayRange
+from shoptrail.analytics.cleaning import is_complete, valid_behaviors, with_dates
+from shoptrail.domain import BEHAVIOR_COLUMNS, DAY, EXPORT_DAYS, DayRange
 from shoptrail.functions.counters import type_counts
-from shoptrail.jobs.deliveries import insert_missing, merge_delivery
+from shoptrail.functions.times import round_down
+from shoptrail.jobs.deliveries import insert_missing
 from shoptrail.sources.csv_files import stream_behavior_csv
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.runner import DEFAULT_INTERVAL, MicroBatch, start_stream
+from shoptrail.streaming.runner import DEFAULT_INTERVAL, MicroBatch, start_stream, updating_state
+
+_JOB = "csv-after-{}"
+
 
+def _last_foreign_version(warehouse: Warehouse) -> int:
+    """The version at which another job last left the behavior table. It names the run that followed."""
+    own = re.fullmatch(_JOB.format(r"(\d+)_\d+"), warehouse.behavior.label())
+    return int(own[1]) if own else warehouse.behavior.version()
+
+
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, and each user once per day as a row without a ``behavior_type``."""
+    is_row = F.col("is_row")
+    doubled = rows.withColumn("is_row", F.explode(F.lit([True, False]))).select(
+        "user_id",
+        *(F.when(is_row, F.col(name)).alias(name) for name in ("item_id", "category_id", "behavior_type")),
+        F.when(is_row, F.col("behavior_timestamp")).otherwise(round_down("behavior_timestamp", DAY)),
+    )
+    return with_dates(doubled.toDF(*BEHAVIOR_COLUMNS).dropDuplicates())
 
-def load_rows(batch: MicroBatch) -> None:
-    """Add a batch's new rows to the behavior table and to the figures in ``daily_traffic``.
 
-    Visitors stay exact because only users not yet seen on a day add to its ``uv``. The first batch also
-    counts what the behavior table held before.
-    """
+@updating_state
+def _load(batch: MicroBatch) -> None:
     warehouse = batch.warehouse
-    added = merge_delivery(warehouse, drop_repeats(batch.rows), batch.label)
-    uncounted = added if warehouse.daily_traffic.exists() else warehouse.behavior.read()
-
-    visitors = uncounted.select("day", "user_id").distinct()
-    newcomers = insert_missing(warehouse.daily_visitors, visitors, visitors.columns, "day", batch.label)
-    growth = (
-        uncounted.groupBy("day")
-        .agg(F.count("*").alias("row_count"), *type_counts())
-        .join(newcomers.groupBy("day").agg(F.count("*").alias("uv")), "day", "left")
-        .fillna({"uv": 0})
+    if batch.job != _JOB.format(_last_foreign_version(warehouse)):
+        raise RuntimeError("another job wrote the behavior table; start the intake again to take that in")
+    added = batch.rows.where(F.col("behavior_type").isNotNull()).hint("rebalance", "day")
+    growth = batch.rows.groupBy("day").agg(
+        F.count("behavior_type").alias("row_count"),
+        *type_counts(),
+        F.count_if(F.col("behavior_type").isNull()).alias("uv"),
     )
-    warehouse.daily_traffic.append(growth, batch.label)
+    if batch.number:
+        warehouse.behavior.append(added, batch.label)
+        warehouse.daily_traffic.append(growth, batch.label)
+    else:
+        insert_missing(warehouse.behavior, added, BEHAVIOR_COLUMNS, batch.label)
+        warehouse.daily_traffic.replace(growth, batch.label)
 
 
 def start_csv_intake(
@@ -42,6 +68,9 @@ def start_csv_intake(
     files_per_batch: int = 10_000,
     interval: float | None = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
-    """Watch a folder and load each file once, also across restarts."""
-    rows = valid_behaviors(stream_behavior_csv(warehouse.spark, folder, files_per_batch), days)
-    return start_stream(rows, warehouse, "csv", load_rows, interval)
+    """Watch a folder, add its new rows to the behavior table, and keep that table's ``daily_traffic`` exact."""
+    version = _last_foreign_version(warehouse)
+    stored = warehouse.behavior.stream(version).where(is_complete())
+    landed = valid_behaviors(stream_behavior_csv(warehouse.spark, folder, files_per_batch), days)
+    rows = landed.select(*BEHAVIOR_COLUMNS).union(stored.select(*BEHAVIOR_COLUMNS))
+    return start_stream(_first_sightings(rows), warehouse, _JOB.format(version), _load, interval)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.domain import MESSAGE_KEY, MICROS
 from shoptrail.functions.counters import total
 from shoptrail.session import cached
-from shoptrail.sources.topics import Topic
+from shoptrail.sources.topics import Position, Topic
 from shoptrail.streaming.runner import MicroBatch, Step
 
 
@@ -24,16 +24,17 @@ def _served_positions(batch: MicroBatch) -> DataFrame:
             (F.count("msg_offset") + total("served_messages")).alias("served_messages"),
             F.max(F.coalesce("msg_offset", "served_offset")).alias("served_offset"),
             F.max(F.coalesce("sent_micros", "served_micros")).alias("served_micros"),
+            F.min("sent_micros").alias("oldest_in_batch"),
         )
     )
 
 
-def _backlog(topic: Topic, positions: DataFrame) -> DataFrame:
+def _backlog(topic: Topic, batch: MicroBatch, positions: DataFrame) -> DataFrame:
     """Per partition, the number, last offset and time span of the messages that are not served yet."""
     # One row per partition of the topic.
     offsets = dict(positions.select("msg_partition", "served_offset").dropna().collect())
     return (
-        topic.read_after(positions.sparkSession, offsets)
+        topic.backlog(positions.sparkSession, Position(batch.warehouse.checkpoint(batch.job), batch.number, offsets))
         .groupBy("msg_partition")
         .agg(
             F.count("*").alias("messages_behind"),
@@ -49,22 +50,26 @@ def freshness_monitor(topic: Topic) -> Step:
 
     ``messages_behind`` counts the messages beyond the highest served offset. ``seconds_behind`` is how
     long before the partition's newest message the oldest of them was sent, and 0 when none is waiting.
+    ``seconds_behind_before`` is the same with the batch's own messages still waiting: the lag at its worst.
     A measurement reads only the offsets and times of the waiting messages.
     """
 
     def measure(batch: MicroBatch) -> None:
+        head_micros = F.greatest("newest", "served_micros")
         figures = {
             "batch_no": F.lit(batch.number),
             "head_offset": F.coalesce("head_offset", "served_offset"),
-            "seconds_behind": (F.greatest("newest", "served_micros") - F.col("oldest")) / MICROS,
+            "seconds_behind": (head_micros - F.col("oldest")) / MICROS,
+            "seconds_behind_before": (head_micros - F.least("oldest", "oldest_in_batch")) / MICROS,
             "measured_at": F.current_timestamp(),
         }
         with cached(_served_positions(batch)) as positions:
             lag = (
-                positions.join(_backlog(topic, positions), "msg_partition", "full")
+                positions.join(_backlog(topic, batch, positions), "msg_partition", "full")
                 .withColumns(figures)
-                .fillna(0, ["batch_messages", "served_messages", "messages_behind", "seconds_behind"])
+                .fillna(0, ["batch_messages", "served_messages", "messages_behind"])
+                .fillna(0, ["seconds_behind", "seconds_behind_before"])
             )
-            batch.warehouse.freshness.append(lag, batch.label)
+            batch.append(batch.warehouse.freshness, lag)
 
     return measure

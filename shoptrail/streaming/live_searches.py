@@ -1,4 +1,9 @@
-"""Answers to a stream of searches, given while live messages keep changing the totals."""
+"""Answers to a stream of searches, given while live messages keep changing the totals.
+
+A search is answered at once from the messages that have arrived. Messages that were sent before it but arrive
+later are then added to its stored answer. Each answer thus ends as the totals at the time of the search, however
+the two sources fall into micro-batches.
+"""
 
 from __future__ import annotations
 
@@ -7,45 +12,65 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.analytics import messages
-from shoptrail.analytics.searches import on_route, routed, totals_when_asked
-from shoptrail.domain import BEHAVIORS
+from shoptrail.analytics.searches import asked_keys, on_route, routed, totals_when_asked
+from shoptrail.domain import BEHAVIORS, MICROS, MINUTE
+from shoptrail.functions.counters import counter_total, totals
 from shoptrail.jobs.serving import category_view, user_view
 from shoptrail.operators.joins import join_lookup
+from shoptrail.operators.ordered import as_of
+from shoptrail.session import cached
 from shoptrail.sources.topics import Topic
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.counters import count_both
-from shoptrail.streaming.runner import DEFAULT_INTERVAL, MicroBatch, on_resolved_messages, start_stream
+from shoptrail.streaming.runner import DEFAULT_INTERVAL, MicroBatch, messages_for, on_resolved_messages, start_stream
 
 _JOB = "searches"
+_TARGET = ["route", "searched"]
 
 
-def answer_searches(batch: MicroBatch) -> None:
-    """Answer the batch's searches from the served totals plus the batch's messages sent before each search.
+def _first_answers(warehouse: Warehouse, searches: DataFrame) -> DataFrame:
+    """Answer new searches. Only increments sent since the earliest of them are read one by one."""
+    earliest = searches.agg(F.unix_micros(F.min("requested_at"))).first()[0]
+    recent = warehouse.search_increments.read(merged=False).where(F.col("sent_micros") > F.lit(earliest))
+    taken_back = recent.select(*_TARGET, *((-F.col(name)).alias(name) for name in BEHAVIORS))
+    older = warehouse.search_totals.read(merged=False).unionByName(taken_back)
+    parts = join_lookup(older, searches.select(*_TARGET).distinct(), _TARGET, "left_semi")
+    for route, view in (("category", category_view), ("user", user_view)):
+        batch_totals = on_route(view(warehouse, asked_keys(searches, route), live=False), route)
+        parts = parts.unionByName(batch_totals.withColumn("in_batch", F.lit(True)), allowMissingColumns=True)
+    opening = parts.groupBy(*_TARGET).agg(*totals(*BEHAVIORS), *(F.max(name).alias(name) for name in ("score", "in_batch")))
+    return totals_when_asked(searches, opening.where(F.col("in_batch") | (counter_total() > 0)), recent)
 
-    It runs before the counters take the batch in, so a replay never sees a message on both sides.
-    """
-    warehouse = batch.warehouse
-    searches = batch.rows.where(F.col("searched").isNotNull()).select("request_id", "requested_at", "route", "searched")
-    asked_users = searches.where(F.col("route") == "user").select(F.col("searched").alias("user_id")).distinct()
 
-    def both_routes(categories: DataFrame, users: DataFrame, extra: str) -> DataFrame:
-        users = on_route(join_lookup(users, asked_users, ["user_id"], "left_semi"), "user")
-        stacked = on_route(categories, "category").unionByName(users, allowMissingColumns=True)
-        return stacked.select("route", "searched", *BEHAVIORS, extra)
+def _corrections(warehouse: Warehouse, increments: DataFrame) -> DataFrame:
+    """What new increments add to the answers given before. Only answers since the earliest of them are read."""
+    earliest = increments.agg(F.min("sent_micros")).first()[0]
+    answered = warehouse.search_answers.read().where(F.col("sent_micros") >= F.lit(earliest))
+    probes = answered.select("request_id", *_TARGET, "sent_micros")
+    added = as_of(probes, increments, _TARGET, "sent_micros", MINUTE * MICROS, dict.fromkeys(BEHAVIORS, F.sum))
+    return added.dropna(subset="pv")
+
+
+def _answer_searches(batch: MicroBatch) -> None:
+    warehouse = batch.warehouse
+    with cached(batch.rows):
+        targets = F.stack(F.lit(2), F.lit("category"), "category_desc", F.lit("user"), "user_id").alias(*_TARGET)
+        timed = messages.increments(batch.rows).select("sent_micros", targets, *BEHAVIORS)
+        increments = batch.append(warehouse.search_increments, timed)
+        batch.append(warehouse.search_totals, increments)
 
-    increments = messages.increments(batch.rows)
-    served = both_routes(category_view(warehouse), user_view(warehouse), "score")
-    answers = totals_when_asked(searches, served, both_routes(increments, increments, "sent_micros"))
-    warehouse.search_answers.append(answers.withColumn("found", F.col("pv").isNotNull()), batch.label)
+        searches = batch.rows.where(F.col("searched").isNotNull()).select("request_id", "requested_at", *_TARGET)
+        corrections = _corrections(warehouse, increments)
+        answers = _first_answers(warehouse, searches).unionByName(corrections, allowMissingColumns=True)
+        batch.append(warehouse.search_answers, answers.withColumn("found", F.col("pv").isNotNull()))
 
 
 def start_live_searches(
     warehouse: Warehouse, topic: Topic, requests: DataFrame, interval: float | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Keep both counter tables and answer a stream of requests into ``search_answers``, in one job.
+    """Answer a stream of requests into ``search_answers``. Requests that ask for nothing get no answer.
 
-    It takes the place of a live job with the two counting steps. Requests that ask for nothing get no answer.
+    The job tallies the topic in tables of its own, so it can run before, after or beside the live job.
     """
-    records = messages.decode(topic.stream(warehouse.spark, "earliest", warehouse.checkpoint(_JOB)))
+    records = messages.decode(messages_for(warehouse, topic, _JOB))
     events = records.unionByName(routed(requests), allowMissingColumns=True)
-    return start_stream(events, warehouse, _JOB, on_resolved_messages([answer_searches, count_both]), interval)
+    return start_stream(events, warehouse, _JOB, on_resolved_messages([_answer_searches]), interval)

@@ -5,37 +5,27 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.domain import HOUR
 from shoptrail.functions.text import filled
-from shoptrail.functions.times import round_down
-from shoptrail.jobs.deliveries import insert_missing
 from shoptrail.sources.topics import Topic
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.runner import DEFAULT_INTERVAL, MicroBatch, start_stream
+from shoptrail.streaming.runner import DEFAULT_INTERVAL, MicroBatch, messages_for, start_stream, updating_state
 
 _JOB = "resends"
 
 
-def pass_first_copies(batch: MicroBatch) -> None:
-    """Append each distinct pair of time and non-empty value to ``first_copies`` once.
-
-    A retry carries the time of its original, so however late it comes, only that hour has to be checked.
-    """
-    submissions = (
-        batch.rows.where(filled("msg_value"))
-        .select(
-            round_down(F.unix_seconds("msg_time"), HOUR).alias("hour_second"),
-            F.unix_micros("msg_time").alias("sent_micros"),
-            "msg_value",
-        )
-        .distinct()
-    )
-    insert_missing(batch.warehouse.first_copies, submissions, submissions.columns, "hour_second", batch.label)
+@updating_state
+def _pass_on(batch: MicroBatch) -> None:
+    batch.append(batch.warehouse.first_copies, batch.rows)
 
 
 def start_resend_filter(
     warehouse: Warehouse, topic: Topic, interval: float | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Run ``pass_first_copies`` as a job of its own, which does not parse the messages."""
-    messages = topic.stream(warehouse.spark, "earliest", warehouse.checkpoint(_JOB))
-    return start_stream(messages, warehouse, _JOB, pass_first_copies, interval)
+    """Append each distinct pair of time and non-empty value to ``first_copies`` once, without parsing it.
+
+    The state holds the time and a digest of each pair and never expires, so a retry may come however late.
+    """
+    sent = messages_for(warehouse, topic, _JOB).where(filled("msg_value"))
+    digest = F.unhex(F.sha2("msg_value", 256)).alias("digest")
+    keyed = sent.select(F.unix_micros("msg_time").alias("sent_micros"), digest, "msg_value")
+    return start_stream(keyed.dropDuplicates(["sent_micros", "digest"]), warehouse, _JOB, _pass_on, interval)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.analytics.messages import decode, resolve
-from shoptrail.session import cached, run_together
+from shoptrail.session import cached, run_together, state_on_disk
+from shoptrail.sources.tables import Table
 from shoptrail.sources.topics import Start, Topic
 from shoptrail.sources.warehouse import Warehouse
 
@@ -32,6 +33,18 @@ class MicroBatch:
         """The label for this batch's appends. It is the same when the batch is replayed."""
         return f"{self.job}_{self.number}"
 
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows to a table once, and return them. A table belongs to the first job that fills it."""
+        if (newest := last_batch(table)) and newest[0] != self.job:
+            raise ValueError(f"job {newest[0]!r} keeps {table.path}; {self.job!r} would count its messages again")
+        return table.append(rows, self.label)
+
+
+def last_batch(table: Table) -> tuple[str, int] | None:
+    """The job that last added to a table and the number of its micro-batch, if a stream did."""
+    job, _, number = table.label().rpartition("_")
+    return (job, int(number)) if job and number.isdigit() else None
+
 
 Step = Callable[[MicroBatch], None]
 
@@ -67,16 +80,35 @@ def start_stream(
     """Run a step on a micro-batch every ``interval`` seconds.
 
     With ``interval=None`` the stream works off what has arrived and ends. A job resumes where the last
-    one of its name stopped.
+    one of its name stopped. If the stream aggregates, a batch holds the rows that changed.
     """
 
     def handle(rows: DataFrame, number: int) -> None:
         step(MicroBatch(warehouse, job, number, rows))
 
+    trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval * 1000:.0f} milliseconds"}
     writer = stream.writeStream.option("checkpointLocation", warehouse.checkpoint(job)).foreachBatch(handle)
-    if interval is None:
-        return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{round(interval * 1000)} milliseconds").start()
+    with state_on_disk(stream.sparkSession):
+        return writer.outputMode("update").trigger(**trigger).start()
+
+
+def updating_state(step: Step) -> Step:
+    """A step for a stream with keyed state, which Spark updates by computing the batch: once, and in full.
+
+    Without this, a replayed batch whose appends are already there would not be computed at all.
+    """
+
+    def run(batch: MicroBatch) -> None:
+        with cached(batch.rows):
+            batch.rows.count()
+            step(batch)
+
+    return run
+
+
+def messages_for(warehouse: Warehouse, topic: Topic, job: str, start: Start = "earliest") -> DataFrame:
+    """A topic as the stream of one job."""
+    return topic.stream(warehouse.spark, start, warehouse.checkpoint(job))
 
 
 def start_live_job(
@@ -88,8 +120,8 @@ def start_live_job(
     interval: float | None = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Consume a topic, decoding each message once for all steps. ``start`` matters only on the first run."""
-    messages = topic.stream(warehouse.spark, start, warehouse.checkpoint(job))
-    return start_stream(decode(messages), warehouse, job, on_resolved_messages(steps), interval)
+    records = decode(messages_for(warehouse, topic, job, start))
+    return start_stream(records, warehouse, job, on_resolved_messages(steps), interval)
 
 
 def catch_up(warehouse: Warehouse, topic: Topic, steps: Sequence[Step], job: str = "live") -> None:

@@ -4,46 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.analytics.messages import is_item_record
+from shoptrail.analytics.messages import decode, is_item_record
 from shoptrail.domain import HOUR, MINUTE
 from shoptrail.functions.times import round_down
-from shoptrail.operators.incremental import near_periods_of
 from shoptrail.operators.ranking import top
+from shoptrail.sources.topics import Topic
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.runner import MicroBatch
+from shoptrail.streaming.runner import DEFAULT_INTERVAL, MicroBatch, messages_for, start_stream, updating_state
 
 PLACES = 5
+_JOB = "trending"
 _QUARTER = 15 * MINUTE
-# Two quarters share a window if they start at most this far apart.
-_REACH = HOUR - _QUARTER
 
 
 def _leaders(window_counts: DataFrame) -> DataFrame:
     return top(window_counts, [F.desc("view_count"), "item_id"], PLACES, ["window_second"])
 
 
-def track_trending(batch: MicroBatch) -> None:
-    """Count views per item and quarter hour, and enter the batch's best items into their windows' races.
+@updating_state
+def _enter_leaders(batch: MicroBatch) -> None:
+    batch.append(batch.warehouse.trend_leaders, _leaders(batch.rows))
 
-    Counts only grow, so only an item viewed in this batch can newly lead a window. Other items and other
-    times are not added up again.
+
+def start_trending(warehouse: Warehouse, topic: Topic, interval: float | None = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Count views per window and item in the stream's state, and enter each batch's best into their windows' races.
+
+    Counts only grow, so only an item viewed in a batch can newly lead a window. No other count is read.
     """
-    warehouse, quarter = batch.warehouse, F.col("quarter_second")
-    views = batch.rows.where(is_item_record() & F.col("pv_val")).select(
-        round_down("sent_second", _QUARTER).alias("quarter_second"), "item_id", F.lit(1).alias("view_count")
-    )
-    fresh = warehouse.item_views.append(views, batch.label)
-
-    window_counts = (
-        warehouse.item_views.read()
-        .where(near_periods_of(fresh, "quarter_second", _QUARTER, _REACH))
-        .join(fresh.select("item_id").distinct(), "item_id", "left_semi")
-        .withColumn("window_second", F.explode(F.sequence(quarter - _REACH, quarter, F.lit(_QUARTER))))
-        .groupBy("window_second", "item_id")
-        .agg(F.sum("view_count").alias("view_count"))
-    )
-    warehouse.trend_leaders.append(_leaders(window_counts), batch.label)
+    views = decode(messages_for(warehouse, topic, _JOB)).where(is_item_record() & F.col("pv_val"))
+    quarter = round_down("sent_second", _QUARTER)
+    windows = F.explode(F.sequence(quarter - HOUR + _QUARTER, quarter, F.lit(_QUARTER))).alias("window_second")
+    counts = views.select(windows, "item_id").groupBy("window_second", "item_id").agg(F.count("*").alias("view_count"))
+    return start_stream(counts, warehouse, _JOB, _enter_leaders, interval)
 
 
 def trending_items(warehouse: Warehouse) -> DataFrame:

@@ -29,7 +29,7 @@ def track_visits(batch: MicroBatch) -> None:
         F.lit(1).alias("record_count"),
         *flag_increments(),
     )
-    batch.warehouse.visit_slots.append(slots, batch.label)
+    batch.append(batch.warehouse.visit_slots, slots)
 
 
 def live_sessions(warehouse: Warehouse) -> DataFrame:

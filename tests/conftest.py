@@ -47,6 +47,8 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample data")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

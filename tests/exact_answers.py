@@ -14,7 +14,7 @@ import pytest
 
 from shoptrail.plans import shopping
 from shoptrail.plans import sql_parts as sql
-from tests.support import bag, duck, rows
+from tests.support import assert_same, bag, duck, rows
 
 _SPLIT_DAY = "'2017-12-03'"
 
@@ -175,7 +175,7 @@ def stream_freshness_monitor(result: list[tuple], data_dir: str) -> None:
     for partition, offset, time in rows(topic):
         sent[partition][offset] = time
     served_so_far = Counter()
-    for _, partition, in_batch, served, served_offset, head, behind, seconds_behind in sorted(result):
+    for _, partition, in_batch, served, served_offset, head, behind, seconds_behind, before in sorted(result):
         times = sent[partition]
         waiting = [time for offset, time in times.items() if served_offset is None or offset > served_offset]
         served_so_far[partition] += in_batch
@@ -183,4 +183,23 @@ def stream_freshness_monitor(result: list[tuple], data_dir: str) -> None:
         assert served + behind == len(times)
         newest = max(times.values())
         assert seconds_behind == pytest.approx((newest - min(waiting, default=newest)).total_seconds())
+        if served == in_batch:
+            assert before == pytest.approx((newest - min(times.values())).total_seconds())
     assert served_so_far == {partition: len(times) for partition, times in sent.items()}
+
+
+def export_facts_and_dimensions(result: list[tuple], data_dir: str) -> None:
+    expected = f"""WITH {sql.CLEAN}, {sql.LIVE}, {sql.ARCHIVE},
+    facts AS (
+        SELECT {sql.FIVE_FIELDS}, min(loaded) AS loaded
+        FROM (SELECT {sql.FIVE_FIELDS}, 1 AS loaded FROM clean UNION ALL SELECT {sql.FIVE_FIELDS}, 2 FROM archive)
+        GROUP BY ALL),
+    referred AS (
+        SELECT unnest(['user', 'item', 'category']) AS kind, unnest([user_id, item_id, category_id]) AS id, loaded
+        FROM facts)
+    SELECT kind, id, min(loaded), min(category_desc), count(*)
+    FROM referred LEFT JOIN (SELECT 'category' AS kind, category_id AS id, category_desc FROM names) USING (kind, id)
+    GROUP BY 1, 2"""
+    assert_same([(*row[:2], *row[4:]) for row in result], duck(data_dir, expected))
+    assert len({(kind, key) for kind, _, key, *_ in result if key is not None}) == len(result)
+    assert all(previous == (key if load == 1 else None) for _, _, key, previous, load, *_ in result)

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from shoptrail.analytics import counts, rfm, searches, traffic, visits
+from shoptrail.analytics import counts, journeys, rfm, searches, traffic, visits
 from shoptrail.analytics.cleaning import clean_behaviors, valid_behaviors
 from shoptrail.domain import DAY, DayRange
 from shoptrail.sources.inputs import SCHEMAS
@@ -101,3 +101,32 @@ def test_a_failed_search_is_corrected_only_to_a_near_spelling(spark):
     requests = frame(spark, "category string", [(text,) for text in [*expected, "Books", "", None]])
     view = frame(spark, "category_desc string, pv bigint", [("Books", 1), ("Boots", 9)])
     assert_same(searches.corrections(requests, view), [(text, 1, *meant) for text, meant in expected.items()])
+
+
+def test_a_funnel_counts_only_steps_in_order(spark):
+    paths = {"full": "pv cart buy", "direct": "pv buy cart", "saver": "pv fav", "backwards": "buy fav pv", "blind": "buy"}
+    steps = [(user, "i", "1", kind, START + n) for user, path in paths.items() for n, kind in enumerate(path.split())]
+    names = frame(spark, "category_id string, category_desc string", [("1", "Books")])
+    found = journeys.funnel(behaviors(spark, steps), names).select("viewed", "saved", "bought", "bought_directly")
+    assert rows(found) == [(4, 3, 1, 1)]
+
+
+def test_a_purchase_goes_to_the_latest_touch_and_a_tie_to_the_strongest(spark):
+    steps = [("i", "fav", 0), ("i", "pv", 5), ("i", "buy", 9), ("i", "pv", 20), ("i", "cart", 20), ("i", "buy", 20)]
+    steps += [("j", "buy", 30), ("j", "pv", 31)]
+    found = journeys.last_touches(behaviors(spark, [("u", item, "1", kind, START + n) for item, kind, n in steps]))
+    assert_same(found.select("touch_type", "seconds_before"), [("pv", 4), ("cart", 0), (None, None)])
+
+
+def test_retention_follows_each_cohort_through_days_without_a_return(spark):
+    seen = [("a", 0), ("b", 0), ("a", 2), ("c", 2)]
+    active = behaviors(spark, [(user, "i", "1", "pv", START + day * DAY) for user, day in seen])
+    first, third = date(2017, 11, 25), date(2017, 11, 27)
+    expected = [(first, 0, 2, 2, 1.0), (first, 1, 2, 0, 0.0), (first, 2, 2, 1, 0.5), (third, 0, 1, 1, 1.0)]
+    assert_same(traffic.retention(active, last_day=third), expected)
+
+
+def test_fifths_are_cut_by_the_share_of_better_buyers_and_ties_score_alike(spark):
+    buyers = frame(spark, "r int, f bigint", [(1, 9), (2, 1), (3, 1), (4, 1), (5, 1), (6, 3)])
+    found = rfm.quintile_scores(buyers).orderBy("r").select("r_score", "f_score")
+    assert rows(found) == [(5, 5), (4, 3), (3, 3), (2, 3), (1, 3), (1, 4)]

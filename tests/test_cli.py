@@ -55,6 +55,8 @@ def test_from_files_over_live_messages_to_searches(run, tmp_path):
     run("export", warehouse, "day_in_the_shop", "--tables", "behavior")
     assert run("sql", warehouse, "SELECT count(*) FROM day_in_the_shop.behavior") == [(3,)]
 
+    assert sorted(run("load-facts", warehouse, "1")) == [("category", 1, 2), ("item", 1, 2), ("user", 1, 2)]
+
     run("backfill", warehouse, "--days", "2017-12-04")
     question = "SELECT buy, f FROM user_behavior_count JOIN score_history USING (user_id)"
     assert run("sql", warehouse, question) == [(2, 2)]
@@ -65,7 +67,10 @@ def test_tables_of_forms_and_searches_are_handled_in_bulk(run, awkward_dir, tmp_
     requests = f"{awkward_dir}/lookup_requests.parquet"
     run("rename", warehouse, write_lines(tmp_path / "listed" / "a.csv", ["1,Books"]))
     run("publish", topic, f"{awkward_dir}/submit_requests.parquet")
+    run("live", warehouse, topic, "--start", "earliest", "--once")
+    totals = run("sql", warehouse, "SELECT * FROM category_view")
     run("live-answers", warehouse, topic, requests, "--once")
+    assert run("sql", warehouse, "SELECT * FROM category_view") == totals
 
     answers = run("answer", warehouse, requests, "category")
     assert {category for _, category, found, *_ in answers if found} == {"Books"}

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shoptrail.analytics.cleaning import clean_behaviors
 from shoptrail.analytics.counts import category_counts, user_counts
 from shoptrail.domain import DAY, DayRange
-from shoptrail.jobs import batch, deliveries, scores, serving
-from shoptrail.plans import checking, loading
+from shoptrail.jobs import batch, deliveries, exports, scores, serving, star
+from shoptrail.jobs.whole_shop import run_shop
+from shoptrail.plans import checking, loading, scoring
 from shoptrail.plans import serving as served
 from shoptrail.plans import sql_parts as sql
 from shoptrail.plans.dataset import Dataset
 from shoptrail.sources.csv_files import read_behavior_csv
 from shoptrail.sources.tables import Table
+from shoptrail.sources.topics import MESSAGE_SCHEMA, FolderTopic
 from shoptrail.streaming.counters import archive_behaviors, count_categories, count_users, set_aside_rejects
 from shoptrail.streaming.runner import catch_up
 from tests import awkward_shop
@@ -33,12 +37,27 @@ def delivery(tmp_path) -> str:
     return write_lines(tmp_path / "delivery" / "part.csv", [line for *_, line in awkward_shop.behavior_lines()])
 
 
-def stop_at(table: Table, monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make the next write of one table fail."""
-    write = Table._write
+def send(spark, topic: FolderTopic, offset: int, user: str, behavior: str) -> None:
+    """Add a message about category 1 that was sent before the reload's cut."""
+    value = json.dumps({"user_id": user, "item_id": f"i{offset}", "category_id": "1", f"{behavior}_val": True})
+    topic.append(frame(spark, MESSAGE_SCHEMA, [(0, offset, awkward_shop.LIVE_START, value)]))
+
+
+@pytest.fixture
+def bookshop(spark, warehouse):
+    """A warehouse with one category and one purchase."""
+    warehouse.category.replace(frame(spark, "code string, name string", [("1", "Books")]))
+    warehouse.category_id_desc.replace(warehouse.category.read().toDF("category_id", "category_desc"))
+    warehouse.behavior.replace(behaviors(spark, [("ann", "i", "1", "buy", START)]))
+    return warehouse
+
+
+def stop_at(table: Table, monkeypatch: pytest.MonkeyPatch, write_no: int = 1) -> None:
+    """Make a coming write of one table fail, by default the next."""
+    write, countdown = Table._write, iter(range(write_no - 1, -1, -1))
 
     def failing_write(self, *arguments):
-        if self is table:
+        if self is table and not next(countdown):
             monkeypatch.undo()
             raise InterruptedError
         return write(self, *arguments)
@@ -59,6 +78,60 @@ def test_a_stopped_refresh_finishes_when_run_again(data, delivery, tmp_path, mon
 
     parsed_as_log = f"WITH {sql.DELIVERED}, behavior_log AS (SELECT {sql.FIVE_FIELDS} FROM parsed_lines)"
     assert_same(data.warehouse.days_found.read(), duck(data.data_dir, parsed_as_log + checking.CHECK_BEHAVIOR_DAYS_SQL))
+    delivered = rows(duck(data.data_dir, f"WITH {sql.DELIVERED} SELECT user_id, behavior_type FROM delivered"))
+    types = {(kind,): count for kind, count, _ in rows(data.warehouse.types_found.read())}
+    assert types == bag((kind,) for _, kind in delivered)
+    assert batch.user_total(data.warehouse) == len({user for user, _ in delivered})
+
+
+def test_each_task_writes_one_file_of_the_behavior_table(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    data = Dataset(session, sample_dir)
+    assert len(batch.store_behaviors(data.warehouse, data.table("behavior_log")).inputFiles()) == 36
+
+
+def test_the_whole_shop_counts_each_form_once_after_a_stop_and_skips_older_messages(spark, data, tmp_path, monkeypatch):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    send(spark, topic, 0, "guest", "pv")
+    inputs = [data.csv_folder("behavior_lines"), data.csv_folder("category_lines"), topic]
+    inputs += [data.table("submit_requests"), data.table("lookup_requests")]
+    stop_at(data.warehouse.user_increments, monkeypatch, write_no=2)
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        run_shop(data.warehouse, *inputs)
+    assert not topic.published(spark).isEmpty()
+    assert_same(run_shop(data.warehouse, *inputs), duck(data.data_dir, served.ANSWER_FROM_FILES_AND_FORMS_SQL))
+
+
+def test_scoring_in_the_catalog_replaces_what_an_earlier_run_left(spark, data, tmp_path):
+    database = exports.Database(spark, "scored_twice", str(tmp_path / "catalog"), buckets=2)
+    for raw in (data.table("behavior_log").limit(50), data.table("behavior_log")):
+        exports.score_in_catalog(database, raw, data.categories)
+    by_name = spark.sql("SELECT * FROM scored_twice.user_behavior_count_score")
+    assert_same(by_name, duck(data.data_dir, scoring.USER_BEHAVIOR_COUNT_SCORE_SQL))
+
+
+def test_facts_are_loaded_once_and_keys_stay_after_stops_and_repeats(spark, data, monkeypatch):
+    first = behaviors(spark, [("b", "i", "1", "pv", START)])
+    second = behaviors(spark, [("b", "i", "1", "pv", START), ("a", "i", "x", "buy", START)])
+    star.load_facts(data.warehouse, first, data.names, 1)
+    stop_at(data.warehouse.behavior_facts, monkeypatch)
+    with pytest.raises(InterruptedError):
+        star.load_facts(data.warehouse, second, data.names, 2)
+    for _ in range(2):
+        star.load_facts(data.warehouse, second, data.names, 2)
+    assert_same(data.warehouse.user_dimension.read(), [("b", 1, 1), ("a", 2, 2)])
+    assert_same(data.warehouse.category_dimension.read(), [("1", 1, 1, "Books"), ("x", 2, 2, None)])
+    assert_same(data.warehouse.behavior_facts.read().drop("day"), [(1, 1, 1, "pv", START), (2, 1, 2, "buy", START)])
+
+
+def test_other_rows_under_a_used_name_are_a_new_delivery(spark, warehouse):
+    first, second = (behaviors(spark, [("u", item, "1", "buy", START)]) for item in ("i", "j"))
+    deliveries.apply_delivery(warehouse, first, "late")
+    before = warehouse.behavior.read()
+    deliveries.apply_delivery(warehouse, second, "late")
+    assert rows(deliveries.merge_report(before, second, warehouse.behavior.read()).drop("day")) == [(1, 0, 1, 2)]
+    assert rows(warehouse.user_behavior_count.read()) == [("u", 0, 0, 0, 2)]
 
 
 def test_a_delivery_counts_once_after_a_stop_and_under_another_name(spark, data, delivery, monkeypatch):
@@ -99,11 +172,79 @@ def test_reloads_keep_or_retire_the_live_increments_but_never_double_them(data):
     before = serving.category_view(warehouse).drop("live_increments")
 
     for _ in range(2):
-        serving.reload_category_counts(warehouse, data.valid, data.categories, served.RELOAD_CUT)
+        batch.reload_categories(warehouse, data.valid, data.categories, served.RELOAD_CUT)
     assert_same(serving.category_view(warehouse), duck(data.data_dir, served.RELOAD_BATCH_UNDER_STREAM_SQL))
     assert_same(before, duck(data.data_dir, served.MERGED_CATEGORY_VIEW_SQL))
     with pytest.raises(ValueError, match="on the hour"):
-        serving.reload_category_counts(warehouse, data.valid, data.categories, served.RELOAD_CUT + 1)
+        batch.reload_categories(warehouse, data.valid, data.categories, served.RELOAD_CUT + 1)
+
+
+def test_a_message_from_before_the_cut_counts_once_through_reloads_stops_and_rebuilds(
+    spark, bookshop, tmp_path, monkeypatch
+):
+    topic = FolderTopic(str(tmp_path / "topic"))
+
+    def consume() -> None:
+        catch_up(bookshop, topic, [count_categories, archive_behaviors, count_users])
+
+    def reload() -> None:
+        for job in (batch.reload_categories, batch.reload_users):
+            job(bookshop, bookshop.behavior.read(), bookshop.category.read(), served.RELOAD_CUT)
+
+    def buys_and_live() -> list[tuple]:
+        views = serving.category_view(bookshop), serving.user_view(bookshop)
+        return [row for view in views for row in rows(view.select("buy", "live_increments"))]
+
+    send(spark, topic, 0, "ann", "buy")
+    consume()
+    reload()
+    assert buys_and_live() == [(2, 0), (2, 0)]
+
+    send(spark, topic, 1, "ann", "buy")
+    stop_at(bookshop.user_increments, monkeypatch)
+    with pytest.raises(StreamingQueryException):
+        consume()
+    assert buys_and_live() == [(3, 1), (2, 0)]
+    reload()
+    consume()
+    assert buys_and_live() == [(3, 0), (3, 1)]
+
+    stop_at(bookshop.user_behavior_count_score, monkeypatch)
+    with pytest.raises(InterruptedError):
+        reload()
+    assert buys_and_live() == [(3, 0), (3, 1)]
+    batch.rebuild(bookshop, date(2017, 12, 4))
+    assert buys_and_live() == [(3, 0), (3, 0)]
+    assert rows(serving.user_view(bookshop).select("r", "f")) == [(1, 3)]
+
+
+def test_a_rebuild_keeps_the_live_purchases_of_a_rescore(spark, bookshop, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    send(spark, topic, 0, "ann", "buy")
+    catch_up(bookshop, topic, [archive_behaviors])
+    scores.rescore(bookshop, bookshop.behavior.read(), bookshop.category.read(), scoring.EXPORT_AND_LIVE_DAYS)
+    batch.rebuild(bookshop, date(2017, 12, 4))
+    assert rows(serving.user_view(bookshop).select("r", "f")) == [(2, 2)]
+
+
+@pytest.mark.parametrize(
+    ("table", "errors", "flagged"),
+    [
+        ("category_increments", [], (0, 0, True)),
+        ("category_increments", [("Books", -1, 0), ("Toys", 1, 0)], (2, 0, False)),
+        ("category_increments", [("Books", -1, 1)], (1, 0, False)),
+        ("user_increments", [("ann", 1, 0)], (0, 1, False)),
+    ],
+    ids=["right", "wrong description", "wrong counter", "doubled user"],
+)
+def test_the_audit_compares_every_counter_of_every_key(spark, bookshop, tmp_path, table, errors, flagged):
+    topic, spoiled = FolderTopic(str(tmp_path / "topic")), bookshop.table(table)
+    send(spark, topic, 0, "ann", "pv")
+    catch_up(bookshop, topic, [count_categories, count_users])
+    hour = spoiled.read().first().hour_second
+    spoiled.append(frame(spark, spoiled.schema, [(hour, key, pv, 0, 0, buy) for key, pv, buy in errors]), "made-up")
+    ledger = serving.audit(bookshop, topic.read(spark))
+    assert rows(ledger.select("wrong_descriptions", "wrong_users", "balanced")) == [flagged]
 
 
 def test_a_redrive_moves_messages_from_quarantine_into_both_views_once(data):

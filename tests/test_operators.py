@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
+from fractions import Fraction
 from itertools import pairwise
 from random import Random
 
@@ -10,11 +12,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.analytics import similarity
 from shoptrail.functions.times import round_down
 from shoptrail.operators import fixed_point, ordered, ranking
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.fixed_point import solve_fixed_point
-from shoptrail.operators.incremental import MOST_PERIODS, absent_from, in_periods_of, near_periods_of
+from shoptrail.operators.incremental import absent_from, on_days_of
 from shoptrail.operators.joins import PAIRS_PER_TASK, join_lookup, join_salted
 from tests.support import assert_same, frame, rows
 
@@ -118,10 +121,19 @@ def test_absent_rows_are_those_the_table_lacks(spark):
     assert_same(absent_from(spark.range(95, 103), spark.range(100), ["id"]), [(100,), (101,), (102,)])
 
 
-def test_untouched_periods_are_skipped_unless_too_many_are_touched(spark):
-    stored = spark.range(2 * MOST_PERIODS)
-    assert_same(stored.where(near_periods_of(spark.range(20, 21), "id", 10, reach=10)), [(10,), (20,), (30,)])
-    assert stored.where(in_periods_of(spark.range(MOST_PERIODS + 1), "id")).count() == 2 * MOST_PERIODS
+def test_untouched_days_are_skipped_however_many_are_touched(spark):
+    stored = spark.range(-2_500, 2_500).select(F.date_from_unix_date(F.col("id").cast("int")).alias("day"))
+    touched = stored.where(F.unix_date("day") % 2 == 0)
+    assert_same(stored.where(on_days_of(touched)), touched)
+    assert stored.where(on_days_of(touched.limit(0))).isEmpty()
+
+
+def test_shared_best_sellers_do_not_pair_up_all_users(spark):
+    def joined_rows(users: int) -> int:
+        items = spark.range(10 * users).selectExpr("id div 10 AS user_id", "if(id % 10 < 5, id % 10, id) AS item_id")
+        return similarity._meetings(similarity._ordered_item_sets(items, 10), Fraction(1, 2)).count()
+
+    assert (joined_rows(1_000), joined_rows(4_000)) == (4_000, 16_000)
 
 
 def test_components_join_a_long_chain_and_a_star_but_not_each_other(spark):
@@ -147,10 +159,36 @@ def test_a_fixed_point_is_reached_on_a_slowly_leaking_ring(spark):
 
 
 def test_a_vector_too_long_to_broadcast_gives_the_same_fixed_point(spark, without_broadcasts, monkeypatch):
-    monkeypatch.setattr(fixed_point, "MOST_BROADCAST_NODES", 1)
+    monkeypatch.setattr(fixed_point, "_TERMS_PER_LANE", 1)
     found = solve_fixed_point(
         frame(spark, "source string, target string, weight double", [("a", "b", 0.5), ("b", "a", 0.5)]),
         frame(spark, "node string, constant double", [("a", 3.0), ("b", 0.0)]),
         tolerance=1e-7,
     )
     assert dict(rows(found)) == pytest.approx({"a": 4, "b": 2})
+
+
+def test_a_fixed_point_is_reached_on_a_dense_slowly_leaking_graph(spark):
+    random, size = np.random.default_rng(0), 150
+    block = np.arange(size) % 3
+    weights = random.random((size, size)) * np.where(block[:, None] == block, 1, 1e-3)
+    weights *= (1 - 5e-4 * (1 + block[:, None])) / weights.sum(1, keepdims=True)
+    constants = random.random(size) * (block == 0)
+    links = [(source, target, weight) for (target, source), weight in np.ndenumerate(weights)]
+    found = solve_fixed_point(
+        frame(spark, "source int, target int, weight double", links),
+        frame(spark, "node int, constant double", enumerate(constants)),
+        tolerance=2e-7,
+        max_steps=160,
+    )
+    exact = np.linalg.solve(np.eye(size) - weights, constants)
+    assert [value for _, value in sorted(rows(found))] == pytest.approx(exact, rel=1e-3)
+
+
+def test_a_step_shuffles_the_vector_but_not_the_graph(spark, without_broadcasts, capsys):
+    vector = spark.range(50).selectExpr("id AS source", "1d AS value")
+    links = spark.range(500).selectExpr("id % 50 AS source", "id div 10 AS target", "0.05d AS weight")
+    with fixed_point._laid_out(fixed_point._terms(links, vector)) as laid_out:
+        fixed_point._iterate(laid_out, vector).explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: .*lane.*ENSURE", capsys.readouterr().out)
+    assert shuffled and not any("weight" in columns for columns in shuffled)

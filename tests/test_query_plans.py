@@ -83,6 +83,12 @@ def test_a_search_key_reaches_the_stored_files(data, plan):
     assert "EqualTo(category_desc,Books)" in plan(serving.search(data.warehouse, category="Books"))
 
 
+def test_only_the_users_asked_for_are_added_up(data, plan):
+    data.warehouse.user_behavior_count_score.replace(rfm.scored_counts(data.clean, data.categories))
+    described = plan(serving.answer(data.warehouse, data.table("lookup_requests"), "user"), "simple")
+    assert described.index("partial_sum") < described.index("LeftSemi") < described.index("FileScan orc")
+
+
 def test_exported_tables_are_searched_in_one_bucket_and_joined_without_a_shuffle(spark, data, plan):
     warehouse, names = data.warehouse, ["user_behavior_count", "user_score_merge"]
     export_tables(warehouse, "shop", names, buckets=4)

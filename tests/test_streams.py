@@ -10,27 +10,31 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from shoptrail.jobs import serving
+from shoptrail.analytics import rfm
+from shoptrail.analytics.counts import category_counts
+from shoptrail.analytics.messages import encode_forms
+from shoptrail.jobs import deliveries, serving
 from shoptrail.plans import live
 from shoptrail.plans.dataset import Dataset
+from shoptrail.plans.serving import STREAM_LIVE_LOOKUPS_SQL
 from shoptrail.sources.inputs import SCHEMAS
-from shoptrail.sources.topics import MESSAGE_SCHEMA, FolderTopic, KafkaTopic, open_topic, stream_parquet
+from shoptrail.sources.tables import Table
+from shoptrail.sources.topics import MESSAGE_SCHEMA, FolderTopic, KafkaTopic, Position, open_topic, stream_parquet
 from shoptrail.streaming import carts, counters, trending, visits
 from shoptrail.streaming.csv_intake import start_csv_intake
+from shoptrail.streaming.freshness import freshness_monitor
 from shoptrail.streaming.live_searches import start_live_searches
 from shoptrail.streaming.resends import start_resend_filter
 from shoptrail.streaming.runner import MicroBatch, catch_up, start_live_job
-from tests import awkward_shop
-from tests.support import assert_same, duck, frame, rows, write_lines
+from tests import awkward_shop, exact_answers
+from tests.support import START, assert_same, behaviors, duck, frame, rows, write_lines
 
 ALL_STEPS = [
     counters.count_categories,
     counters.count_users,
     counters.set_aside_rejects,
     counters.archive_behaviors,
-    trending.track_trending,
     visits.track_visits,
-    carts.match_carts,
 ]
 VIEW = '{"user_id":"u","item_id":"i","category_id":"1","pv_val":true}'
 
@@ -89,9 +93,7 @@ def consumed(spark, awkward_dir, tmp_path_factory):
         pytest.param(serving.user_view, live.STREAM_USER_COUNTS_SQL, id="users"),
         pytest.param(serving.quarantine, live.STREAM_REJECTS_SQL, id="rejects"),
         pytest.param(lambda kept: kept.archive.read(), live.ARCHIVE_STREAM_BEHAVIORS_SQL, id="archive"),
-        pytest.param(trending.trending_items, live.STREAM_TRENDING_ITEMS_SQL, id="trending"),
         pytest.param(visits.live_sessions, live.STREAM_USER_SESSIONS_SQL, id="visits"),
-        pytest.param(carts.cart_outcomes, live.STREAM_CART_TO_BUY_SQL, id="carts"),
     ],
 )
 def test_batching_and_crashes_change_no_result(consumed, awkward_dir, result, statement):
@@ -99,27 +101,93 @@ def test_batching_and_crashes_change_no_result(consumed, awkward_dir, result, st
     assert_same(result(consumed).select(*expected.column_names), expected)
 
 
-def test_retries_are_recognized_across_batches_and_restarts(spark, awkward_dir, warehouse, topic):
-    for wave in thirds(awkward_shop.behavior_topic()):
-        topic.append(frame(spark, MESSAGE_SCHEMA, wave))
+def refuse_to_read(table: Table, *version: int, **options: bool) -> None:
+    raise AssertionError(f"a micro-batch read the history in {table.path}")
+
+
+@pytest.mark.parametrize(
+    ("job", "start", "result", "statement"),
+    [
+        ("resends", start_resend_filter, lambda kept: kept.first_copies.read(), live.STREAM_DROP_RESENDS_SQL),
+        ("trending", trending.start_trending, trending.trending_items, live.STREAM_TRENDING_ITEMS_SQL),
+        ("carts", carts.start_cart_matching, carts.cart_outcomes, live.STREAM_CART_TO_BUY_SQL),
+    ],
+    ids=["resends", "trending", "carts"],
+)
+def test_keyed_state_spans_batches_and_restarts_without_reading_any_table(
+    spark, awkward_dir, warehouse, topic, monkeypatch, job, start, result, statement
+):
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", refuse_to_read)
+        for number, wave in enumerate(thirds(awkward_shop.behavior_topic())):
+            topic.append(frame(spark, MESSAGE_SCHEMA, wave))
+            start(warehouse, topic, interval=None).awaitTermination()
+            if number == 1:
+                forget_last_commit(warehouse.checkpoint(job))
+    assert_same(result(warehouse), duck(awkward_dir, statement))
+
+
+def test_a_retry_thirty_hours_late_still_passes_once(spark, warehouse, topic):
+    for offset, hours in enumerate([0, 30, 0]):
+        topic.append(frame(spark, MESSAGE_SCHEMA, [(0, offset, awkward_shop.LIVE_START + timedelta(hours=hours), VIEW)]))
         start_resend_filter(warehouse, topic, interval=None).awaitTermination()
-    forget_last_commit(warehouse.checkpoint("resends"))
-    start_resend_filter(warehouse, topic, interval=None).awaitTermination()
-    assert_same(warehouse.first_copies.read().drop("hour_second"), duck(awkward_dir, live.STREAM_DROP_RESENDS_SQL))
+    assert warehouse.first_copies.read().count() == 2
 
 
-def test_csv_files_are_loaded_once_however_they_land(awkward_dir, warehouse, tmp_path):
-    for number, wave in enumerate(thirds(awkward_shop.behavior_lines())):
-        folder = write_lines(tmp_path / "landing" / f"{number}.csv", [line for *_, line in wave])
+def test_csv_files_are_loaded_once_however_they_land(awkward_dir, warehouse, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", refuse_to_read)
+        for number, wave in enumerate(thirds(awkward_shop.behavior_lines())):
+            folder = write_lines(tmp_path / "landing" / f"{number}.csv", [line for *_, line in wave])
+            start_csv_intake(warehouse, folder, interval=None).awaitTermination()
+        forget_last_commit(warehouse.checkpoint("csv-after-0"))
         start_csv_intake(warehouse, folder, interval=None).awaitTermination()
-    forget_last_commit(warehouse.checkpoint("csv"))
-    start_csv_intake(warehouse, folder, interval=None).awaitTermination()
 
     expected = duck(awkward_dir, live.STREAM_INGEST_CSV_FILES_SQL)
     assert_same(warehouse.daily_traffic.read(), expected)
     assert warehouse.behavior.read().count() == sum(expected["row_count"].to_pylist())
 
 
+def test_the_daily_figures_take_in_what_other_jobs_wrote(spark, warehouse, tmp_path):
+    def figures_after(name: str, *users: str) -> tuple[int, int, int]:
+        folder = write_lines(tmp_path / "landing" / name, [f"{user},i,1,pv,{START}" for user in users])
+        start_csv_intake(warehouse, folder, interval=None).awaitTermination()
+        return warehouse.behavior.read().count(), *warehouse.daily_traffic.read().select("row_count", "uv").first()
+
+    assert figures_after("first.csv", "ann") == (1, 1, 1)
+    deliveries.merge_delivery(warehouse, behaviors(spark, [("bob", "i", "1", "pv", START)]), "late")
+    assert figures_after("second.csv", "cy", "ann") == (3, 3, 3)
+    assert figures_after("third.csv", "bob", "di") == (4, 4, 4)
+
+
+def test_forms_published_after_a_latest_start_all_count_whatever_their_ids(spark, named_warehouse, topic):
+    for request_ids in (range(10**18, 10**18 + 20), range(100)):
+        forms = [(number, awkward_shop.LIVE_START, "u", "i", "1", "1", None, None, None) for number in request_ids]
+        topic.publish(encode_forms(frame(spark, SCHEMAS["submit_requests"], forms)))
+        steps = [counters.count_categories, freshness_monitor(topic)]
+        start_live_job(named_warehouse, topic, steps, start="latest", interval=None).awaitTermination()
+    assert serving.category_view(named_warehouse).first().pv == 100
+    assert tuple(named_warehouse.freshness.read().groupBy().sum("served_messages", "messages_behind").first()) == (100, 0)
+
+
+def test_a_second_job_cannot_count_the_same_messages_again(spark, named_warehouse, topic):
+    topic.append(frame(spark, MESSAGE_SCHEMA, [(0, 0, awkward_shop.LIVE_START, VIEW)]))
+    catch_up(named_warehouse, topic, [counters.count_both])
+    with pytest.raises(StreamingQueryException, match="job 'live' keeps"):
+        catch_up(named_warehouse, topic, [counters.count_both], job="other")
+    assert serving.category_view(named_warehouse).first().pv == 1
+
+
+def test_the_monitor_follows_a_backlog_down_in_every_partition(spark, awkward_dir, named_warehouse, tmp_path):
+    topic, sent = FolderTopic(str(tmp_path / "topic"), files_per_batch=1), awkward_shop.behavior_topic()
+    for file in (sent[:1], sent[1:400], sent[400:]):
+        topic.append(frame(spark, MESSAGE_SCHEMA, file).coalesce(1))
+    catch_up(named_warehouse, topic, [freshness_monitor(topic)])
+    report = named_warehouse.freshness.read().drop("served_micros", "measured_at")
+    exact_answers.stream_freshness_monitor(rows(report), awkward_dir)
+    assert_same(report.groupBy("batch_no").sum("messages_behind"), enumerate([len(sent) - 1, len(sent) - 400, 0]))
+
+
 def test_a_running_job_skips_the_backlog_if_asked_and_counts_a_large_batch_whole(spark, named_warehouse, topic):
     def views(first: int, count: int):
         offsets = spark.range(first, first + count, numPartitions=1)
@@ -150,6 +218,22 @@ def test_a_search_sees_earlier_batches_and_the_earlier_messages_of_its_own(spark
     assert_same(answers, [(0, 1), (1, 2), (2, None), (10, 3), (11, 4), (12, None)])
 
 
+def test_answers_do_not_depend_on_how_messages_and_searches_fall_into_batches(spark, awkward_dir, topic, tmp_path):
+    data, folder = Dataset(spark, awkward_dir), str(tmp_path / "requests")
+    data.store_names()
+    data.warehouse.category_behavior_sum.replace(category_counts(data.clean, data.categories))
+    data.warehouse.user_behavior_count_score.replace(rfm.scored_counts(data.clean, data.categories))
+    waves = zip([[], *thirds(awkward_shop.behavior_topic())], [*thirds(awkward_shop.lookup_requests()), []], strict=True)
+    for number, (sent, asked) in enumerate(waves):
+        topic.append(frame(spark, MESSAGE_SCHEMA, sent))
+        frame(spark, SCHEMAS["lookup_requests"], asked).write.mode("append").parquet(folder)
+        requests = stream_parquet(spark, folder, SCHEMAS["lookup_requests"])
+        start_live_searches(data.warehouse, topic, requests, interval=None).awaitTermination()
+        if number == 2:
+            forget_last_commit(data.warehouse.checkpoint("searches"))
+    assert_same(data.warehouse.search_answers.read().drop("sent_micros"), duck(awkward_dir, STREAM_LIVE_LOOKUPS_SQL))
+
+
 def test_a_kafka_address_and_its_records_map_to_messages(spark):
     topic = open_topic("kafka://one:9092,two:9092/behaviors")
     assert topic == KafkaTopic("one:9092,two:9092", "behaviors")
@@ -162,15 +246,18 @@ def test_a_kafka_address_and_its_records_map_to_messages(spark):
         open_topic("kafka://one:9092")
 
 
-def test_only_the_backlog_of_a_topic_is_read(spark, topic):
+def test_only_the_backlog_of_a_topic_is_read(spark, topic, tmp_path):
     sent = [(partition, offset, awkward_shop.LIVE_START, VIEW) for partition in range(3) for offset in (5, 2**33)]
     topic.append(frame(spark, MESSAGE_SCHEMA, sent))
-    backlog = topic.read_after(spark, {0: 5, 1: 2**33}).select("msg_partition", "msg_offset")
+    position = Position(str(tmp_path / "checkpoint"), 7, {0: 5, 1: 2**33})
+    backlog = topic.backlog(spark, position).select("msg_partition", "msg_offset")
     assert_same(backlog, [(0, 2**33), (2, 5), (2, 2**33)])
 
-    options = KafkaTopic("one:9092", "behaviors").backlog_options({0: 5})
+    ends = '{"behaviors":{"2":40,"0":6,"1":8589934593}}'
+    write_lines(tmp_path / "checkpoint" / "offsets" / "7", ["v1", '{"batchWatermarkMs":0}', ends])
+    options = KafkaTopic("one:9092", "behaviors").backlog_options(spark, position)
     assert "subscribe" not in options
-    assert (options["assign"], options["startingOffsets"]) == ('{"behaviors": [0]}', '{"behaviors": {"0": 6}}')
+    assert (options["assign"], options["startingOffsets"]) == ('{"behaviors": [0, 1, 2]}', ends)
 
 
 def test_a_job_can_start_before_anything_was_published(spark, named_warehouse, topic):
@@ -178,4 +265,4 @@ def test_a_job_can_start_before_anything_was_published(spark, named_warehouse, t
         job = start_live_job(named_warehouse, topic, [counters.count_both], start="latest", interval=None)
         job.awaitTermination()
         topic.append(frame(spark, MESSAGE_SCHEMA, [(0, 0, awkward_shop.LIVE_START, VIEW)]))
-    assert rows(named_warehouse.user_increments.read()) == [("u", 1, 0, 0, 0)]
+    assert rows(named_warehouse.user_increments.read().drop("hour_second")) == [("u", 1, 0, 0, 0)]
