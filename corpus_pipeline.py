@@ -25,7 +25,8 @@ def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     kept = apply_quality_rules(boxed(docs)).where("kept")
     changes = {"text": F.col("clean_text")}
     if "n_chars" in docs.columns:
-        changes["n_chars"] = F.when(F.col("n_removed_lines") > 0, F.length("clean_text")).otherwise(F.col("others.n_chars"))
+        unchanged = F.col("n_removed_lines") == 0
+        changes["n_chars"] = F.when(unchanged, F.col("others.n_chars")).otherwise(F.length("clean_text"))
     return unboxed(kept, docs.columns, changes)
 
 

@@ -13,7 +13,8 @@ from pyspark.sql.types import DataType
 
 from shoptrail.sources.scratch import materialize
 
-BROADCAST_ROWS = 2_000_000
+# At a few numbers per row, a hash table of this many rows stays under 100 MB.
+BROADCAST_ROWS = 500_000
 _SLICES_PER_PARTITION = 8
 
 

@@ -77,10 +77,10 @@ class LanguageModel:
             count += len(buckets)
         if not count or not self.languages:
             return UNDETERMINED, 0.0, False
-        sharpness, threshold = (np.interp(np.log(count), np.log(_LENGTHS), at) for at in (self.sharpness, self.thresholds))
-        chances = _softmax(total / count * sharpness)
+        place = np.log(count), np.log(_LENGTHS)
+        chances = _softmax(total / count * np.interp(*place, self.sharpness))
         best = chances.argmax()
-        return self.languages[best], float(chances[best]), bool(chances[best] >= threshold)
+        return self.languages[best], float(chances[best]), bool(chances[best] >= np.interp(*place, self.thresholds))
 
 
 def _draw_subwords(text: str) -> np.ndarray:
@@ -103,8 +103,8 @@ def _sample(docs: DataFrame, label: str, max_examples: int, seed: int) -> DataFr
     if len(counts) > min(_MOST_LANGUAGES, max_examples):
         raise ValueError(f"{label} has too many different values to be a column of languages")
     allowance = max_examples // max(len(counts), 1)
-    rates = F.map_from_arrays(F.lit(list(counts)).cast("array<string>"), F.lit([allowance / n for n in counts.values()]))
-    drawn = labelled.where(F.col("lot") < rates[F.col("label")])
+    names, rates = F.lit(list(counts)).cast("array<string>"), F.lit([allowance / count for count in counts.values()])
+    drawn = labelled.where(F.col("lot") < F.map_from_arrays(names, rates)[F.col("label")])
     hashed = drawn.select("label", "lot", per_text(_draw_subwords, "array<int>", whole_text()).alias("buckets"))
     place = F.row_number().over(Window.partitionBy("label").orderBy("lot"))
     return hashed.withColumn("place", place).where(F.col("place") <= allowance)
@@ -164,7 +164,8 @@ def train_language_model(
     aside = sample["place"].to_numpy() % 5 == 0
     aside &= not aside.all()
     logits = _descend(examples[~aside], labels[~aside], len(languages), steps, seed)
-    averages = (sum(logits[column] for column in examples[aside].T[:length]) / np.float64(length) for length in _LENGTHS)
+    columns = examples[aside].T
+    averages = (sum(logits[column] for column in columns[:length]) / np.float64(length) for length in _LENGTHS)
     calibration = np.array([_calibrate(average, labels[aside], precision) for average in averages])
     return LanguageModel(tuple(languages), logits, *calibration.T)
 

@@ -43,9 +43,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     base = F.filter("spans", lambda span: span.base)
+    counts = {kind: F.size(base) - F.size(F.array_remove(base.kind, kind)) for kind in BASE_KINDS}
     return find_personal_data(read_table(spark, data_dir)).select(
         "doc_id",
-        *((F.size(base) - F.size(F.array_remove(base.kind, kind))).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        *(count.cast("long").alias(f"n_{kind}") for kind, count in counts.items()),
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
@@ -59,8 +60,8 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.octet_length(whole_text()).cast("long") + RECORD_OVERHEAD).alias("size"),
         F.crc32(whole_text()).alias("text_crc32"),
     )
-    law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return assign_shards(manifest, SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
+    placed = assign_shards(manifest, SHARDS).withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
+    return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", "source")
 
 
 NEAR_COPY_COMPONENTS_SQL = r"""

@@ -37,15 +37,16 @@ def quote_blocks(text: Column) -> Column:
 
     def grouped(lines: Column) -> Column:
         def block(start: Column, following: Column) -> Column:
-            own = F.slice(lines["content"], start + 1, F.coalesce(following, F.size(lines)) - start)
+            own = F.slice(lines, start + 1, F.coalesce(following, F.size(lines)) - start)["content"]
             return F.struct(lines[start]["level"].alias("level"), own.alias("lines"))
 
         indices = F.sequence(F.lit(0), F.size(lines) - 1)
         starts = F.filter(indices, lambda index: ~lines[index]["level"].eqNullSafe(F.get(lines, index - 1)["level"]))
         return F.zip_with(starts, F.slice(starts, 2, F.size(lines)), block)
 
+    lines = F.transform(F.split(F.regexp_replace(text, _ATTRIBUTION, ""), r"\R"), parsed)
     # Mapping over a one-element array parses the lines once, however often they are looked at.
-    return F.transform(F.array(F.transform(F.split(F.regexp_replace(text, _ATTRIBUTION, ""), r"\R"), parsed)), grouped)[0]
+    return F.transform(F.array(lines), grouped)[0]
 
 
 def _numbered(messages: DataFrame) -> DataFrame:
@@ -53,8 +54,8 @@ def _numbered(messages: DataFrame) -> DataFrame:
     order = ["conv_id", F.col("turn").asc_nulls_last(), "role", F.xxhash64("text")]
     distinct = messages.groupBy("conv_id", "turn", "role", whole_text().alias("text")).agg(F.count("*").alias("copies"))
     ordered = distinct.repartitionByRange(*order).sortWithinPartitions(*order)
-    blocks = quote_blocks(F.col("text")).alias("blocks")
-    return materialize(ordered.select("conv_id", "turn", "role", "copies", blocks, F.monotonically_increasing_id().alias("id")))
+    added = {"blocks": quote_blocks(F.col("text")), "id": F.monotonically_increasing_id()}
+    return materialize(ordered.withColumns(added).drop("text"))
 
 
 def _quoted_messages(numbered: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def _parents(numbered: DataFrame) -> DataFrame:
         F.when(outer.isNull(), 2).otherwise(1).alias("strength"),
         F.col("original").alias("parent"),
     )
-    by_turn = _with_previous(numbered, "conv_id").select("id", F.lit(0).alias("strength"), F.col("previous").alias("parent"))
+    by_turn = _with_previous(numbered, "conv_id").selectExpr("id", "0 AS strength", "previous AS parent")
     best = by_quotes.union(by_turn).groupBy("id").agg(F.max(F.struct("strength", "parent")).alias("best"))
     link = F.when(F.col("best.parent").isNotNull(), F.lit(["turn", "nested", "quote"])[F.col("best.strength")])
     return best.select("id", "best.parent", link.alias("link"))
@@ -110,7 +111,7 @@ def _walk(tree: DataFrame) -> DataFrame:
     family = tree.join(siblings, "id", "left").join(youngest, "id", "left")
 
     def step(number: Column, back: Column, position: int, depth: int) -> Column:
-        counts = (F.lit(count).cast("long").alias(name) for name, count in {"position": position, "depth": depth}.items())
+        counts = F.lit(position).cast("long").alias("position"), F.lit(depth).cast("long").alias("depth")
         return F.struct(number.alias("step"), back.alias("back"), *counts)
 
     own = 2 * F.col("id")
@@ -136,7 +137,7 @@ def _reply_order(tree: DataFrame) -> DataFrame:
         finished.append(steps.where(2 * F.col("messages") <= reach))
         steps = steps.where(2 * F.col("messages") > reach)
     entries = reduce(DataFrame.union, finished).where(F.col("step") % 2 == 0)
-    return entries.select(F.shiftright("step", 1).alias("id"), *((F.col(name) - 1).alias(name) for name in ("position", "depth")))
+    return entries.selectExpr("step div 2 AS id", "position - 1 AS position", "depth - 1 AS depth")
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
@@ -174,7 +175,7 @@ def transcripts(linked: DataFrame, template: str = CHAT_TEMPLATE, part_messages:
     parts = linked.groupBy("conv_id", F.floor(F.col("position") / part_messages).alias("part")).agg(
         F.count("*").alias("n_messages"),
         F.count_if(F.col("link") != "turn").alias("n_quote_links"),
-        F.array_sort(F.collect_list(F.struct("position", F.col("turn").cast("string").alias("turn"), chat))).alias("all"),
+        F.array_sort(F.collect_list(F.struct("position", "turn", chat))).alias("all"),
     )
-    in_order = {"turns": F.array_join("all.turn", ",", "?"), "transcript": F.array_join("all.chat", "")}
-    return parts.withColumns(in_order).drop("all")
+    turns = F.array_join(F.col("all.turn").cast("array<string>"), ",", "?")
+    return parts.withColumns({"turns": turns, "transcript": F.array_join("all.chat", "")}).drop("all")

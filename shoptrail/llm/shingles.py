@@ -99,7 +99,8 @@ def first_regions(sets: DataFrame, similarity: Similarity) -> DataFrame:
     share. All of a set's rarer shingles are then missing from the other, and their share is its ``gap`` to that
     region; it is copied to every region whose gap leaves room for a link. Boilerplate is never that rare.
     """
-    postings = sets.select("node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+    size = F.size("shingles").cast("long").alias("size")
+    postings = sets.select("node", size, F.explode("shingles").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("region"))
     runs = join_lookup(postings, shared.where(F.col("holders") > 1), ["shingle"])
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("region"))

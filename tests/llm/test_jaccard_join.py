@@ -88,7 +88,8 @@ def test_a_large_group_of_near_copies_takes_one_link_each():
 
 
 def test_a_pair_right_on_the_threshold_links_and_one_below_does_not(spark):
-    texts = [" ".join(f"{name}{n}" for n in range(size)) for name, size in [("a", 90), ("a", 100), ("b", 89), ("b", 100)]]
+    sizes = [("a", 90), ("a", 100), ("b", 89), ("b", 100)]
+    texts = [" ".join(f"{name}{n}" for n in range(size)) for name, size in sizes]
     kept = drop_near_duplicates(documents(spark, texts), Similarity(1, 0.9))
     assert sorted(rows(kept.select("doc_id"))) == [(0,), (2,), (3,)]
 

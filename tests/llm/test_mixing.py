@@ -16,7 +16,7 @@ from tests.support import bag, frame, rows
 def reshared(sizes: dict, weights: dict, budget: float, epochs: float) -> dict:
     """Targets by capping and sharing out the excess, again and again."""
     targets, left = dict.fromkeys(sizes, 0.0), budget * sum(sizes.values())
-    while left > 1e-9 and (growing := [name for name in sizes if weights[name] and targets[name] < epochs * sizes[name]]):
+    while left > 1e-9 and (growing := [one for one in sizes if weights[one] and targets[one] < epochs * sizes[one]]):
         level = left / sum(weights[name] for name in growing)
         targets |= {name: min(targets[name] + level * weights[name], epochs * sizes[name]) for name in growing}
         left = budget * sum(sizes.values()) - sum(targets.values())

@@ -39,7 +39,7 @@ def plain_spans(text: str) -> list[Span]:
 
 def test_the_guarded_patterns_match_what_the_plain_ones_do():
     random = Random(1)
-    pieces = ["a", "@", ".", "-", " ", "+", "_", "é", "(", "0", "255", "256", "1.2.", "4111 1111", "11111111", "b.c", "٣"]
+    pieces = [*"a@.- +_é(0٣", "255", "256", "1.2.", "4111 1111", "11111111", "b.c"]
     for _ in range(20_000):
         text = "".join(random.choices(pieces, k=random.randint(0, 14)))
         assert base_spans(text) == plain_spans(text), text

@@ -43,13 +43,15 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert bag(corpus_pipeline.run(spark, str(tmp_path))) == bag(packed)
 
 
-@pytest.mark.parametrize(("name", "kept"), [("quality_rules", 7), ("exact_dedup", 10), ("near_dedup", 12), ("mixing", 0)])
+@pytest.mark.parametrize(
+    ("name", "kept"), [("quality_rules", [7]), ("exact_dedup", [10]), ("near_dedup", [12]), ("mixing", range(13, 25))]
+)
 def test_a_stage_takes_odd_rows_and_returns_their_columns(spark, name, kept):
     docs = odd_documents(spark)
     result = STAGES[name](spark, docs, "")
     found = assert_keeps_other_columns(result)
     assert result.columns == docs.columns
-    assert len(found) == kept if kept else 12 < len(found) <= 24
+    assert len(found) in kept
 
 
 def test_packing_takes_odd_rows(spark):

@@ -56,7 +56,8 @@ def test_random_trees_come_out_depth_first(spark, without_broadcasts):
             turn, depth = waiting.pop()
             expected.append((conversation, turn, position, depth))
             waiting += [(child, depth + 1) for child in reversed(children[turn])]
-    assert_same(link_quotations(frame(spark, SCHEMA, messages)).select("conv_id", "turn", "position", "depth"), expected)
+    linked = link_quotations(frame(spark, SCHEMA, messages))
+    assert_same(linked.select("conv_id", "turn", "position", "depth"), expected)
 
 
 def test_odd_rows(spark):
