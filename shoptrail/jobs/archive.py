@@ -51,7 +51,7 @@ def _at_same_batch(archive: Table, increments: Table) -> tuple[DataFrame, DataFr
     if not archived or not counted:
         return archive.read(0), increments.read(0)
     if archived[0] != counted[0]:
-        raise ValueError(f"a reload needs the archive and the counters from one job, not {archived[0]} and {counted[0]}")
+        raise ValueError(f"a reload needs archive and counters from one job, not {archived[0]} and {counted[0]}")
     label = "{}_{}".format(*min(archived, counted))
     return archive.read(archive.version(label)), increments.read(increments.version(label), merged=False)
 

@@ -37,7 +37,7 @@ def _parts(batch: Table, retired: Table, increments: DataFrame, keys: DataFrame
 
 
 def _counters(retires: Column) -> list[Column]:
-    """Aggregates of the parts: the four counters, and ``live_increments``. Retired ones are taken off if ``retires``."""
+    """Aggregates of the four counters and ``live_increments``, less the retired part if ``retires``."""
 
     def net(value: Column, *parts: str) -> Column:
         added, retired = (total(F.when(F.col("part").isin(*names), value)) for names in (parts, ["retired"]))
@@ -133,7 +133,8 @@ def audit(warehouse: Warehouse, retained: DataFrame) -> DataFrame:
         "users": _increments(warehouse, warehouse.user_increments).withColumnRenamed("user_id", "key"),
         "rejects": quarantine(warehouse).select(hour),
     }
-    entries = _stacked([due, *(rows.withColumns({"book": F.lit(name), "sign": F.lit(-1)}) for name, rows in stored.items())])
+    booked = (rows.withColumns({"book": F.lit(name), "sign": F.lit(-1)}) for name, rows in stored.items())
+    entries = _stacked([due, *booked])
 
     is_due = F.col("sign") == 1
     figures = {

@@ -45,7 +45,8 @@ def load_facts(warehouse: Warehouse, behaviors: DataFrame, names: DataFrame, loa
     New members are marked with the number of the ``load``, and new categories named from ``names``. Every step adds
     only what is missing, so a load can be repeated, or run again after a stop.
     """
-    run_together(warehouse.spark, *(partial(_add_members, warehouse, behaviors, names, load, one) for one in DIMENSIONS))
+    additions = (partial(_add_members, warehouse, behaviors, names, load, name) for name in DIMENSIONS)
+    run_together(warehouse.spark, *additions)
     facts = drop_repeats(behaviors)
     for name in DIMENSIONS:
         keys = warehouse.table(f"{name}_dimension").read().select("source_id", "member_key")
@@ -62,6 +63,6 @@ def members(warehouse: Warehouse) -> DataFrame:
 
 def fact_counts(warehouse: Warehouse) -> DataFrame:
     """Rows ``dimension, member_key, fact_rows``: how many stored facts refer to each member."""
-    references = F.stack(F.lit(len(DIMENSIONS)), *(part for name in DIMENSIONS for part in (F.lit(name), f"{name}_key")))
-    referred = warehouse.behavior_facts.read().select(references.alias("dimension", "member_key"))
+    keys = F.create_map(*(part for name in DIMENSIONS for part in (F.lit(name), f"{name}_key")))
+    referred = warehouse.behavior_facts.read().select(F.explode(keys).alias("dimension", "member_key"))
     return referred.groupBy("dimension", "member_key").agg(F.count("*").alias("fact_rows"))

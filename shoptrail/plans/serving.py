@@ -219,7 +219,8 @@ served AS (
     SELECT route, searched, {sql.SUMS}
     FROM (SELECT 'category' AS route, category_desc AS searched, pv, fav, cart, buy FROM category_sums
           UNION ALL SELECT 'user', user_id, pv, fav, cart, buy FROM scored_sums
-          UNION ALL SELECT unnest(['category', 'user']), unnest([category_desc, user_id]), pv, fav, cart, buy FROM ticked)
+          UNION ALL SELECT unnest(['category', 'user']), unnest([category_desc, user_id]), pv, fav, cart, buy
+                    FROM ticked)
     GROUP BY 1, 2)
 SELECT request_id, route, searched AS row_key, served.pv IS NOT NULL AS found,
        {", ".join(map(_SHOWN.format, BEHAVIORS + SCORE_COLUMNS))}

@@ -93,10 +93,11 @@ class Table:
         return self._merged(self._scan(current)) if merged and len(current) > 1 else self._scan(current)
 
     def stream(self, version: int) -> DataFrame:
-        """The files of a version as a stream with a single micro-batch. Rows are not merged and lack ``partition_by``."""
+        """The files of a version as a stream of one micro-batch. Rows are not merged and lack ``partition_by``."""
         stored = [column for column in StructType.fromDDL(self.schema) if column.name not in self.partition_by]
         folders = ",".join(write.folder for write in self._current(version)) or "unwritten"
-        return self.spark.readStream.schema(StructType(stored)).orc(f"{self.path}/{{{folders}}}", recursiveFileLookup=True)
+        reader = self.spark.readStream.schema(StructType(stored))
+        return reader.orc(f"{self.path}/{{{folders}}}", recursiveFileLookup=True)
 
     def version(self, label: str | None = None) -> int:
         """A number that grows with each write: the present one, or that of the append under a label, else 0."""
@@ -202,7 +203,7 @@ class Table:
                 yield from (write for write in self._writes_in(shelf) if write.number <= last)
 
     def _numbered_in(self, folder: str, prefix: str, last: int) -> list[str]:
-        numbers = [int(name.removeprefix(prefix)) for name in entry_names(self.spark, folder) if name.startswith(prefix)]
+        numbers = [int(name[len(prefix) :]) for name in entry_names(self.spark, folder) if name.startswith(prefix)]
         return [f"{folder}/{prefix}{number}" for number in sorted(numbers, reverse=True) if number <= last]
 
     def _writes_in(self, folder: str) -> list[_Write]:

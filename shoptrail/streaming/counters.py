@@ -12,7 +12,7 @@ def count_categories(batch: MicroBatch) -> None:
 
 
 def count_users(batch: MicroBatch) -> None:
-    """Raise the counters of each user, per hour of sending. Like the category counters, they skip unknown categories."""
+    """Raise the counters of each user, per hour of sending. They too skip unknown categories."""
     batch.append(batch.warehouse.user_increments, messages.increments(batch.rows))
 
 

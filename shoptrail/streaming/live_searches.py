@@ -37,7 +37,8 @@ def _first_answers(warehouse: Warehouse, searches: DataFrame) -> DataFrame:
     for route, view in (("category", category_view), ("user", user_view)):
         batch_totals = on_route(view(warehouse, asked_keys(searches, route), live=False), route)
         parts = parts.unionByName(batch_totals.withColumn("in_batch", F.lit(True)), allowMissingColumns=True)
-    opening = parts.groupBy(*_TARGET).agg(*totals(*BEHAVIORS), *(F.max(name).alias(name) for name in ("score", "in_batch")))
+    from_batch = (F.max(name).alias(name) for name in ("score", "in_batch"))
+    opening = parts.groupBy(*_TARGET).agg(*totals(*BEHAVIORS), *from_batch)
     return totals_when_asked(searches, opening.where(F.col("in_batch") | (counter_total() > 0)), recent)
 
 

@@ -164,7 +164,8 @@ def submit_requests() -> list[tuple]:
 
 def lookup_requests() -> list[tuple]:
     random = Random(5)
-    names = [name for _, name in CATEGORY_CODES] + [" ", "BOOKS", "Boks", "Toosl", " tools", "O\u0308fen"] + [None, ""] * 8
+    names = [name for _, name in CATEGORY_CODES] + [" ", "BOOKS", "Boks", "Toosl", " tools", "O\u0308fen"]
+    names += [None, ""] * 8
     users = [*USERS, "guest", "guest", "stranger", "only shares", "only unlisted", "", None]
     return [(number, _live_time(random), random.choice(names), random.choice(users)) for number in range(400)]
 

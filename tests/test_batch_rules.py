@@ -104,7 +104,7 @@ def test_a_failed_search_is_corrected_only_to_a_near_spelling(spark):
 
 
 def test_a_funnel_counts_only_steps_in_order(spark):
-    paths = {"full": "pv cart buy", "direct": "pv buy cart", "saver": "pv fav", "backwards": "buy fav pv", "blind": "buy"}
+    paths = {"full": "pv cart buy", "direct": "pv buy cart", "saver": "pv fav", "back": "buy fav pv", "blind": "buy"}
     steps = [(user, "i", "1", kind, START + n) for user, path in paths.items() for n, kind in enumerate(path.split())]
     names = frame(spark, "category_id string, category_desc string", [("1", "Books")])
     found = journeys.funnel(behaviors(spark, steps), names).select("viewed", "saved", "bought", "bought_directly")

@@ -129,7 +129,8 @@ def test_keyed_state_spans_batches_and_restarts_without_reading_any_table(
 
 def test_a_retry_thirty_hours_late_still_passes_once(spark, warehouse, topic):
     for offset, hours in enumerate([0, 30, 0]):
-        topic.append(frame(spark, MESSAGE_SCHEMA, [(0, offset, awkward_shop.LIVE_START + timedelta(hours=hours), VIEW)]))
+        sent = awkward_shop.LIVE_START + timedelta(hours=hours)
+        topic.append(frame(spark, MESSAGE_SCHEMA, [(0, offset, sent, VIEW)]))
         start_resend_filter(warehouse, topic, interval=None).awaitTermination()
     assert warehouse.first_copies.read().count() == 2
 
@@ -167,7 +168,7 @@ def test_forms_published_after_a_latest_start_all_count_whatever_their_ids(spark
         steps = [counters.count_categories, freshness_monitor(topic)]
         start_live_job(named_warehouse, topic, steps, start="latest", interval=None).awaitTermination()
     assert serving.category_view(named_warehouse).first().pv == 100
-    assert tuple(named_warehouse.freshness.read().groupBy().sum("served_messages", "messages_behind").first()) == (100, 0)
+    assert rows(named_warehouse.freshness.read().groupBy().sum("served_messages", "messages_behind")) == [(100, 0)]
 
 
 def test_a_second_job_cannot_count_the_same_messages_again(spark, named_warehouse, topic):
@@ -223,8 +224,8 @@ def test_answers_do_not_depend_on_how_messages_and_searches_fall_into_batches(sp
     data.store_names()
     data.warehouse.category_behavior_sum.replace(category_counts(data.clean, data.categories))
     data.warehouse.user_behavior_count_score.replace(rfm.scored_counts(data.clean, data.categories))
-    waves = zip([[], *thirds(awkward_shop.behavior_topic())], [*thirds(awkward_shop.lookup_requests()), []], strict=True)
-    for number, (sent, asked) in enumerate(waves):
+    waves = [[], *thirds(awkward_shop.behavior_topic())], [*thirds(awkward_shop.lookup_requests()), []]
+    for number, (sent, asked) in enumerate(zip(*waves, strict=True)):
         topic.append(frame(spark, MESSAGE_SCHEMA, sent))
         frame(spark, SCHEMAS["lookup_requests"], asked).write.mode("append").parquet(folder)
         requests = stream_parquet(spark, folder, SCHEMAS["lookup_requests"])
