@@ -32,6 +32,8 @@ _STATE_ON_DISK = {
     ),
     # A micro-batch then uploads only its own changes to the checkpoint.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise every partition reserves megabytes of disk, however little state it has.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 _changing_settings = threading.Lock()
 
