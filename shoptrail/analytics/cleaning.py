@@ -31,7 +31,8 @@ def drop_repeats_by_day(rows: DataFrame, days: DayRange = EXPORT_DAYS) -> DataFr
     """``drop_repeats`` for rows that are to be stored by day. Each task gets one day, and so writes one file.
 
     Every day has its own run of partitions, over which its rows are hashed. The day range is known, so unlike a
-    range shuffle this needs no sampling pass over the input. Rows of other days share the same partitions.
+    range shuffle this needs no sampling pass over the input. Rows of other days share the same partitions. All days get
+    equally many, so the range should not be much wider than the data.
     """
     day_count = len(list(days))
     lanes = math.ceil(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / day_count)

@@ -48,11 +48,13 @@ def with_archived(behaviors: DataFrame, archived: DataFrame) -> DataFrame:
 def _at_same_batch(archive: Table, increments: Table) -> tuple[DataFrame, DataFrame]:
     """Both tables as of the last micro-batch that reached both. The stream may be running, or have died midway."""
     archived, counted = last_batch(archive), last_batch(increments)
-    if not archived or not counted:
+    if not archived:
         return archive.read(0), increments.read(0)
-    if archived[0] != counted[0]:
-        raise ValueError(f"a reload needs archive and counters from one job, not {archived[0]} and {counted[0]}")
-    label = "{}_{}".format(*min(archived, counted))
+    job, number = archived
+    if counted and (counted[0] != job or (increments.version(f"{job}_0") and not archive.version(f"{job}_0"))):
+        raise ValueError("a reload needs an archive that the counting job has kept from its start")
+    # Without counters, the archive's last batch may be one that they have yet to take in.
+    label = f"{job}_{min(number, counted[1]) if counted else number - 1}"
     return archive.read(archive.version(label)), increments.read(increments.version(label), merged=False)
 
 

@@ -66,21 +66,37 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started inside keep their keyed state in RocksDB, so it may outgrow the executors' memory.
 
     A stream copies the session's settings when it starts, so the session gets its own back afterwards.
     """
-    with _changing_settings:
-        before = {name: spark.conf.get(name, None) for name in _STATE_ON_DISK}
-        for name, value in _STATE_ON_DISK.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+    with _changing_settings, _changed(spark, _STATE_ON_DISK):
+        yield
+
+
+@contextmanager
+def settled(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a stateful stream's micro-batch once and in full, which updates the state, and keep its rows.
+
+    Such a stream turns adaptive execution off. It is on again inside, so that joins on the rows split hot keys.
+    """
+    with _changed(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), cached(batch):
+        batch.count()
+        yield batch

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.analytics.messages import decode, resolve
-from shoptrail.session import cached, run_together, state_on_disk
+from shoptrail.session import cached, run_together, settled, state_on_disk
 from shoptrail.sources.tables import Table
 from shoptrail.sources.topics import Start, Topic
 from shoptrail.sources.warehouse import Warehouse
@@ -93,14 +93,10 @@ def start_stream(
 
 
 def updating_state(step: Step) -> Step:
-    """A step for a stream with keyed state, which Spark updates by computing the batch: once, and in full.
-
-    Without this, a replayed batch whose appends are already there would not be computed at all.
-    """
+    """A step for a stream with keyed state. That is updated even if a replayed batch has nothing left to append."""
 
     def run(batch: MicroBatch) -> None:
-        with cached(batch.rows):
-            batch.rows.count()
+        with settled(batch.rows):
             step(batch)
 
     return run

@@ -218,6 +218,15 @@ def test_a_message_from_before_the_cut_counts_once_through_reloads_stops_and_reb
     assert rows(serving.user_view(bookshop).select("r", "f")) == [(1, 3)]
 
 
+def test_a_reload_refuses_to_retire_messages_that_were_never_archived(spark, bookshop, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    for offset, steps in enumerate([[count_categories], [count_categories, archive_behaviors]]):
+        send(spark, topic, offset, "ann", "buy")
+        catch_up(bookshop, topic, steps)
+    with pytest.raises(ValueError, match="from its start"):
+        batch.reload_categories(bookshop, bookshop.behavior.read(), bookshop.category.read(), served.RELOAD_CUT)
+
+
 def test_a_rebuild_keeps_the_live_purchases_of_a_rescore(spark, bookshop, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     send(spark, topic, 0, "ann", "buy")
