@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.llm.frames import attach, attach_measured, whole_text
-from shoptrail.session import cached, state_on_disk
+from shoptrail.session import settled, state_on_disk
 from shoptrail.sources.tables import Table
 from shoptrail.sources.topics import stream_parquet
 
@@ -37,9 +37,10 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def _locator() -> dict[str, Column]:
+def _locator(scan: DataFrame) -> dict[str, Column]:
     """Where a scanned row lies: a hash of its file's path, and its row number in the file."""
-    return {"file": F.xxhash64("_metadata.file_path"), "row": F.col("_metadata.row_index")}
+    origin = scan.metadataColumn("_metadata")
+    return {"file": F.xxhash64(origin["file_path"]), "row": origin["row_index"]}
 
 
 @dataclass(frozen=True)
@@ -107,9 +108,8 @@ class DedupStream:
 
     def kept_documents(self) -> DataFrame:
         """The rows that stay, with all their columns."""
-        kept = self.decisions().where("kept").select("file", "row")
-        # Listed by the stream's own reader, a file has the very path that its locators were made from.
-        return attach_measured(self.spark.read.parquet(self.source), kept, _locator(), "left_semi")
+        docs, kept = self.spark.read.parquet(self.source), self.decisions().where("kept").select("file", "row")
+        return attach_measured(docs, kept, _locator(docs), "left_semi")
 
     @property
     def _ledger(self) -> Table:
@@ -117,7 +117,7 @@ class DedupStream:
 
     def _record(self, batch: DataFrame, number: int) -> None:
         """Enter a batch's rows in the ledger. It holds them, and the state's entry for each of their digests."""
-        with cached(batch):
+        with settled(batch):
             holders = batch.where(F.col("copies").isNotNull()).withColumnRenamed("place", "holder")
             arrivals = batch.where(F.col("copies").isNull()).drop("copies")
             looked_up = attach(arrivals, holders, {"digest": F.col("digest")}).select(
@@ -130,34 +130,35 @@ class DedupStream:
                 F.col("holder.row").alias("holder_row"),
                 "copies",
             )
-            # One name per file, as the stream's own listing has them: never a row per document.
-            paths = [row.path for row in batch.select("place.path").distinct().collect()]
-            if paths:
-                mismatches = _compare_hits(looked_up, _read_files(batch.sparkSession, paths))
-                entries = attach(looked_up, mismatches, {"file": F.col("file"), "row": F.col("row")})
-                self._ledger.append(entries, f"batch_{number}")
+            entries = materialize(looked_up)
+            if held := _rows_in_files_of(holders.where(F.col("copies") > 1).select("holder.path")):
+                mismatches = _compare_hits(entries, _rows_in_files_of(arrivals.select("place.path")), held)
+                entries = attach(entries, mismatches, {"file": F.col("file"), "row": F.col("row")})
+            self._ledger.append(entries, f"batch_{number}")
 
 
-def _read_files(spark: SparkSession, uris: list[str]) -> DataFrame:
-    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
-    return spark.read.schema(_SCHEMA).parquet(*literal)
+def _rows_in_files_of(paths: DataFrame) -> DataFrame | None:
+    """A scan of the named files, if there are any. One name per file is collected, as in the stream's own listing."""
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(path)) for (path,) in paths.distinct().collect()]
+    return paths.sparkSession.read.schema(_SCHEMA).parquet(*literal) if literal else None
 
 
-def _compare_hits(looked_up: DataFrame, docs: DataFrame) -> DataFrame:
+def _compare_hits(looked_up: DataFrame, arrived: DataFrame, held: DataFrame) -> DataFrame:
     """The locators of the hits whose bytes differ from their holder's, each with its text as ``variant``.
 
     The copies of a text are dealt over lanes, and the holder's text is sent once to each lane.
     """
-    most_lanes = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_lanes = int(looked_up.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lanes = F.least(F.ceil(F.col("copies") / _HITS_PER_LANE), F.lit(most_lanes))
     is_hit = (F.col("file") != F.col("holder_file")) | (F.col("row") != F.col("holder_row"))
     meeting = ["holder_file", "holder_row", "lane"]
     hits = looked_up.where(is_hit).withColumn("lane", F.pmod(F.xxhash64("file", "row"), lanes))
     holders = hits.select(*meeting).distinct().withColumns({"file": F.col("holder_file"), "row": F.col("holder_row")})
 
-    def fetch(wanted: DataFrame, name: str) -> DataFrame:
-        found = attach_measured(docs.withColumns(_locator()), wanted.select("file", "row", *meeting), _locator())
-        return found.select("file", "row", *meeting, whole_text().cast("binary").alias(name))
+    def fetch(docs: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+        located, own = docs.withColumns(_locator(docs)), {"file": F.col("file"), "row": F.col("row")}
+        found = attach_measured(located, wanted.select(*own, *meeting), own)
+        return found.select(*own, *meeting, whole_text().cast("binary").alias(name))
 
-    compared = fetch(hits, "variant").join(fetch(holders, "held").drop("file", "row"), meeting)
+    compared = fetch(arrived, hits, "variant").join(fetch(held, holders, "held").drop("file", "row"), meeting)
     return compared.where(F.col("variant") != F.col("held")).select("file", "row", "variant")

@@ -37,6 +37,7 @@ def source_targets(sources: DataFrame, weight: Column, budget: float, max_epochs
     The sources share ``budget`` times all sizes by weight. None gets over ``max_epochs`` times its size; the
     excess goes to the others, again by weight. So every source gets ``min(cap, level * weight)``. Sources fill
     up in order of cap per weight, and the level is the highest that any prefix of full sources would leave.
+    The windows here see one row per source, never documents.
     """
     cap = F.col("source_size") * float(max_epochs)
     everyone = Window.partitionBy()

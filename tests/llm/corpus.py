@@ -16,7 +16,8 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 # Names that the operators use for results or for their own work, and some that are hard to quote.
 CLASHING = """size count shard slot score spans kept depleted target repeats epoch row file node digest others host page
-    lines component_id n_words label lot length start copy text_hash weight _slice __slice _facts a.b c`d""".split()
+    lines component_id n_words label lot length start copy text_hash weight _slice __slice _facts _metadata
+    a.b c`d""".split()
 
 
 def words_of(text: str | None) -> list[str]:
