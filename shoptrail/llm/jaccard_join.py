@@ -4,7 +4,10 @@
 2. The others are dealt into regions around pivot documents (``shingles.first_regions``).
 3. A region too large for a task is cut into the Voronoi regions of new pivots. Documents that the triangle
    inequality cannot keep away from a boundary are copied across it. This repeats until every region fits.
-4. Each region is joined in a task by the same recursion (``voronoi.join_region``).
+4. Each region is joined in a task by the same recursion (``voronoi.Space.links``).
+
+Pivots cannot cut a large group of near copies. The same pass that tries therefore also finds the group's core, the
+documents that links connect to one anchor, and these need no further comparison with each other.
 
 No step drops a link, and no task holds more than a bounded region.
 """
@@ -21,13 +24,13 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.frames import attach, attach_measured, per_text, whole_text
 from shoptrail.llm.shingles import Similarity, first_regions, suspects
-from shoptrail.llm.voronoi import PIVOTS, WORTHWHILE, join_region
+from shoptrail.llm.voronoi import WORTHWHILE, Space
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.joins import join_lookup
 from shoptrail.sources.scratch import materialize
 
 _LINK = pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
-_MEMBER = ("region", "node", "size", "gap")
+_MEMBER = ("region", "node", "size")
 # A set takes one unit of a region's capacity, and another for each this many shingles.
 _SHINGLES_PER_UNIT = 4_000
 
@@ -36,17 +39,13 @@ def _identity() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64(whole_text())}
 
 
-def _shared(one: Column, other: Column) -> Column:
-    return F.size(F.array_intersect(one, other)).cast("long")
-
-
-def _distance(shared: Column, one: Column, other: Column) -> Column:
-    return 1 - shared / (F.size(one) + F.size(other) - shared)
+def _space(block: pa.Table, similarity: Similarity) -> Space:
+    return Space(block["shingles"].combine_chunks().flatten().to_numpy(), block["size"].to_numpy(), similarity)
 
 
 @dataclass(frozen=True)
 class _RegionJoin:
-    """Finds the links within regions of ``sets``. If ``spanning``, links between connected sets may be left out."""
+    """Finds the links within regions of ``sets``. If ``spanning``, any pairs that connect the same sets will do."""
 
     sets: DataFrame
     similarity: Similarity
@@ -54,78 +53,77 @@ class _RegionJoin:
     spanning: bool
 
     def links(self, members: DataFrame) -> DataFrame:
-        """Rows ``a, b, similarity``, some more than once, for members given as ``region, node, size, gap``."""
+        """Rows ``a, b, similarity``, some more than once, for members given as ``region, node, size``."""
         leaves, found = [], []
         while True:
             members = materialize(members)
-            loads = members.groupBy("region").agg(F.sum(self._load).alias("load"))
-            crowded = materialize(loads.where(F.col("load") > self.capacity).select("region"))
-            leaves.append(join_lookup(members, crowded, ["region"], "left_anti").withColumn("core", F.lit(False)))
+            regions = materialize(self._worth_joining(members))
+            fitting, crowded = regions.where(F.col("blocks") <= 2), regions.where(F.col("blocks") > 2)
+            leaves.append(join_lookup(members, fitting, ["region"], "left_semi").withColumn("core", F.lit(False)))
             if crowded.isEmpty():
-                return reduce(DataFrame.union, found, self._join_leaves(reduce(DataFrame.unionByName, leaves)))
-            placed = materialize(self._place(join_lookup(members, crowded, ["region"], "left_semi")))
-            found.append(placed.where("core").select(F.col("centre").alias("a"), F.col("node").alias("b"), "similarity"))
-            planned = materialize(join_lookup(placed, self._plans(placed), ["region"]))
-            leaves.append(self._tiles(planned.where(~F.col("splits"))))
-            cells = planned.where("splits").select("region", "node", "size", F.inline("cells"))
+                break
+            placed = materialize(self._place(join_lookup(members, crowded, ["region"])))
+            found.append(placed.where("core").select("anchor", "node", F.lit(None)))
+            plans = materialize(self._plans(placed))
+            leaves.append(self._tiles(join_lookup(placed, plans.where(~F.col("splits")), ["region"])))
+            if plans.where("splits").isEmpty():
+                break
+            cells = join_lookup(placed, plans.where("splits"), ["region"]).withColumn("cell", F.explode("cells"))
             members = cells.withColumn("region", F.xxhash64("region", "cell")).select(*_MEMBER)
+        return reduce(DataFrame.union, found, self._join_leaves(reduce(DataFrame.unionByName, leaves)))
 
     @property
     def _load(self) -> Column:
         return F.least(1 + F.col("size") / _SHINGLES_PER_UNIT, F.lit(self.capacity / 4))
 
+    def _blocks(self, load: Column) -> Column:
+        """Into how many blocks to deal a load, so that two of them fit in a task."""
+        return F.ceil(2 * load / self.capacity)
+
+    def _worth_joining(self, members: DataFrame) -> DataFrame:
+        """The regions that hold a pair, with their number of ``blocks``. Of equal regions, one is enough."""
+        roster = F.struct(F.count("*").alias("count"), F.min("node"), F.bit_xor(F.xxhash64("node"))).alias("roster")
+        regions = members.groupBy("region").agg(roster, self._blocks(F.sum(self._load)).alias("blocks"))
+        alike = regions.where(F.col("roster.count") > 1).groupBy("roster")
+        return alike.agg(F.min("region").alias("region"), F.max("blocks").alias("blocks")).drop("roster")
+
     def _with_shingles(self, members: DataFrame) -> DataFrame:
         return attach_measured(self.sets, members, {"node": F.col("node")})
 
-    def _pivots(self, members: DataFrame) -> DataFrame:
-        """Per region up to ``PIVOTS`` central sets, the most central first, none in the window of an earlier one."""
+    def _place(self, members: DataFrame) -> DataFrame:
+        """Add the Voronoi ``cells`` of each member of a crowded region, and ``core`` if links lead to the ``anchor``.
 
-        def apart(pivot: Column, index: Column) -> Column:
-            own = pivot["shingles"]
-            earlier = F.slice("pivots.shingles", 1, index)
-            return F.forall(earlier, lambda other: _distance(_shared(own, other), own, other) > self.similarity.window)
+        A region is dealt into blocks. The first is its panel, which goes with every other and supplies the pivots.
+        """
+        similarity, spanning = self.similarity, self.spanning
 
-        lane = F.pmod(F.xxhash64("region", "node"), F.lit(PIVOTS))
-        chosen = members.groupBy("region", lane).agg(F.min(F.struct("gap", "node")).alias("best"))
-        listed = self._with_shingles(chosen.select("region", "best.*")).groupBy("region")
-        pivots = listed.agg(F.array_sort(F.collect_list(F.struct("gap", "node", "shingles"))).alias("pivots"))
-        return pivots.select("region", F.filter("pivots", apart).alias("pivots"))
+        def place(block: pa.Table) -> pa.Table:
+            block = block.sort_by("node")
+            space, panel = _space(block, similarity), block["home"].to_numpy() == 0
+            anchor, core = space.core(panel & spanning)
+            added = {"cells": space.cells(panel), "anchor": pa.repeat(block["node"][anchor], len(block)), "core": core}
+            at_home = block["home"].to_numpy() == block["block"].to_numpy()
+            return pa.table({name: block[name] for name in _MEMBER} | added).filter(at_home)
 
-    def _place(self, members: DataFrame) -> DataFrame:
-        """Add the Voronoi ``cells`` a member lies in or is copied to, and whether it is ``core``: linked to the centre."""
-        own, pivots, distances = F.col("shingles"), F.col("pivots.shingles"), F.col("distances")
-        measured = (
-            join_lookup(self._with_shingles(members), self._pivots(members), ["region"])
-            .withColumn("shared", F.transform(pivots, lambda pivot: _shared(own, pivot)))
-            .withColumn("distances", F.zip_with("shared", pivots, lambda shared, pivot: _distance(shared, own, pivot)))
-        )
-        home = F.array_position(distances, F.array_min(distances)).cast("int")
-        cells = F.transform(F.slice(distances, 1, home), lambda gap, cell: F.struct(cell.alias("cell"), gap.alias("gap")))
-        shared = F.col("shared")[0]
-        return measured.select(
-            *_MEMBER,
-            F.filter(cells, lambda cell: cell["gap"] <= F.array_min(distances) + self.similarity.window).alias("cells"),
-            (self.similarity.reaches(shared, F.col("size") + F.size(pivots[0]) - shared) & self.spanning).alias("core"),
-            F.col("pivots.node")[0].alias("centre"),
-            (1 - distances[0]).alias("similarity"),
-        )
+        home = F.pmod(F.xxhash64("node", "region"), F.col("blocks"))
+        visited = F.sequence(home, F.when(home == 0, F.col("blocks") - 1).otherwise(home))
+        blocks = self._with_shingles(members.select(*_MEMBER, home.alias("home"), F.explode(visited).alias("block")))
+        schema = "region bigint, node bigint, size bigint, cells array<bigint>, anchor bigint, core boolean"
+        return blocks.groupBy("region", "block").applyInArrow(place, schema)
 
     def _plans(self, placed: DataFrame) -> DataFrame:
-        """Per region that has open pairs: whether its cells are worth a split, and else into how many blocks to tile it."""
-        load, core = self._load, F.col("core").cast("int")
-        whole = placed.groupBy("region").agg(F.sum(load * (1 - core)).alias("loose"), F.sum(load * core).alias("tied"))
-        cells = placed.withColumn("cell", F.explode("cells.cell")).groupBy("region", "cell").agg(F.sum(load).alias("load"))
-        work = cells.groupBy("region").agg(F.sum(F.col("load") ** 2).alias("work"))
-        loose, tied = F.col("loose"), F.col("tied")
-        return (
-            whole.where(loose > 0)
-            .join(work, "region")
-            .select(
-                "region",
-                (F.col("work") <= WORTHWHILE * (loose + tied) ** 2).alias("splits"),
-                F.ceil(2 * loose / self.capacity).alias("loose_blocks"),
-                F.ceil(2 * tied / self.capacity).alias("core_blocks"),
-            )
+        """Per region with open pairs: whether its cells leave few enough of them, and else its numbers of blocks."""
+        core = F.col("core").cast("int")
+        loads = F.sum(self._load * (1 - core)).alias("loose"), F.sum(self._load * core).alias("tied")
+        open_pairs = F.col("loose") * (F.col("loose") + F.col("tied"))
+        cells = placed.withColumn("cell", F.explode("cells")).groupBy("region", "cell").agg(*loads)
+        after_split = cells.groupBy("region").agg(F.sum(open_pairs).alias("left"))
+        regions = placed.groupBy("region").agg(*loads).where(F.col("loose") > 0).join(after_split, "region")
+        return regions.select(
+            "region",
+            (F.col("left") <= WORTHWHILE * open_pairs).alias("splits"),
+            self._blocks(F.col("loose")).alias("loose_blocks"),
+            self._blocks(F.col("tied")).alias("core_blocks"),
         )
 
     @staticmethod
@@ -142,10 +140,10 @@ class _RegionJoin:
         similarity, spanning = self.similarity, self.spanning
 
         def join(region: pa.Table) -> pa.Table:
-            region = region.sort_by([("gap", "ascending"), ("node", "ascending")])
-            nodes, shingles = region["node"].to_pylist(), region["shingles"].combine_chunks().flatten().to_numpy()
-            classes = np.where(region["core"].to_numpy(), len(nodes), np.arange(len(nodes)))
-            links = join_region(shingles, region["size"].to_numpy(), classes, similarity, spanning)
+            region = region.sort_by("node")
+            nodes, everyone = region["node"].to_pylist(), np.arange(len(region))
+            classes = np.where(region["core"].to_numpy(), len(region), everyone)
+            links = _space(region, similarity).links(everyone, classes, spanning)
             return pa.Table.from_pylist([{"a": nodes[a], "b": nodes[b], "similarity": s} for a, b, s in links], _LINK)
 
         regions = self._with_shingles(members).groupBy("region")
@@ -169,7 +167,8 @@ def _join(docs: DataFrame, similarity: Similarity, capacity: int, spanning: bool
 
     wanted = suspects(distinct, similarity).select(*identity, "node")
     texts = attach_measured(docs.select("doc_id", "text"), wanted, identity).dropDuplicates(["node"])
-    sets = materialize(texts.select("node", per_text(similarity.shingles, "array<bigint>", whole_text()).alias("shingles")))
+    shingles = per_text(similarity.shingles, "array<bigint>", whole_text())
+    sets = materialize(texts.select("node", shingles.alias("shingles")))
     links = _RegionJoin(sets, similarity, capacity, spanning).links(first_regions(sets, similarity))
     return rows.drop("row").distinct(), links.where(F.col("a") != F.col("b"))
 
@@ -187,9 +186,9 @@ def _components(docs: DataFrame, similarity: Similarity, capacity: int) -> DataF
 def similarity_components(docs: DataFrame, similarity: Similarity = Similarity(), capacity: int = 256) -> DataFrame:
     """Add ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links lead to, the row's own included.
 
-    A task holds about ``capacity`` documents at a time, and fewer long ones. Near copies that link to their
-    region's central pivot cost one comparison each, however many they are. Only documents that are close to each
-    other without linking to it are compared block by block. Null ids link like any other, and name no component.
+    A task holds about ``capacity`` documents at a time, and fewer long ones. A well-connected group costs work in
+    proportion to its size. Only documents that stay close to a large group without linking into it are compared with
+    all of it, block by block. Repeated rows get the same result. Null ids link like any other, and name no component.
     """
     return attach(docs, _components(docs, similarity, capacity), _identity())
 

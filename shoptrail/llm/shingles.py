@@ -19,6 +19,7 @@ from xxhash import xxh3_128_digest
 
 from shoptrail.llm.words import hash_windows, hash_words
 from shoptrail.operators.joins import join_lookup
+from shoptrail.sources.scratch import materialize
 
 # A set must share one probe per this many shingles, so that a common phrase or line doesn't make it a suspect.
 _SHINGLES_PER_WITNESS = 24
@@ -93,22 +94,26 @@ def suspects(profiles: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def first_regions(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows ``region, node, size, gap`` in which any two linked sets have a region in common.
+    """Rows ``region, node, size`` in which any two linked sets have a region in common.
 
-    A shingle's pivot is the first set that holds it. Linked sets meet at the pivot of the rarest shingle they
-    share. All of a set's rarer shingles are then missing from the other, and their share is its ``gap`` to that
-    region; it is copied to every region whose gap leaves room for a link. Boilerplate is never that rare.
+    A shingle's pivot is the first set that holds it, and linked sets meet at the pivot of the rarest shingle they
+    share. They can then share only that shingle and commoner ones, whose number is a set's ``reach`` in the region. A
+    set is copied to every region in which its reach leaves room for a link. Boilerplate is never that rare.
     """
-    size = F.size("shingles").cast("long").alias("size")
-    postings = sets.select("node", size, F.explode("shingles").alias("shingle"))
+    postings = sets.selectExpr("node", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
     shared = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("region"))
     runs = join_lookup(postings, shared.where(F.col("holders") > 1), ["shingle"])
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("region"))
-    return (
+    reach, size = F.col("reach"), F.col("size")
+    members = materialize(
         runs.groupBy("node", "size", "holders", "region")
         .count()
         .withColumn("reach", F.sum("count").over(commonest_first))
-        .where(similarity.reaches(F.col("reach"), F.col("size")))
+        .where(similarity.reaches(reach, size))
         .groupBy("region", "node", "size")
-        .agg((1 - F.max("reach") / F.col("size")).alias("gap"))
+        .agg(F.max("reach").alias("reach"))
     )
+    # The smaller set of a link could also link to one of its own size. The smallest such set is the easiest partner.
+    smaller_ends = members.where(similarity.reaches(reach, 2 * size - reach))
+    easiest = join_lookup(members, smaller_ends.groupBy("region").agg(F.min("size").alias("partner")), ["region"])
+    return easiest.where(similarity.reaches(reach, size + F.col("partner") - reach)).select("region", "node", "size")

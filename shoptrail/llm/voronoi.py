@@ -1,8 +1,8 @@
-"""The recursive Voronoi join of one region that fits in a task.
+"""Voronoi partitioning and the recursive join, for as many sets as fit in a task.
 
-It follows "Metric Space Similarity Joins" (Jacox and Samet, 2008). Only distances to pivots are ever computed.
-A pivot's links are thus known at once, and it leaves; the other sets go to the region of their nearest pivot, and
-those in a boundary window are copied to the neighbouring region.
+This follows "Metric Space Similarity Joins" (Jacox and Samet, 2008). Only distances to pivots are ever computed.
+A pivot's links are thus known at once, and it leaves. The other sets go to the cell of their nearest pivot, those in
+a boundary window are copied to the neighbouring cell, and each cell is joined in the same way.
 """
 
 from __future__ import annotations
@@ -13,58 +13,85 @@ import numpy as np
 
 from shoptrail.llm.shingles import Similarity
 
-PIVOTS = 8
 # A split must cut the number of pairs to this share. Otherwise its windows copy more than it saves.
 WORTHWHILE = 0.8
 
+_PIVOTS = 8
 
-def _bit_rows(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A row of bits per set, over the shingles that two or more of the sets hold."""
-    _, found, holders = np.unique(shingles, return_inverse=True, return_counts=True)
-    shared = holders[found] > 1
-    rows, columns = np.repeat(np.arange(len(sizes)), sizes)[shared], (np.cumsum(holders > 1) - 1)[found[shared]]
-    bits = np.zeros((len(sizes), np.count_nonzero(holders > 1) // 64 + 1), np.uint64)
-    np.bitwise_or.at(bits, (rows, columns // 64), np.uint64(1) << (columns % 64).astype(np.uint64))
-    return bits
-
-
-def _split(members: np.ndarray, distances: np.ndarray, window: float) -> list[np.ndarray]:
-    """Each pivot's region with its windows. A pair needs to meet once, so copies go only to earlier pivots."""
-    earlier = np.arange(len(distances))[:, None] <= distances.argmin(0)
-    regions = [members[inside] for inside in earlier & (distances <= distances.min(0) + window)]
-    return regions if sum(len(region) ** 2 for region in regions) <= WORTHWHILE * len(members) ** 2 else [members]
-
-
-def join_region(
-    shingles: np.ndarray, sizes: np.ndarray, classes: np.ndarray, similarity: Similarity, spanning: bool
-) -> Iterator[tuple[int, int, float]]:
-    """Links among sets that lie end to end in ``shingles``, as two indices and their similarity.
-
-    Sets of equal ``classes`` are known to be connected and are not linked again. If ``spanning``, a link merges two
-    classes, so that a region is finished as soon as it is connected.
-    """
-    bits, classes = _bit_rows(shingles, sizes), classes.copy()
-    regions = [np.arange(len(sizes))]
-    while regions:
-        members = regions.pop()
-        if len(members) < 2:
-            continue
-        # The largest class needs no pivot of its own: every open pair has an end outside it.
-        counts = np.bincount(classes[members])
-        largest = len(counts) - 1 - counts[::-1].argmax()
-        remoteness = np.where(classes[members] != largest, np.inf, 0)
-        pivots, distances = [], []
-        while len(pivots) < PIVOTS and remoteness.max() > similarity.window:
-            pivots.append(remoteness.argmax())
-            pivot = members[pivots[-1]]
-            shared = np.bitwise_count(bits[members] & bits[pivot]).sum(1, dtype=np.int64)
-            union = sizes[members] + sizes[pivot] - shared
-            for index in np.flatnonzero(similarity.reaches(shared, union) & (classes[members] != classes[pivot])):
-                if classes[members[index]] != classes[pivot]:
-                    yield pivot, members[index], shared[index] / union[index]
-                    if spanning:
-                        classes[classes == classes[members[index]]] = classes[pivot]
-            distances.append(1 - shared / union)
-            remoteness = np.minimum(remoteness, distances[-1])
-        if pivots:
-            regions += _split(np.delete(members, pivots), np.delete(distances, pivots, axis=1), similarity.window)
+
+def _largest(classes: np.ndarray) -> int:
+    return np.bincount(classes).argmax()
+
+
+class Space:
+    """Sets under the Jaccard distance, given end to end in ``shingles`` and then known by their index."""
+
+    def __init__(self, shingles: np.ndarray, sizes: np.ndarray, similarity: Similarity) -> None:
+        self.sizes, self.similarity = sizes, similarity
+        # Each set is a row of bits, over the shingles that two or more of the sets hold.
+        _, found, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+        shared = holders[found] > 1
+        rows, columns = np.repeat(np.arange(len(sizes)), sizes)[shared], (np.cumsum(holders > 1) - 1)[found[shared]]
+        self.bits = np.zeros((len(sizes), np.count_nonzero(holders > 1) // 64 + 1), np.uint64)
+        np.bitwise_or.at(self.bits, (rows, columns // 64), np.uint64(1) << (columns % 64).astype(np.uint64))
+
+    def links(self, members: np.ndarray, classes: np.ndarray, spanning: bool) -> list[tuple[int, int, float]]:
+        """The links among some sets, as two indices and their similarity.
+
+        Sets of equal ``classes`` are known to be connected and are not linked again. If ``spanning``, each link merges
+        two classes in place, so that a region is finished as soon as it is connected.
+        """
+        found, regions = [], [members]
+        while regions:
+            members = regions.pop()
+            if len(members) < 2:
+                continue
+            pivots, distances = [], []
+            # The largest class needs no pivot of its own: every open pair has an end outside it.
+            for pivot, shared, union in self._pivots(members, classes[members] != _largest(classes[members])):
+                own = classes[members[pivot]]
+                for index in np.flatnonzero(self.similarity.reaches(shared, union) & (classes[members] != own)):
+                    if (other := classes[members[index]]) != own:
+                        found.append((members[pivot], members[index], shared[index] / union[index]))
+                        if spanning:
+                            classes[classes == other] = own
+                pivots.append(pivot)
+                distances.append(1 - shared / union)
+            if pivots:
+                rest = np.delete(members, pivots)
+                cells = [rest[inside] for inside in self._cells(np.delete(distances, pivots, axis=1))]
+                regions += cells if sum(len(cell) ** 2 for cell in cells) <= WORTHWHILE * len(rest) ** 2 else [rest]
+        return found
+
+    def cells(self, panel: np.ndarray) -> list[np.ndarray]:
+        """For each set, the cells that it lies in or is copied to. The pivots depend only on the sets in ``panel``."""
+        distances = [1 - shared / union for _, shared, union in self._pivots(np.arange(len(panel)), panel)]
+        return [np.flatnonzero(inside) for inside in self._cells(np.array(distances or [np.zeros(len(panel))])).T]
+
+    def core(self, panel: np.ndarray) -> tuple[int, np.ndarray]:
+        """The first set of the largest component within ``panel``, and for each set whether links lead to it."""
+        classes, sample = np.arange(len(panel)), np.flatnonzero(panel)
+        if not len(sample):
+            return 0, panel
+        self.links(sample, classes, spanning=True)
+        anchor = sample[classes[sample] == _largest(classes[sample])][0]
+        self.links(np.arange(len(panel)), classes, spanning=True)
+        return anchor, classes == classes[anchor]
+
+    def _pivots(self, members: np.ndarray, eligible: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Pivots farthest first, none in another's window, each with its intersection and union with every member."""
+        remoteness = np.where(eligible, np.inf, 0)
+        for _ in range(_PIVOTS):
+            pivot = remoteness.argmax()
+            if remoteness[pivot] <= self.similarity.window:
+                return
+            shared = np.bitwise_count(self.bits[members] & self.bits[members[pivot]]).sum(1, dtype=np.int64)
+            shared[pivot] = self.sizes[members[pivot]]
+            union = self.sizes[members] + shared[pivot] - shared
+            yield pivot, shared, union
+            remoteness = np.minimum(remoteness, 1 - shared / union)
+
+    def _cells(self, distances: np.ndarray) -> np.ndarray:
+        """Which sets each pivot's cell holds. A pair needs to meet only once, so copies go only to earlier pivots."""
+        up_to_home = np.arange(len(distances))[:, None] <= distances.argmin(0)
+        return up_to_home & (distances <= distances.min(0) + self.similarity.window)

@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from shoptrail.llm import queries, voronoi
+from shoptrail.llm import jaccard_join, queries, voronoi
 from shoptrail.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
 from shoptrail.llm.shingles import Similarity
 from tests.llm.corpus import assert_keeps_other_columns, documents, edited, odd_documents, prose, words_of
@@ -69,7 +69,8 @@ def test_every_link_is_listed_once_between_representatives(spark):
 
 def join_in_task(sets: list[frozenset], threshold: float, spanning: bool) -> set[tuple[int, int]]:
     shingles, sizes = np.array([item for own in sets for item in own]), np.array([len(own) for own in sets])
-    links = voronoi.join_region(shingles, sizes, np.arange(len(sets)), Similarity(1, threshold), spanning)
+    space = voronoi.Space(shingles, sizes, Similarity(1, threshold))
+    links = space.links(np.arange(len(sets)), np.arange(len(sets)), spanning)
     return {(min(a, b), max(a, b)) for a, b, _ in links}
 
 
@@ -84,7 +85,25 @@ def test_no_link_is_lost_at_a_boundary_between_pivots(seed):
 
 def test_a_large_group_of_near_copies_takes_one_link_each():
     sets = [frozenset([*range(100), -1 - n]) for n in range(2_000)]
-    assert join_in_task(sets, 0.9, spanning=True) == {(0, n) for n in range(1, 2_000)}
+    links = join_in_task(sets, 0.9, spanning=True)
+    assert len(links) == 1_999 and set(smallest_reachable(2_000, links)) == {0}
+
+
+def test_a_huge_loosely_knit_group_is_not_compared_pair_by_pair(spark, monkeypatch):
+    # At this length, copies with two edits link only if one falls on the same spot, and those with four hardly ever.
+    random, base = Random(0), prose(1, 180)
+    texts = [edited(base, 2 + 2 * (n % 2), random) for n in range(8_000)]
+    fetch, fetched = jaccard_join._RegionJoin._with_shingles, []
+
+    def counting_fetch(join, members):
+        fetched.append(members.count())
+        return fetch(join, members)
+
+    monkeypatch.setattr(jaccard_join._RegionJoin, "_with_shingles", counting_fetch)
+    found = similarity_components(documents(spark, texts), Similarity(3, 0.9))
+    assert found.where("doc_id % 2 = 0").select("component_id").distinct().count() == 1
+    # Comparing every block with every other would fetch each document over sixty times.
+    assert sum(fetched) < 5 * len(texts)
 
 
 def test_a_pair_right_on_the_threshold_links_and_one_below_does_not(spark):
