@@ -51,10 +51,11 @@ def _at_same_batch(archive: Table, increments: Table) -> tuple[DataFrame, DataFr
     if not archived:
         return archive.read(0), increments.read(0)
     job, number = archived
-    if counted and (counted[0] != job or (increments.version(f"{job}_0") and not archive.version(f"{job}_0"))):
-        raise ValueError("a reload needs an archive that the counting job has kept from its start")
     # Without counters, the archive's last batch may be one that they have yet to take in.
     label = f"{job}_{min(number, counted[1]) if counted else number - 1}"
+    has_gaps = any(increments.version(batch) and not archive.version(batch) for batch in (f"{job}_0", label))
+    if has_gaps or (counted and counted[0] != job):
+        raise ValueError("a reload needs an archive that the counting job has kept from its start")
     return archive.read(archive.version(label)), increments.read(increments.version(label), merged=False)
 
 
