@@ -60,17 +60,17 @@ def _at_same_batch(archive: Table, increments: Table) -> tuple[DataFrame, DataFr
 
 
 def fold_archive(
-    warehouse: Warehouse, increments: Table, retired: Table, categories: DataFrame, cut_second: int
+    warehouse: Warehouse, increments: Table, retired: Table, cut_second: int, categories: DataFrame | None = None
 ) -> tuple[DataFrame, Fold]:
     """The archived behaviors before a cut, and the fold under whose label their increments count as retired.
 
-    A redriven message keeps its increments for as long as ``categories`` lacks its code.
+    If the batch counts only what ``categories`` lists, a redriven message with any other code keeps its increments.
     """
     if cut_second % HOUR:
         raise ValueError("increments are kept per hour, so the cut must be on the hour")
     archived, counted = _at_same_batch(warehouse.archive, increments)
     archived = archived.where(F.col("behavior_timestamp") < cut_second)
-    listed = join_named_listings(archived, categories)
+    listed = archived if categories is None else join_named_listings(archived, categories)
     recovered = warehouse.recovered_messages.read().join(listed, list(MESSAGE_KEY), "left_semi")
     folded = counted.unionByName(recovered.select(*counted.columns)).where(F.col("hour_second") < cut_second)
     retired.replace(folded.groupBy(*retired.key).agg(*totals(*BEHAVIORS)))

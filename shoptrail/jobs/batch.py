@@ -95,13 +95,13 @@ def reload_categories(warehouse: Warehouse, behaviors: DataFrame, categories: Da
     The live job can keep running, and a stopped reload is simply run again.
     """
     tables = warehouse.category_increments, warehouse.retired_categories
-    archived, fold = fold_archive(warehouse, *tables, categories, cut_second)
+    archived, fold = fold_archive(warehouse, *tables, cut_second, categories)
     reloaded = counts.category_counts(with_archived(behaviors, archived), categories)
     warehouse.category_behavior_sum.replace(reloaded, fold.label)
 
 
-def _reload_user_counts(warehouse: Warehouse, behaviors: DataFrame, categories: DataFrame, cut_second: int) -> None:
-    archived, fold = fold_archive(warehouse, warehouse.user_increments, warehouse.retired_users, categories, cut_second)
+def _reload_user_counts(warehouse: Warehouse, behaviors: DataFrame, cut_second: int) -> None:
+    archived, fold = fold_archive(warehouse, warehouse.user_increments, warehouse.retired_users, cut_second)
     store_user_counts(warehouse, with_archived(behaviors, archived), fold)
 
 
@@ -109,7 +109,7 @@ def reload_users(warehouse: Warehouse, behaviors: DataFrame, categories: DataFra
     """Like ``reload_categories`` for the user counters and scores. Searches change only with its last write."""
     run_together(
         warehouse.spark,
-        lambda: _reload_user_counts(warehouse, behaviors, categories, cut_second),
+        lambda: _reload_user_counts(warehouse, behaviors, cut_second),
         lambda: store_live_scores(warehouse, behaviors, categories, range(_EARLIEST_SECOND, cut_second)),
     )
     serve_users(warehouse)
@@ -132,7 +132,7 @@ def rebuild(warehouse: Warehouse, anchor: date) -> None:
 
     def count_users() -> None:
         if fold := fold_in(_built_as(warehouse.user_behavior_count)):
-            _reload_user_counts(warehouse, behaviors, categories, fold.cut_second)
+            _reload_user_counts(warehouse, behaviors, fold.cut_second)
         else:
             store_user_counts(warehouse, behaviors)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,9 @@ from shoptrail.operators.joins import join_lookup
 from shoptrail.sources.tables import Table
 from shoptrail.sources.warehouse import Warehouse
 
-_stacked = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
+
+def _stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
 def _increments(warehouse: Warehouse, table: Table) -> DataFrame:
@@ -25,13 +28,18 @@ def _increments(warehouse: Warehouse, table: Table) -> DataFrame:
     return streamed.unionByName(warehouse.recovered_messages.read().select(*streamed.columns))
 
 
-def _parts(batch: Table, retired: Table, increments: DataFrame, keys: DataFrame | None) -> DataFrame:
-    """The rows behind a view, each with its ``part``: ``batch``, ``live``, or ``retired`` by a reload."""
-    parts = [("live", increments)]
+def _parts(warehouse: Warehouse, tables: tuple[Table, Table, Table], keys: DataFrame | None, live: bool) -> DataFrame:
+    """The rows behind a view, each with its ``part``: ``batch``, ``retired`` by a reload, or ``live``.
+
+    They are looked up in that order, so the increments hold all that a reload running meanwhile has retired.
+    """
+    (batch, retired, increments), parts = tables, []
     for label, rows in batch.writes() or [("", batch.read(0))]:
         parts.append(("batch", rows))
         if fold := fold_in(label):
             parts.append(("retired", retired.read(fold.retired_version)))
+    if live:
+        parts.append(("live", _increments(warehouse, increments)))
     rows = _stacked(rows.withColumn("part", F.lit(name)) for name, rows in parts)
     return rows if keys is None else join_lookup(rows, keys, batch.key, "left_semi")
 
@@ -57,9 +65,9 @@ def category_view(warehouse: Warehouse, keys: DataFrame | None = None, live: boo
     If ``keys`` is given, only its descriptions are added up. A filter on ``category_desc`` reaches the files of both
     sides. Without ``live``, the result is what the live increments would be added to.
     """
-    increments = _increments(warehouse, warehouse.category_increments).where(F.lit(live))
+    tables = warehouse.category_behavior_sum, warehouse.retired_categories, warehouse.category_increments
     return (
-        _parts(warehouse.category_behavior_sum, warehouse.retired_categories, increments, keys)
+        _parts(warehouse, tables, keys, live)
         .groupBy("category_desc")
         .agg(*_counters(retires=F.lit(True)), _in_batch().alias("in_batch"))
         .where(F.col("in_batch") | (F.col("live_increments") != 0))
@@ -73,9 +81,9 @@ def user_view(warehouse: Warehouse, keys: DataFrame | None = None, live: bool =
     The batch side holds scored buyers only. Any other user shows live counts alone, of which a reload retires none,
     and null scores.
     """
-    increments = _increments(warehouse, warehouse.user_increments).where(F.lit(live))
+    tables = warehouse.user_behavior_count_score, warehouse.retired_users, warehouse.user_increments
     return (
-        _parts(warehouse.user_behavior_count_score, warehouse.retired_users, increments, keys)
+        _parts(warehouse, tables, keys, live)
         .groupBy("user_id")
         .agg(*_counters(retires=_in_batch()), *(F.max(name).alias(name) for name in SCORE_COLUMNS))
         .select("user_id", *BEHAVIORS, *SCORE_COLUMNS, "live_increments")

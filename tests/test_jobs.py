@@ -37,9 +37,9 @@ def delivery(tmp_path) -> str:
     return write_lines(tmp_path / "delivery" / "part.csv", [line for *_, line in awkward_shop.behavior_lines()])
 
 
-def send(spark, topic: FolderTopic, offset: int, user: str, behavior: str) -> None:
-    """Add a message about category 1 that was sent before the reload's cut."""
-    value = json.dumps({"user_id": user, "item_id": f"i{offset}", "category_id": "1", f"{behavior}_val": True})
+def send(spark, topic: FolderTopic, offset: int, user: str, behavior: str, category: str = "1") -> None:
+    """Add a message that was sent before the reload's cut."""
+    value = json.dumps({"user_id": user, "item_id": f"i{offset}", "category_id": category, f"{behavior}_val": True})
     topic.append(frame(spark, MESSAGE_SCHEMA, [(0, offset, awkward_shop.LIVE_START, value)]))
 
 
@@ -227,6 +227,17 @@ def test_a_reload_refuses_to_retire_messages_that_were_never_archived(spark, boo
         batch.reload_categories(bookshop, bookshop.behavior.read(), bookshop.category.read(), served.RELOAD_CUT)
 
 
+def test_a_redriven_message_counts_once_after_a_reload_that_does_not_know_its_code(spark, bookshop, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    send(spark, topic, 0, "ann", "pv", category="2")
+    catch_up(bookshop, topic, [count_categories, count_users, archive_behaviors, set_aside_rejects])
+    serving.redrive(bookshop, frame(spark, "category_id string, category_desc string", [("2", "Toys")]))
+    for job in (batch.reload_categories, batch.reload_users):
+        job(bookshop, bookshop.behavior.read(), bookshop.category.read(), served.RELOAD_CUT)
+    assert_same(serving.category_view(bookshop).select("category_desc", "pv"), [("Books", 0), ("Toys", 1)])
+    assert_same(serving.user_view(bookshop).select("user_id", "pv"), [("ann", 1)])
+
+
 def test_a_rebuild_keeps_the_live_purchases_of_a_rescore(spark, bookshop, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     send(spark, topic, 0, "ann", "buy")
