@@ -7,7 +7,6 @@ rare shingles (the prefix principle of Chaudhuri, Ganti and Kaushik, 2006), whic
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -21,9 +20,6 @@ from shoptrail.llm.words import hash_windows, hash_words
 from shoptrail.operators.joins import join_lookup
 from shoptrail.sources.scratch import materialize
 
-# A set must share one probe per this many shingles, so that a common phrase or line doesn't make it a suspect.
-_SHINGLES_PER_WITNESS = 24
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -43,7 +39,7 @@ class Similarity:
     @cached_property
     def ratio(self) -> tuple[int, int]:
         """The threshold as a fraction, so that a pair right on it is decided in whole numbers."""
-        return Fraction(self.threshold).limit_denominator(1_000_000).as_integer_ratio()
+        return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
 
     @property
     def window(self) -> float:
@@ -71,11 +67,11 @@ class Similarity:
     def profile(self, text: str) -> tuple[int, bytes, np.ndarray]:
         """The size of a text's set, a digest of it, and its probes.
 
-        The probes are its first shingles: as many as a linked set can lack, and then its witnesses.
+        The probes are its first shingles: as many as a linked set can lack, and half as many again as witnesses.
         """
         shingles = self.shingles(text)
-        spare = len(shingles) * (self.ratio[1] - self.ratio[0]) // self.ratio[1]
-        probes = shingles[: spare + math.ceil(len(shingles) / _SHINGLES_PER_WITNESS)]
+        lacking, whole = len(shingles) * (self.ratio[1] - self.ratio[0]), self.ratio[1]
+        probes = shingles[: lacking // whole + lacking // (2 * whole) + 1]
         return len(shingles), xxh3_128_digest(shingles.tobytes()), probes.copy()
 
 
@@ -83,14 +79,17 @@ def suspects(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Those rows of ``node, size, probes`` that share enough probes with others to have a link.
 
     The first k shingles that two linked sets share are among the probes of both, where k is the smaller number of
-    witnesses. So a set is ruled out by counting the probes that are its alone, without forming any pair.
+    witnesses. So a set is ruled out by counting the probes that are its alone, without forming any pair. It takes
+    about a quarter of the probes to stay in, which a common phrase or line does not reach.
     """
     probes = profiles.select("node", F.explode("probes").alias("probe"))
     holders = probes.groupBy("probe").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
     alone = holders.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("alone"))
     counted = profiles.withColumn("probes", F.size("probes")).join(alone, "node", "left")
     shared = F.col("probes") - F.coalesce("alone", F.lit(0))
-    return counted.where(similarity.reaches(shared * _SHINGLES_PER_WITNESS, F.col("size"))).drop("probes", "alone")
+    part, whole = similarity.ratio
+    fewest_witnesses = F.expr(f"size * {part * (whole - part)} div {2 * whole**2} + 1")
+    return counted.where(shared >= fewest_witnesses).drop("probes", "alone")
 
 
 def first_regions(sets: DataFrame, similarity: Similarity) -> DataFrame:
