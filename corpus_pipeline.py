@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm.exact_dedup import DedupStream
+from shoptrail.llm.exact_dedup import drop_exact_duplicates
 from shoptrail.llm.frames import boxed, unboxed
 from shoptrail.llm.jaccard_join import drop_near_duplicates
 from shoptrail.llm.line_rules import apply_quality_rules
 from shoptrail.llm.mixing import apply_mixture
 from shoptrail.llm.queries import pack_for_training, plan_training_mixture, read_table
 from shoptrail.llm.shingles import Similarity
-from shoptrail.sources.scratch import materialize, scratch_path
+from shoptrail.sources.scratch import materialize
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,9 +32,7 @@ def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, that with the largest id. Null and empty texts are equal."""
-    folder = scratch_path(spark, "dedup")
-    boxed(docs).write.parquet(f"{folder}/landed")
-    return unboxed(DedupStream(spark, f"{folder}/landed", folder).catch_up().kept_documents(), docs.columns)
+    return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

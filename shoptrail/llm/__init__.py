@@ -1,7 +1,7 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-A corpus is a DataFrame with ``doc_id`` and ``text``, and for some operators ``source``. Unless an operator
-says otherwise:
+A corpus is a DataFrame with an integer ``doc_id`` and a ``text``, and for some operators a ``source``. Unless an
+operator says otherwise:
 
 - it returns every input row with all its columns, and adds its own;
 - an input column with the name of an added one is replaced, and any other name is safe;

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.llm.frames import attach, attach_measured, whole_text
+from shoptrail.llm.frames import attach, attach_measured, spare_names, whole_text
 from shoptrail.session import settled, state_on_disk
+from shoptrail.sources.scratch import materialize, scratch_path
 from shoptrail.sources.tables import Table
 from shoptrail.sources.topics import stream_parquet
 
@@ -107,9 +108,14 @@ class DedupStream:
         )
 
     def kept_documents(self) -> DataFrame:
-        """The rows that stay, with all their columns."""
-        docs, kept = self.spark.read.parquet(self.source), self.decisions().where("kept").select("file", "row")
-        return attach_measured(docs, kept, _locator(docs), "left_semi")
+        """The rows that stay, with all their columns, from the files that are done."""
+        docs, decisions = self.spark.read.parquet(self.source), self.decisions()
+        file, row = spare_names(docs, "file", "row")
+        located = docs.withColumns(dict(zip((file, row), _locator(docs).values(), strict=True)))
+        files = self._ledger.read().select("file").distinct()
+        done = attach_measured(located, files, {"file": F.col(file)}, "left_semi")
+        dropped = decisions.where(~F.col("kept")).select("file", "row")
+        return attach_measured(done, dropped, {"file": F.col(file), "row": F.col(row)}, "left_anti").drop(file, row)
 
     @property
     def _ledger(self) -> Table:
@@ -137,9 +143,33 @@ class DedupStream:
             self._ledger.append(entries, f"batch_{number}")
 
 
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of each text, by a stream that runs once. Rows that are not simply a stored table are stored first."""
+    spark = docs.sparkSession
+    folder = scratch_path(spark, "dedup")
+    if not (source := _stored_at(docs)):
+        docs.write.parquet(source := f"{folder}/landed")
+    return DedupStream(spark, source, folder).catch_up().kept_documents()
+
+
+def _stored_at(docs: DataFrame) -> str | None:
+    """The Parquet folder or file of which the rows are an unchanged scan, if there is one."""
+    folder, _, name = _literal(unquote("".join(docs.inputFiles()[:1]))).rpartition("/")
+    if not name.endswith(".parquet"):
+        return None
+    table, reader = folder if name.startswith("part-") else f"{folder}/{name}", docs.sparkSession.read
+    # Scans count as the same only if their paths are spelled alike, and a local one is mostly given without scheme.
+    spellings = (table.removeprefix("file://"), table)
+    return next((path for path in spellings if docs.sameSemantics(reader.parquet(path))), None)
+
+
+def _literal(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _rows_in_files_of(paths: DataFrame) -> DataFrame | None:
     """A scan of the named files, if there are any. One name per file is collected, as in the stream's own listing."""
-    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(path)) for (path,) in paths.distinct().collect()]
+    literal = [_literal(unquote(path)) for (path,) in paths.distinct().collect()]
     return paths.sparkSession.read.schema(_SCHEMA).parquet(*literal) if literal else None
 
 

@@ -5,7 +5,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shoptrail.llm import frames, queries
-from shoptrail.llm.exact_dedup import DedupStream, sha256
+from shoptrail.llm.exact_dedup import DedupStream, drop_exact_duplicates, sha256
+from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import Table
 from tests.llm.corpus import assert_keeps_other_columns, documents, odd_documents
 from tests.llm.statements import duck
@@ -60,6 +61,15 @@ def test_odd_rows_when_nothing_may_be_broadcast(spark, tmp_path, monkeypatch, wi
     assert sorted(ids, key=str) == sorted([2, 3, 4, 5, 6, 6, 7, None, -(2**63), 2**63 - 1], key=str)
 
 
+def test_a_stored_table_is_streamed_where_it_lies_and_changed_rows_are_not_mistaken_for_it(spark):
+    stored = materialize(documents(spark, ["a", "A", "a", "b"]))
+    kept = drop_exact_duplicates(stored)
+    assert set(stored.inputFiles()) <= set(kept.inputFiles())
+    assert_same(kept.select("doc_id"), [(1,), (2,), (3,)])
+    assert_same(drop_exact_duplicates(stored.withColumn("text", F.lower("text"))).select("doc_id"), [(2,), (3,)])
+    assert_same(drop_exact_duplicates(stored.where("doc_id < 2")).select("doc_id"), [(0,), (1,)])
+
+
 def test_no_rows(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "in"))
     stream = DedupStream(spark, str(tmp_path / "in"), str(tmp_path / "state")).catch_up()
