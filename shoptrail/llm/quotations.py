@@ -2,7 +2,8 @@
 
 Messages are rows of ``conv_id, turn, role, text``. A line that starts with ``>`` quotes the message being answered,
 one with ``>>`` what that message answered, and so on. The quotes tell who replied to whom. They are then dropped,
-and each reply is put after the message it answers. No step gathers a whole conversation.
+and each reply is put after the message it answers. The reply tree is built from hashes alone, and no step gathers
+a whole conversation.
 """
 
 from __future__ import annotations
@@ -49,28 +50,46 @@ def quote_blocks(text: Column) -> Column:
     return F.transform(F.array(lines), grouped)[0]
 
 
+def _passages(text: Column) -> Column:
+    """An array of ``level, passage, length``: the hashes of a text's lines and also of its sentences.
+
+    With both, a quote is found whether it was shortened or wrapped anew.
+    """
+
+    def hashed(block: Column) -> Column:
+        pieces = F.array_union(block["lines"], F.split(F.array_join(block["lines"], " "), r"(?<=[.!?])\s+"))
+        plain = F.transform(pieces, lambda piece: F.trim(F.regexp_replace(F.lower(piece), r"[^\p{L}\p{N}]+", " ")))
+        telling = F.filter(plain, lambda piece: F.length(piece) >= _SHORTEST_PASSAGE)
+        return F.transform(telling, lambda piece: F.struct(block["level"], F.xxhash64(piece), F.length(piece)))
+
+    passages = F.flatten(F.transform(quote_blocks(text), hashed))
+    return passages.cast("array<struct<level: int, passage: bigint, length: int>>")
+
+
+def without_quotes(text: Column) -> Column:
+    """A text without its quoted lines, the attributions before them, and blank lines at either end."""
+    own_lines = F.flatten(F.filter(quote_blocks(text), lambda block: block["level"] == 0)["lines"])
+    return F.btrim(F.array_join(own_lines, "\n"), F.lit("\n"))
+
+
+def _identity() -> Column:
+    return F.struct("conv_id", "turn", "role", F.xxhash64(whole_text()).alias("text_hash")).alias("message")
+
+
 def _numbered(messages: DataFrame) -> DataFrame:
     """Distinct messages with ``id``, which rises along each conversation. Ranges cut a long one into many tasks."""
-    order = ["conv_id", F.col("turn").asc_nulls_last(), "role", F.xxhash64("text")]
-    distinct = messages.groupBy("conv_id", "turn", "role", whole_text().alias("text")).agg(F.count("*").alias("copies"))
+    hashed = messages.select(_identity(), _passages(whole_text()).alias("passages"))
+    distinct = hashed.groupBy("message").agg(F.count("*").alias("copies"), F.first("passages").alias("passages"))
+    order = ["message.conv_id", F.col("message.turn").isNull(), "message"]
     ordered = distinct.repartitionByRange(*order).sortWithinPartitions(*order)
-    added = {"blocks": quote_blocks(F.col("text")), "id": F.monotonically_increasing_id()}
-    return materialize(ordered.withColumns(added).drop("text"))
+    return materialize(ordered.select("*", "message.conv_id", F.monotonically_increasing_id().alias("id")))
 
 
 def _quoted_messages(numbered: DataFrame) -> DataFrame:
-    """Rows ``id, level, original``: the earlier message that most of a message's quotes at a level come from.
-
-    Passages are lines and also sentences, so a quote is found when it is shortened or wrapped anew.
-    """
-    blocks = numbered.select("conv_id", "id", F.inline("blocks"))
-    pieces = F.array_union("lines", F.split(F.array_join("lines", " "), r"(?<=[.!?])\s+"))
-    plain = F.trim(F.regexp_replace(F.lower("piece"), r"[^\p{L}\p{N}]+", " "))
-    passages = blocks.withColumn("piece", F.explode(pieces)).select(
-        "conv_id", "id", "level", F.xxhash64(plain).alias("passage"), F.length(plain).alias("length")
-    )
+    """Rows ``id, level, original``: the earlier message that most of a message's quotes at a level come from."""
+    passages = numbered.select("conv_id", "id", F.inline("passages"))
     originals = passages.where(F.col("level") == 0).groupBy("conv_id", "passage").agg(F.min("id").alias("original"))
-    quotes = passages.where((F.col("level") > 0) & (F.col("length") >= _SHORTEST_PASSAGE))
+    quotes = passages.where(F.col("level") > 0)
     return (
         attach(quotes, originals, {"conv_id": F.col("conv_id"), "passage": F.col("passage")}, "inner")
         .where(F.col("original") < F.col("id"))
@@ -160,9 +179,10 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     places = materialize(_reply_order(tree))
     answered = places.select(F.col("id").alias("parent"), F.col("position").alias("reply_to"))
     placed = numbered.join(places, "id").join(join_lookup(tree, answered, ["parent"], "left"), "id")
-    own_lines = F.flatten(F.filter("blocks", lambda block: block["level"] == 0)["lines"])
-    text = F.btrim(F.array_join(own_lines, "\n"), F.lit("\n")).alias("text")
-    return placed.select("conv_id", "turn", "role", text, "copies", "position", "depth", "reply_to", "link")
+    texts = messages.select(_identity(), without_quotes(whole_text()).alias("text")).dropDuplicates(["message"])
+    return texts.join(placed, "message").select(
+        "conv_id", "message.turn", "message.role", "text", "copies", "position", "depth", "reply_to", "link"
+    )
 
 
 def transcripts(linked: DataFrame, template: str = CHAT_TEMPLATE, part_messages: int = 128) -> DataFrame:
