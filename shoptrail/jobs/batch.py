@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics import counts, quality, rfm
 from shoptrail.analytics.categories import category_names, join_listings
-from shoptrail.analytics.cleaning import drop_repeats_by_day, is_complete, valid_behaviors
-from shoptrail.domain import DAY, EXPORT_DAYS, DayRange
+from shoptrail.analytics.cleaning import drop_repeats_by_day, is_complete, valid_behaviors, with_dates
+from shoptrail.domain import BEHAVIOR_COLUMNS, DAY, EXPORT_DAYS, DayRange
 from shoptrail.functions.counters import is_type, total
 from shoptrail.functions.times import within
 from shoptrail.jobs.archive import Fold, fold_archive, fold_in, with_archived
@@ -153,14 +153,6 @@ def rebuild(warehouse: Warehouse, anchor: date) -> None:
     serve_users(warehouse)
 
 
-def _load_and_list_days(warehouse: Warehouse, csv_path: str, days: DayRange) -> None:
-    """Store the valid rows and the number of rows on every day, valid or not, from one pass over the files."""
-    complete = read_behavior_csv(warehouse.spark, csv_path).where(is_complete())
-    with cached(drop_repeats_by_day(complete, days)) as distinct:
-        warehouse.behavior.replace(distinct.where(within(days)))
-        warehouse.days_found.replace(quality.rows_per_day(distinct, days))
-
-
 def refresh(
     warehouse: Warehouse, behavior_csv: str, category_csv: str, days: DayRange = EXPORT_DAYS, anchor: date | None = None
 ) -> DataFrame:
@@ -169,12 +161,19 @@ def refresh(
     Recency is measured to ``anchor``, by default the day after the range. Each table is replaced in one
     step from the stored tables before it, so a stopped refresh is simply run again.
     """
-    run_together(
-        warehouse.spark,
-        lambda: _load_and_list_days(warehouse, behavior_csv, days),
-        lambda: warehouse.category_id_desc.replace(category_names(load_categories(warehouse, category_csv))),
-    )
-    rebuild(warehouse, anchor or days.day_after)
+    complete = read_behavior_csv(warehouse.spark, behavior_csv).where(is_complete())
+    # The files are parsed once, for the behavior table and for the count of rows on every day, valid or not.
+    with cached(drop_repeats_by_day(complete, days).select(*BEHAVIOR_COLUMNS)) as distinct:
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.behavior.replace(with_dates(distinct.where(within(days)))),
+            lambda: warehouse.category_id_desc.replace(category_names(load_categories(warehouse, category_csv))),
+        )
+        run_together(
+            warehouse.spark,
+            lambda: rebuild(warehouse, anchor or days.day_after),
+            lambda: warehouse.days_found.replace(quality.rows_per_day(with_dates(distinct), days)),
+        )
     return control_totals(warehouse)
 
 

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterable
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analytics import messages, searches
@@ -28,35 +28,24 @@ def _increments(warehouse: Warehouse, table: Table) -> DataFrame:
     return streamed.unionByName(warehouse.recovered_messages.read().select(*streamed.columns))
 
 
-def _parts(warehouse: Warehouse, tables: tuple[Table, Table, Table], keys: DataFrame | None, live: bool) -> DataFrame:
-    """The rows behind a view, each with its ``part``: ``batch``, ``retired`` by a reload, or ``live``.
+def _opening(batch: Table, retired: Table, others_too: bool) -> DataFrame:
+    """What live increments are added to: the rows ``in_batch``, and below zero the increments that a reload retired.
 
-    They are looked up in that order, so the increments hold all that a reload running meanwhile has retired.
+    Increments of keys that the batch lacks are retired only if ``others_too``. Look this up before the increments, so
+    that those hold all that a reload running meanwhile has retired.
     """
-    (batch, retired, increments), parts = tables, []
-    for label, rows in batch.writes() or [("", batch.read(0))]:
-        parts.append(("batch", rows))
-        if fold := fold_in(label):
-            parts.append(("retired", retired.read(fold.retired_version)))
-    if live:
-        parts.append(("live", _increments(warehouse, increments)))
-    rows = _stacked(rows.withColumn("part", F.lit(name)) for name, rows in parts)
-    return rows if keys is None else join_lookup(rows, keys, batch.key, "left_semi")
-
-
-def _counters(retires: Column) -> list[Column]:
-    """Aggregates of the four counters and ``live_increments``, less the retired part if ``retires``."""
-
-    def net(value: Column, *parts: str) -> Column:
-        added, retired = (total(F.when(F.col("part").isin(*names), value)) for names in (parts, ["retired"]))
-        return added - F.when(retires, retired).otherwise(0)
+    label, rows = next(iter(batch.writes()), None) or ("", batch.read(0))
+    parts = [rows.withColumn("in_batch", F.lit(True))]
+    if fold := fold_in(label):
+        gone = retired.read(fold.retired_version).withColumns({name: -F.col(name) for name in BEHAVIORS})
+        parts.append(gone if others_too else gone.join(rows, list(batch.key), "left_semi"))
+    return _stacked(parts)
 
-    counters = (net(F.col(name), "batch", "live").alias(name) for name in BEHAVIORS)
-    return [*counters, net(counter_total(), "live").alias("live_increments")]
 
-
-def _in_batch() -> Column:
-    return F.bool_or(F.col("part") == "batch")
+def _added_up(parts: list[DataFrame], key: str, keys: DataFrame | None, *carried: str) -> DataFrame:
+    rows = _stacked(parts) if keys is None else join_lookup(_stacked(parts), keys, [key], "left_semi")
+    live_increments = total(F.when(F.col("in_batch").isNull(), counter_total())).alias("live_increments")
+    return rows.groupBy(key).agg(*totals(*BEHAVIORS), *(F.max(name).alias(name) for name in carried), live_increments)
 
 
 def category_view(warehouse: Warehouse, keys: DataFrame | None = None, live: bool = True) -> DataFrame:
@@ -65,14 +54,11 @@ def category_view(warehouse: Warehouse, keys: DataFrame | None = None, live: boo
     If ``keys`` is given, only its descriptions are added up. A filter on ``category_desc`` reaches the files of both
     sides. Without ``live``, the result is what the live increments would be added to.
     """
-    tables = warehouse.category_behavior_sum, warehouse.retired_categories, warehouse.category_increments
-    return (
-        _parts(warehouse, tables, keys, live)
-        .groupBy("category_desc")
-        .agg(*_counters(retires=F.lit(True)), _in_batch().alias("in_batch"))
-        .where(F.col("in_batch") | (F.col("live_increments") != 0))
-        .drop("in_batch")
-    )
+    parts = [_opening(warehouse.category_behavior_sum, warehouse.retired_categories, others_too=True)]
+    if live:
+        parts.append(_increments(warehouse, warehouse.category_increments))
+    view = _added_up(parts, "category_desc", keys, "in_batch")
+    return view.where(F.col("in_batch") | (F.col("live_increments") != 0)).drop("in_batch")
 
 
 def user_view(warehouse: Warehouse, keys: DataFrame | None = None, live: bool = True) -> DataFrame:
@@ -81,19 +67,18 @@ def user_view(warehouse: Warehouse, keys: DataFrame | None = None, live: bool =
     The batch side holds scored buyers only. Any other user shows live counts alone, of which a reload retires none,
     and null scores.
     """
-    tables = warehouse.user_behavior_count_score, warehouse.retired_users, warehouse.user_increments
-    return (
-        _parts(warehouse, tables, keys, live)
-        .groupBy("user_id")
-        .agg(*_counters(retires=_in_batch()), *(F.max(name).alias(name) for name in SCORE_COLUMNS))
-        .select("user_id", *BEHAVIORS, *SCORE_COLUMNS, "live_increments")
-    )
+    parts = [_opening(warehouse.user_behavior_count_score, warehouse.retired_users, others_too=False)]
+    if live:
+        parts.append(_increments(warehouse, warehouse.user_increments))
+    return _added_up(parts, "user_id", keys, *SCORE_COLUMNS)
 
 
 def answer(warehouse: Warehouse, requests: DataFrame, route: str) -> DataFrame:
-    """Answer the ``category`` or the ``user`` searches among requests. Only the keys asked for are added up."""
-    view = {"category": category_view, "user": user_view}[route]
-    return searches.answers(requests, route, view(warehouse, searches.asked_keys(searches.routed(requests), route)))
+    """Answer the ``category`` or the ``user`` searches among requests. Only the users asked for are added up."""
+    if route == "category":
+        return searches.answers(requests, route, category_view(warehouse))
+    asked = searches.asked_keys(searches.routed(requests), route)
+    return searches.answers(requests, route, user_view(warehouse, asked))
 
 
 def search(warehouse: Warehouse, category: str = "", user_id: str = "") -> DataFrame:
