@@ -13,7 +13,7 @@ PATTERNS = {
     "email": regex.compile(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
     "ip": regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": regex.compile(r"[0-9]++(?:[ -][0-9]++)*+"),
-    "phone": regex.compile(r"\+[ ().0-9-]+[0-9]"),
+    "phone": regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 _DIGIT = regex.compile("[0-9]")
 

@@ -32,7 +32,7 @@ def plain_spans(text: str) -> list[Span]:
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match.split("."))) <= 255),
         "card": (r"[0-9]([ -]?[0-9])+", lambda match: 14 <= len(digits(match)) <= 19 and luhn(match)),
-        "phone": (r"\+[ ().0-9-]+[0-9]", lambda match: 10 <= len(digits(match)) <= 15),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 10 <= len(digits(match)) <= 15),
     }
     return [Span(kind, *m.span()) for kind, (rule, ok) in rules.items() for m in re.finditer(rule, text) if ok(m[0])]
 
@@ -45,6 +45,19 @@ def test_the_guarded_patterns_match_what_the_plain_ones_do():
         assert base_spans(text) == plain_spans(text), text
 
 
+@pytest.mark.parametrize(
+    ("text", "found"),
+    [
+        ("+1 (555) 010-0199", [Span("phone", 0, 17)]),
+        ("12 + 345.678 - 901.234", []),
+        ("+(1) 555 010 0199", []),
+        ("+-+15550100199.", [Span("phone", 2, 14)]),
+    ],
+)
+def test_a_strict_phone_number_has_a_digit_right_after_its_plus(text, found):
+    assert base_spans(text) == found
+
+
 def test_huge_words_and_numbers_take_linear_time():
     text = f"{'a' * 300_000} {'7' * 300_000} {'0' * 9_000}1.2.3.4 x@y.z"
     assert [span[0] for span in default_tagger().find(text) if span[3]] == ["ip", "email"]
