@@ -17,6 +17,7 @@ from shoptrail.sources.scratch import materialize
 
 _PIECE = "doc_id bigint, text_hash bigint, copy bigint, start bigint, length int"
 _PLACED = f"{_PIECE}, sequence_id bigint, capacity int, offset int"
+_COPIES_PER_RUN = 4_096
 
 
 def attention_costs(capacities: Sequence[int], crossover: int = 32_768) -> dict[int, float]:
@@ -70,12 +71,20 @@ def _identity() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id").cast("long"), "text_hash": F.xxhash64(whole_text())}
 
 
+def _numbered_copies(counted: DataFrame) -> DataFrame:
+    """Each row ``count`` times, as ``copy`` 0, 1 and so on. The numbers are dealt out in runs, to many tasks."""
+    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first, last = F.col("first"), F.col("count") - 1
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN))))
+    numbers = F.sequence(first, F.least(first + _COPIES_PER_RUN - 1, last))
+    return runs.repartition(tasks, *runs.columns).withColumn("copy", F.explode(numbers))
+
+
 def _pieces(docs: DataFrame, length: Column, longest: int) -> DataFrame:
     sized = docs.select(*(value.alias(name) for name, value in _identity().items()), length.cast("long").alias("size"))
     counted = sized.withColumn("size", F.greatest("size", F.lit(0))).groupBy("doc_id", "text_hash", "size").count()
-    copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
     starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(longest))
-    return copies.withColumn("start", F.explode(starts)).select(
+    return _numbered_copies(counted).withColumn("start", F.explode(starts)).select(
         "doc_id",
         "text_hash",
         "copy",

@@ -65,6 +65,14 @@ def test_lanes_waste_little_and_reruns_agree(spark):
     assert bag(placed) == bag(pack(docs.repartition(7), length, attention_costs([64, 128, 256]), lane_pieces=500))
 
 
+def test_a_huge_group_of_repeated_rows_is_numbered_by_many_tasks(spark):
+    docs = spark.range(50_000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("same").alias("text"))
+    placed = pack(docs, F.lit(3), {64: 64})
+    assert sorted(rows(placed.select("copy"))) == list(zip(range(50_000)))
+    per_task = spark.read.parquet(*placed.inputFiles()).groupBy("_metadata.file_path").count()
+    assert per_task.agg(F.max("count")).first()[0] < 25_000
+
+
 def test_odd_rows_come_back_whole_from_their_sequences(spark, bytewise):
     docs = odd_documents(spark)
     placed = pack(docs, bytewise.count(whole_text()), attention_costs([512, 65_536]))
