@@ -6,7 +6,6 @@ Both kinds yield rows of ``MESSAGE_SCHEMA``, so every job runs on either.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Literal, NamedTuple, Protocol
@@ -196,6 +195,6 @@ def stream_parquet(
 ) -> DataFrame:
     """A Parquet folder or single file as a stream with micro-batches of bounded size."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": bytes_per_batch}
-    # The file source takes a single file only as a pattern, so the last name is put in braces.
-    pattern = re.sub(r"([^/]+)/*$", r"{\1}", path)
+    # The file source takes a single file only as a pattern, and empty braces make one of any path.
+    pattern = path.rstrip("/") + "{}"
     return spark.readStream.schema(schema).options(maxFileAge="36500d", **limit).parquet(pattern)

@@ -267,3 +267,13 @@ def test_a_job_can_start_before_anything_was_published(spark, named_warehouse, t
         job.awaitTermination()
         topic.append(frame(spark, MESSAGE_SCHEMA, [(0, 0, awkward_shop.LIVE_START, VIEW)]))
     assert rows(named_warehouse.user_increments.read().drop("hour_second")) == [("u", 1, 0, 0, 0)]
+
+
+def test_a_topic_whose_folder_has_a_comma_in_its_name_is_streamed(spark, tmp_path):
+    topic, counts = FolderTopic(str(tmp_path / "views, carts")), []
+    spark.range(3).toDF("msg_offset").write.parquet(topic.path)
+    checkpoint = str(tmp_path / "checkpoint")
+    stream = topic.stream(spark, "earliest", checkpoint)
+    writer = stream.writeStream.foreachBatch(lambda messages, _: counts.append(messages.count()))
+    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+    assert counts == [3]
