@@ -2,21 +2,29 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns they were given. ``run`` stores every stage's result on shared storage, so a lost executor never
-sends the work back further than one stage.
+sends the work back further than one stage. ``build`` keeps those results and writes the sequences themselves:
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.llm.builds import Build
 from shoptrail.llm.exact_dedup import drop_exact_duplicates
 from shoptrail.llm.frames import boxed, unboxed
 from shoptrail.llm.jaccard_join import drop_near_duplicates
 from shoptrail.llm.line_rules import apply_quality_rules
 from shoptrail.llm.mixing import apply_mixture
-from shoptrail.llm.queries import pack_for_training, plan_training_mixture, read_table
+from shoptrail.llm.queries import pack_for_training, plan_training_mixture, read_table, training_sequences
 from shoptrail.llm.shingles import Similarity
+from shoptrail.session import build_session
 from shoptrail.sources.scratch import materialize
 
 
@@ -65,3 +73,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Keep each stage's result and the token ``sequences`` in folder ``output``, and return their paths by name.
+
+    Called again after a stop, it goes on from the first result that is not finished. It raises an error if
+    ``output`` was built from other files.
+    """
+    docs, results = read_table(spark, sf_dir), {}
+    kept = Build(output, docs)
+    for name, stage in STAGES:
+        docs = results[name] = kept.result(name, partial(stage, spark, docs, sf_dir))
+    kept.result("sequences", partial(training_sequences, results["packing"], results["mixing"]))
+    return kept.paths
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume a build, and print the number of rows and the path of each result."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder, or that of a stopped build")
+    folders = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
+    for name, path in build(spark, folders.data, folders.output).items():
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

@@ -129,7 +129,8 @@ def pack(docs: DataFrame, length: Column, costs: Mapping[int, float], lane_piece
 def fill_sequences(placed: DataFrame, docs: DataFrame, encode: Callable[[Column], Column], padding: int) -> DataFrame:
     """The packed sequences: ``sequence_id``, padded ``tokens``, and the ``doc_ids`` and ``offsets`` of their pieces.
 
-    ``encode`` turns a text into its token ids, as many as the length that it was packed with.
+    ``filled`` counts the tokens before the padding. ``encode`` turns a text into its token ids, as many as the length
+    that it was packed with.
     """
     identity = _identity()
     texts = docs.select(*(value.alias(name) for name, value in identity.items()), whole_text().alias("text"))
@@ -144,4 +145,5 @@ def fill_sequences(placed: DataFrame, docs: DataFrame, encode: Callable[[Column]
         F.concat(F.flatten("pieces.tokens"), pads).alias("tokens"),
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),
+        "filled",
     )

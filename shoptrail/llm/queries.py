@@ -11,7 +11,7 @@ from shoptrail.llm.jaccard_join import similarity_components
 from shoptrail.llm.language import identify_languages, train_language_model
 from shoptrail.llm.line_rules import STATISTICS, apply_quality_rules
 from shoptrail.llm.mixing import plan_mixture, repeating_weights
-from shoptrail.llm.packing import attention_costs, pack
+from shoptrail.llm.packing import attention_costs, fill_sequences, pack
 from shoptrail.llm.personal_data import find_personal_data
 from shoptrail.llm.personal_patterns import BASE_KINDS
 from shoptrail.llm.quality import score_quality, train_quality_model
@@ -145,6 +145,12 @@ def pack_for_training(docs: DataFrame, vocabulary: str | None = None) -> DataFra
     return pack(docs, Tokenizer(vocabulary).count(whole_text()), attention_costs(SEQUENCE_LENGTHS))
 
 
+def training_sequences(placed: DataFrame, docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """The token ids of the sequences that ``pack_for_training`` planned, padded with the end-of-text id."""
+    tokenizer = Tokenizer(vocabulary)
+    return fill_sequences(placed, docs, tokenizer.encode, tokenizer.end_of_text)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in the training sequences."""
     return pack_for_training(read_table(spark, data_dir))

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -62,3 +62,40 @@ def test_packing_takes_odd_rows(spark):
 def test_no_rows(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_build_of_no_rows_reports_every_result_as_empty(spark, tmp_path, capsys):
+    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "out")])
+    report = [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()]
+    assert report == [[name, "0"] for name in (*STAGES, "sequences")]
+
+
+def test_a_stopped_build_goes_on_and_its_sequences_hold_the_mix_whole(spark, tmp_path, monkeypatch):
+    table, output = str(tmp_path / "documents.parquet"), str(tmp_path / "out")
+    documents(spark, [None, prose(0, 9_000), *(prose(n, 150) for n in range(1, 12))], ["a", "b"]).write.parquet(table)
+
+    def build_with_failing(*names: str) -> dict[str, str]:
+        def fail(spark, docs, sf_dir):
+            return docs.withColumn("text", F.raise_error("made-up crash").cast("string"))
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list((STAGES | dict.fromkeys(names, fail)).items()))
+        return corpus_pipeline.build(spark, str(tmp_path), output)
+
+    with pytest.raises(Exception, match="made-up crash"):
+        build_with_failing("mixing")
+    paths = build_with_failing("quality_rules", "exact_dedup", "near_dedup")
+    assert paths["mixing"].endswith("attempt-2")
+
+    mixed, placed, sequences = (spark.read.parquet(paths[name]) for name in ("mixing", "packing", "sequences"))
+    tokens, found = dict(rows(sequences.select("sequence_id", "tokens"))), defaultdict(list)
+    for piece in placed.orderBy("start").collect():
+        found[piece.doc_id, piece.copy] += tokens[piece.sequence_id][piece.offset :][: piece.length]
+    encode = Tokenizer().encode_text
+    expected = [(doc_id, encode(text)) for doc_id, text in rows(mixed.select("doc_id", "text"))]
+    assert bag((doc_id, own) for (doc_id, _), own in found.items()) == bag(expected)
+    assert sequences.agg(F.sum("filled")).first()[0] == sum(map(len, found.values())) > 8_192
+
+    documents(spark, ["one more"]).write.mode("append").parquet(table)
+    with pytest.raises(ValueError, match="other files"):
+        build_with_failing()
