@@ -9,6 +9,7 @@ a whole conversation.
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,21 +21,34 @@ from shoptrail.sources.scratch import materialize
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
-_MARKS = r"^[ \t>]*"
-# A line such as "On Monday, Kim wrote:" that leads into a quote.
-_ATTRIBUTION = r"(?m)^.*\bwrote:[ \t]*\R+(?=[ \t]*>)"
+_MARKS = r"^[ \t]*>[ \t>]*"
+_RARE_LINE_ENDS = "\r\x0b\x0c\x85\u2028\u2029"
+# The end of a line such as "On Monday, Kim wrote:" that leads into a quote. A pattern that starts with plain text is
+# found without looking at every character.
+_ATTRIBUTION_END = r"wrote:(?<=\bwrote:)[ \t]*\n+(?=[ \t]*>)"
+_SENTENCE_END = r"[.!?](?!\S)"
+# What stands between two words, unless it is a single space already.
+_UNEVEN_GAP = r"[^\p{L}\p{N}](?:[^\p{L}\p{N}]++|(?<! ))"
 # Shorter passages, such as "thanks", are too common to tell where they came from.
 _SHORTEST_PASSAGE = 8
 _SLICE_BITS = 12
 
 
+def _lines(text: Column) -> Column:
+    """A text's lines, without attributions and the empty lines between those and their quotes."""
+    has_rare_ends = reduce(or_, map(text.contains, _RARE_LINE_ENDS))
+    fed = F.concat(F.when(has_rare_ends, F.regexp_replace(text, r"\R", "\n")).otherwise(text), F.lit("\n"))
+    # Each part ends in an unfinished line: the start of an attribution, or nothing after the added line feed.
+    parts = F.transform(F.split(fed, _ATTRIBUTION_END), lambda part: F.split(part, "\n"))
+    return F.flatten(F.transform(parts, lambda lines: F.slice(lines, 1, F.size(lines) - 1)))
+
+
 def quote_blocks(text: Column) -> Column:
     """A text as an array of ``level, lines``: its runs of lines with the same depth of quoting, without the marks."""
 
     def parsed(line: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(line, _MARKS, 0), F.lit(">"))
-        content = F.when(level > 0, F.regexp_replace(line, _MARKS, "")).otherwise(line)
-        return F.struct(level.alias("level"), content.alias("content"))
+        return F.struct(level.alias("level"), F.regexp_replace(line, _MARKS, "").alias("content"))
 
     def grouped(lines: Column) -> Column:
         def block(start: Column, following: Column) -> Column:
@@ -45,9 +59,8 @@ def quote_blocks(text: Column) -> Column:
         starts = F.filter(indices, lambda index: ~lines[index]["level"].eqNullSafe(F.get(lines, index - 1)["level"]))
         return F.zip_with(starts, F.slice(starts, 2, F.size(lines)), block)
 
-    lines = F.transform(F.split(F.regexp_replace(text, _ATTRIBUTION, ""), r"\R"), parsed)
     # Mapping over a one-element array parses the lines once, however often they are looked at.
-    return F.transform(F.array(lines), grouped)[0]
+    return F.transform(F.array(F.transform(_lines(text), parsed)), grouped)[0]
 
 
 def _passages(text: Column) -> Column:
@@ -56,19 +69,28 @@ def _passages(text: Column) -> Column:
     With both, a quote is found whether it was shortened or wrapped anew.
     """
 
+    def fragments(line: Column) -> Column:
+        cut = F.split(F.lower(line), _SENTENCE_END)
+        return F.transform(cut, lambda fragment: F.trim(F.regexp_replace(fragment, _UNEVEN_GAP, " ")))
+
     def hashed(block: Column) -> Column:
-        pieces = F.array_union(block["lines"], F.split(F.array_join(block["lines"], " "), r"(?<=[.!?])\s+"))
-        plain = F.transform(pieces, lambda piece: F.trim(F.regexp_replace(F.lower(piece), r"[^\p{L}\p{N}]+", " ")))
-        telling = F.filter(plain, lambda piece: F.length(piece) >= _SHORTEST_PASSAGE)
-        return F.transform(telling, lambda piece: F.struct(block["level"], F.xxhash64(piece), F.length(piece)))
+        def described(piece: Column) -> Column:
+            level = block["level"].alias("level")
+            return F.struct(level, F.xxhash64(piece).alias("passage"), F.length(piece).alias("length"))
+
+        lines = F.transform(block["lines"], lambda line: F.array_join(F.array_remove(line, ""), " "))
+        stopped = F.array_remove(F.transform(block["lines"], lambda line: F.array_join(line, ".")), "")
+        sentences = F.transform(F.split(F.array_join(stopped, " "), r"\."), lambda sentence: F.trim(sentence))
+        return F.transform(F.array_union(lines, sentences), described)
 
-    passages = F.flatten(F.transform(quote_blocks(text), hashed))
-    return passages.cast("array<struct<level: int, passage: bigint, length: int>>")
+    # Lines are normalised once, in fragments from which both the lines and the sentences are put together.
+    plain = F.transform(quote_blocks(text), lambda one: one.withField("lines", F.transform(one["lines"], fragments)))
+    return F.filter(F.flatten(F.transform(plain, hashed)), lambda passage: passage["length"] >= _SHORTEST_PASSAGE)
 
 
 def without_quotes(text: Column) -> Column:
     """A text without its quoted lines, the attributions before them, and blank lines at either end."""
-    own_lines = F.flatten(F.filter(quote_blocks(text), lambda block: block["level"] == 0)["lines"])
+    own_lines = F.filter(_lines(text), lambda line: ~line.rlike(_MARKS))
     return F.btrim(F.array_join(own_lines, "\n"), F.lit("\n"))
 
 

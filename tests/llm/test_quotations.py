@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from random import Random
 
 from pyspark.sql import functions as F
 
-from shoptrail.llm.quotations import link_quotations, quote_blocks, transcripts
+from shoptrail.llm.quotations import link_quotations, quote_blocks, transcripts, without_quotes
 from tests.llm.corpus import prose
 from tests.support import assert_same, frame, rows
 
@@ -27,6 +28,17 @@ def test_quote_levels_are_parsed_into_blocks(spark):
     assert [tuple(block) for block in found] == [(0, ["a"]), (1, ["b", "c"]), (2, ["d"]), (0, ["  e"])]
 
 
+def test_quotes_and_their_attributions_go_whatever_the_line_ends(spark):
+    def plainly(text: str) -> str:
+        fed = re.sub("\r\n?|\x85", "\n", text)
+        return re.sub(r"(?m)^(.*\bwrote:[ \t]*\n+(?=[ \t]*>)|[ \t]*>.*\n?)", "", fed).strip("\n")
+
+    random, pieces = Random(0), ["\n", "\n", "\r", "\r\n", "\x85", " ", "\t", ">", "\n> ", "wrote:", "Kim wrote:", "re"]
+    texts = ["".join(random.choices(pieces, k=random.randint(0, 12))) for _ in range(3_000)]
+    found = frame(spark, "text string", zip(texts)).select("text", without_quotes(F.col("text")))
+    assert_same(found, [(text, plainly(text)) for text in texts])
+
+
 def test_replies_follow_what_they_quote_and_lose_the_quotes(spark):
     linked = link_quotations(frame(spark, SCHEMA, [(1, turn, "user", text) for turn, text in enumerate(THREAD)]))
     assert rows(linked.orderBy("position").select("turn", "depth", "reply_to", "link", "text")) == [
