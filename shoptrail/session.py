@@ -35,6 +35,7 @@ _STATE_ON_DISK = {
     # Otherwise every partition reserves megabytes of disk, however little state it has.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+_STATE_RELEASED = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 _changing_settings = threading.Lock()
 
 
@@ -82,12 +83,15 @@ def _changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession, keep_open: bool = True) -> Iterator[None]:
     """Streams started inside keep their keyed state in RocksDB, so it may outgrow the executors' memory.
 
+    Every open store holds memory outside the heap, even for a while after its stream has ended. Without
+    ``keep_open`` each task closes its store, which suits a few large micro-batches better than many small ones.
+
     A stream copies the session's settings when it starts, so the session gets its own back afterwards.
     """
-    with _changing_settings, _changed(spark, _STATE_ON_DISK):
+    with _changing_settings, _changed(spark, _STATE_ON_DISK if keep_open else _STATE_ON_DISK | _STATE_RELEASED):
         yield
 
 
