@@ -79,7 +79,7 @@ class DedupStream:
             .foreachBatch(self._record)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with state_on_disk(self.spark):
+        with state_on_disk(self.spark, keep_open=bool(interval)):
             return writer.start()
 
     def catch_up(self) -> DedupStream:
