@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,6 +15,8 @@ from shoptrail.sources.scratch import materialize
 
 # At a few numbers per row, a hash table of this many rows stays under 100 MB.
 BROADCAST_ROWS = 500_000
+BATCH_BYTES = 1 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLICES_PER_PARTITION = 8
 
 
@@ -33,8 +35,19 @@ def uniform(seed: int, *columns: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 12) + 0.5) / 2.0**52
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """End the session's Arrow batches once they hold ``BATCH_BYTES``, unless it names a limit of its own.
+
+    By default a batch of texts takes tens of megabytes, and an executor holds several copies of it per core outside
+    its heap. The setting is read when a plan runs, so it has to stay. It splits no text and changes no result.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def per_text(function: Callable[[str], Any], returns: str, text: Column) -> Column:
-    """Apply a function to each text, in Arrow batches. Bytes that are not UTF-8 arrive as U+FFFD."""
+    """Apply a function to each text, in small Arrow batches. Bytes that are not UTF-8 arrive as U+FFFD."""
+    limit_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
