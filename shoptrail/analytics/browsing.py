@@ -12,13 +12,26 @@ from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.ordered import with_next
 from shoptrail.sources.scratch import materialize
 
+_ROWS_PER_SORT = 100_000
 
-def _with_next_in_visit(rows: DataFrame, *tie_breaks: str) -> DataFrame:
+
+def _with_next_in_visit(rows: DataFrame, *tie_breaks: str, ignore_repeats: bool = False) -> DataFrame:
     """Each row with the user's ``next`` one in time, which is null where the visit ends.
 
-    Each second of a user is sorted on its own, and at most two rows per second meet in one task.
+    A user's rows are shuffled once and sorted together. Only a user with very many has each second sorted on its
+    own, after which at most two rows per second meet in one task.
     """
-    steps = with_next(rows, ["user_id"], ["behavior_timestamp", *tie_breaks], F.col("behavior_timestamp"))
+    order = ["behavior_timestamp", *tie_breaks]
+    rows = rows.select("user_id", *order)
+    # This list has at most one row for every ``_ROWS_PER_SORT`` behaviors.
+    busy_users = F.broadcast(rows.groupBy("user_id").count().where(F.col("count") > _ROWS_PER_SORT))
+    marked, is_busy = join_lookup(rows, busy_users, ["user_id"], "left"), F.col("count").isNotNull()
+    if ignore_repeats:
+        # Only a busy user's repeats could crowd a task. All others are dropped once sorting has made them neighbors.
+        marked = marked.where(~is_busy).unionByName(marked.where(is_busy).distinct())
+    steps = with_next(marked, ["user_id"], order, F.when(is_busy, F.col("behavior_timestamp")).otherwise(0))
+    if ignore_repeats:
+        steps = steps.where(~F.col("next").eqNullSafe(F.struct(*order)))
     pause = F.col("next.behavior_timestamp") - F.col("behavior_timestamp")
     return steps.withColumn("next", F.when(pause <= VISIT_GAP, F.col("next")))
 
@@ -53,7 +66,7 @@ def bought_instead(behaviors: DataFrame) -> DataFrame:
         "user_id", "behavior_timestamp", is_type("buy").alias("is_buy"), "item_id"
     )
     return (
-        _with_next_in_visit(events.distinct(), "is_buy", "item_id")
+        _with_next_in_visit(events, "is_buy", "item_id", ignore_repeats=True)
         .where(~F.col("is_buy") & F.col("next.is_buy") & (F.col("next.item_id") != F.col("item_id")))
         .groupBy(F.col("item_id").alias("viewed_item"), F.col("next.item_id").alias("bought_item"))
         .agg(F.count("*").alias("switches"), F.count_distinct("user_id").alias("user_count"))
@@ -62,8 +75,7 @@ def bought_instead(behaviors: DataFrame) -> DataFrame:
 
 def item_transitions(behaviors: DataFrame) -> DataFrame:
     """How often a view of ``item_id`` is followed by one of ``next_item``; null ends a visit. Ignores repeats."""
-    views = behaviors.where(is_type("pv")).select("user_id", "behavior_timestamp", "item_id").distinct()
-    steps = _with_next_in_visit(views, "item_id")
+    steps = _with_next_in_visit(behaviors.where(is_type("pv")), "item_id", ignore_repeats=True)
     return steps.groupBy("item_id", F.col("next.item_id").alias("next_item")).agg(F.count("*").alias("moves"))
 
 
@@ -74,11 +86,13 @@ def browse_rank(behaviors: DataFrame, damping: float = 0.85) -> DataFrame:
     scale the ranks, which can be solved with a constant of 1 per item and normalized at the end.
     """
     transitions = materialize(item_transitions(behaviors))
-    moves = transitions.where(F.col("next_item") != F.col("item_id")).toDF("source", "target", "moves")
-    departures = moves.groupBy("source").agg(F.sum("moves").alias("departures"))
-    weight = damping * F.col("moves") / F.col("departures")
-    links = join_lookup(moves, departures, ["source"]).withColumn("weight", weight)
-    items = transitions.select(F.col("item_id").alias("node")).distinct().withColumn("constant", F.lit(1.0))
+    is_move = F.col("next_item") != F.col("item_id")
+    moves = transitions.where(is_move).toDF("source", "target", "moves")
+    links = moves.withColumn("weight", F.col("moves").cast("double"))
+    departures = F.sum(F.when(is_move, F.col("moves")))
+    items = transitions.groupBy(F.col("item_id").alias("node")).agg(
+        F.lit(1.0).alias("constant"), F.coalesce(damping / departures, F.lit(0.0)).alias("scale")
+    )
 
     visits = solve_fixed_point(links, items, tolerance=1e-5)
     in_links = moves.groupBy(F.col("target").alias("node")).count()

@@ -3,23 +3,26 @@
 Graph and vector stay distributed: one step of the iteration is a join and a grouped sum. The plain iteration needs
 about eighty steps on browsing data. After every few steps the iterates are therefore stored and blended with the
 weights that best cancel their remaining error (reduced rank extrapolation; Sidi, 2017), which brings that to about
-twenty. Only the few dozen sums behind those weights are collected. No choice depends on the size of the graph.
+twenty. Only the few dozen sums behind those weights are collected. The method is the same at every size.
 
 Inside this module a system is a frame of *terms* over numbered nodes: a row ``source, target, weight``
 for each link, and for each node a row from itself to itself that holds its ``constant``. A vector is a
-frame ``source, value``.
+frame ``source, value``. During the steps it travels as arrays of bare values, one per block of nodes, so what a step
+shuffles grows with the nodes and not with the links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
+from math import isqrt
 from operator import add
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import join_lookup
@@ -32,7 +35,30 @@ _ITERATES = [f"x{step}" for step in range(_STEPS + 1)]
 _STALLED = 0.01
 # A node's equation takes in those of its sources if that gives it at most this many terms.
 _SHORTCUT_TERMS = 64
+# Fewer terms than this are not worth a further lane.
 _TERMS_PER_LANE = 100_000
+_NODES_PER_BLOCK = 512
+
+
+def _first_number(node: Column) -> Column:
+    return F.shiftleft(F.hash(node).cast("bigint"), 32)
+
+
+def _numbered(links: DataFrame, constants: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links between numbers instead of nodes, and the constants with each node's unique ``number``.
+
+    A number is the node's hash followed by its place among the nodes with that hash. Only the few nodes that are not
+    the first have to be looked up, which spares the links a shuffle for each of their ends.
+    """
+    hashed = constants.select("node", "constant", "scale", _first_number(F.col("node")).alias("number"))
+    placed = hashed.withColumn("place", F.row_number().over(Window.partitionBy("number").orderBy("node")) - 1)
+    nodes = materialize(placed.withColumn("number", F.col("number") + F.col("place")))
+    later = materialize(nodes.where(F.col("place") > 0).select("node", "number"))
+    links = links.select("source", "target", "weight").dropna(subset=["source", "target"])
+    for end in ("source", "target"):
+        number = F.coalesce("number", _first_number(F.col(end).cast(nodes.schema["node"].dataType)))
+        links = join_lookup(links, later.toDF(end, "number"), [end], "left").withColumn(end, number).drop("number")
+    return links, nodes.drop("place")
 
 
 def _terms(links: DataFrame, constants: DataFrame) -> DataFrame:
@@ -40,31 +66,99 @@ def _terms(links: DataFrame, constants: DataFrame) -> DataFrame:
     return materialize(links.select("source", "target", "weight").unionByName(own_rows, allowMissingColumns=True))
 
 
+@dataclass(frozen=True)
+class _Grid:
+    """Nodes are hashed into ``lanes`` of ``blocks`` each, and the blocks of all lanes take turns in ``bands``.
+
+    A *tile* is one task's share of the terms: those from the sources of one band to the targets of one lane.
+    """
+
+    bands: int
+    lanes: int
+    blocks: int
+
+    def home(self, node: str) -> dict[str, Column]:
+        """A node's ``lane`` and ``block``."""
+        sizes = {"lane": self.lanes, "block": self.blocks}
+        return {name: F.pmod(F.xxhash64(node, F.lit(name)), F.lit(size)).cast("int") for name, size in sizes.items()}
+
+    def dealt(self, rows: DataFrame, block: Column | None = None, lane: Column | None = None) -> DataFrame:
+        """Rows in the ``tile`` for a source's block and a target's lane. Given only one, in every tile that has it."""
+        band = F.explode(F.lit(list(range(self.bands)))) if block is None else block % self.bands
+        lane = F.explode(F.lit(list(range(self.lanes)))) if lane is None else lane
+        placed = rows.withColumn("_band", band).withColumn("_lane", lane)
+        tiled = placed.select((F.col("_band") * self.lanes + F.col("_lane")).alias("tile"), *rows.columns)
+        # A merge join stays inside the tile and uses the order that the terms are kept in.
+        return tiled.repartitionById(self.bands * self.lanes, "tile").hint("merge")
+
+
 @contextmanager
-def _laid_out(terms: DataFrame) -> Iterator[DataFrame]:
-    """The terms, partitioned and sorted by source once, so that a step shuffles only the vector to them.
+def _laid_out(terms: DataFrame, scales: DataFrame | None = None) -> Iterator[tuple[_Grid, DataFrame]]:
+    """A grid and the terms in its tiles, partitioned and sorted once, so that a step shuffles only the vector.
 
-    A source with very many terms has them dealt over several ``lanes``.
+    Every term gains the lane, block and ``slot`` of both its ends, and its weight takes in its source's ``scale``.
+    There is at most one tile per core, because a step costs one number per node for every band and every lane.
     """
-    tasks = int(terms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = terms.groupBy("source").agg(F.ceil(F.count("*") / _TERMS_PER_LANE).alias("lanes"))
-    dealt = join_lookup(terms, lanes, ["source"]).withColumn("lane", F.pmod(F.xxhash64("target"), F.col("lanes")))
-    with cached(dealt.repartition(tasks, "source", "lane").sortWithinPartitions("source", "lane")) as laid_out:
-        laid_out.count()
-        yield laid_out
-
-
-def _iterate(laid_out: DataFrame, start: DataFrame) -> DataFrame:
-    """Take ``_STEPS`` steps, and return each ``source`` with all its iterates. They travel along its own row."""
-    is_own = F.col("constant").isNotNull()
-    vector = laid_out.where(is_own).select("source", "lanes").join(start.toDF("source", _ITERATES[0]), "source")
-    for old, new in pairwise(_ITERATES):
-        carried = (F.max(F.when(is_own, F.col(name))).alias(name) for name in vector.columns[1:])
-        inflow = F.sum(F.coalesce("constant", F.col("weight") * F.col(old))).alias(new)
-        copies = vector.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-        joined = laid_out.drop("lanes").join(copies, ["source", "lane"])
-        vector = joined.groupBy(F.col("target").alias("source")).agg(*carried, inflow)
-    return vector
+    term_count, node_count = terms.select(F.count("*"), F.count("constant")).first()
+    # Spark would shuffle a single partition anew for every join.
+    tiles = max(2, min(terms.sparkSession.sparkContext.defaultParallelism, term_count // _TERMS_PER_LANE))
+    bands = isqrt(tiles)
+    grid = _Grid(bands, tiles // bands, bands * (node_count // (tiles * _NODES_PER_BLOCK) + 1))
+
+    if scales is None:
+        scales = terms.where(F.col("constant").isNotNull()).select("source", F.lit(1.0).alias("scale"))
+    slot = F.row_number().over(Window.partitionBy("lane", "block").orderBy("source")) - 1
+    sources = scales.withColumns(grid.home("source")).withColumn("slot", slot)
+    targets = sources.select("source", "lane", "block", "slot").toDF("target", "to_lane", "to_block", "to_slot")
+    tiled = (
+        grid.dealt(terms, grid.home("source")["block"], grid.home("target")["lane"])
+        # A target that a tile has no term for gets an empty one, so that the tile's sums fill whole blocks.
+        .join(grid.dealt(targets, lane=F.col("to_lane")), ["tile", "target"], "right")
+        .withColumns(grid.home("source"))
+        .join(grid.dealt(sources, block=F.col("block")), ["tile", "lane", "block", "source"], "left")
+        .withColumn("weight", F.col("weight") * F.col("scale"))
+        .drop("scale")
+    )
+    with cached(tiled):
+        tiled.count()
+        yield grid, tiled
+
+
+def _in_order(values: str, by: str) -> Column:
+    """An aggregate: a group's values as one array."""
+    return F.sort_array(F.collect_list(F.named_struct(F.lit("by"), by, F.lit("value"), values)))["value"]
+
+
+def _step(grid: _Grid, tiled: DataFrame, packed: DataFrame) -> DataFrame:
+    """The vector after one step. Both are packed into rows ``lane, block, values``."""
+    inflow = F.sum(F.coalesce("constant", F.col("weight") * F.get("values", "slot"), F.lit(0.0)))
+    zeros = F.array_repeat(F.lit(0.0), F.size(F.col("parts")[0]))
+    total = F.aggregate("parts", zeros, lambda sums, part: F.zip_with(sums, part, lambda a, b: a + b))
+    return (
+        tiled.join(grid.dealt(packed, block=F.col("block")), ["tile", "lane", "block"], "left")
+        .groupBy("tile", "to_lane", "to_block", "to_slot")
+        .agg(inflow.alias("inflow"))
+        .groupBy("tile", F.col("to_lane").alias("lane"), F.col("to_block").alias("block"))
+        .agg(_in_order("inflow", by="to_slot").alias("part"))
+        .groupBy("lane", "block")
+        .agg(F.collect_list("part").alias("parts"))
+        .select("lane", "block", total.alias("values"))
+    )
+
+
+def _iterate(laid_out: tuple[_Grid, DataFrame], start: DataFrame) -> DataFrame:
+    """Take ``_STEPS`` steps, and return each ``source`` with all its iterates. They meet only after the last step."""
+    grid, tiled = laid_out
+    blocks = start.withColumns(grid.home("source")).groupBy("lane", "block")
+    first = materialize(blocks.agg(*(_in_order(name, by="source").alias(name) for name in ("source", "value"))))
+    iterates = first.withColumnRenamed("value", _ITERATES[0])
+    packed = first.select("lane", "block", F.col("value").alias("values"))
+    for name in _ITERATES[1:]:
+        packed = _step(grid, tiled, packed)
+        if name != _ITERATES[-1]:
+            packed = materialize(packed)
+        iterates = iterates.join(packed.withColumnRenamed("values", name).hint("merge"), ["lane", "block"])
+    return iterates.select(F.inline(F.arrays_zip("source", *_ITERATES)))
 
 
 def _relative_changes(iterates: DataFrame) -> DataFrame:
@@ -123,23 +217,27 @@ def solve_fixed_point(links: DataFrame, constants: DataFrame, tolerance: float,
     ``links`` has ``source, target, weight`` and ``constants`` has ``node, constant`` for every node; all
     numbers are at least 0. The iteration ends when a step would change no value by more than
     ``tolerance`` times itself. A node that no positive constant reaches gets exactly 0.
+
+    If ``constants`` has a column ``scale``, it multiplies the weights of all links that leave the node. That
+    turns counts into shares without a shuffle of the links.
     """
-    nodes = materialize(constants.select("node", F.monotonically_increasing_id().alias("number"), "constant"))
-    for end in ("source", "target"):
-        numbered = join_lookup(links, nodes.select(F.col("node").alias(end), "number"), [end])
-        links = numbered.drop(end).withColumnRenamed("number", end)
+    if "scale" not in constants.columns:
+        constants = constants.withColumn("scale", F.lit(1.0))
+    links, nodes = _numbered(links, constants)
     vector = nodes.select("number", "constant").toDF("source", "value")
+    scales = nodes.select("number", "scale").toDF("source", "scale")
     terms, steps = _terms(links, vector), 0
 
     while steps < max_steps:
-        with _laid_out(terms) as laid_out:
+        with _laid_out(terms, scales) as (grid, tiled):
             stalled = False
             while not stalled and steps < max_steps:
-                iterates, steps = materialize(_iterate(laid_out, vector)), steps + _STEPS
+                iterates, steps = materialize(_iterate((grid, tiled), vector)), steps + _STEPS
                 changes = _relative_changes(iterates)
                 blend, stalled = _best_blend(changes)
                 vector = iterates.select("source", F.greatest(blend, F.lit(0.0)).alias("value"))
                 if changes.where(F.abs(blend) > tolerance).isEmpty():
                     return nodes.join(vector.withColumnRenamed("source", "number"), "number").select("node", "value")
-        terms = _with_shortcuts(terms)
+            terms = materialize(tiled.where(F.col("source").isNotNull()).select(*terms.columns))
+        terms, scales = _with_shortcuts(terms), None
     raise RuntimeError(f"the values did not settle within {max_steps} steps")
