user_sessions: shuffle most users' rows only once

Symptom: user_sessions shuffled 842 MB to split 42 MB of behavior into visits.
Evidence: Removing repeats, grouping by slot, joining the visit numbers back and counting distinct items each shuffled nearly all rows under a different key (188, 190, 162 and 145 MB).
Fix: Partition by user once and do all steps there. A first count finds accounts that would crowd a task, and only those take the spread-out route by slots. No broadcast is forced.
Effect: at 1 GB of input CPU 1125 -> 742 s, shuffle 9.47 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 1.77 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 570 -> 470 MB; at 6 GB of input CPU 4728 -> 2921 s, shuffle 58.59 -> 9.11 GB, spill 0.00 -> 0.00 GB, read 13.50 -> 10.57 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 979 -> 801 s, shuffle 9.20 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 1.93 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 570 -> 403 MB.

@@ -12,6 +12,9 @@ from shoptrail.functions.times import round_down
 from shoptrail.operators.joins import join_lookup
 from shoptrail.sources.scratch import materialize
 
+_ROWS_PER_SORT = 100_000
+_BEFORE_ANY_TIME = -(2**62)
+
 
 def with_session_no(slots: DataFrame, gap: int) -> DataFrame:
     """Number the visits of each user from 1, given one row ``user_id, start, end`` per time slot.
@@ -24,11 +27,34 @@ def with_session_no(slots: DataFrame, gap: int) -> DataFrame:
     return slots.withColumn("session_no", F.sum(F.when(continues, 0).otherwise(1)).over(in_time).cast("int"))
 
 
-def sessions(behaviors: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
-    """One row per visit with its span, rows, distinct items and counters. Ignores repeats.
+def _busy_users(behaviors: DataFrame, tasks: int) -> DataFrame:
+    """The users whose rows, repeats included, are too many for one sort or over a quarter of a task's share."""
+    sizes = behaviors.groupBy("user_id").count()
+    share = sizes.agg(F.sum("count") / tasks).scalar()
+    return materialize(sizes.where(F.col("count") > F.least(share / 4, F.lit(_ROWS_PER_SORT))).select("user_id"))
 
-    A visit ends at a pause of more than ``gap`` seconds and has no maximum length.
-    """
+
+def _sessions_by_sorting(behaviors: DataFrame, gap: int, tasks: int) -> DataFrame:
+    """The visits of users with few rows. All steps share one shuffle by user, and each row is a slot of its own."""
+    # Rows without a time make up one first visit, which is numbered but not reported.
+    second = F.coalesce(F.col("behavior_timestamp").cast("long"), F.lit(_BEFORE_ANY_TIME))
+    by_user = behaviors.where(F.col("user_id").isNotNull()).repartition(tasks, "user_id")
+    return (
+        with_session_no(drop_repeats(by_user).withColumns({"start": second, "end": second}), gap)
+        .where(F.col("start") > _BEFORE_ANY_TIME)
+        .groupBy("user_id", "session_no")
+        .agg(
+            F.min("start").alias("start_second"),
+            F.max("start").alias("end_second"),
+            F.count("*").alias("row_count"),
+            F.size(F.collect_set("item_id")).cast("long").alias("item_count"),
+            *type_counts(),
+        )
+    )
+
+
+def _sessions_by_slots(behaviors: DataFrame, gap: int) -> DataFrame:
+    """The visits of users with any number of rows. Only a user's slots meet in one task."""
     second = F.col("behavior_timestamp").cast("long")
     touches = materialize(
         drop_repeats(behaviors)
@@ -36,7 +62,7 @@ def sessions(behaviors: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
         .agg(F.min(second).alias("start"), F.max(second).alias("end"), F.count("*").alias("row_count"), *type_counts())
     )
     slots = touches.groupBy("user_id", "slot").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    numbers = with_session_no(slots, gap).select("user_id", "slot", "session_no")
+    numbers = materialize(with_session_no(slots, gap).select("user_id", "slot", "session_no"))
     return (
         join_lookup(touches, numbers, ["user_id", "slot"])
         .groupBy("user_id", "session_no")
@@ -50,6 +76,19 @@ def sessions(behaviors: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     )
 
 
+def sessions(behaviors: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
+    """One row per visit with its span, rows, distinct items and counters. Ignores repeats.
+
+    A visit ends at a pause of more than ``gap`` seconds and has no maximum length. A user's rows are shuffled once.
+    Only a user with very many pays for the further shuffles that keep them spread over tasks.
+    """
+    # One task removes repeats, sorts and groups, so it gets half the usual share of rows to hold.
+    tasks = 2 * int(behaviors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    busy = _busy_users(behaviors, tasks)
+    usual_rows, busy_rows = (join_lookup(behaviors, busy, ["user_id"], how) for how in ("left_anti", "left_semi"))
+    return _sessions_by_sorting(usual_rows, gap, tasks).unionByName(_sessions_by_slots(busy_rows, gap))
+
+
 def _burst_suspects(behaviors: DataFrame, span: int, min_rows: int) -> DataFrame:
     """Users who might burst. Any span lies within two aligned ones, so one of those holds half its rows."""
     aligned = behaviors.groupBy("user_id", round_down("behavior_timestamp", span)).count()
