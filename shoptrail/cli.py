@@ -77,10 +77,10 @@ def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
 def deliver(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a late CSV delivery into the behavior table and the user counters."""
     warehouse = Warehouse(spark, args.warehouse)
-    before = warehouse.behavior.read()
+    before = deliveries.behavior_parts(warehouse)
     delivered = deliveries.stage_delivery(spark, args.behaviors, args.days)
     deliveries.apply_delivery(warehouse, delivered, args.name)
-    return deliveries.merge_report(before, delivered, warehouse.behavior.read()).orderBy("day")
+    return deliveries.merge_report(before, delivered, deliveries.behavior_parts(warehouse)).orderBy("day")
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> DataFrame:

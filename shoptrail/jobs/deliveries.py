@@ -13,7 +13,7 @@ from shoptrail.analytics.counts import user_counts
 from shoptrail.domain import BEHAVIOR_COLUMNS, EXPORT_DAYS, DayRange
 from shoptrail.functions.counters import counter_total
 from shoptrail.jobs.batch import counted_version
-from shoptrail.operators.incremental import absent_from, on_days_of, present_in
+from shoptrail.operators.incremental import absent_from, on_days_of
 from shoptrail.session import cached
 from shoptrail.sources.csv_files import read_behavior_csv
 from shoptrail.sources.scratch import materialize
@@ -64,20 +64,40 @@ def apply_delivery(warehouse: Warehouse, delivered: DataFrame, name: str) -> Dat
     return added
 
 
-def merge_report(before: DataFrame, delivered: DataFrame, after: DataFrame) -> DataFrame:
-    """Per day, the behavior table's rows around a merge, and how many delivered rows were known or added."""
+def behavior_parts(warehouse: Warehouse) -> list[DataFrame]:
+    """The behavior table as it is now, one frame per write."""
+    return [rows for _, rows in warehouse.behavior.writes()] or [warehouse.behavior.read(0)]
 
-    def per_day(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("day").agg(F.count("*").alias(name))
 
-    known = present_in(delivered, before.where(on_days_of(delivered)), BEHAVIOR_COLUMNS)
+def merge_report(
+    before: DataFrame | Sequence[DataFrame], delivered: DataFrame, after: DataFrame | Sequence[DataFrame]
+) -> DataFrame:
+    """Per day, the behavior table's rows around the merge of some distinct rows, and how many were known or added.
+
+    A delivered row that the merge did not add was known, so no rows are compared again. If the table is given as its
+    ``behavior_parts``, a part that is there both before and after is scanned once.
+    """
+    old, new = ([rows] if isinstance(rows, DataFrame) else rows for rows in (before, after))
+
+    def is_among(part: DataFrame, parts: Sequence[DataFrame]) -> bool:
+        return any(map(part.sameSemantics, parts))
+
+    marked = delivered.select("day", F.lit(False).alias("was_stored"), F.lit(False).alias("is_stored"))
+    for part in [*old, *(part for part in new if not is_among(part, old))]:
+        marked = marked.union(part.select("day", F.lit(is_among(part, old)), F.lit(is_among(part, new))))
+
+    day, was_stored, is_stored = map(F.col, marked.columns)
     added = F.col("rows_after") - F.col("rows_before")
+    known = F.greatest(F.col("rows_delivered") - added, F.lit(0))
     return (
-        per_day(after, "rows_after")
-        .join(per_day(before, "rows_before"), "day", "left")
-        .join(per_day(known, "rows_known"), "day", "left")
-        .fillna(0)
-        .select("day", "rows_before", "rows_known", added.alias("rows_added"), "rows_after")
+        marked.groupBy(day)
+        .agg(
+            F.count(F.when(was_stored, day)).alias("rows_before"),
+            F.count(F.when(~was_stored & ~is_stored, day)).alias("rows_delivered"),
+            F.count_if(is_stored).alias("rows_after"),
+        )
+        .where(F.col("rows_after") > 0)
+        .select(day, "rows_before", known.alias("rows_known"), added.alias("rows_added"), "rows_after")
     )
 
 

@@ -110,7 +110,7 @@ def merge_behavior_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     before, delivered = _stored_and_delivered(data)
     deliveries.merge_delivery(data.warehouse, delivered, "late")
-    return deliveries.merge_report(before, delivered, data.warehouse.behavior.read())
+    return deliveries.merge_report(before, delivered, deliveries.behavior_parts(data.warehouse))
 
 
 MERGE_BEHAVIOR_DELIVERY_SQL = f"""WITH {sql.CLEAN}, {sql.DELIVERED}

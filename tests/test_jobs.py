@@ -24,7 +24,7 @@ from shoptrail.sources.topics import MESSAGE_SCHEMA, FolderTopic
 from shoptrail.streaming.counters import archive_behaviors, count_categories, count_users, set_aside_rejects
 from shoptrail.streaming.runner import catch_up
 from tests import awkward_shop
-from tests.support import START, assert_same, bag, behaviors, duck, frame, rows, write_lines
+from tests.support import START, assert_same, bag, behaviors, duck, frame, rows, write_inputs, write_lines
 
 
 @pytest.fixture
@@ -134,6 +134,34 @@ def test_other_rows_under_a_used_name_are_a_new_delivery(spark, warehouse):
     assert rows(warehouse.user_behavior_count.read()) == [("u", 0, 0, 0, 2)]
 
 
+@pytest.mark.parametrize(
+    ("is_stored", "is_sent", "expected"),
+    [
+        (True, True, [(25, 1, 1, 1, 2), (26, 1, 0, 0, 1), (27, 0, 0, 1, 1)]),
+        (True, False, [(25, 1, 0, 0, 1), (26, 1, 0, 0, 1)]),
+        (False, True, [(25, 0, 0, 2, 2), (27, 0, 0, 1, 1)]),
+    ],
+    ids=["both", "empty delivery", "empty table"],
+)
+def test_a_merge_report_counts_no_repeated_or_incomplete_row(spark, tmp_path, is_stored, is_sent, expected):
+    # Rows and lines made up for the test, some of them broken on purpose.
+    log = [("u", "i", "1", "pv", START), ("u", "i", "1", "pv", START + DAY), (None, "i", "1", "pv", START)] * 2
+    texts = [f"u,i,1,pv,{START}", f"u,j,1,pv,{START}", f"u,i,1,pv,{START + 2 * DAY}", f",i,1,pv,{START}", ""] * 2
+    lines = [(number, "late.csv", text) for number, text in enumerate(texts)]
+    inputs = {"behavior_log": log if is_stored else [], "behavior_lines": lines if is_sent else []}
+    report = loading.merge_behavior_delivery(spark, write_inputs(tmp_path, inputs))
+    assert_same(report, [(date(2017, 11, day), *counted) for day, *counted in expected])
+
+
+def test_a_delivery_merged_again_is_reported_as_known(spark, warehouse):
+    delivered = behaviors(spark, [("u", item, "1", "buy", START) for item in ("i", "j")])
+    for name, expected in [("late", (0, 0, 2, 2)), ("late", (2, 2, 0, 2)), ("again", (2, 2, 0, 2))]:
+        before = deliveries.behavior_parts(warehouse)
+        deliveries.merge_delivery(warehouse, delivered, name)
+        report = deliveries.merge_report(before, delivered, deliveries.behavior_parts(warehouse))
+        assert rows(report.drop("day")) == [expected]
+
+
 def test_a_delivery_counts_once_after_a_stop_and_under_another_name(spark, data, delivery, monkeypatch):
     warehouse, delivered = data.warehouse, clean_behaviors(read_behavior_csv(spark, delivery))
     warehouse.user_behavior_count.replace(user_counts(warehouse.behavior.replace(data.clean)))

@@ -114,6 +114,14 @@ def test_an_aggregate_that_is_used_twice_is_computed_once(spark, sample_dir, pla
     assert len(re.findall(r"FileScan parquet \[\S*(?:behavior_type|msg_value)", as_run)) == large_scans
 
 
+def test_a_merge_report_counts_each_stored_write_once_and_compares_no_rows(spark, awkward_dir, plan):
+    report = catalog.QUERIES["merge_behavior_delivery"](spark, awkward_dir)
+    report.collect()
+    as_run = plan(report, "simple").partition("== Initial Plan ==")[0]
+    assert as_run.count("FileScan orc") == 2
+    assert "user_id" not in as_run
+
+
 def test_the_code_that_parses_and_filters_lines_is_small_enough_for_the_jvm_to_compile(data, plan):
     described = plan(valid_behaviors(parse_behavior_lines(data.table("behavior_lines"))), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", described))) < 8_000
