@@ -2,20 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.categories import join_listings, with_name
-from shoptrail.domain import BEHAVIORS
+from shoptrail.domain import BEHAVIOR_COLUMNS, BEHAVIORS
 from shoptrail.functions.counters import counter_total, is_type, total, totals, type_counts
 from shoptrail.functions.text import filled
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.ranking import top
 
 
-def user_counts(behaviors: DataFrame) -> DataFrame:
-    """The four counters per user. A user with only unknown behavior types has four zeros."""
-    return behaviors.groupBy("user_id").agg(*type_counts())
+def user_counts(behaviors: DataFrame, *details: Column) -> DataFrame:
+    """The four counters per user, split by any ``details``. A user with only unknown behavior types has four zeros."""
+    return behaviors.groupBy("user_id", *details).agg(*type_counts())
+
+
+def user_tallies(behaviors: DataFrame) -> DataFrame:
+    """All that user counters and buyer scores need of the behaviors, in far fewer rows.
+
+    Each purchase keeps its five fields. All else that a user did becomes one row, null but for the user. Every row
+    has the four counters.
+    """
+    fields = (name for name in BEHAVIOR_COLUMNS if name != "user_id")
+    return user_counts(behaviors, *(F.when(is_type("buy"), F.col(name)).alias(name) for name in fields))
+
+
+def summed_tallies(tallies: DataFrame) -> DataFrame:
+    """The rows of ``user_counts``, from ``user_tallies``."""
+    return tallies.groupBy("user_id").agg(*totals(*BEHAVIORS))
 
 
 def category_counts(behaviors: DataFrame, categories: DataFrame) -> DataFrame:

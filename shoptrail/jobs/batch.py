@@ -19,6 +19,7 @@ from shoptrail.functions.times import within
 from shoptrail.jobs.archive import Fold, fold_archive, fold_in, with_archived
 from shoptrail.session import cached, run_together
 from shoptrail.sources.csv_files import read_behavior_csv, read_category_csv
+from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import Table
 from shoptrail.sources.warehouse import Warehouse
 
@@ -52,13 +53,17 @@ def _built_as(table: Table) -> str:
     return "".join(label for label, _ in table.writes()[-1:])
 
 
-def store_user_counts(warehouse: Warehouse, behaviors: DataFrame, fold: Fold | None = None) -> DataFrame:
+def store_user_counts(
+    warehouse: Warehouse, behaviors: DataFrame, fold: Fold | None = None, tallied: bool = False
+) -> DataFrame:
     """Replace the user counters, log the ``user_total``, and return the stored rows.
 
     Their label names the version of the behavior table that was counted, and any archived rows beside it.
+    If ``tallied``, the behaviors are given as their ``counts.user_tallies``.
     """
     label = f"through_{warehouse.behavior.version()}_{fold.label if fold else ''}"
-    stored = warehouse.user_behavior_count.replace(counts.user_counts(behaviors), label)
+    per_user = counts.summed_tallies(behaviors) if tallied else counts.user_counts(behaviors)
+    stored = warehouse.user_behavior_count.replace(per_user, label)
     if log.isEnabledFor(logging.INFO):
         log.info("stored the counters of %d users", user_total(warehouse))
     return stored
@@ -100,18 +105,25 @@ def reload_categories(warehouse: Warehouse, behaviors: DataFrame, categories: Da
     warehouse.category_behavior_sum.replace(reloaded, fold.label)
 
 
-def _reload_user_counts(warehouse: Warehouse, behaviors: DataFrame, cut_second: int) -> None:
+def _reload_user_counts(
+    warehouse: Warehouse, behaviors: DataFrame, cut_second: int, tallied: bool = False
+) -> DataFrame:
+    """Rebuild the user counters, and return what was counted. If ``tallied``, that is cheap to read again."""
     archived, fold = fold_archive(warehouse, warehouse.user_increments, warehouse.retired_users, cut_second)
-    store_user_counts(warehouse, with_archived(behaviors, archived), fold)
+    counted = with_archived(behaviors, archived)
+    if tallied:
+        counted = materialize(counts.user_tallies(counted))
+    store_user_counts(warehouse, counted, fold, tallied)
+    return counted
 
 
 def reload_users(warehouse: Warehouse, behaviors: DataFrame, categories: DataFrame, cut_second: int) -> None:
-    """Like ``reload_categories`` for the user counters and scores. Searches change only with its last write."""
-    run_together(
-        warehouse.spark,
-        lambda: _reload_user_counts(warehouse, behaviors, cut_second),
-        lambda: store_live_scores(warehouse, behaviors, categories, range(_EARLIEST_SECOND, cut_second)),
-    )
+    """Like ``reload_categories`` for the user counters and scores. Searches change only with its last write.
+
+    The behaviors are read once: the pass that counts them keeps the purchases for the scores.
+    """
+    tallies = _reload_user_counts(warehouse, behaviors, cut_second, tallied=True)
+    store_live_scores(warehouse, tallies.where(is_type("buy")), categories, range(_EARLIEST_SECOND, cut_second))
     serve_users(warehouse)
 
 

@@ -19,6 +19,7 @@ from shoptrail.plans import serving as served
 from shoptrail.plans import sql_parts as sql
 from shoptrail.plans.dataset import Dataset
 from shoptrail.sources.csv_files import read_behavior_csv
+from shoptrail.sources.inputs import SCHEMAS
 from shoptrail.sources.tables import Table
 from shoptrail.sources.topics import MESSAGE_SCHEMA, FolderTopic
 from shoptrail.streaming.counters import archive_behaviors, count_categories, count_users, set_aside_rejects
@@ -246,6 +247,44 @@ def test_a_message_from_before_the_cut_counts_once_through_reloads_stops_and_reb
     assert rows(serving.user_view(bookshop).select("r", "f")) == [(1, 3)]
 
 
+def test_a_user_reload_reads_the_behaviors_for_one_write_only(bookshop, monkeypatch):
+    stored = bookshop.behavior.read()
+    frame_type, sources = type(stored), []
+    writer = frame_type.write.fget
+
+    def watched_writer(written):
+        sources.append(set(written.inputFiles()))
+        return writer(written)
+
+    monkeypatch.setattr(frame_type, "write", property(watched_writer))
+    batch.reload_users(bookshop, stored, bookshop.category.read(), served.RELOAD_CUT)
+    assert sum(files >= set(stored.inputFiles()) for files in sources) == 1
+
+
+def test_a_user_reload_counts_repeats_once_and_keeps_odd_rows(spark, bookshop):
+    # Rows made up for the test, with the dirt that cleaning would remove.
+    log = [
+        ("ann", "i", "1", "buy", START),
+        ("ann", None, "1", "buy", START),
+        ("ann", "i", "unlisted", "buy", START + DAY),
+        ("ann", "i", "1", "pv", START),
+        ("bob", "i", "1", "BUY", START),
+        ("bob", "i", None, None, START),
+        ("", "i", "1", "cart", None),
+        (None, "i", "1", "buy", START),
+    ]
+    archived = [("ann", "i", "1", "buy", START), ("ann", "i", "1", "pv", START), ("ann", "j", "1", "buy", START)]
+    bookshop.archive.append(behaviors(spark, archived), "live_0")
+    bookshop.user_increments.append(frame(spark, bookshop.user_increments.schema, []), "live_0")
+
+    raw = frame(spark, SCHEMAS["behavior_log"], log * 2)
+    batch.reload_users(bookshop, raw, bookshop.category.read(), served.RELOAD_CUT)
+    counted = [("ann", 1, 0, 0, 4), ("bob", 0, 0, 0, 0), ("", 0, 0, 1, 0), (None, 0, 0, 0, 1)]
+    assert_same(bookshop.user_behavior_count.read(), counted)
+    assert_same(bookshop.user_score_merge.read().select("user_id", "r", "f"), [("ann", 11, 3), (None, 11, 1)])
+    assert rows(serving.user_view(bookshop).select("user_id", "buy", "score")) == [("ann", 4, 10)]
+
+
 def test_a_reload_refuses_to_retire_messages_that_were_never_archived(spark, bookshop, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     for offset, steps in enumerate([[count_categories], [count_categories, archive_behaviors]]):
