@@ -54,6 +54,8 @@ def side_by_side(*steps: Step) -> Step:
 
     def run(batch: MicroBatch) -> None:
         with cached(batch.rows):
+            # Steps that start on an unfilled cache each read and decode the messages, on different executors.
+            batch.rows.count()
             run_together(batch.warehouse.spark, *(partial(step, batch) for step in steps))
 
     return run if len(steps) > 1 else steps[0]
